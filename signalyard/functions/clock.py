@@ -29,6 +29,11 @@ def nanos_of(moment: datetime) -> int:
     return micros_of(moment) * 1000
 
 
+def instant(moment: datetime) -> Column:
+    """A timestamp literal that Parquet filters can use."""
+    return F.timestamp_micros(F.lit(micros_of(moment)))
+
+
 def floor_to(value: ColumnOrName, unit: int) -> Column:
     """The greatest multiple of `unit` at or below the value."""
     return column(value) - F.pmod(value, F.lit(unit))

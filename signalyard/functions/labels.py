@@ -49,7 +49,7 @@ def set_labels(labels: ColumnOrName, values: Mapping[str, Column]) -> Column:
 
 def clean_name(name: ColumnOrName) -> Column:
     """The name with an underscore for every character other than an ASCII letter or digit."""
-    return F.regexp_replace(name, "[^A-Za-z0-9]", "_")
+    return F.regexp_replace(name, r"\W", "_")
 
 
 def settle_clashes(candidates: Column) -> Column:

@@ -1,23 +1,23 @@
 """Time series as chunks: one row per series and half hour, with its samples in sorted arrays.
 
-Label text dwarfs a sample's time and value, so packing before the shuffle moves about a tenth of
-the bytes and parses labels once per chunk instead of once per sample. Repeated rows collapse
-before the shuffle too. A chunk is bounded by time, 120 samples at the usual scrape interval, so a
-series of any length is spread over many tasks. Trailing ranges are then pairs of array indexes,
-and no sample is copied for each step that sees it.
+Label text dwarfs a sample's time and value. So samples are packed under a fingerprint before the
+shuffle, where repeated rows collapse too, and labels travel and are parsed once per chunk. A chunk
+is bounded by time, 120 samples at the usual scrape interval, so a series of any length is spread
+over many tasks. A trailing range is then a pair of array indexes, and no sample is copied for each
+step that sees it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.functions.clock import MICROS, MINUTE, ceil_div, floor_div, micros_of
-from signalyard.functions.columns import let
+from signalyard.functions.clock import MICROS, MINUTE, instant
 from signalyard.functions.labels import label_text, parse_labels, sorted_entries
 
 SERIES_KEYS = ("metric", "service_name")
@@ -25,6 +25,8 @@ SERIES_KEYS = ("metric", "service_name")
 LABEL_FORMS = ("labels", "label_json", "label_text")
 CHUNK_SECONDS = 30 * MINUTE
 
+_CHUNK_MICROS = CHUNK_SECONDS * MICROS
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -34,13 +36,13 @@ class Grid:
     start: datetime | None = None
     end: datetime | None = None
 
-    @property
-    def step_micros(self) -> int:
-        return self.step_seconds * MICROS
-
-    @property
-    def steps_per_chunk(self) -> int:
-        return max(1, CHUNK_SECONDS // self.step_seconds)
+    def restrict(self, rows: DataFrame, ts: str, lead_seconds: int = 0) -> DataFrame:
+        """The rows whose `ts` lies within the bounds, or at most `lead_seconds` before them."""
+        if self.start:
+            rows = rows.where(F.col(ts) >= instant(self.start - timedelta(seconds=lead_seconds)))
+        if self.end:
+            rows = rows.where(F.col(ts) <= instant(self.end))
+        return rows
 
 
 def label_forms(labels: Column) -> list[Column]:
@@ -48,29 +50,34 @@ def label_forms(labels: Column) -> list[Column]:
     return [labels.alias("labels"), F.to_json(labels).alias("label_json"), label_text(labels).alias("label_text")]
 
 
-def pack_series(
-    samples: DataFrame, grid: Grid = Grid(), range_seconds: int = 0, keys: Sequence[str] = SERIES_KEYS
-) -> DataFrame:
-    """Chunks of `keys`, the `LABEL_FORMS`, `block`, `times` (microseconds) and `values`.
+def pack_series(samples: DataFrame, overlap_seconds: int = 0, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Chunks of `keys`, the `LABEL_FORMS`, `block`, `times` and `values`.
 
-    A series is `keys` and the JSON text `labels` in any entry order. Of values at one time the
-    greatest stays. With `range_seconds`, a chunk also holds the earlier samples that its steps see.
+    A series is `keys` and the JSON text `labels` in any entry order. `block` is the start of the
+    half hour; it and `times` are in microseconds. A chunk also holds the samples of the
+    `overlap_seconds` before its block. Of several values at one time, the greatest stays.
     """
-    micros = F.unix_micros("ts")
-    first_step = ceil_div(micros, grid.step_micros)
-    last_step = F.greatest(first_step, ceil_div(micros + range_seconds * MICROS, grid.step_micros) - 1)
-    blocks = F.sequence(floor_div(first_step, grid.steps_per_chunk), floor_div(last_step, grid.steps_per_chunk))
-    placed = _within(samples, grid, range_seconds).select(
-        *keys, "labels", F.explode(blocks).alias("block"), F.struct(micros.alias("time"), "value").alias("point")
+    blocks = f"sequence(time - pmod(time, {_CHUNK_MICROS}), time + {overlap_seconds * MICROS}, {_CHUNK_MICROS})"
+    identity = ", ".join([*(f"{key}, isnull({key})" for key in keys), "labels", "block"])
+    fingerprint = [f"xxhash64(1, {identity}) AS high_bits", f"xxhash64(2, {identity}) AS low_bits"]
+    placed = samples.withColumn("time", F.unix_micros("ts")).withColumn("block", F.explode(F.expr(blocks)))
+    packs = (
+        placed.selectExpr(*fingerprint, "struct(time, value) AS point")
+        .groupBy("high_bits", "low_bits")
+        .agg(F.collect_set("point").alias("points"))
     )
-    # The leading hash lets the aggregate's sort compare numbers rather than long, similar texts.
-    as_written = placed.groupBy(F.xxhash64(*keys, "labels", "block"), *keys, "labels", "block").agg(
-        F.collect_set("point").alias("points")
+    names = placed.select(*keys, "labels", "block").distinct().selectExpr("*", *fingerprint)
+    # Texts that differ only in entry order were packed apart and are united here.
+    chunks = (
+        packs.join(names.hint("merge"), ["high_bits", "low_bits"])
+        .groupBy(*keys, sorted_entries(parse_labels("labels")).alias("entries"), "block")
+        .agg(F.expr("sort_array(flatten(collect_list(points))) AS points"))
     )
-    chunks = as_written.groupBy(*keys, sorted_entries(parse_labels("labels")).alias("entries"), "block").agg(
-        let(F.sort_array(F.flatten(F.collect_list("points"))), _last_of_each_time).alias("points")
+    one_per_time = F.expr(
+        """if(size(array_distinct(points.time)) = size(points), points,
+              filter(points, (point, at) -> point.time IS DISTINCT FROM get(points, at + 1).time))"""
     )
-    return chunks.select(
+    return chunks.withColumn("points", one_per_time).select(
         *keys,
         *label_forms(F.map_from_entries("entries")),
         "block",
@@ -79,71 +86,50 @@ def pack_series(
     )
 
 
-def index_ranges(samples: DataFrame, grid: Grid, range_seconds: int, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Chunks with `ranges`: for each step t that sees a sample, a struct of `at`, `lo` and `hi`.
-
-    `at` is t in microseconds. The samples in (t - range_seconds, t] have the indexes lo to hi.
-    """
-    step, reach = grid.step_micros, range_seconds * MICROS
-    block_start = F.col("block") * grid.steps_per_chunk
-    firsts = [block_start, ceil_div(F.col("times")[0], step)]
-    lasts = [block_start + (grid.steps_per_chunk - 1), ceil_div(F.element_at("times", -1) + reach, step) - 1]
-    if grid.start:
-        firsts.append(F.lit(-(-micros_of(grid.start) // step)))
-    if grid.end:
-        lasts.append(F.lit(micros_of(grid.end) // step))
-    chunks = pack_series(samples, grid, range_seconds, keys)
-    bounded = chunks.withColumn("first", F.greatest(*firsts)).withColumn(
-        "steps", F.greatest(F.least(*lasts) - F.col("first") + 1, F.lit(0))
-    )
-    ranges = F.transform(
-        F.arrays_zip(_samples_up_to(reach, step).alias("gone"), _samples_up_to(0, step).alias("seen")),
-        lambda counts, offset: F.struct(
-            ((F.col("first") + offset) * step).alias("at"), counts["gone"].alias("lo"), (counts["seen"] - 1).alias("hi")
-        ),
-    )
-    return bounded.select(*chunks.columns, F.filter(ranges, lambda found: found["hi"] >= found["lo"]).alias("ranges"))
-
-
-def each_range(indexed: DataFrame) -> DataFrame:
-    """One row per range, with `eval_ts` and the fields of the range beside the chunk's arrays."""
-    # An outer generator, because Spark would compute the array again to filter out empty ones.
-    rows = indexed.select("*", F.inline_outer("ranges")).drop("ranges")
-    return rows.where(F.col("at").isNotNull()).withColumn("eval_ts", F.timestamp_micros("at"))
-
-
-def in_range(array: str) -> Column:
-    """The part of `times` or `values` that lies in a row's range."""
-    return F.slice(array, F.col("lo") + 1, F.col("hi") - F.col("lo") + 1)
-
-
-def _within(samples: DataFrame, grid: Grid, range_seconds: int) -> DataFrame:
-    if grid.start:
-        samples = samples.where(F.col("ts") >= F.timestamp_micros(F.lit(micros_of(grid.start) - range_seconds * MICROS)))
-    if grid.end:
-        samples = samples.where(F.col("ts") <= F.timestamp_micros(F.lit(micros_of(grid.end))))
-    return samples
-
-
-def _last_of_each_time(points: Column) -> Column:
-    return F.filter(points, lambda point, at: ~point["time"].eqNullSafe(F.get(points, at + 1)["time"]))
-
-
-def _samples_up_to(earlier_micros: int, step: int) -> Column:
-    """For each step t of a chunk, how many samples lie at or before t - earlier_micros.
+@dataclass(frozen=True)
+class Ranges:
+    """The ranges (t - seconds, t] that trail the steps t of a grid.
 
-    The count k holds from the step where sample k begins to count until the next sample does, so
-    the array is built in one pass, without a search.
+    Time is counted in ticks, the longest unit that divides both the step and the range.
     """
 
-    def begins(time: Column) -> Column:
-        offset = ceil_div(time + earlier_micros, step) - F.col("first")
-        return F.least(F.greatest(offset, F.lit(0)), F.col("steps")).cast("int")
-
-    def repeat_counts(ends: Column) -> Column:
-        def run(end: Column, count: Column) -> Column:
-            return F.array_repeat(count, end - F.coalesce(F.get(ends, count - 1), F.lit(0)))
+    grid: Grid
+    seconds: int
 
-        return F.flatten(F.transform(ends, run))
+    @property
+    def _tick(self) -> int:
+        return math.gcd(self.grid.step_seconds, self.seconds) * MICROS
 
-    return let(F.concat(F.transform("times", begins), F.array(F.col("steps").cast("int"))), repeat_counts)
+    @property
+    def _ticks(self) -> int:
+        return self.seconds * MICROS // self._tick
+
+    def index(self, samples: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+        """Chunks with `latest`: the index of the latest sample at each tick from `first_tick` on.
+
+        A sample stays the latest from its own tick until the next sample's, so no search is needed.
+        """
+        tick = self._tick
+        chunks = pack_series(self.grid.restrict(samples, "ts", self.seconds), self.seconds, keys)
+        ticked = chunks.selectExpr("*", f"transform(times, time -> time + pmod(-time, {tick})) AS ticks")
+        held = f"int(coalesce((get(ticks, at + 1) - tick) div {tick}, {self._ticks}))"
+        return ticked.selectExpr(
+            *chunks.columns,
+            "coalesce(ticks[0], block) AS first_tick",
+            f"flatten(transform(ticks, (tick, at) -> array_repeat(at, {held}))) AS latest",
+        )
+
+    def earliest(self, tick_number: str) -> str:
+        """SQL for the index of the earliest sample in the range that ends at a position of `latest`."""
+        return f"coalesce(get(latest, {tick_number} - {self._ticks}) + 1, 0)"
+
+    def each(self, indexed: DataFrame) -> DataFrame:
+        """One row per step `eval_ts` that sees a sample; its samples have the indexes `lo` to `hi`."""
+        # An outer generator, because Spark would compute the array again to filter out empty ones.
+        ticks = indexed.selectExpr("*", "posexplode_outer(latest) AS (tick_number, hi)").selectExpr(
+            "*", f"first_tick + tick_number * {self._tick}L AS at", f"{self.earliest('tick_number')} AS lo"
+        )
+        steps = ticks.where(
+            f"lo <= hi AND at >= block AND at < block + {_CHUNK_MICROS} AND at % {self.grid.step_seconds * MICROS} = 0"
+        )
+        return self.grid.restrict(steps.withColumn("eval_ts", F.timestamp_micros("at")), "eval_ts")

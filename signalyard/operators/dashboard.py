@@ -14,7 +14,7 @@ from signalyard.functions.clock import EPOCH, MINUTE, floor_time
 from signalyard.functions.columns import divide, lookup, or_empty
 from signalyard.functions.labels import format_legend
 from signalyard.functions.thresholds import Thresholds, threshold_status
-from signalyard.operators import series
+from signalyard.operators import histograms, series
 from signalyard.operators.chunks import Grid
 
 # The metrics that the panels read.
@@ -96,8 +96,8 @@ def latency_percentiles(
 ) -> DataFrame:
     """Each service's latency in milliseconds at the quantiles in `legends`, from one pass over buckets."""
     rates = series.counter_rate(series.select_series(samples, REQUEST_BUCKETS), grid, LATENCY_RANGE_SECONDS)
-    buckets = rates.withColumn("le", series.bucket_bound())
-    return series.histogram_quantile(buckets, ["eval_ts", "service_name"], list(legends)).select(
+    buckets = rates.withColumn("le", histograms.bucket_bound())
+    return histograms.histogram_quantile(buckets, ["eval_ts", "service_name"], list(legends)).select(
         "service_name", lookup("q", legends).alias("legend"), "eval_ts", "value"
     )
 

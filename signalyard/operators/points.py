@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.clock import DAY, HOUR, NANOS, ceil_time, floor_time
 from signalyard.functions.columns import is_finite, lookup
-from signalyard.functions.labels import clean_name, label_text, labels_of, set_labels, settle_clashes
+from signalyard.functions.labels import clean_name, label_text, set_labels, settle_clashes
 from signalyard.operators.chunks import Grid
 from signalyard.operators.series import LOOKBACK_SECONDS, instant_vector, range_vector
 from signalyard.operators.skew import exact_percentiles, has_hot_group, sketched_percentiles
@@ -96,70 +96,47 @@ def service_delay_percentiles(delays: DataFrame) -> DataFrame:
     )
 
 
-def metrics_to_samples(
-    points: DataFrame, keep: Sequence[str] = ("ts",), target: Mapping[str, str] | None = None, namespace: str = "otel"
-) -> DataFrame:
-    """Samples of `metric`, `labels` (JSON text), `label_text`, `le`, `value` and the columns in `keep`.
+def name_series(points: DataFrame, target: Mapping[str, str] | None = None, namespace: str = "otel") -> DataFrame:
+    """Add each point's `metric` name and its labels, as JSON text in `labels` and as `label_text`.
 
-    `attributes` must be a map. A gauge or sum gives one sample. A histogram gives its count, its
-    sum and, if bounds and bucket counts fit each other, one running total per bucket. `target`
-    holds the labels of the scrape target, if there is one.
+    The labels are the `attributes` map under cleaned keys, where the greatest value wins a clash,
+    then the process as job and instance, then those of the scrape `target` if there is one.
     """
-    kind = F.col("kind")
-    name = F.concat_ws(
-        "_",
-        F.lit(namespace),
-        clean_name("name"),
-        lookup("unit", UNIT_WORDS),
-        F.when((kind == "sum") & F.col("is_monotonic"), "total"),
-    )
-
-    def sample(suffix: str, value: Column, le: Column | None = None) -> Column:
-        return F.struct(
-            F.lit(suffix).alias("suffix"), F.lit(le).cast("double").alias("le"), value.cast("double").alias("value")
-        )
 
-    def bucket(le: Column, at: Column) -> Column:
-        counts = F.slice("bucket_counts", 1, at + 1)
-        return sample("_bucket", F.aggregate(counts, F.lit(0.0), lambda total, count: total + count), le)
+    def candidate(key: Column, precedence: int, value: Column) -> Column:
+        return F.struct(key.alias("key"), F.lit(precedence).alias("precedence"), value.alias("value"))
 
-    bounds = F.concat(F.coalesce("bounds", F.array()), F.array(F.lit(math.inf)))
-    buckets = F.when(F.size("bucket_counts") == F.size(bounds), F.transform(bounds, bucket)).otherwise(F.array())
-    samples = F.when(kind.isin("gauge", "sum"), F.array(sample("", F.col("value")))).when(
-        kind == "histogram", F.concat(F.array(sample("_count", F.col("count")), sample("_sum", F.col("sum"))), buckets)
-    )
-    labelled = points.withColumn("labels", _series_labels())
+    own = F.transform(F.map_entries("attributes"), lambda entry: candidate(clean_name(entry["key"]), 0, entry["value"]))
+    process = [
+        F.when(F.col(source).isNotNull(), F.array(candidate(F.lit(label), 1, F.col(source)))).otherwise(F.array())
+        for label, source in zip(("job", "instance"), PROCESS, strict=True)
+    ]
+    labelled = points.withColumn("labels", settle_clashes(F.concat(own, *process)))
     if target:
         labelled = attach_target_labels(labelled, target)
-    named = labelled.select(
-        *keep,
-        name.alias("name"),
-        F.to_json("labels").alias("labels"),
-        label_text("labels").alias("label_text"),
-        samples.alias("samples"),
-    )
-    return (
-        named.select("*", F.inline_outer("samples"))
-        .where(F.col("value").isNotNull())
-        .select(F.concat("name", "suffix").alias("metric"), "labels", "label_text", "le", *keep, "value")
-    )
-
+    total = F.when((F.col("kind") == "sum") & F.col("is_monotonic"), "total")
+    metric = F.concat_ws("_", F.lit(namespace), clean_name("name"), lookup("unit", UNIT_WORDS), total)
+    return labelled.withColumns({"metric": metric, "labels": F.to_json("labels"), "label_text": label_text("labels")})
 
-def _series_labels() -> Column:
-    """The attributes under cleaned keys, where the greatest value wins a clash, and the process."""
 
-    def candidates(labels: Column | str, precedence: int) -> Column:
-        return F.transform(
-            F.map_entries(labels),
-            lambda entry: F.struct(
-                clean_name(entry["key"]).alias("key"),
-                F.lit(precedence).alias("precedence"),
-                entry["value"].alias("value"),
-            ),
-        )
+def metrics_to_samples(named: DataFrame) -> DataFrame:
+    """Expand points from `name_series` into samples, each with its own `metric`, `le` and `value`.
 
-    process = labels_of({"job": F.col("service_name"), "instance": F.col("instance_id")})
-    return settle_clashes(F.concat(candidates("attributes", 0), candidates(process, 1)))
+    A gauge or sum gives one sample. A histogram gives its count, its sum and, if its bounds and
+    bucket counts fit each other, one running total per bucket. Null values give none.
+    """
+    buckets = "if(size(bucket_counts) = size(coalesce(bounds, array())) + 1, size(bucket_counts), 0)"
+    # Parts -2, -1 and 0 are a point's value, count and sum; its buckets are numbered from 1.
+    parts = f"CASE WHEN kind IN ('gauge', 'sum') THEN array(-2) WHEN kind = 'histogram' THEN sequence(-1, {buckets}) END"
+    sample = {
+        "metric": "concat(metric, CASE part WHEN -2 THEN '' WHEN -1 THEN '_count' WHEN 0 THEN '_sum' ELSE '_bucket' END)",
+        "le": "CASE WHEN part > 0 THEN coalesce(get(bounds, part - 1), double('inf')) END",
+        "value": """CASE part WHEN -2 THEN value WHEN -1 THEN double(count) WHEN 0 THEN sum
+                    ELSE aggregate(slice(bucket_counts, 1, part), 0L, (total, count) -> total + count) END""",
+    }
+    expanded = named.selectExpr("*", f"explode({parts}) AS part")
+    is_given = "CASE part WHEN -2 THEN isnotnull(value) WHEN -1 THEN isnotnull(count) WHEN 0 THEN isnotnull(sum) ELSE true END"
+    return expanded.where(is_given).withColumns({name: F.expr(sql) for name, sql in sample.items()}).drop("part")
 
 
 def attach_target_labels(samples: DataFrame, target: Mapping[str, str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Operators over metric samples: selection, as-of readings, rates, sums and histogram quantiles.
+"""Operators over metric samples: selection, as-of readings, rates, sums and ratios.
 
 Samples have `metric`, `service_name`, `labels` (JSON text), `ts` and `value`. A vector has one
 `value` per series and `eval_ts`, and its labels in the forms that `chunks` describes.
@@ -6,7 +6,6 @@ Samples have `metric`, `service_name`, `labels` (JSON text), `ts` and `value`. A
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
@@ -17,16 +16,7 @@ from pyspark.sql import functions as F
 from signalyard.functions.clock import MICROS, MINUTE
 from signalyard.functions.columns import ColumnOrName, divide, is_finite, or_empty
 from signalyard.functions.labels import json_label, parse_labels, sorted_entries
-from signalyard.operators.chunks import (
-    LABEL_FORMS,
-    SERIES_KEYS,
-    Grid,
-    each_range,
-    in_range,
-    index_ranges,
-    label_forms,
-    pack_series,
-)
+from signalyard.operators.chunks import LABEL_FORMS, SERIES_KEYS, Grid, Ranges, label_forms, pack_series
 from signalyard.operators.skew import join_on, number_rows
 
 LOOKBACK_SECONDS = 5 * MINUTE
@@ -34,9 +24,6 @@ COUNTER_SUFFIXES = ("_total", "_count", "_sum", "_bucket")
 
 SERIES = (*SERIES_KEYS, *LABEL_FORMS)
 
-# A bucket whose count falls short of the rank by only rounding error has reached it.
-_RANK_SLACK = 1e-9
-
 
 def is_counter() -> Column:
     """Whether a sample's metric is named like a counter; all others are gauges."""
@@ -73,20 +60,18 @@ def instant_vector(
     samples: DataFrame, grid: Grid = Grid(), lookback_seconds: int = LOOKBACK_SECONDS, keys: Sequence[str] = SERIES_KEYS
 ) -> DataFrame:
     """Each series' latest sample in (eval_ts - lookback, eval_ts], with its `sample_ts`."""
-    latest = F.col("hi")
-    return each_range(index_ranges(samples, grid, lookback_seconds, keys)).select(
-        *keys,
-        *LABEL_FORMS,
-        "eval_ts",
-        F.timestamp_micros(F.col("times")[latest]).alias("sample_ts"),
-        F.col("values")[latest].alias("value"),
+    ranges = Ranges(grid, lookback_seconds)
+    return ranges.each(ranges.index(samples, keys)).selectExpr(
+        *keys, *LABEL_FORMS, "eval_ts", "timestamp_micros(times[hi]) AS sample_ts", "values[hi] AS value"
     )
 
 
 def range_vector(samples: DataFrame, grid: Grid, range_seconds: int, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Each series' `values` in (eval_ts - range, eval_ts], oldest first; no row if there are none."""
-    ranges = each_range(index_ranges(samples, grid, range_seconds, keys))
-    return ranges.select(*keys, *LABEL_FORMS, "eval_ts", in_range("values").alias("values"))
+    ranges = Ranges(grid, range_seconds)
+    return ranges.each(ranges.index(samples, keys)).selectExpr(
+        *keys, *LABEL_FORMS, "eval_ts", "slice(values, lo + 1, hi - lo + 1) AS values"
+    )
 
 
 def range_aggregates(samples: DataFrame, grid: Grid = Grid(), range_seconds: int = 5 * MINUTE) -> DataFrame:
@@ -109,40 +94,36 @@ def counter_rate(samples: DataFrame, grid: Grid = Grid(), range_seconds: int = M
     sampled span to the edges of the range, but only by half a sample gap towards an edge that is
     1.1 gaps or more away, and never back beyond the time at which the counter would have been zero.
     """
-    indexed = index_ranges(samples.where(is_finite("value")), grid, range_seconds)
-    ranges = each_range(_with_restarts(indexed)).where("hi > lo")
-    measured = ranges.selectExpr(
-        *SERIES,
-        "eval_ts",
-        "values[lo] AS first_value",
-        "values[hi] - values[lo] + lost AS increase",
-        "times[hi] - times[lo] AS span",
-        f"times[lo] - (at - {range_seconds * MICROS}) AS head",
-        "at - times[hi] AS tail",
-        "hi - lo AS gaps",
+    ranges = Ranges(grid, range_seconds)
+    indexed = _with_losses(ranges.index(samples.where(is_finite("value"))), ranges)
+    measured = (
+        ranges.each(indexed)
+        .where("hi > lo")
+        .selectExpr(
+            *SERIES,
+            "eval_ts",
+            "values[lo] AS opening",
+            "values[hi] - values[lo] + coalesce(lost[tick_number], 0) AS increase",
+            "times[hi] - times[lo] AS span",
+            f"times[lo] - (at - {range_seconds * MICROS}) AS head",
+            "at - times[hi] AS tail",
+            "hi - lo AS gaps",
+        )
+    )
+    head, tail = (f"if({edge} * gaps * 10 >= span * 11, span / gaps / 2, {edge})" for edge in ("head", "tail"))
+    back_to_zero = "if(increase > 0 AND opening >= 0, span * opening / increase, NULL)"
+    covered = f"span + least({head}, {back_to_zero}) + {tail}"
+    return measured.selectExpr(*SERIES, "eval_ts", f"increase * ({covered}) / span / {range_seconds} AS value")
+
+
+def _with_losses(indexed: DataFrame, ranges: Ranges) -> DataFrame:
+    """Add `lost`: per tick, the sum of the values before the drops in its range; null without drops."""
+    drops = "filter(sequence(1, size(values) - 1), at -> values[at] < values[at - 1])"
+    inside = f"drop > {ranges.earliest('tick_number')} AND drop <= hi"
+    lost = f"aggregate(drops, 0D, (total, drop) -> if({inside}, total + values[drop - 1], total))"
+    return indexed.selectExpr("*", f"if(values = sort_array(values), NULL, {drops}) AS drops").selectExpr(
+        "*", f"if(drops IS NULL, NULL, transform(latest, (hi, tick_number) -> {lost})) AS lost"
     )
-    increase, span, gaps, first_value = (F.col(name) for name in ("increase", "span", "gaps", "first_value"))
-
-    def stretch(edge: str) -> Column:
-        return F.when(F.col(edge) * gaps * 10 >= span * 11, span / gaps / 2).otherwise(F.col(edge))
-
-    back_to_zero = F.when((increase > 0) & (first_value >= 0), span * first_value / increase)
-    covered = span + F.least(stretch("head"), back_to_zero) + stretch("tail")
-    return measured.select(*SERIES, "eval_ts", (increase * covered / span / range_seconds).alias("value"))
-
-
-def _with_restarts(indexed: DataFrame) -> DataFrame:
-    """Give each range the field `lost`: the sum of the values before the drops inside it."""
-    values = F.col("values")
-    drops = F.array_compact(F.transform(values, lambda value, at: F.when(value < F.get(values, at - 1), at)))
-
-    def with_lost(found: Column) -> Column:
-        def add(lost: Column, drop: Column) -> Column:
-            return F.when((drop > found["lo"]) & (drop <= found["hi"]), lost + values[drop - 1]).otherwise(lost)
-
-        return found.withField("lost", F.aggregate("drops", F.lit(0.0), add))
-
-    return indexed.withColumn("drops", drops).withColumn("ranges", F.transform("ranges", with_lost))
 
 
 def counter_deltas(samples: DataFrame) -> DataFrame:
@@ -213,56 +194,3 @@ def rank_series(vector: DataFrame, hot: bool) -> DataFrame:
     """
     order = [F.isnan("value"), F.desc("value"), "service_name", "label_text"]
     return number_rows(vector.select("eval_ts", "service_name", "label_text", "value"), ["eval_ts"], order, "rank", hot)
-
-
-def bucket_bound(labels: ColumnOrName = "labels") -> Column:
-    """The label `le` as a number, so that 100 equals 100.0; null if it is absent or unreadable."""
-    return F.nanvl(F.try_element_at(labels, F.lit("le")).try_cast("double"), F.lit(None))
-
-
-def histogram_quantile(buckets: DataFrame, keys: Sequence[str], quantiles: Sequence[float]) -> DataFrame:
-    """Interpolate each quantile `q` from the cumulative buckets (`le`, `value`) that share `keys`.
-
-    Buckets with the same bound are added, and counts are raised to their running maximum. The
-    result is NaN without an infinite bound, a second bucket or any observation.
-    """
-    merged = buckets.groupBy(*keys, "le").agg(F.sum("value").alias("count"))
-    bucket = F.when(F.col("le").isNotNull(), F.struct("le", "count"))
-    histograms = merged.groupBy(*keys).agg(F.sort_array(F.collect_list(bucket)).alias("buckets"))
-    asked = histograms.where(F.size("buckets") > 0).select(
-        *keys,
-        F.col("buckets.le").alias("bounds"),
-        F.col("buckets.count").alias("counts"),
-        F.array_max("buckets.count").alias("total"),
-        F.explode(F.lit(list(quantiles))).alias("q"),
-    )
-    located = asked.selectExpr(
-        "*", f"int(array_position(transform(counts, count -> count >= q * total * {1 - _RANK_SLACK}D), true)) - 1 AS at"
-    ).selectExpr(
-        "*",
-        "coalesce(get(bounds, at - 1), 0) AS lower",
-        "coalesce(array_max(slice(counts, 1, greatest(at, 0))), 0) AS below",
-    )
-    is_unusable = F.expr("size(bounds) < 2 OR total = 0 OR at < 0") | (F.element_at("bounds", -1) != math.inf)
-    value = (
-        F.when(is_unusable, math.nan)
-        .when(F.expr("at = size(bounds) - 1"), F.col("lower"))
-        .when(F.expr("at = 0 AND bounds[0] <= 0"), F.col("bounds")[0])
-        .otherwise(F.expr("lower + (bounds[at] - lower) * least(try_divide(q * total - below, counts[at] - below), 1)"))
-    )
-    return located.select(*keys, "q", value.alias("value"))
-
-
-def scrape_quantiles(bucket_samples: DataFrame, quantiles: Sequence[float]) -> DataFrame:
-    """The quantiles of each histogram as it was scraped: per service, labels other than `le`, and `ts`."""
-    others = F.map_filter("labels", lambda key, _: key != "le")
-    histogram = ["service_name", "label_text", "label_json", "block"]
-    chunks = pack_series(bucket_samples.where(is_finite("value"))).select(
-        "service_name", *label_forms(others), bucket_bound().alias("le"), "block", "times", "values"
-    )
-    # Bringing a histogram's chunks together first spares its samples both later shuffles.
-    buckets = chunks.repartition(*histogram).select(
-        *histogram, "le", F.inline(F.arrays_zip("times", "values")).alias("time", "value")
-    )
-    found = histogram_quantile(buckets, ["time", *histogram], quantiles)
-    return found.select("service_name", "label_text", F.timestamp_micros("time").alias("ts"), "q", "value")

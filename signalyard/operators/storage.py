@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.functions.clock import from_nanos, micros_of, nanos_of, to_nanos, utc_day
+from signalyard.functions.clock import from_nanos, instant, nanos_of, to_nanos, utc_day
 from signalyard.operators.logs import STREAM_LABELS, reject_old_logs, with_stream_labels
 from signalyard.operators.skew import join_on
 from signalyard.operators.spans import SPAN_KEY, first_arrivals
@@ -46,7 +46,7 @@ class Signal:
 
     def is_before(self, moment: datetime) -> Column:
         """A comparison on the stored column itself, which Parquet can apply to its statistics."""
-        bound = F.lit(nanos_of(moment)) if self._in_nanos else F.timestamp_micros(F.lit(micros_of(moment)))
+        bound = F.lit(nanos_of(moment)) if self._in_nanos else instant(moment)
         return F.col(self.time_column) < bound
 
 

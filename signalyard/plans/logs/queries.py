@@ -22,7 +22,7 @@ def normalize_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promote_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each record's attributes into the two indexed stream labels and unindexed metadata."""
-    return logs.promote_labels(_records(spark, data_dir)).select(
+    return logs.promote_labels(read_table(spark, data_dir, "log_records", spread=True)).select(
         "ts_ns", label_text("labels").alias("labels"), "line", label_text("metadata").alias("metadata")
     )
 

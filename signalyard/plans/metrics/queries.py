@@ -10,6 +10,7 @@ from signalyard.functions.columns import or_empty
 from signalyard.functions.labels import parse_labels
 from signalyard.operators import forecast, intake, points, series
 from signalyard.operators.dashboard import HEAP_LIMIT, HEAP_USED, LOOP_DELAY_P99, REQUEST_BUCKETS, REQUEST_COUNT
+from signalyard.operators.histograms import scrape_quantiles
 from signalyard.operators.skew import has_hot_group
 from signalyard.sources.tables import read_table, table_feed
 from signalyard.streaming import rollups
@@ -35,8 +36,8 @@ def service_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_to_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert points into named series samples, expanding histograms into buckets, count and sum."""
-    flat = read_table(spark, data_dir, "metric_points").withColumn("attributes", parse_labels("attributes"))
-    return points.metrics_to_samples(flat).select("metric", _labels(), "le", "ts", "value")
+    flat = read_table(spark, data_dir, "metric_points", spread=True).withColumn("attributes", parse_labels("attributes"))
+    return points.metrics_to_samples(points.name_series(flat)).select("metric", _labels(), "le", "ts", "value")
 
 
 def resample_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +110,7 @@ def rank_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def histogram_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each process's latency quantiles since its start from the buckets of each scrape."""
     buckets = series.select_series(_samples(spark, data_dir), REQUEST_BUCKETS)
-    return series.scrape_quantiles(buckets, [0.5, 0.95, 0.99]).select("service_name", _labels(), "ts", "q", "value")
+    return scrape_quantiles(buckets, [0.5, 0.95, 0.99]).select("service_name", _labels(), "ts", "q", "value")
 
 
 def heap_leak_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

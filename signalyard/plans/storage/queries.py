@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.functions.clock import micros_of, utc_day
+from signalyard.functions.clock import instant, utc_day
 from signalyard.operators import logs, storage
 from signalyard.sources.loads import Load
 from signalyard.sources.scratch import materialize, scratch_folder
@@ -91,7 +91,7 @@ def merge_late_logs(
 ) -> DataFrame:
     """Merge a second load of late and resent records into a log store, keeping one entry per line."""
     records = read_table(spark, data_dir, "log_records")
-    is_second = F.col("arrival_ts") >= F.timestamp_micros(F.lit(micros_of(second_load_from)))
+    is_second = F.col("arrival_ts") >= instant(second_load_from)
     store = storage.log_entry_store(spark, scratch_folder(spark, "entries"))
     storage.merge_log_entries(store, records.where(~is_second), Load("deliveries", 1))
     storage.merge_log_entries(store, records.where(is_second), Load("deliveries", 2))

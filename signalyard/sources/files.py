@@ -22,9 +22,12 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._fs.getContentSummary(self._path(path)).getLength()
+    def holds_less_than(self, path: str, size: int) -> bool:
+        """Whether a file, or all files below a folder, have fewer bytes. Stops listing once they have not."""
+        entries = self._fs.listFiles(self._path(path), True)
+        while size > 0 and entries.hasNext():
+            size -= entries.next().getLen()
+        return size > 0
 
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder, without hidden ones; none if there is no such folder."""

@@ -16,6 +16,8 @@ from signalyard.sources.schemas import MESSAGES
 
 Start = Literal["earliest", "latest"]
 
+_SMALLEST_SPLIT = 4 * 2**20
+
 
 class Feed(Protocol):
     """Something that a streaming job can read."""
@@ -34,6 +36,17 @@ class Topic(Feed, Protocol):
         """Append the messages at least once."""
 
 
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Give every core some rows if the files at `path` are too small for Spark to split that far.
+
+    Telemetry compresses so well that a few megabytes can mean seconds of parsing. Larger input is
+    returned as it is, without a shuffle.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if Files(spark, path).holds_less_than(path, cores * _SMALLEST_SPLIT) else rows
+
+
 def _stream_files(spark: SparkSession, path: str, schema: str, batch_limit: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if batch_limit:
@@ -47,13 +60,15 @@ class ParquetFeed:
 
     path: str
     schema: str
+    spread: bool = False
 
     def subscribe(self, spark: SparkSession, consumer_folder: str, batch_limit: int | None) -> DataFrame:
         path = self.path
         if Files(spark, path).is_file(path):
             # The file source takes a folder or a pattern, so a lone file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"
-        return _stream_files(spark, path, self.schema, batch_limit)
+        stream = _stream_files(spark, path, self.schema, batch_limit)
+        return spread_if_small(stream, self.path) if self.spread else stream
 
 
 @dataclass(frozen=True)

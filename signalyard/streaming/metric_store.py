@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.functions.clock import utc_day, utc_hour
 from signalyard.operators.ingest import ingest_metrics
-from signalyard.operators.points import metrics_to_samples, scrape_arrivals
+from signalyard.operators.points import metrics_to_samples, name_series, scrape_arrivals
 from signalyard.sources.loads import Load
 from signalyard.sources.store import Store
 from signalyard.sources.topics import Feed
@@ -37,12 +37,13 @@ def start_metric_store(
     name = "metric-store"
 
     def merge(points: DataFrame, load: Load) -> None:
-        timed = points.where(F.col("ts_ns").isNotNull())
-        samples = metrics_to_samples(timed, ("arrival_ts", "ts_ns", "message_id", "position"), target)
+        samples = metrics_to_samples(points.where(F.col("ts_ns").isNotNull()))
         scrapes = scrape_arrivals(samples).withColumns({"day": utc_day("ts"), "hour": utc_hour("ts")})
         store.merge(scrapes, load, _newest_readings)
 
-    return runner.for_each_load(name, ingest_metrics(runner.read(name, metrics)), quarantining(quarantine, merge))
+    named = name_series(ingest_metrics(runner.read(name, metrics)), target)
+    slim = named.drop("attributes", "resource", "exemplars", "label_text")
+    return runner.for_each_load(name, slim, quarantining(quarantine, merge))
 
 
 def _newest_readings(scrapes: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalyard.functions.clock import micros_of, utc_day
+from signalyard.functions.clock import instant, utc_day
 from signalyard.operators.ingest import ingest_spans
 from signalyard.operators.spans import SPAN_KEY, TRACE_IDLE_SECONDS, first_arrivals, trace_totals
 from signalyard.operators.storage import TRACE_ID_INDEX
@@ -73,7 +73,7 @@ def settled_traces(store: Store, now: datetime | None, idle_seconds: int = TRACE
     )
     if now is None:
         return traces
-    return traces.where(F.unix_micros("last_arrival") <= micros_of(now - timedelta(seconds=idle_seconds)))
+    return traces.where(F.col("last_arrival") <= instant(now - timedelta(seconds=idle_seconds)))
 
 
 def _as_stored(ingested: DataFrame) -> DataFrame:

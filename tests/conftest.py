@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from signalyard.session import build_session
+from tests.odd_tables import OddTables
 
 
 @pytest.fixture(scope="session")
@@ -27,10 +28,21 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
+def fleet_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return OddTables(seed=7).write(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(params=["fleet_dir", "odd_dir"])
+def data_dir(request) -> str:
+    """Realistic tables, and then awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir(data_root) -> str:
     return str(data_root / "sf0.001")

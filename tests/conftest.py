@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from signalyard.operators.ancestry import TRACE_LIMIT_SETTING
+from signalyard.operators.skew import GROUP_LIMIT_SETTING
 from signalyard.session import build_session
 from tests.odd_tables import OddTables
 
@@ -64,3 +66,15 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def hot_keys(configure):
+    """Treat even tiny groups and traces as too large for one task."""
+    configure({GROUP_LIMIT_SETTING: "2", TRACE_LIMIT_SETTING: "6", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture(params=["plain", "hot"])
+def with_and_without_hot_keys(request):
+    if request.param == "hot":
+        request.getfixturevalue("hot_keys")

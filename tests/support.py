@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import json
 import math
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -35,6 +36,12 @@ def frame(spark, schema: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def log_export(*severities) -> str:
+    """An OTLP log message with one record for each severity."""
+    records = [{"severityNumber": severity} for severity in severities]
+    return json.dumps({"resourceLogs": [{"scopeLogs": [{"logRecords": records}]}]})
+
+
 def message_rows(values, seconds=None) -> list[dict]:
     arrivals = seconds or [0] * len(values)
     return [

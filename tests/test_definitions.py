@@ -2,8 +2,6 @@
 
 import pytest
 
-from signalyard.operators.ancestry import TRACE_LIMIT_SETTING
-from signalyard.operators.skew import GROUP_LIMIT_SETTING
 from signalyard.plans.catalog import reports
 from signalyard.plans.definitions import has_definition
 from tests.support import assert_same_rows, defined
@@ -31,6 +29,6 @@ def test_report_equals_its_definition(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", WITH_A_PATH_FOR_HOT_KEYS)
-def test_splitting_hot_keys_changes_no_row(spark, data_dir, configure, name):
-    configure({GROUP_LIMIT_SETTING: "2", TRACE_LIMIT_SETTING: "6", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+@pytest.mark.usefixtures("hot_keys")
+def test_splitting_hot_keys_changes_no_row(spark, data_dir, name):
     assert_same_rows(REPORTS[name](spark, data_dir), defined(data_dir, name))

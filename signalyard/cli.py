@@ -9,7 +9,6 @@ from datetime import UTC, datetime
 
 from pyspark.sql.streaming import StreamingQuery
 
-from signalyard.operators.storage import SAMPLES, SignalStore
 from signalyard.plans.catalog import Report, reports
 from signalyard.session import build_session
 from signalyard.sources import schemas
@@ -74,8 +73,8 @@ class StreamJobs:
         self._run(rollups.start_active_series, self._table("samples"), *self._stores(hours=rollups.active_series_store))
 
     def dashboard(self) -> None:
-        history = SignalStore(self._runner.spark, f"{self._options.out}/samples", SAMPLES)
-        self._run(rollups.start_live_dashboard, self._table("samples"), history, *self._stores(panels=rollups.panel_store))
+        stores = self._stores(samples=rollups.sample_history, panels=rollups.panel_store)
+        self._run(rollups.start_live_dashboard, self._table("samples"), *stores)
 
     def _run(self, start: Callable[..., StreamingQuery], *arguments: object) -> None:
         self._runner.wait(start(self._runner, *arguments))

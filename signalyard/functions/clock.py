@@ -66,11 +66,6 @@ def utc_day(ts: ColumnOrName) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_micros(ts), DAY * MICROS).cast("int"))
 
 
-def utc_hour(ts: ColumnOrName) -> Column:
-    """The hour of the UTC day, from 0 to 23."""
-    return F.pmod(floor_div(F.unix_micros(ts), HOUR * MICROS), F.lit(DAY // HOUR)).cast("int")
-
-
 def floor_time(ts: ColumnOrName, seconds: int) -> Column:
     """The start of the epoch-aligned interval [start, start + seconds) that holds `ts`."""
     return F.timestamp_micros(floor_to(F.unix_micros(ts), seconds * MICROS))

@@ -32,7 +32,7 @@ METRIC_LINE_FORMAT = "[METRICS] %s: %s batches/%ss"
 FORWARDER_LABEL = "flink-alert-forwarder"
 
 ALERT_SCHEMA = "level string, count bigint, window_seconds int, ts bigint"
-_DELIVERY_SCHEMA = "outcome string, status int, attempts int, failure string"
+DELIVERY_SCHEMA = "outcome string, status int, attempts int, failure string"
 
 # Tasks receive the endpoint code itself, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(endpoints)
@@ -154,5 +154,5 @@ def push_payloads(payloads: DataFrame, target: PushTarget) -> DataFrame:
             deliveries = map(target.deliver, message_ids, texts)
             yield pd.DataFrame(deliveries, columns=["outcome", "status", "attempts", "failure"], dtype=object)
 
-    delivery = F.pandas_udf(deliver, _DELIVERY_SCHEMA).asNondeterministic()
+    delivery = F.pandas_udf(deliver, DELIVERY_SCHEMA).asNondeterministic()
     return payloads.withColumn("delivery", delivery("message_id", "payload")).select(*payloads.columns, "delivery.*")

@@ -15,7 +15,7 @@ MODEL_SCHEMA = "service_name string, name string, spans bigint, mean double, dev
 
 def model_store(spark: SparkSession, path: str) -> Store:
     """Saved models, so that new spans can be scored without training again."""
-    return Store(spark, path, MODEL_SCHEMA, partition_by=())
+    return Store(spark, path, MODEL_SCHEMA)
 
 
 def train_latency_models(spans: DataFrame, min_spans: int = 5) -> DataFrame:

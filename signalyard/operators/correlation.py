@@ -145,7 +145,7 @@ def alert_drilldown(records: DataFrame, received: DataFrame, window_seconds: int
 
 def failed_request_timelines(received: DataFrame, records: DataFrame) -> DataFrame:
     """The spans, span events and log lines of every failed trace, numbered by time in `seq`."""
-    failed = materialize(first_arrivals(received).where(has_failed()).select("trace_id").distinct())
+    failed = materialize(first_arrivals(received, has_failed()).select("trace_id").distinct())
     sources = ["span", "event", "log"]
 
     def entry(source: str, ts_ns: Column, text: Column) -> Column:
@@ -168,10 +168,10 @@ def failed_request_timelines(received: DataFrame, records: DataFrame) -> DataFra
     )
 
 
-def silent_failures(spans: DataFrame, records: DataFrame) -> DataFrame:
+def silent_failures(received: DataFrame, records: DataFrame) -> DataFrame:
     """Failed traces without an error log, named after the failed span that ended first."""
     failures = materialize(
-        spans.where(has_failed())
+        first_arrivals(received, has_failed())
         .groupBy("trace_id")
         .agg(F.min(F.struct("end_ns", "span_id", "service_name", "name")).alias("first"), F.count("*").alias("failed_spans"))
     )
@@ -211,10 +211,10 @@ def logs_with_spans(records: DataFrame, received: DataFrame, tolerance_seconds:
     )
 
 
-def service_health_minutes(records: DataFrame, spans: DataFrame, samples: DataFrame) -> DataFrame:
+def service_health_minutes(records: DataFrame, received: DataFrame, samples: DataFrame) -> DataFrame:
     """Logs, requests and the worst event loop delay per service and minute of their own time."""
     delays = select_series(samples, dashboard.LOOP_DELAY_P99).where(is_finite("value"))
-    requests = spans.where(is_request())
+    requests = first_arrivals(received, is_request())
     signals = _stack(
         records.select("service_name", from_nanos("ts_ns").alias("ts"), is_error().eqNullSafe(True).alias("bad_log")),
         requests.select("service_name", from_nanos("start_ns").alias("ts"), has_failed().alias("bad_request")),

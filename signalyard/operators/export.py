@@ -176,9 +176,9 @@ def batch_metrics(histograms: DataFrame, delays: DataFrame, bounds: Sequence[flo
 
 
 def as_messages(batches: DataFrame, key: Sequence[str], sent_at: ColumnOrName) -> DataFrame:
-    """Batches as topic messages. The id is a hash of the batch's key, so a rerun gives the same ids."""
-    message_id = F.xxhash64(F.to_json(F.struct(*key), {"timeZone": "UTC"}))
-    return batches.select(message_id.alias("message_id"), column(sent_at).alias("arrival_ts"), "value")
+    """Add the columns of a topic message. The id is a hash of the batch's key, so a rerun repeats it."""
+    message_id = F.xxhash64(*(part for name in key for part in (F.col(name), F.isnull(name))))
+    return batches.withColumns({"message_id": message_id, "arrival_ts": column(sent_at)})
 
 
 def _object(**fields: ColumnOrName) -> Column:

@@ -1,7 +1,8 @@
 """Span-level operators and per-trace summaries.
 
-Senders retry, so most operators expect spans that have been through `first_arrivals`. None of
-them brings a whole trace into one task.
+Senders retry, so a span can come several times. An argument named `received` may hold such copies;
+one named `spans` must have been through `first_arrivals`. Nothing here brings a whole trace into
+one task.
 """
 
 from __future__ import annotations
@@ -51,14 +52,22 @@ def elapsed_ns() -> Column:
     return F.greatest(duration_ns(), F.lit(0))
 
 
-def first_arrivals(spans: DataFrame, order: Sequence[str] = ("arrival_ts",)) -> DataFrame:
-    """Each span once: the copy that is first in `order`. Repeats are dropped before the shuffle too."""
+def first_arrivals(received: DataFrame, where: Column | None = None, order: Sequence[str] = ("arrival_ts",)) -> DataFrame:
+    """Each span once: the copy that is first in `order`. Repeats are dropped before the shuffle too.
+
+    With `where`, only spans whose first copy meets it. Copies that do not meet it can still
+    displace a later one, so they enter the shuffle, but with nothing more than their keys.
+    """
+    if where is not None:
+        payload = [name for name in received.columns if name not in (*SPAN_KEY, *order)]
+        slim = received.withColumns({"_wanted": where} | {name: F.when(where, F.col(name)) for name in payload})
+        return first_arrivals(slim, order=order).where("_wanted").drop("_wanted")
     copy = F.row_number().over(Window.partitionBy("span_id", "trace_id").orderBy(*order))
-    return spans.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
+    return received.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 
 
-def drop_scopes(spans: DataFrame, scopes: Collection[str] = NOISY_SCOPES) -> DataFrame:
-    return spans.where(F.col("scope_name").isNull() | ~F.col("scope_name").isin(*scopes))
+def drop_scopes(received: DataFrame, scopes: Collection[str] = NOISY_SCOPES) -> DataFrame:
+    return received.where(F.col("scope_name").isNull() | ~F.col("scope_name").isin(*scopes))
 
 
 def with_parent(spans: DataFrame, *columns: str) -> DataFrame:
@@ -117,12 +126,11 @@ def db_query_times(spans: DataFrame) -> DataFrame:
     )
 
 
-def error_spans(spans: DataFrame) -> DataFrame:
+def error_spans(received: DataFrame) -> DataFrame:
     """Failed spans with their first exception event. Only the status says whether a span failed."""
     first_exception = F.get(F.filter("events", lambda event: event["name"] == "exception"), 0)
-    failed = spans.where(has_failed()).withColumn("exception", parse_labels(first_exception["attributes"]))
-    exception = F.col("exception")
-    return failed.select(
+    exception = parse_labels(first_exception["attributes"])
+    return first_arrivals(received, has_failed()).select(
         *SPAN_KEY,
         "service_name",
         "name",
@@ -189,12 +197,8 @@ def trace_summaries(spans: DataFrame) -> DataFrame:
 def route_health(received: DataFrame) -> DataFrame:
     """Requests, failures and exact latency figures per service, route and minute of server spans."""
     minute = floor_time(from_nanos("start_ns"), MINUTE)
-    requests = (
-        first_arrivals(received)
-        .where(is_request())
-        .withColumns(
-            {"route": json_label("attributes", "http.route"), "minute_start": minute, "ms": elapsed_ns() / NANOS_PER_MILLI}
-        )
+    requests = first_arrivals(received, is_request()).withColumns(
+        {"route": json_label("attributes", "http.route"), "minute_start": minute, "ms": elapsed_ns() / NANOS_PER_MILLI}
     )
     keys = ["minute_start", "service_name", "route"]
     figures = exact_percentiles(
@@ -211,11 +215,11 @@ def route_health(received: DataFrame) -> DataFrame:
     return figures.select("service_name", "route", "minute_start", "requests", "errors", "avg_ms", "p95_ms", "max_ms")
 
 
-def slowest_requests(spans: DataFrame, per_endpoint: int = 10) -> DataFrame:
+def slowest_requests(received: DataFrame, per_endpoint: int = 10) -> DataFrame:
     """The slowest requests of each endpoint. Every task keeps only its own best before the shuffle."""
     slowest_first = Window.partitionBy("service_name", "name").orderBy(F.desc("duration_ns"), *SPAN_KEY)
     return (
-        spans.where(is_request())
+        first_arrivals(received, is_request())
         .withColumn("duration_ns", duration_ns())
         .withColumn("rank", F.row_number().over(slowest_first))
         .where(F.col("rank") <= per_endpoint)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,8 @@ from signalyard.operators.skew import join_on
 from signalyard.operators.spans import SPAN_KEY, first_arrivals
 from signalyard.sources import schemas
 from signalyard.sources.loads import Load
-from signalyard.sources.store import Store, day_of
+from signalyard.sources.periods import DAYS, Periods
+from signalyard.sources.store import Store
 
 RETENTION_DAYS = 15
 
@@ -28,11 +29,10 @@ LOG_ENTRIES = """
 
 @dataclass(frozen=True)
 class Signal:
-    """A kind of flat row, the column that holds its own time, and what its files are sorted by."""
+    """A kind of flat row and the column, a timestamp or nanoseconds, that it is filed by."""
 
     schema: str
     time_column: str
-    sort_by: tuple[str, ...]
 
     @property
     def _in_nanos(self) -> bool:
@@ -41,59 +41,64 @@ class Signal:
     def nanos(self) -> Column:
         return F.col(self.time_column) if self._in_nanos else to_nanos(self.time_column)
 
-    def day(self) -> Column:
-        return utc_day(from_nanos(self.time_column) if self._in_nanos else self.time_column)
+    def timestamp(self) -> Column:
+        return from_nanos(self.time_column) if self._in_nanos else F.col(self.time_column)
 
     def is_before(self, moment: datetime) -> Column:
         """A comparison on the stored column itself, which Parquet can apply to its statistics."""
-        bound = F.lit(nanos_of(moment)) if self._in_nanos else instant(moment)
-        return F.col(self.time_column) < bound
+        return F.col(self.time_column) < (nanos_of(moment) if self._in_nanos else instant(moment))
 
 
-LOGS = Signal(schemas.LOG_RECORDS, "ts_ns", ("service_name",))
-SAMPLES = Signal(schemas.METRIC_SAMPLES, "ts", ("metric",))
-SPANS = Signal(schemas.SPANS, "start_ns", ("trace_id",))
-LANDED_SPANS = Signal(schemas.SPANS, "arrival_ts", ())
+LOGS = Signal(schemas.LOG_RECORDS, "ts_ns")
+SAMPLES = Signal(schemas.METRIC_SAMPLES, "ts")
+SPANS = Signal(schemas.SPANS, "start_ns")
+LANDED_SPANS = Signal(schemas.SPANS, "arrival_ts")
 
 
 class SignalStore(Store):
-    """All columns of a signal, divided by the UTC day of its time."""
+    """All columns of a signal, divided by its time."""
 
-    def __init__(self, spark: SparkSession, path: str, signal: Signal) -> None:
-        super().__init__(spark, path, f"{signal.schema}, day date", sort_by=signal.sort_by)
+    def __init__(self, spark: SparkSession, path: str, signal: Signal, periods: Periods = DAYS) -> None:
+        super().__init__(spark, path, f"{signal.schema}, {periods.schema}", periods.names)
         self.signal = signal
+        self.periods = periods
 
 
 def store_signal(store: SignalStore, rows: DataFrame, load: Load) -> None:
-    """Add the rows, each to its own day. Storing the same load again adds nothing.
+    """Add the rows, each to its own period. Storing the same load again adds nothing.
 
-    Telemetry comes roughly in order of time, so each task writes to few days without a shuffle.
+    Telemetry comes roughly in order of time, so each task writes to few periods without a shuffle.
     """
-    store.write(rows.withColumn("day", store.signal.day()), load)
+    store.write(rows.withColumns(store.periods.columns(store.signal.timestamp())), load)
 
 
 def scan_signal(store: SignalStore, start: datetime, end: datetime) -> DataFrame:
-    """The rows with a time in [start, end). Only the days that overlap the range are opened."""
-    first, last = _utc_date(start), _utc_date(end - timedelta(microseconds=1))
-    rows = store.read([partition for partition in store.partitions() if first <= day_of(partition) <= last])
-    return rows.where(~store.signal.is_before(start) & store.signal.is_before(end))
+    """The rows with a time in [start, end). Only the periods that overlap the range are opened."""
+    periods = store.periods
+    overlapping = [name for name in store.partitions() if periods.start_of(name) < end and start < periods.end_of(name)]
+    return store.read(overlapping).where(~store.signal.is_before(start) & store.signal.is_before(end))
+
+
+def newest_period(store: SignalStore) -> DataFrame:
+    """The rows of the latest period that has any."""
+    return store.read(sorted(store.partitions(), key=store.periods.start_of)[-1:])
 
 
 def apply_retention(store: SignalStore, now: datetime, days: int = RETENTION_DAYS) -> None:
     """Expire the rows from more than `days` before `now`, in one step.
 
-    Earlier days are dropped unread and later ones are not touched; only the cutoff's own day is
-    rewritten. Expired files from other runs are left in `store.unused_folders()`.
+    Earlier periods are dropped unread and later ones are not touched; only the cutoff's own period
+    is rewritten. Expired files that another run wrote are left in `store.unused_folders()`.
     """
     cutoff = now - timedelta(days=days)
-    expiring = [partition for partition in store.partitions() if day_of(partition) <= _utc_date(cutoff)]
-    cutoff_day = store.read([partition for partition in expiring if day_of(partition) == _utc_date(cutoff)])
-    store.write(cutoff_day.where(~store.signal.is_before(cutoff)), replacing=expiring)
+    expiring = [name for name in store.partitions() if store.periods.start_of(name) < cutoff]
+    straddling = store.read([name for name in expiring if cutoff < store.periods.end_of(name)])
+    store.write(straddling.where(~store.signal.is_before(cutoff)), replacing=expiring)
     store.free_space()
 
 
 def log_entry_store(spark: SparkSession, path: str) -> Store:
-    return Store(spark, path, LOG_ENTRIES, sort_by=(*STREAM_LABELS, "ts_ns"))
+    return Store(spark, path, LOG_ENTRIES, DAYS.names, sort_by=(*STREAM_LABELS, "ts_ns"))
 
 
 def merge_log_entries(store: Store, records: DataFrame, load: Load) -> None:
@@ -104,7 +109,7 @@ def merge_log_entries(store: Store, records: DataFrame, load: Load) -> None:
     young, _ = reject_old_logs(records)
     arrival = F.col("arrival_ts")
     entries = with_stream_labels(young).withColumns(
-        {"day": LOGS.day(), "copies": F.lit(1), "first_arrival": arrival, "last_arrival": arrival}
+        {"day": utc_day(LOGS.timestamp()), "copies": F.lit(1), "first_arrival": arrival, "last_arrival": arrival}
     )
 
     def combine(copies: DataFrame) -> DataFrame:
@@ -118,7 +123,7 @@ def merge_log_entries(store: Store, records: DataFrame, load: Load) -> None:
 
 
 def compacted_span_store(spark: SparkSession, path: str) -> Store:
-    return Store(spark, path, f"{schemas.SPANS}, day date", sort_by=SPAN_KEY, write_options=TRACE_ID_INDEX)
+    return Store(spark, path, f"{schemas.SPANS}, {DAYS.schema}", DAYS.names, SPAN_KEY, TRACE_ID_INDEX)
 
 
 def compact_spans(landed: Store, compacted: Store) -> None:
@@ -128,8 +133,4 @@ def compact_spans(landed: Store, compacted: Store) -> None:
     """
     spans = first_arrivals(landed.read().drop("day"))
     trace_days = spans.groupBy("trace_id").agg(utc_day(from_nanos(F.min("start_ns"))).alias("day"))
-    compacted.replace(join_on(spans, trace_days, ["trace_id"]).hint("rebalance", "day"))
-
-
-def _utc_date(moment: datetime) -> date:
-    return moment.astimezone(UTC).date()
+    compacted.replace(compacted.balanced(join_on(spans, trace_days, ["trace_id"])))

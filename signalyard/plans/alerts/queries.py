@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from signalyard.functions.clock import to_nanos
 from signalyard.operators import alerts
 from signalyard.sources.endpoints import PushTarget, accepting_endpoint, unreliable_endpoint
-from signalyard.sources.scratch import materialize, scratch_folder
+from signalyard.sources.loads import Load
+from signalyard.sources.scratch import output_folder
+from signalyard.sources.store import Store
 from signalyard.sources.tables import read_table, table_feed, table_path
 from signalyard.sources.topics import FolderTopic
 from signalyard.streaming import alerting
@@ -20,38 +22,38 @@ def classify_log_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.classify_log_batches(read_table(spark, data_dir, "log_messages")).drop("arrival_ts")
 
 
-def error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_alerts(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Stream the log topic and publish an alert for each minute in which error records arrived."""
-    runner = Runner.for_replay(spark)
+    runner = Runner.for_replay(spark, out_dir)
     topic = FolderTopic(f"{runner.folder}/alerts")
     runner.wait(alerting.start_error_alerts(runner, table_feed(data_dir, "log_messages"), topic))
     return _published_alerts(topic.read(spark))
 
 
-def wall_clock_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def wall_clock_error_alerts(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Raise error alerts by the machine's clock, as in live operation.
 
     The topic falls silent after its backlog, so this waits up to a minute for the clock alone to
     close the last window.
     """
-    runner = Runner(spark, scratch_folder(spark, "live"), Mode.LIVE, trigger_seconds=1)
+    runner = Runner(spark, output_folder(spark, out_dir), Mode.LIVE, trigger_seconds=1)
     topic = FolderTopic(f"{runner.folder}/alerts")
     query = alerting.start_error_alerts(runner, table_feed(data_dir, "log_messages"), topic, wall_clock=True)
     runner.wait(query, until=lambda: has_settled(query))
     return _published_alerts(topic.read(spark))
 
 
-def metric_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_batch_counts(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Stream the metric topic and report the sound and malformed batches of every ten seconds."""
-    runner = Runner.for_replay(spark)
+    runner = Runner.for_replay(spark, out_dir)
     path = f"{runner.folder}/lines"
     runner.wait(alerting.start_metric_counts(runner, table_feed(data_dir, "metric_messages"), path))
     return spark.read.schema(alerting.METRIC_LINES).parquet(path).select("window_start", "label", "count", "line")
 
 
-def forward_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def forward_alerts(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Stream the alert topic to a log store that accepts everything, and report each delivery."""
-    runner = Runner.for_replay(spark)
+    runner = Runner.for_replay(spark, out_dir)
     path = f"{runner.folder}/deliveries"
     target = PushTarget(endpoint=accepting_endpoint)
     runner.wait(alerting.start_forwarder(runner, table_feed(data_dir, "alert_messages"), target, path))
@@ -59,16 +61,18 @@ def forward_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.select("message_id", "outcome", F.col("labels")["level"].alias("level"), "ts_ns", "line", "payload")
 
 
-def push_alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def push_alert_outcomes(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Post every alert once to an unreliable endpoint and save each failure as a status row."""
     payloads = alerts.build_push_payloads(read_table(spark, data_dir, "alert_messages"))
     deliveries = alerts.push_payloads(payloads, PushTarget(endpoint=unreliable_endpoint))
-    return materialize(deliveries.select("message_id", "outcome", "status", "attempts"))
+    statuses = Store(spark, output_folder(spark, out_dir), f"message_id bigint, {alerts.DELIVERY_SCHEMA}")
+    statuses.write(deliveries, Load("alert_messages"))
+    return statuses.read().drop("failure")
 
 
-def telemetry_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def telemetry_stream_job(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Run all three alerting streams together and list every record that reached one of their outputs."""
-    runner = Runner.for_replay(spark)
+    runner = Runner.for_replay(spark, out_dir)
     topic = FolderTopic(f"{runner.folder}/alerts", archive=table_path(data_dir, "alert_messages"))
     settings = alerting.AlertingSettings(
         metrics=table_feed(data_dir, "metric_messages"),

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from signalyard.functions.labels import label_text
 from signalyard.operators import export, ingest, logs, points, validation
 from signalyard.sources.loads import Load
-from signalyard.sources.scratch import materialize, scratch_folder
+from signalyard.sources.scratch import output_folder
+from signalyard.sources.store import save_table
 from signalyard.sources.tables import read_table, table_feed
 from signalyard.sources.topics import FolderTopic
 from signalyard.streaming import routing
@@ -21,9 +22,9 @@ SIGNAL_TABLES = {"logs": "log_messages", "metrics": "metric_messages", "traces":
 SERVICE_VERSION = "1.0.0"
 
 
-def ingest_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_logs(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Flatten log messages into one row per record, and quarantine the malformed ones."""
-    records = _file_ingested(ingest.ingest_logs(read_table(spark, data_dir, "log_messages")))
+    records = _file_ingested(ingest.ingest_logs(read_table(spark, data_dir, "log_messages")), out_dir)
     return records.select(
         *("message_id", "position", "arrival_ts", "ts_ns", "service_name", "environment", "scope_name"),
         *("severity_number", "severity_text", "body", "trace_id", "span_id"),
@@ -31,9 +32,9 @@ def ingest_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_metrics(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Flatten metric messages into one row per point, and quarantine the malformed ones."""
-    flat = _file_ingested(ingest.ingest_metrics(read_table(spark, data_dir, "metric_messages")))
+    flat = _file_ingested(ingest.ingest_metrics(read_table(spark, data_dir, "metric_messages")), out_dir)
     return flat.select(
         *("message_id", "position", "service_name", "instance_id", "name", "unit", "kind", "is_monotonic", "ts_ns"),
         label_text("attributes").alias("attributes"),
@@ -43,9 +44,9 @@ def ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_spans(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Flatten trace messages into one row per span; quarantine malformed messages and invalid spans."""
-    spans = _file_ingested(ingest.ingest_spans(read_table(spark, data_dir, "span_messages")))
+    spans = _file_ingested(ingest.ingest_spans(read_table(spark, data_dir, "span_messages")), out_dir)
     return spans.select(
         *("message_id", "position", "trace_id", "span_id", "parent_span_id", "name", "kind", "start_ns", "end_ns"),
         *("status_code", "status_message", "service_name", "scope_name"),
@@ -54,7 +55,7 @@ def ingest_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_messages(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Write every unusable message of the four topics, with the reason, to a table divided by signal."""
     layouts = {"logs": validation.LOGS, "metrics": validation.METRICS, "traces": validation.TRACES}
     rejects = (
@@ -63,12 +64,12 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for signal, table in (SIGNAL_TABLES | {"alerts": "alert_messages"}).items()
     )
-    return materialize(reduce(DataFrame.unionByName, rejects), partition_by=["signal"])
+    return save_table(reduce(DataFrame.unionByName, rejects), output_folder(spark, out_dir), partition_by=["signal"])
 
 
-def route_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_signals(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Deliver each export to both destinations of its signal, and list what every destination holds."""
-    runner = Runner.for_replay(spark)
+    runner = Runner.for_replay(spark, out_dir)
     path = f"{runner.folder}/destinations"
     feeds = {signal: table_feed(data_dir, table) for signal, table in SIGNAL_TABLES.items()}
     runner.wait(routing.start_router(runner, feeds, path))
@@ -77,9 +78,9 @@ def route_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.select("signal", "message_id", "destination", "arrival_ts", size.alias("bytes"))
 
 
-def drop_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def drop_redelivered_messages(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Pass each distinct message of the log topic on once, so that later counts see no repeats."""
-    runner = Runner.for_replay(spark)
+    runner = Runner.for_replay(spark, out_dir)
     topic = FolderTopic(f"{runner.folder}/distinct")
     runner.wait(routing.start_deduplication(runner, table_feed(data_dir, "log_messages"), topic))
     return topic.read(spark).select(
@@ -92,30 +93,30 @@ def batch_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.batch_spans(read_table(spark, data_dir, "spans"))
 
 
-def app_log_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def app_log_export_job(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Turn logger calls into stamped log records and publish them to a topic in OTLP JSON batches."""
     records = logs.normalize_logs(read_table(spark, data_dir, "app_logs"))
     batches = export.batch_logs(logs.attach_resource(records, {"service.version": SERVICE_VERSION}))
-    return _publish(batches, ["service_name", *export.BATCH_KEY], sent_at="last_ts")
+    return _publish(batches, ["service_name", *export.BATCH_KEY], "last_ts", out_dir)
 
 
-def metric_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_export_job(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Publish one OTLP JSON export per process and ten seconds, from raw timings and loop delays."""
     histograms = points.duration_histogram(read_table(spark, data_dir, "request_timings"))
     delays = points.interval_percentiles(read_table(spark, data_dir, "loop_delays"))
-    return _publish(export.batch_metrics(histograms, delays), [*points.PROCESS, "ts"], sent_at="ts")
+    return _publish(export.batch_metrics(histograms, delays), [*points.PROCESS, "ts"], "ts", out_dir)
 
 
-def _file_ingested(ingested: DataFrame) -> DataFrame:
-    """Write the records and the quarantine in one pass, each to its own folder; return the records."""
+def _file_ingested(ingested: DataFrame, out_dir: str) -> DataFrame:
+    """Write the records and the quarantine in one pass, each to its own partition; return the records."""
     outcome = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("quarantined")
-    filed = materialize(ingested.withColumn("outcome", outcome), partition_by=["outcome"])
-    return filed.where(F.col("outcome") == "accepted")
+    path = output_folder(ingested.sparkSession, out_dir)
+    return save_table(ingested.withColumn("outcome", outcome), path, ["outcome"]).where("outcome = 'accepted'")
 
 
-def _publish(batches: DataFrame, key: Sequence[str], sent_at: str) -> DataFrame:
-    """Keep a ledger of the batches, publish them from it, and return the ledger."""
-    ledger = materialize(batches)
-    topic = FolderTopic(scratch_folder(batches.sparkSession, "topic"))
-    topic.publish(export.as_messages(ledger, key, sent_at), Load("export"))
-    return ledger
+def _publish(batches: DataFrame, key: Sequence[str], sent_at: str, out_dir: str) -> DataFrame:
+    """Publish the batches to the topic in `out_dir`, unless an earlier run did, and read them back."""
+    topic = FolderTopic(output_folder(batches.sparkSession, out_dir))
+    messages = export.as_messages(batches, key, sent_at)
+    topic.publish(messages, Load("export"))
+    return topic.read(batches.sparkSession, messages.schema).select(*batches.columns)

@@ -59,13 +59,12 @@ def failed_request_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silent_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find failed requests that wrote no error log and so could never raise an alert."""
-    received, records = read_tables(spark, data_dir, "spans", "log_records")
-    return correlation.silent_failures(first_arrivals(received), records)
+    return correlation.silent_failures(*read_tables(spark, data_dir, "spans", "log_records"))
 
 
-def error_logs_with_spans_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_logs_with_spans_stream(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Enrich error logs with the span that they were written in, while both signals stream in."""
-    runner = Runner.for_replay(spark)
+    runner = Runner.for_replay(spark, out_dir)
     path = f"{runner.folder}/enriched"
     feeds = table_feed(data_dir, "log_records"), table_feed(data_dir, "spans")
     runner.wait(traces.start_error_enrichment(runner, *feeds, path))
@@ -74,8 +73,7 @@ def error_logs_with_spans_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 def service_health_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line up logs, traces and metrics per service and minute, to read one anomaly across all three."""
-    records, received, samples = read_tables(spark, data_dir, "log_records", "spans", "metric_samples")
-    return correlation.service_health_minutes(records, first_arrivals(received), samples)
+    return correlation.service_health_minutes(*read_tables(spark, data_dir, "log_records", "spans", "metric_samples"))
 
 
 def ingest_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

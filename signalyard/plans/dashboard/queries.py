@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalyard.operators import dashboard, storage
+from signalyard.operators import dashboard
 from signalyard.sources.tables import read_table, table_feed
 from signalyard.streaming import rollups
 from signalyard.streaming.runner import Runner
@@ -66,10 +66,10 @@ def health_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.health_dashboard(samples, dashboard.latest_grid(samples))
 
 
-def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_dashboard(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Keep the nine panels current while samples stream in, and return them as last published."""
-    runner = Runner.for_replay(spark)
-    history = storage.SignalStore(spark, f"{runner.folder}/samples", storage.SAMPLES)
+    runner = Runner.for_replay(spark, out_dir)
+    history = rollups.sample_history(spark, f"{runner.folder}/samples")
     panels = rollups.panel_store(spark, f"{runner.folder}/panels")
     runner.wait(rollups.start_live_dashboard(runner, table_feed(data_dir, "metric_samples"), history, panels))
     return panels.read()

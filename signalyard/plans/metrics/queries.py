@@ -131,9 +131,9 @@ def label_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def active_series_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_series_stream(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Watch how many distinct series each service sends per hour, to catch a cardinality explosion."""
-    runner = Runner.for_replay(spark)
+    runner = Runner.for_replay(spark, out_dir)
     published = rollups.active_series_store(spark, f"{runner.folder}/published")
     runner.wait(rollups.start_active_series(runner, table_feed(data_dir, "metric_samples"), published))
     return published.read().select("service_name", "hour_start", "samples", "active_series")

@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 from signalyard.functions.clock import instant, utc_day
 from signalyard.operators import logs, storage
 from signalyard.sources.loads import Load
-from signalyard.sources.scratch import materialize, scratch_folder
+from signalyard.sources.scratch import materialize, output_folder
+from signalyard.sources.store import save_table
 from signalyard.sources.tables import read_table, table_feed
 from signalyard.streaming import log_store, metric_store, rollups, trace_store
 from signalyard.streaming.quarantine import quarantine_store
 from signalyard.streaming.runner import Runner
 
 
-def log_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_store_job(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Stream log exports into a store by day: flatten, validate, refuse old records and assign labels."""
-    runner = Runner.for_replay(spark)
+    runner = Runner.for_replay(spark, out_dir)
     path = f"{runner.folder}/store"
     runner.wait(log_store.start_log_store(runner, table_feed(data_dir, "log_messages"), path))
     return log_store.read_log_store(spark, path).select(
@@ -28,18 +29,18 @@ def log_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def metric_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_store_job(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Stream metric exports into a series store: rename, expand histograms, label and scrape them."""
-    runner = Runner.for_replay(spark)
+    runner = Runner.for_replay(spark, out_dir)
     store = metric_store.scrape_store(spark, f"{runner.folder}/store")
     quarantine = quarantine_store(spark, f"{runner.folder}/quarantine")
     runner.wait(metric_store.start_metric_store(runner, table_feed(data_dir, "metric_messages"), store, quarantine))
     return store.read().selectExpr("metric", "label_text AS labels", "le", "ts", "day", "reading.value AS value")
 
 
-def trace_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def trace_store_job(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Stream span exports into a trace store that merges late and resent spans, and list its traces."""
-    runner = Runner.for_replay(spark)
+    runner = Runner.for_replay(spark, out_dir)
     store = trace_store.span_store(spark, f"{runner.folder}/store")
     quarantine = quarantine_store(spark, f"{runner.folder}/quarantine")
     runner.wait(trace_store.start_trace_store(runner, table_feed(data_dir, "span_messages"), store, quarantine))
@@ -54,6 +55,7 @@ def store_and_scan_signals(
     *,
     start: datetime = datetime(2024, 1, 28, 12, 0, tzinfo=UTC),
     end: datetime = datetime(2024, 1, 31, 0, 20, tzinfo=UTC),
+    out_dir: str = "",
 ) -> DataFrame:
     """Store logs, samples and spans by day, and answer a time-range read from only the days it needs."""
     signals = {
@@ -62,7 +64,7 @@ def store_and_scan_signals(
         "traces": ("spans", storage.SPANS),
     }
     found = (
-        storage.scan_signal(_stored(spark, data_dir, table, signal), start, end).select(
+        storage.scan_signal(_stored(spark, data_dir, out_dir, table, signal), start, end).select(
             F.lit(name).alias("signal"), "day", "service_name", signal.nanos().alias("ns")
         )
         for name, (table, signal) in signals.items()
@@ -74,11 +76,11 @@ def store_and_scan_signals(
     )
 
 
-def reject_old_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_old_logs(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """File records as accepted or, if over seven days old on arrival, refused; count both per service."""
     aged = logs.with_age(read_table(spark, data_dir, "log_records"))
     outcome = F.when(F.col("is_too_old"), "refused").otherwise("accepted")
-    filed = materialize(aged.withColumn("outcome", outcome).drop("is_too_old"), partition_by=["outcome"])
+    filed = save_table(aged.withColumn("outcome", outcome), output_folder(spark, out_dir), partition_by=["outcome"])
     return filed.groupBy("service_name", utc_day("arrival_ts").alias("arrival_day")).agg(
         F.count_if(F.col("outcome") == "accepted").alias("accepted"),
         F.count_if(F.col("outcome") == "refused").alias("refused"),
@@ -87,12 +89,16 @@ def reject_old_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_late_logs(
-    spark: SparkSession, data_dir: str, *, second_load_from: datetime = datetime(2024, 1, 24, 6, 50, tzinfo=UTC)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    second_load_from: datetime = datetime(2024, 1, 24, 6, 50, tzinfo=UTC),
+    out_dir: str = "",
 ) -> DataFrame:
     """Merge a second load of late and resent records into a log store, keeping one entry per line."""
     records = read_table(spark, data_dir, "log_records")
     is_second = F.col("arrival_ts") >= instant(second_load_from)
-    store = storage.log_entry_store(spark, scratch_folder(spark, "entries"))
+    store = storage.log_entry_store(spark, output_folder(spark, out_dir))
     storage.merge_log_entries(store, records.where(~is_second), Load("deliveries", 1))
     storage.merge_log_entries(store, records.where(is_second), Load("deliveries", 2))
     return store.read()
@@ -104,9 +110,10 @@ def apply_retention(
     *,
     now: datetime = datetime(2024, 1, 31, 0, 30, tzinfo=UTC),
     days: int = storage.RETENTION_DAYS,
+    out_dir: str = "",
 ) -> DataFrame:
     """Expire old samples from a store divided by day, and report what each day and metric lost."""
-    store = _stored(spark, data_dir, "metric_samples", storage.SAMPLES)
+    store = _stored(spark, data_dir, out_dir, "metric_samples", storage.SAMPLES)
     before = materialize(store.read().groupBy("day", "metric").agg(F.count("*").alias("stored")))
     storage.apply_retention(store, now, days)
     after = store.read().groupBy("day", "metric").agg(F.count("*").alias("kept"), F.min("ts").alias("oldest_ts"))
@@ -114,10 +121,10 @@ def apply_retention(
     return compared.selectExpr("day", "metric", "kept", "stored - kept AS expired", "oldest_ts")
 
 
-def compact_span_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_span_store(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Rewrite landed spans so that each trace lies in one day and each span occurs once."""
-    landed = _stored(spark, data_dir, "spans", storage.LANDED_SPANS)
-    compacted = storage.compacted_span_store(spark, scratch_folder(spark, "compacted"))
+    landed = _stored(spark, data_dir, out_dir, "spans", storage.LANDED_SPANS)
+    compacted = storage.compacted_span_store(spark, f"{output_folder(spark, out_dir)}/compacted")
     storage.compact_spans(landed, compacted)
     before = (
         landed.read().groupBy("trace_id").agg(F.count("*").alias("rows"), F.size(F.collect_set("day")).alias("landed_days"))
@@ -128,16 +135,18 @@ def compact_span_store(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def service_error_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_error_counts_stream(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Keep error counts per service and minute of the records' own time, correcting past minutes."""
-    runner = Runner.for_replay(spark)
+    runner = Runner.for_replay(spark, out_dir)
     counts = rollups.error_count_store(spark, f"{runner.folder}/counts")
     refused = rollups.refused_record_store(spark, f"{runner.folder}/refused")
     runner.wait(rollups.start_error_counts(runner, table_feed(data_dir, "log_records"), counts, refused))
     return counts.read().drop("day")
 
 
-def _stored(spark: SparkSession, data_dir: str, table: str, signal: storage.Signal) -> storage.SignalStore:
-    store = storage.SignalStore(spark, scratch_folder(spark, "store"), signal)
+def _stored(
+    spark: SparkSession, data_dir: str, out_dir: str, table: str, signal: storage.Signal
+) -> storage.SignalStore:
+    store = storage.SignalStore(spark, f"{output_folder(spark, out_dir)}/{table}", signal)
     storage.store_signal(store, read_table(spark, data_dir, table), Load(table))
     return store

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from signalyard.functions.clock import nanos_of
 from signalyard.functions.labels import label_text
 from signalyard.operators import anomalies, dependencies, spans, trees
-from signalyard.sources.scratch import scratch_folder
+from signalyard.sources.scratch import output_folder
 from signalyard.sources.tables import read_table, table_feed
 from signalyard.streaming import traces
 from signalyard.streaming.runner import Runner
@@ -44,12 +44,12 @@ def db_query_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List failed spans with the exception that each recorded."""
-    return spans.error_spans(_spans(spark, data_dir))
+    return spans.error_spans(_received(spark, data_dir))
 
 
-def assemble_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+def assemble_traces(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Gather streaming spans by trace and flush each trace once it has been idle for ten seconds."""
-    runner = Runner.for_replay(spark)
+    runner = Runner.for_replay(spark, out_dir)
     path = f"{runner.folder}/sessions"
     runner.wait(traces.start_trace_assembly(runner, table_feed(data_dir, "spans"), path))
     return spark.read.schema(traces.TRACE_SESSIONS).parquet(path)
@@ -67,7 +67,7 @@ def route_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slowest_requests(spark: SparkSession, data_dir: str, *, per_endpoint: int = 10) -> DataFrame:
     """Find the slowest requests of every endpoint, as starting points for reading traces."""
-    return spans.slowest_requests(_spans(spark, data_dir), per_endpoint)
+    return spans.slowest_requests(_received(spark, data_dir), per_endpoint)
 
 
 def span_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,14 +106,18 @@ def service_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latency_anomalies(
-    spark: SparkSession, data_dir: str, *, train_until: datetime = datetime(2024, 1, 30, tzinfo=UTC)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    train_until: datetime = datetime(2024, 1, 30, tzinfo=UTC),
+    out_dir: str = "",
 ) -> DataFrame:
     """Learn and save each operation's usual latency, then flag later spans that are abnormally slow."""
-    stored = _spans(spark, data_dir)
+    received = _received(spark, data_dir)
     is_earlier = F.col("start_ns") < nanos_of(train_until)
-    models = anomalies.model_store(spark, scratch_folder(spark, "models"))
-    models.replace(anomalies.train_latency_models(stored.where(is_earlier)))
-    return anomalies.score_latency(stored.where(~is_earlier), models.read())
+    models = anomalies.model_store(spark, output_folder(spark, out_dir))
+    models.replace(anomalies.train_latency_models(spans.first_arrivals(received, is_earlier)))
+    return anomalies.score_latency(spans.first_arrivals(received, ~is_earlier), models.read())
 
 
 def _received(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from uuid import uuid4
@@ -35,7 +35,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def output_folder(spark: SparkSession, chosen: str) -> str:
+    """Where a job writes: the folder chosen for it, or new scratch space if none was."""
+    return chosen or scratch_folder(spark, "job")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to scratch space and read them back.
 
     This cuts the lineage, fixes any values that could differ on a retry, and tells Spark the true
@@ -43,8 +48,8 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

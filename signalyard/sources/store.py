@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 from collections import deque
 from collections.abc import Callable, Collection, Mapping, Sequence
-from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,30 +23,25 @@ from signalyard.sources.loads import Load
 GRACE_COMMITS = 30
 
 
-def day_of(partition: str) -> date:
-    """The date of a partition such as `day=2024-01-10` or `day=2024-01-10/hour=9`."""
-    return date.fromisoformat(partition.split("/")[0].removeprefix("day="))
-
-
 class Store:
     """A table at `path` with any number of readers and one writer at a time.
 
-    Partition columns are dates or integers and never null. Files are sorted by `sort_by`, so that
-    Parquet statistics skip row groups on filters by those columns.
+    A partition is named like its folder, `day=2024-01-10/slot=9`; its values are dates, integers or
+    plain words. Files are sorted by `sort_by`, so that filters on those columns skip row groups.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: str,
-        partition_by: Sequence[str] = ("day",),
+        schema: str | StructType,
+        partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         write_options: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
         self.write_options = dict(write_options or {})
@@ -58,6 +52,11 @@ class Store:
     def partitions(self) -> list[str]:
         return sorted(self._current()["partitions"])
 
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that the rows belong in."""
+        found = rows.select(*self.partition_by).distinct().collect()
+        return {"/".join(f"{name}={row[name]}" for name in self.partition_by) for row in found}
+
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that now hold the given partitions, or the whole table."""
         return [
@@ -91,19 +90,17 @@ class Store:
         """
         if self.has(load):
             return
-        staged = self._write_files(changes.hint("rebalance", *self.partition_by))
+        staged = self._write_files(self.balanced(changes))
         shared = staged.keys() & self.partitions()
         if shared:
             drafts = [self._folder(staged.pop(partition), partition) for partition in shared]
-            merged = combine(self._read_folders(self.folders(shared) + drafts))
-            staged |= self._write_files(merged.hint("rebalance", *self.partition_by))
+            staged |= self._write_files(self.balanced(combine(self._read_folders(self.folders(shared) + drafts))))
             self._remove_own(drafts)
         self._commit(staged, load, shared)
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that the rows belong in."""
-        found = rows.select(*self.partition_by).distinct().collect()
-        return {"/".join(f"{name}={row[name]}" for name in self.partition_by) for row in found}
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """The rows arranged to give few files of even size; a large partition is split over tasks."""
+        return rows.hint("rebalance", *self.partition_by)
 
     def free_space(self, grace_commits: int = 0) -> None:
         """Delete replaced folders that this object wrote. Those of earlier runs are never deleted."""
@@ -111,7 +108,7 @@ class Store:
             self._remove_own(self._replaced.popleft())
 
     def unused_folders(self) -> list[str]:
-        """Folders that are no part of the table any more, for the storage's own clean-up."""
+        """Folders that are no part of the table any more. Ask only while nothing writes to it."""
         writes = [name.removeprefix("write=") for name in self._files.names(f"{self.path}/data")]
         present = {self._folder(write, partition) for write in writes for partition in self._partitions_in(write)}
         return sorted(present.difference(self.folders()))
@@ -122,6 +119,19 @@ class Store:
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*folders).select(*self.schema.names)
 
+    def _write_files(self, rows: DataFrame) -> dict[str, str]:
+        """Write to a new folder that no reader knows yet, and map each partition to that write."""
+        write = f"w{uuid4().hex}"
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        if self.sort_by:
+            typed = typed.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        typed.write.options(**self.write_options).partitionBy(*self.partition_by).parquet(self._folder(write))
+        partitions = self._partitions_in(write)
+        if not partitions:
+            self._files.remove(self._folder(write))
+        self._made_here.update(self._folder(write, partition) for partition in partitions)
+        return dict.fromkeys(partitions, write)
+
     def _commit(self, staged: Mapping[str, str], load: Load | None, replacing: Collection[str]) -> None:
         state = self._current()
         replaced = [*self.folders(replacing), self._commit_file(state["version"])]
@@ -141,24 +151,13 @@ class Store:
             self._files.remove(path)
             self._made_here.remove(path)
 
-    def _write_files(self, rows: DataFrame) -> dict[str, str]:
-        """Write to a new folder that no reader knows yet, and map each partition to that write."""
-        write = f"w{uuid4().hex}"
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if self.sort_by:
-            typed = typed.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        typed.write.options(**self.write_options).partitionBy(*self.partition_by).parquet(self._folder(write, ""))
-        partitions = self._partitions_in(write)
-        self._made_here.update(self._folder(write, partition) for partition in partitions)
-        return dict.fromkeys(partitions, write)
-
     def _partitions_in(self, write: str) -> list[str]:
         found = [""]
         for _ in self.partition_by:
             found = [f"{above}{name}/" for above in found for name in self._files.names(self._folder(write, above))]
         return [partition.rstrip("/") for partition in found]
 
-    def _folder(self, write: str, partition: str) -> str:
+    def _folder(self, write: str, partition: str = "") -> str:
         return f"{self.path}/data/write={write}/{partition}"
 
     def _commit_file(self, version: int) -> str:
@@ -169,3 +168,10 @@ class Store:
         if not commits:
             return {"version": 0, "partitions": {}, "loads": {}}
         return json.loads(self._files.read_text(f"{self.path}/commits/{commits[-1]}"))
+
+
+def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Make the rows the whole store at `path`, in place of an earlier run's, and read them back."""
+    store = Store(rows.sparkSession, path, rows.schema, partition_by)
+    store.replace(rows)
+    return store.read()

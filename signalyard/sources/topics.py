@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from signalyard.sources.files import Files
 from signalyard.sources.loads import Load
@@ -107,18 +108,18 @@ class FolderTopic:
             return
         files = Files(spark, self.folder)
         draft = f"{self.folder}/_draft-{uuid4().hex}"
-        rows = messages.select("message_id", "arrival_ts", "value", F.lit("new").alias("segment"))
-        rows.write.partitionBy("segment").parquet(draft)
+        # A partition folder appears only if there are rows, so no empty segment is published.
+        messages.withColumn("segment", F.lit("new")).write.partitionBy("segment").parquet(draft)
         if files.exists(f"{draft}/segment=new"):
             number = int(max(self._segments(spark), default="0").partition("-")[0]) + 1
             files.rename(f"{draft}/segment=new", f"{self.folder}/segment={number:012d}-{load}")
         files.remove(draft)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Everything published so far, as a table."""
+    def read(self, spark: SparkSession, schema: str | StructType = MESSAGES) -> DataFrame:
+        """Everything published so far, as a table. `schema` may name further columns that were published."""
         if not self._segments(spark):
-            return spark.createDataFrame([], MESSAGES)
-        return spark.read.schema(MESSAGES).option("recursiveFileLookup", True).parquet(self.folder)
+            return spark.createDataFrame([], schema).limit(0)
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.folder)
 
     def _segments(self, spark: SparkSession) -> list[str]:
         return [name.removeprefix("segment=") for name in Files(spark, self.folder).names(self.folder)]

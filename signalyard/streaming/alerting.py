@@ -16,9 +16,8 @@ from signalyard.streaming.runner import Mode, Runner
 METRIC_LINES = """
     window_start timestamp, window_end timestamp, window_seconds int, label string, count bigint, line string"""
 
-DELIVERIES = """
-    message_id bigint, ts_ns string, labels map<string, string>, line string, payload string,
-    outcome string, status int, attempts int, failure string"""
+DELIVERIES = f"""
+    message_id bigint, ts_ns string, labels map<string, string>, line string, payload string, {alerts.DELIVERY_SCHEMA}"""
 
 
 def start_metric_counts(

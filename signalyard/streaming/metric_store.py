@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalyard.functions.clock import utc_day, utc_hour
+from signalyard.functions.clock import MINUTE
 from signalyard.operators.ingest import ingest_metrics
 from signalyard.operators.points import metrics_to_samples, name_series, scrape_arrivals
 from signalyard.sources.loads import Load
+from signalyard.sources.periods import Periods
 from signalyard.sources.store import Store
 from signalyard.sources.topics import Feed
 from signalyard.streaming.quarantine import quarantining
@@ -20,14 +21,15 @@ from signalyard.streaming.runner import Runner
 # The labels of the scrape target that all exports are read through.
 COLLECTOR_TARGET = {"job": "otel-collector", "instance": "otel-collector:8889"}
 
-SCRAPES = """
+SCRAPE_PERIODS = Periods(15 * MINUTE)
+
+SCRAPES = f"""
     metric string, labels string, label_text string, le double, ts timestamp,
-    reading struct<ts_ns: bigint, message_id: bigint, position: int, value: double>, day date, hour int"""
+    reading struct<ts_ns: bigint, message_id: bigint, position: int, value: double>, {SCRAPE_PERIODS.schema}"""
 
 
 def scrape_store(spark: SparkSession, path: str) -> Store:
-    """Days are divided into hours, so that a micro-batch rewrites an hour and not a whole day."""
-    return Store(spark, path, SCRAPES, partition_by=("day", "hour"), sort_by=("metric",))
+    return Store(spark, path, SCRAPES, SCRAPE_PERIODS.names)
 
 
 def start_metric_store(
@@ -38,7 +40,7 @@ def start_metric_store(
 
     def merge(points: DataFrame, load: Load) -> None:
         samples = metrics_to_samples(points.where(F.col("ts_ns").isNotNull()))
-        scrapes = scrape_arrivals(samples).withColumns({"day": utc_day("ts"), "hour": utc_hour("ts")})
+        scrapes = scrape_arrivals(samples).withColumns(SCRAPE_PERIODS.columns("ts"))
         store.merge(scrapes, load, _newest_readings)
 
     named = name_series(ingest_metrics(runner.read(name, metrics)), target)
@@ -47,5 +49,5 @@ def start_metric_store(
 
 
 def _newest_readings(scrapes: DataFrame) -> DataFrame:
-    keys = ["ts", "metric", "le", "labels", "label_text", "day", "hour"]
+    keys = ["ts", "metric", "le", "labels", "label_text", *SCRAPE_PERIODS.names]
     return scrapes.groupBy(*keys).agg(F.max("reading").alias("reading"))

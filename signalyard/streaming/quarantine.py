@@ -6,9 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalyard.functions.clock import utc_day
 from signalyard.operators.ingest import accepted, quarantined
 from signalyard.sources.loads import Load
+from signalyard.sources.periods import DAYS
 from signalyard.sources.scratch import cached
 from signalyard.sources.store import Store
 
@@ -18,7 +18,7 @@ Writer = Callable[[DataFrame, Load], None]
 
 
 def quarantine_store(spark: SparkSession, path: str) -> Store:
-    return Store(spark, path, QUARANTINE)
+    return Store(spark, path, QUARANTINE, DAYS.names)
 
 
 def quarantining(quarantine: Store, write_accepted: Writer) -> Writer:
@@ -26,7 +26,8 @@ def quarantining(quarantine: Store, write_accepted: Writer) -> Writer:
 
     def write(ingested: DataFrame, load: Load) -> None:
         with cached(ingested) as rows:
-            quarantine.write(quarantined(rows).withColumn("day", utc_day("arrival_ts")).hint("rebalance", "day"), load)
+            refused = quarantined(rows).withColumns(DAYS.columns("arrival_ts"))
+            quarantine.write(quarantine.balanced(refused), load)
             write_accepted(accepted(rows), load)
 
     return write

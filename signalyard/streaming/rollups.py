@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalyard.functions.clock import MINUTE, floor_time, from_nanos, utc_day
+from signalyard.functions.clock import HOUR, MINUTE, floor_time, from_nanos, utc_day
 from signalyard.functions.severity import is_error
 from signalyard.operators import dashboard
 from signalyard.operators.intake import series_sketches
 from signalyard.operators.logs import reject_old_logs
-from signalyard.operators.storage import SignalStore, scan_signal, store_signal
+from signalyard.operators.storage import SAMPLES, SignalStore, newest_period, scan_signal, store_signal
 from signalyard.sources import schemas
 from signalyard.sources.loads import Load
+from signalyard.sources.periods import DAYS, Periods
 from signalyard.sources.store import Store
 from signalyard.sources.topics import Feed
 from signalyard.streaming.runner import Runner
@@ -32,11 +33,11 @@ ACTIVE_SERIES = """
 
 
 def error_count_store(spark: SparkSession, path: str) -> Store:
-    return Store(spark, path, ERROR_COUNTS)
+    return Store(spark, path, ERROR_COUNTS, DAYS.names)
 
 
 def refused_record_store(spark: SparkSession, path: str) -> Store:
-    return Store(spark, path, REFUSED_RECORDS)
+    return Store(spark, path, REFUSED_RECORDS, DAYS.names)
 
 
 def start_error_counts(runner: Runner, records: Feed, counts: Store, refused: Store) -> StreamingQuery:
@@ -50,7 +51,7 @@ def start_error_counts(runner: Runner, records: Feed, counts: Store, refused: St
 
     def write(batch: DataFrame, load: Load) -> None:
         young, old = reject_old_logs(batch)
-        refused.write(old.withColumn("day", utc_day("arrival_ts")).hint("rebalance", "day"), load)
+        refused.write(refused.balanced(old.withColumns(DAYS.columns("arrival_ts"))), load)
         singles = young.select(
             "service_name",
             floor_time(from_nanos("ts_ns"), MINUTE).alias("minute_start"),
@@ -65,7 +66,7 @@ def start_error_counts(runner: Runner, records: Feed, counts: Store, refused: St
 
 
 def active_series_store(spark: SparkSession, path: str) -> Store:
-    return Store(spark, path, ACTIVE_SERIES)
+    return Store(spark, path, ACTIVE_SERIES, DAYS.names)
 
 
 def start_active_series(runner: Runner, samples: Feed, published: Store) -> StreamingQuery:
@@ -85,20 +86,24 @@ def start_active_series(runner: Runner, samples: Feed, published: Store) -> Stre
     return runner.for_each_load(name, runner.read(name, samples), write)
 
 
+def sample_history(spark: SparkSession, path: str) -> SignalStore:
+    return SignalStore(spark, path, SAMPLES, Periods(HOUR))
+
+
 def panel_store(spark: SparkSession, path: str) -> Store:
-    return Store(spark, path, dashboard.PANEL_SCHEMA, partition_by=(), sort_by=("panel",))
+    return Store(spark, path, dashboard.PANEL_SCHEMA, sort_by=("panel",))
 
 
 def start_live_dashboard(runner: Runner, samples: Feed, history: SignalStore, panels: Store) -> StreamingQuery:
     """Store arriving samples and, at each trigger, replace the panels as of the newest sample.
 
-    A refresh reads only the days that the dashboard shows, so its cost does not grow with history.
+    A refresh reads only the hours that the dashboard shows, so its cost does not grow with history.
     """
     name = "live-dashboard"
 
     def refresh(batch: DataFrame, load: Load) -> None:
         store_signal(history, batch, load)
-        grid = dashboard.latest_grid(history.read(history.partitions()[-1:]))
+        grid = dashboard.latest_grid(newest_period(history))
         oldest = grid.end - timedelta(seconds=dashboard.HISTORY_SECONDS)
         recent = scan_signal(history, oldest, grid.end + timedelta(microseconds=1))
         panels.replace(dashboard.health_dashboard(recent, grid))

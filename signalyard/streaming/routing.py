@@ -54,15 +54,15 @@ def start_consumer(runner: Runner, name: str, topics: Mapping[str, Feed], path:
 
 
 def drop_redelivered(messages: DataFrame, ways: int = 16) -> DataFrame:
-    """One message for each distinct non-null value, with its SHA-256 `digest`.
+    """One message for each distinct non-null value.
 
-    Only digests are remembered, and without a time limit. The copies of one message are first
-    thinned in `ways` separate tasks, so that a redelivery storm does not pile up in one.
+    Only SHA-256 digests are remembered, and without a time limit. The copies of one message are
+    first thinned in `ways` separate tasks, so that a redelivery storm does not pile up in one.
     """
     digested = messages.where(F.col("value").isNotNull()).withColumns(
         {"digest": F.unhex(F.sha2("value", 256)), "way": F.pmod(F.xxhash64("message_id"), F.lit(ways))}
     )
-    return digested.dropDuplicates(["digest", "way"]).dropDuplicates(["digest"]).drop("way")
+    return digested.dropDuplicates(["digest", "way"]).dropDuplicates(["digest"]).drop("digest", "way")
 
 
 def start_deduplication(runner: Runner, source: Feed, target: Topic) -> StreamingQuery:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from signalyard.functions.clock import DAY
 from signalyard.sources.files import Files
 from signalyard.sources.loads import Load
-from signalyard.sources.scratch import scratch_folder
+from signalyard.sources.scratch import output_folder
 from signalyard.sources.topics import Feed
 
 logger = logging.getLogger(__name__)
@@ -69,9 +69,9 @@ class Runner:
     batch_limit: int | None = None
 
     @classmethod
-    def for_replay(cls, spark: SparkSession) -> Runner:
-        """A runner that takes finished input through a job once, working in new scratch space."""
-        return cls(spark, scratch_folder(spark, "replay"), Mode.DRAIN)
+    def for_replay(cls, spark: SparkSession, folder: str = "") -> Runner:
+        """A runner that takes finished input through a job, working in `folder` or in scratch space."""
+        return cls(spark, output_folder(spark, folder), Mode.DRAIN)
 
     def read(self, name: str, feed: Feed) -> DataFrame:
         limit = None if self.mode is Mode.DRAIN else self.batch_limit
@@ -115,23 +115,24 @@ class Runner:
 
         Rows that missed their window are never lost silently: a live run logs them, any other fails.
         """
-        seen: dict[str, int] = {}
+        checked_until: dict[str, str] = {}
         try:
             while (running := [query for query in queries if not query.awaitTermination(0.001)]) and not until():
+                self._report_late_rows(queries, checked_until)
                 running[0].awaitTermination(1)
-                self._report_late_rows(queries, seen)
-            self._report_late_rows(queries, seen)
+            self._report_late_rows(queries, checked_until)
         finally:
             for query in queries:
                 query.stop()
 
-    def _report_late_rows(self, queries: Sequence[StreamingQuery], seen: dict[str, int]) -> None:
+    def _report_late_rows(self, queries: Sequence[StreamingQuery], checked_until: dict[str, str]) -> None:
+        """Look through the progress reports that are newer than each query's time in `checked_until`."""
         for query in queries:
-            latest = query.lastProgress
-            if latest is None or latest.batchId == seen.get(query.id):
+            latest, since = query.lastProgress, checked_until.get(query.name, "")
+            if latest is None or latest.timestamp == since or not latest.stateOperators:
                 continue
-            fresh = [progress for progress in query.recentProgress if progress.batchId > seen.get(query.id, -1)]
-            seen[query.id] = max(progress.batchId - ("addBatch" not in progress.durationMs) for progress in fresh)
+            fresh = [progress for progress in query.recentProgress if progress.timestamp > since]
+            checked_until[query.name] = fresh[-1].timestamp
             late = sum(state.numRowsDroppedByWatermark for progress in fresh for state in progress.stateOperators)
             if late:
                 complaint = f"{query.name}: {late} rows came after their window closed; raise disorder_seconds"

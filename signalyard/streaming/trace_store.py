@@ -8,27 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalyard.functions.clock import instant, utc_day
+from signalyard.functions.clock import HOUR, from_nanos, instant
 from signalyard.operators.ingest import ingest_spans
 from signalyard.operators.spans import SPAN_KEY, TRACE_IDLE_SECONDS, first_arrivals, trace_totals
 from signalyard.operators.storage import TRACE_ID_INDEX
 from signalyard.sources import schemas
 from signalyard.sources.loads import Load
+from signalyard.sources.periods import Periods
 from signalyard.sources.scratch import cached
 from signalyard.sources.store import Store
 from signalyard.sources.topics import Feed
 from signalyard.streaming.quarantine import quarantining
 from signalyard.streaming.runner import Runner
 
+SPAN_PERIODS = Periods(HOUR)
+
 # The layout of the flat span table, so that every span operator works on the store as well.
-STORED_SPANS = f"{schemas.SPANS}, message_id bigint, position int, day date"
+STORED_SPANS = f"{schemas.SPANS}, message_id bigint, position int, {SPAN_PERIODS.schema}"
 
 _COPY_ORDER = ("arrival_ts", "message_id", "position")
 
 
 def span_store(spark: SparkSession, path: str) -> Store:
-    """Spans by day of arrival, with files sorted and indexed by trace id."""
-    return Store(spark, path, STORED_SPANS, sort_by=SPAN_KEY, write_options=TRACE_ID_INDEX)
+    """Spans by the hour in which they started, with files sorted and indexed by trace id."""
+    return Store(spark, path, STORED_SPANS, SPAN_PERIODS.names, SPAN_KEY, TRACE_ID_INDEX)
 
 
 def start_trace_store(runner: Runner, exports: Feed, store: Store, quarantine: Store) -> StreamingQuery:
@@ -39,30 +42,37 @@ def start_trace_store(runner: Runner, exports: Feed, store: Store, quarantine: S
 
 
 def merge_spans(store: Store, spans: DataFrame, load: Load) -> None:
-    """Append unseen spans and drop resent ones, reading only the key columns of the store.
+    """Append unseen spans and drop resent ones.
 
-    A stored day is rewritten only if it holds a copy that turns out not to be the earliest.
+    A resent span starts when its first copy did, so only the keys of the hours that the batch
+    touches are read. An hour is rewritten only if it holds a copy that proves not to be the earliest.
     """
     if store.has(load):
         return
-    incoming = first_arrivals(spans, _COPY_ORDER).select(*store.schema.names)
-    if not store.partitions():
-        store.write(incoming.hint("rebalance", "day"), load)
+    incoming = first_arrivals(spans, order=_COPY_ORDER).select(*store.schema.names)
+    revisited = store.partitions_of(spans).intersection(store.partitions())
+    if not revisited:
+        store.write(store.balanced(incoming), load)
         return
-    copy = F.struct(*_COPY_ORDER)
-    known = store.read().join(incoming.select(*SPAN_KEY, copy.alias("rival")), list(SPAN_KEY))
-    with cached(known.select(*SPAN_KEY, "day", (F.col("rival") < copy).alias("is_beaten"))) as clashes:
+    key, copy = list(SPAN_KEY), F.struct(*_COPY_ORDER)
+    known = store.read(revisited).join(incoming.select(*key, copy.alias("rival")), key)
+    with cached(known.select(*key, *SPAN_PERIODS.names, (F.col("rival") < copy).alias("is_beaten"))) as clashes:
         beaten = clashes.where("is_beaten")
-        stale_days = store.partitions_of(beaten)
-        kept = store.read(stale_days).join(beaten, list(SPAN_KEY), "left_anti")
-        added = incoming.join(clashes.where("NOT is_beaten"), list(SPAN_KEY), "left_anti")
-        store.write(kept.unionByName(added).hint("rebalance", "day"), load, replacing=stale_days)
+        stale = store.partitions_of(beaten)
+        kept = store.read(stale).join(beaten, [*key, *SPAN_PERIODS.names], "left_anti")
+        added = incoming.join(clashes.where("NOT is_beaten"), key, "left_anti")
+        store.write(store.balanced(kept.unionByName(added)), load, replacing=stale)
+
+
+def stored_spans(store: Store) -> DataFrame:
+    """Each span once. This settles the rare copies that disagree on their start and so never met."""
+    return first_arrivals(store.read(), order=_COPY_ORDER)
 
 
 def settled_traces(store: Store, now: datetime | None, idle_seconds: int = TRACE_IDLE_SECONDS) -> DataFrame:
     """One row per trace that has been idle for `idle_seconds` at `now`; with None, once input has ended."""
     traces = (
-        store.read()
+        stored_spans(store)
         .groupBy("trace_id")
         .agg(
             *trace_totals(),
@@ -83,6 +93,6 @@ def _as_stored(ingested: DataFrame) -> DataFrame:
             "attributes": F.to_json("attributes"),
             "resource": F.to_json("resource"),
             "events": events,
-            "day": utc_day("arrival_ts"),
+            **SPAN_PERIODS.columns(F.coalesce(from_nanos("start_ns"), "arrival_ts")),
         }
     )

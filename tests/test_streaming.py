@@ -8,7 +8,6 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from signalyard.operators import storage
 from signalyard.operators.spans import get_trace
 from signalyard.sources import schemas
 from signalyard.sources.endpoints import PushTarget, accepting_endpoint
@@ -135,7 +134,7 @@ def test_trace_store_keeps_the_earliest_copy_whatever_the_order(spark, run_in_pi
     assert_same_rows(trace_store.settled_traces(store, None).select(*expected[0]), expected)
     assert {"invalid_id", "not_json"} <= set(values_of(quarantine.read(), "reason"))
     trace = expected[0]
-    assert get_trace(store.read(), trace["trace_id"].upper()).count() == trace["span_count"]
+    assert get_trace(trace_store.stored_spans(store), trace["trace_id"].upper()).count() == trace["span_count"]
     for idle, is_readable in ((9, False), (10, True)):
         now = trace["last_arrival"] + (at(idle) - at(0))
         assert (trace["trace_id"] in values_of(trace_store.settled_traces(store, now), "trace_id")) is is_readable
@@ -168,7 +167,7 @@ def test_active_series_unites_sketches_across_batches(spark, run_in_pieces, odd_
 
 
 def test_live_dashboard_ends_as_the_dashboard_of_all_samples(spark, run_in_pieces, odd_dir, out):
-    history, panels = storage.SignalStore(spark, f"{out}-samples", storage.SAMPLES), rollups.panel_store(spark, out)
+    history, panels = rollups.sample_history(spark, f"{out}-samples"), rollups.panel_store(spark, out)
     run_in_pieces(lambda runner, feed: rollups.start_live_dashboard(runner, feed, history, panels), "metric_samples")
     assert_same_rows(panels.read(), defined(odd_dir, "health_dashboard"))
     assert history.read().count() == load_table(odd_dir, "metric_samples").num_rows

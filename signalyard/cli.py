@@ -132,6 +132,10 @@ def _run_stream(options: argparse.Namespace) -> None:
     getattr(StreamJobs(runner, options), options.job)()
 
 
+def _seconds_or_any(text: str) -> int | None:
+    return None if text == "any" else int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("signalyard", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
@@ -158,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--start", choices=["earliest", "latest"], default="latest", help="a new job's place in topics")
     stream.add_argument("--mode", choices=[mode.value for mode in Mode], default=Runner.mode.value)
     stream.add_argument("--trigger", type=float, default=Runner.trigger_seconds, metavar="SECONDS")
-    stream.add_argument("--disorder", type=int, default=Runner.disorder_seconds, metavar="SECONDS")
+    stream.add_argument("--disorder", type=_seconds_or_any, default=Runner.disorder_seconds, metavar="SECONDS|any")
     stream.add_argument("--batch-limit", type=int, help="the most files or broker messages in a micro-batch")
     pushing = stream.add_argument_group("alerting")
     pushing.add_argument("--push-url", default=PushTarget.url)

@@ -41,16 +41,16 @@ def floor_to(value: ColumnOrName, unit: int) -> Column:
 
 def ceil_to(value: ColumnOrName, unit: int) -> Column:
     """The least multiple of `unit` at or above the value."""
-    return floor_to(column(value) + (unit - 1), unit)
+    return ceil_div(value, unit) * unit
 
 
 def floor_div(value: ColumnOrName, unit: int) -> Column:
     """Integer division towards minus infinity; `/` would go through a double and lose digits."""
-    return F.call_function("div", floor_to(value, unit), F.lit(unit))
+    return F.call_function("div", value, F.lit(unit)) - (column(value) % unit < 0).cast("int")
 
 
 def ceil_div(value: ColumnOrName, unit: int) -> Column:
-    return floor_div(column(value) + (unit - 1), unit)
+    return F.call_function("div", value, F.lit(unit)) + (column(value) % unit > 0).cast("int")
 
 
 def to_nanos(ts: ColumnOrName) -> Column:
@@ -76,7 +76,13 @@ def ceil_time(ts: ColumnOrName, seconds: int) -> Column:
     return F.timestamp_micros(ceil_to(F.unix_micros(ts), seconds * MICROS))
 
 
-def steps_covering(nanos: ColumnOrName, step_seconds: int, range_seconds: int) -> Column:
-    """The epoch seconds of every step t whose range (t - range_seconds, t] holds the instant."""
-    first = ceil_div(nanos, step_seconds * NANOS) * step_seconds
-    return F.sequence(first, first + (range_seconds - step_seconds), F.lit(step_seconds))
+def first_step(nanos: ColumnOrName, step_seconds: int) -> Column:
+    """The epoch second of the first step at or after an instant."""
+    return ceil_div(nanos, step_seconds * NANOS) * step_seconds
+
+
+def steps_covering(first: ColumnOrName, step_seconds: int, range_seconds: int) -> Column:
+    """The epoch seconds t whose range (t - range_seconds, t] holds an instant, given its `first_step`."""
+    if range_seconds <= 0 or range_seconds % step_seconds:
+        raise ValueError(f"a range of {range_seconds} s is not a whole number of {step_seconds} s steps")
+    return F.sequence(first, column(first) + (range_seconds - step_seconds), F.lit(step_seconds))

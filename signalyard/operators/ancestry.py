@@ -87,7 +87,8 @@ def _climb_in_arrays(received: DataFrame, climb: Climb) -> DataFrame:
 
     def finish(span: Column, jump: Column) -> Column:
         up = jump["up"]
-        top = F.struct(*(spans[up][name].alias(name) for name in climb.top_columns), (parents[up] >= 0).alias("has_parent"))
+        copied = [spans[up][name].alias(name) for name in climb.top_columns]
+        top = F.struct(*copied, (parents[up] >= 0).alias("has_parent"))
         ended = F.col("jumps")[up]["hops"] == 0
         return F.struct(span.alias("span"), F.when(ended, top).alias("top"), jump.alias("jump"))
 
@@ -99,6 +100,7 @@ def _climb_in_arrays(received: DataFrame, climb: Climb) -> DataFrame:
         links.groupBy("trace_id")
         .agg(F.collect_list(F.struct(*span_columns)).alias("spans"), F.min("start_ns").alias("trace_start_ns"))
         .withColumn("ids", F.transform(spans, lambda span: span["span_id"]))
+        # Naming `ids` a second time stops Spark from inlining it and rebuilding it for every span.
         .withColumn("parents", F.zip_with(spans, "ids", lambda span, _: index_of(span["parent_span_id"])))
         .withColumn("jumps", F.aggregate(passes, F.transform(spans, start), double))
     )

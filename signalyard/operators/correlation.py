@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalyard.functions.clock import MINUTE, floor_time, floor_to, from_nanos, steps_covering
+from signalyard.functions.clock import MINUTE, first_step, floor_time, floor_to, from_nanos, steps_covering
 from signalyard.functions.columns import is_finite
 from signalyard.functions.severity import is_error
 from signalyard.operators import dashboard
@@ -67,10 +67,11 @@ def correlate_spikes(
 ) -> DataFrame:
     """The example traces of each service's red error-rate steps, with their spans and logs counted."""
     spikes = dashboard.error_rate_percent(samples, grid).where(F.col("status") == "red")
+    steps = steps_covering(first_step("ts_ns", grid.step_seconds), grid.step_seconds, MINUTE)
     sightings = (
         exemplars(points.where(F.col("name") == REQUEST_HISTOGRAM))
-        .select("service_name", "trace_id", F.explode(steps_covering("ts_ns", grid.step_seconds, MINUTE)).alias("at"))
-        .select("service_name", "trace_id", F.timestamp_seconds("at").alias("eval_ts"))
+        .withColumn("second", F.explode(steps))
+        .select("service_name", "trace_id", F.timestamp_seconds("second").alias("eval_ts"))
         .distinct()
     )
     suspects = materialize(
@@ -87,7 +88,11 @@ def correlate_spikes(
     log_counts = (
         _rows_of(suspects, records)
         .groupBy("trace_id")
-        .agg(F.count("*").alias("log_count"), F.count_if(is_error()).alias("error_logs"), first_error.alias("first_error"))
+        .agg(
+            F.count("*").alias("log_count"),
+            F.count_if(is_error()).alias("error_logs"),
+            first_error.alias("first_error"),
+        )
     )
     linked = join_on(join_on(suspects, span_counts, ["trace_id"]), log_counts, ["trace_id"])
     return linked.fillna(0, ["span_count", "error_spans", "log_count", "error_logs"])
@@ -170,10 +175,11 @@ def failed_request_timelines(received: DataFrame, records: DataFrame) -> DataFra
 
 def silent_failures(received: DataFrame, records: DataFrame) -> DataFrame:
     """Failed traces without an error log, named after the failed span that ended first."""
+    first_to_end = F.min(F.struct("end_ns", "span_id", "service_name", "name"))
     failures = materialize(
         first_arrivals(received, has_failed())
         .groupBy("trace_id")
-        .agg(F.min(F.struct("end_ns", "span_id", "service_name", "name")).alias("first"), F.count("*").alias("failed_spans"))
+        .agg(first_to_end.alias("first"), F.count("*").alias("failed_spans"))
     )
     logs = (
         _rows_of(failures, records)
@@ -236,7 +242,8 @@ def _stack(*sides: DataFrame) -> DataFrame:
 
 def _rows_of(traces: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows of the given traces. If these are materialized and few, Spark filters at the scan."""
-    return join_on(rows.where(F.col("trace_id").isNotNull()), traces.select("trace_id").distinct(), ["trace_id"], "left_semi")
+    traced = rows.where(F.col("trace_id").isNotNull())
+    return join_on(traced, traces.select("trace_id").distinct(), ["trace_id"], "left_semi")
 
 
 def _spans_of(traces: DataFrame, received: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions.clock import EPOCH, MINUTE, floor_time
-from signalyard.functions.columns import divide, lookup, or_empty
+from signalyard.functions.columns import divide, lookup
 from signalyard.functions.labels import format_legend
 from signalyard.functions.thresholds import Thresholds, threshold_status
 from signalyard.operators import histograms, series
@@ -111,10 +111,8 @@ def event_loop_delay(
 ) -> DataFrame:
     """Each process's delay gauges in milliseconds. Percentiles cannot be added, so series stay apart."""
     delays = series.scale_vector(series.instant_vector(series.select_series(samples, *legends), grid), 1000)
-    lines = delays.select(
-        "service_name", F.col("label_text").alias("labels"), lookup("metric", legends).alias("legend"), "eval_ts", "value"
-    )
-    return _coloured(lines, LOOP_DELAY_COLOURS)
+    named = delays.withColumns({"labels": F.col("label_text"), "legend": lookup("metric", legends)})
+    return _coloured(named.select("service_name", "labels", "legend", "eval_ts", "value"), LOOP_DELAY_COLOURS)
 
 
 def event_loop_p99(samples: DataFrame, grid: Grid = Grid()) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from signalyard.functions.clock import NANOS_PER_MILLI
@@ -13,8 +13,7 @@ from signalyard.sources.scratch import materialize
 
 def service_graph(spans: DataFrame) -> DataFrame:
     """One row per `caller` and `callee`, from the spans whose parent belongs to another service."""
-    calls = with_parent(spans, "service_name").where(F.col("parent_service_name") != F.col("service_name"))
-    return calls.groupBy(F.col("parent_service_name").alias("caller"), F.col("service_name").alias("callee")).agg(
+    return _calls(spans).agg(
         F.count("*").alias("calls"),
         F.count_if(has_failed()).alias("errors"),
         F.count_distinct("trace_id").alias("traces"),
@@ -22,6 +21,20 @@ def service_graph(spans: DataFrame) -> DataFrame:
     )
 
 
+def clock_skew(spans: DataFrame) -> DataFrame:
+    """How far each callee's clock is ahead of its caller's, and how many calls seem to begin too early.
+
+    A request and its reply take about equally long to travel, so with equal clocks a span and its
+    parent in the calling service have the same midpoint.
+    """
+    start_lead, end_lead = (F.col(edge) - F.col(f"parent_{edge}") for edge in ("start_ns", "end_ns"))
+    return _calls(spans).agg(
+        F.count("*").alias("calls"),
+        F.count_if(start_lead < 0).alias("early_calls"),
+        F.avg((start_lead + end_lead) / (2 * NANOS_PER_MILLI)).alias("skew_ms"),
+    )
+
+
 def blast_radius(graph: DataFrame) -> DataFrame:
     """Each service with every `dependent` that reaches it by calls, and the fewest `hops` that takes.
 
@@ -37,3 +50,9 @@ def blast_radius(graph: DataFrame) -> DataFrame:
         known = materialize(chains.groupBy("service_name", "dependent").agg(F.min("hops").alias("hops")))
         reach *= 2
     return known
+
+
+def _calls(spans: DataFrame) -> GroupedData:
+    caller, callee = F.col("parent_service_name"), F.col("service_name")
+    linked = with_parent(spans, "service_name", "start_ns", "end_ns")
+    return linked.where(caller != callee).groupBy(caller.alias("caller"), callee.alias("callee"))

@@ -50,7 +50,8 @@ def batch_spans(spans: DataFrame, size: int = BATCH_SIZE, seconds: int = BATCH_S
     """Messages of spans by arrival, all services together, each span under its resource and scope."""
 
     def event(raw: Column) -> Column:
-        return _object(timeUnixNano=_int64(raw["ts_ns"]), name=raw["name"], attributes=_attributes_of(raw["attributes"]))
+        attributes = _attributes_of(raw["attributes"])
+        return _object(timeUnixNano=_int64(raw["ts_ns"]), name=raw["name"], attributes=attributes)
 
     span = _object(
         traceId="trace_id",
@@ -146,22 +147,20 @@ def batch_metrics(histograms: DataFrame, delays: DataFrame, bounds: Sequence[flo
         )
     )
 
-    def with_bounds(point: Column) -> Column:
-        return point.withField("explicitBounds", F.lit([float(bound) for bound in bounds]))
+    def metric(name: str, unit: str, histogram: Column | None = None, gauge: Column | None = None) -> Column:
+        return _object(name=F.lit(name), unit=F.lit(unit), histogram=F.lit(histogram), gauge=F.lit(gauge))
 
-    def metric(name: str, unit: str, kind: str, reading: str = "p99_seconds") -> Column:
-        data = {
-            "histogram": _object(
-                aggregationTemporality=F.lit(_CUMULATIVE), dataPoints=F.transform("histogram", with_bounds)
-            ),
-            "gauge": _object(dataPoints=F.array(_object(timeUnixNano=time, asDouble=reading))),
-        }
-        return _object(name=F.lit(name), unit=F.lit(unit), **{k: data[k] if k == kind else F.lit(None) for k in data})
+    def gauge_of(reading: str) -> Column:
+        return _object(dataPoints=F.array(_object(timeUnixNano=time, asDouble=reading)))
 
+    # The bounds are the same in every point, so they are added only after the shuffle.
+    explicit_bounds = F.lit([float(bound) for bound in bounds])
+    bounded = F.transform("histogram", lambda point: point.withField("explicitBounds", explicit_bounds))
+    durations = _object(aggregationTemporality=F.lit(_CUMULATIVE), dataPoints=bounded)
     has_gauges = F.col("p99_seconds").isNotNull()
     metrics = F.array(
-        F.when(F.size("histogram") > 0, metric(REQUEST_HISTOGRAM, "ms", "histogram")),
-        *(F.when(has_gauges, metric(name, "s", "gauge", reading)) for name, reading in LOOP_DELAY_GAUGES.items()),
+        F.when(F.size("histogram") > 0, metric(REQUEST_HISTOGRAM, "ms", histogram=durations)),
+        *(F.when(has_gauges, metric(name, "s", gauge=gauge_of(value))) for name, value in LOOP_DELAY_GAUGES.items()),
     )
     process = labels_of({"service.name": F.col("service_name"), "service.instance.id": F.col("instance_id")})
     scopes = F.array(_object(scope=_object(name=F.lit(OWN_SCOPE)), metrics=F.array_compact(metrics)))

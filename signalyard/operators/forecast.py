@@ -47,7 +47,8 @@ def forecast_exhaustion(
         F.max_by(value, F.when(~is_used, time)).alias("limit"),
     )
     slope, limit = F.col("slope"), F.col("limit")
-    remaining = F.when((slope >= min_slope) & limit.isNotNull(), F.greatest((limit - F.col("fitted")) / slope, F.lit(0)))
+    headroom = F.greatest(limit - F.col("fitted"), F.lit(0))
+    remaining = F.when((slope >= min_slope) & limit.isNotNull(), headroom / slope)
     return fits.where(F.col("samples") >= min_samples).select(
         "service_name",
         "label_text",

@@ -54,22 +54,27 @@ def scrape_quantiles(bucket_samples: DataFrame, quantiles: Sequence[float]) -> D
     blocks = chunks.groupBy("label_json", "label_text", "service_name", "block").agg(
         F.expr("sort_array(flatten(collect_list(cells) FILTER (WHERE cells[0].le IS NOT NULL))) AS cells")
     )
+    keys = ["service_name", "label_text"]
+    return _interpolate(_cut_by_time(blocks, keys), [*keys, "ts"], quantiles)
+
+
+def _cut_by_time(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row of `ts` and `buckets` for each time in `cells`, a sorted array of (`time`, `le`, `count`)."""
     ends = "filter(sequence(1, size(cells)), at -> get(cells, at - 1).time IS DISTINCT FROM get(cells, at).time)"
     start = "coalesce(get(ends, number - 1), 0)"
-    added = """transform(array_distinct(scraped.le), le -> struct(
-        le, aggregate(scraped, 0D, (total, cell) -> if(cell.le = le, total + cell.count, total)) AS count))"""
     scrapes = (
         blocks.selectExpr("*", f"{ends} AS ends")
         .selectExpr("*", "posexplode(coalesce(ends, array())) AS (number, end)")
-        .selectExpr("service_name", "label_text", f"slice(cells, {start} + 1, end - {start}) AS scraped")
-        .selectExpr(
-            "*",
-            "timestamp_micros(scraped[0].time) AS ts",
-            f"""if(size(array_distinct(scraped.le)) < size(scraped), {added},
-                   cast(arrays_zip(scraped.le, scraped.count) AS array<struct<le: double, count: double>>)) AS buckets""",
-        )
+        .selectExpr(*keys, f"slice(cells, {start} + 1, end - {start}) AS cells")
+    )
+    as_they_are = "cast(arrays_zip(cells.le, cells.count) AS array<struct<le: double, count: double>>)"
+    added = """transform(array_distinct(cells.le), le -> struct(
+        le, aggregate(cells, 0D, (total, cell) -> if(cell.le = le, total + cell.count, total)) AS count))"""
+    return scrapes.selectExpr(
+        *keys,
+        "timestamp_micros(cells[0].time) AS ts",
+        f"if(size(array_distinct(cells.le)) = size(cells), {as_they_are}, {added}) AS buckets",
     )
-    return _interpolate(scrapes, ["service_name", "label_text", "ts"], quantiles)
 
 
 def _interpolate(histograms: DataFrame, keys: Sequence[str], quantiles: Sequence[float]) -> DataFrame:

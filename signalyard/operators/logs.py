@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +12,7 @@ from signalyard.functions.clock import (
     HOUR,
     MINUTE,
     NANOS,
-    ceil_to,
+    first_step,
     floor_time,
     from_nanos,
     nanos_of,
@@ -166,20 +166,31 @@ def severity_bands(records: DataFrame, bucket_seconds: int = HOUR) -> DataFrame:
 
 
 def log_rate(records: DataFrame, step_seconds: int = 15, range_seconds: int = MINUTE) -> DataFrame:
-    """Lines and error lines per second for each stream, over (eval_ts - range, eval_ts].
+    """Lines and error lines per second for each stream, over (eval_ts - range, eval_ts]."""
+    counts = {"lines": F.count("*"), "errors": F.count_if(is_error())}
+    ranges = _count_over_time(with_stream_labels(records), STREAM_LABELS, counts, step_seconds, range_seconds)
+    rates = {"rate": F.col("lines") / range_seconds, "error_rate": F.col("errors") / range_seconds}
+    return ranges.withColumns(rates).drop("errors")
 
-    Records are first counted per step, so only those counts are copied into overlapping ranges.
-    """
-    per_step = (
-        with_stream_labels(records)
-        .groupBy(*STREAM_LABELS, ceil_to("ts_ns", step_seconds * NANOS).alias("step_ns"))
-        .agg(F.count("*").alias("lines"), F.count_if(is_error()).alias("errors"))
+
+def alert_rate(alert_messages: DataFrame, step_seconds: int = 15, range_seconds: int = MINUTE) -> DataFrame:
+    """Forwarded alerts per second for each `level` label, over (eval_ts - range, eval_ts]."""
+    alerts = alert_lines(alert_messages).where(F.col("line").isNotNull())
+    lines = alerts.select(F.col("labels")["level"].alias("level"), F.col("ts_ns").try_cast("bigint"))
+    ranges = _count_over_time(lines, ["level"], {"alerts": F.count("*")}, step_seconds, range_seconds)
+    return ranges.withColumn("rate", F.col("alerts") / range_seconds)
+
+
+def _count_over_time(
+    lines: DataFrame, by: Sequence[str], counts: Mapping[str, Column], step_seconds: int, range_seconds: int
+) -> DataFrame:
+    """Count per step first, so that only those counts are copied into the overlapping ranges."""
+    per_step = lines.groupBy(*by, first_step("ts_ns", step_seconds).alias("step")).agg(
+        *(count.alias(name) for name, count in counts.items())
     )
-    ranges = per_step.withColumn("second", F.explode(steps_covering("step_ns", step_seconds, range_seconds)))
-    return ranges.groupBy(*STREAM_LABELS, F.timestamp_seconds("second").alias("eval_ts")).agg(
-        F.sum("lines").alias("lines"),
-        (F.sum("lines") / range_seconds).alias("rate"),
-        (F.sum("errors") / range_seconds).alias("error_rate"),
+    ranges = per_step.withColumn("second", F.explode(steps_covering("step", step_seconds, range_seconds)))
+    return ranges.groupBy(*by, F.timestamp_seconds("second").alias("eval_ts")).agg(
+        *(F.sum(name).alias(name) for name in counts)
     )
 
 
@@ -202,8 +213,8 @@ def with_age(records: DataFrame, max_age_seconds: int = MAX_AGE_SECONDS) -> Data
     """Add `age_ns` on arrival and `is_too_old`. An unset `ts_ns`, null or 0, becomes the arrival."""
     arrival = to_nanos("arrival_ts")
     ts_ns = F.when(F.col("ts_ns") != 0, F.col("ts_ns")).otherwise(arrival)
-    age = arrival - ts_ns
-    return records.withColumns({"ts_ns": ts_ns, "age_ns": age, "is_too_old": age > max_age_seconds * NANOS})
+    is_too_old = ts_ns < arrival - max_age_seconds * NANOS
+    return records.withColumns({"ts_ns": ts_ns, "age_ns": F.try_subtract(arrival, ts_ns), "is_too_old": is_too_old})
 
 
 def reject_old_logs(records: DataFrame, max_age_seconds: int = MAX_AGE_SECONDS) -> tuple[DataFrame, DataFrame]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from signalyard.functions.clock import MINUTE, floor_time
 from signalyard.functions.columns import or_empty
 from signalyard.functions.lines import line_template
+from signalyard.functions.severity import is_error
 from signalyard.operators.logs import error_spikes
 from signalyard.operators.skew import join_on
 from signalyard.sources.scratch import materialize
@@ -40,39 +41,43 @@ def learn_patterns(records: DataFrame, min_variants: int = 4) -> DataFrame:
 
 
 def _mask_variables(learned: DataFrame, min_variants: int) -> DataFrame:
-    tokens = F.regexp_extract_all("pattern", F.lit(_TOKEN), 0)
-
-    def place(token: Column, at: Column) -> Column:
-        return F.struct(at.alias("at"), F.xxhash64(at, token).alias("hash"), token.alias("token"))
-
-    def is_fixed_word(token: Column) -> Column:
-        return token.rlike(r"\p{L}")
-
-    described = (
-        learned.select("pattern")
-        .distinct()
-        .select(_text_id("pattern").alias("pattern_id"), F.transform(tokens, place).alias("places"))
-        .select(
-            "pattern_id",
-            F.aggregate("places", F.lit(0).cast("bigint"), lambda all_, one: all_.bitwiseXOR(one["hash"])).alias("whole"),
-            F.size(F.filter("places", lambda one: is_fixed_word(one["token"]))).alias("fixed_words"),
-            "places",
-        )
-    )
-    # A pattern keeps at least one fixed word, or unrelated short lines would all become one.
-    candidates = (
-        described.select("*", F.inline_outer("places"))
-        .where(is_fixed_word(F.col("token")) & (F.col("fixed_words") > 1))
-        .select("pattern_id", "at", F.col("whole").bitwiseXOR(F.col("hash")).alias("context"))
-    )
-    varied = candidates.groupBy("context").count().where(F.col("count") >= min_variants)
+    identified = learned.withColumn("pattern_id", _text_id("pattern"))
+    words = _words_in_context(identified.select("pattern_id", "pattern").distinct())
+    varied = words.groupBy("context").count().where(F.col("count") >= min_variants)
     variables = (
-        join_on(candidates, varied, ["context"], "left_semi").groupBy("pattern_id").agg(F.collect_list("at").alias("ats"))
+        join_on(words, varied, ["context"], "left_semi")
+        .groupBy("pattern_id")
+        .agg(F.collect_list("place").alias("variable_places"))
+    )
+
+    def mask(token: Column, place: Column) -> Column:
+        return F.when(F.array_contains("variable_places", place), WILDCARD).otherwise(token)
+
+    masked = F.when(F.col("variable_places").isNotNull(), F.array_join(F.transform(_tokens(), mask), ""))
+    rewritten = join_on(identified, variables, ["pattern_id"])
+    return rewritten.select(F.coalesce(masked, "pattern").alias("pattern"), "template_id")
+
+
+def _words_in_context(patterns: DataFrame) -> DataFrame:
+    """The `place` of each fixed word of a pattern, and its `context`: a hash of all the other tokens."""
+
+    def describe(token: Column, place: Column) -> Column:
+        is_word = token.rlike(r"\p{L}")
+        return F.struct(place.alias("place"), F.xxhash64(place, token).alias("hash"), is_word.alias("is_word"))
+
+    described = patterns.withColumn("tokens", F.transform(_tokens(), describe)).select(
+        "pattern_id",
+        "tokens",
+        F.aggregate("tokens.hash", F.lit(0).cast("bigint"), lambda left, right: left.bitwiseXOR(right)).alias("whole"),
+        F.size(F.array_remove("tokens.is_word", False)).alias("words"),
     )
-    masked = F.transform(tokens, lambda token, at: F.when(F.array_contains("ats", at), WILDCARD).otherwise(token))
-    pattern = F.when(F.col("ats").isNull(), F.col("pattern")).otherwise(F.array_join(masked, ""))
-    rewritten = join_on(learned.withColumn("pattern_id", _text_id("pattern")), variables, ["pattern_id"])
-    return rewritten.select(pattern.alias("pattern"), "template_id")
+    # A pattern keeps at least one fixed word, or unrelated short lines would all become one.
+    words = described.select("*", F.inline_outer("tokens")).where("if(is_word, words, 0) > 1")
+    return words.select("pattern_id", "place", F.col("whole").bitwiseXOR(F.col("hash")).alias("context"))
+
+
+def _tokens() -> Column:
+    return F.regexp_extract_all("pattern", F.lit(_TOKEN), 0)
 
 
 def assign_patterns(records: DataFrame, learned: DataFrame) -> DataFrame:
@@ -92,14 +97,23 @@ def flag_new_patterns(assigned: DataFrame) -> DataFrame:
     timed = assigned.withColumn("minute_start", floor_time("arrival_ts", MINUTE))
     debuts = timed.groupBy("pattern_id", "service_name").agg(F.min("minute_start").alias("first_minute"))
     incidents = error_spikes(assigned).where("is_spike").select("service_name", "minute_start", "is_spike")
-    placed = join_on(join_on(timed, debuts, ["pattern_id", "service_name"]), incidents, ["minute_start", "service_name"])
+    dated = join_on(timed, debuts, ["pattern_id", "service_name"])
     in_incident = F.col("is_spike").isNotNull()
-    return placed.select(
+    return join_on(dated, incidents, ["minute_start", "service_name"]).select(
         *assigned.columns,
         in_incident.alias("in_incident"),
         (in_incident & (F.col("minute_start") == F.col("first_minute"))).alias("is_new_in_incident"),
     )
 
 
+def new_patterns_by_incident(flagged: DataFrame) -> DataFrame:
+    """One row per incident and pattern that was new in it, from the rows of `flag_new_patterns`."""
+    return (
+        flagged.where("is_new_in_incident")
+        .groupBy("service_name", floor_time("arrival_ts", MINUTE).alias("minute_start"), "pattern")
+        .agg(F.count("*").alias("lines"), F.count_if(is_error()).alias("errors"), F.min("body").alias("example"))
+    )
+
+
 def _text_id(text: str) -> Column:
     return F.md5(text)

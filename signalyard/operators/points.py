@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions.clock import DAY, HOUR, NANOS, ceil_time, floor_time
-from signalyard.functions.columns import is_finite, lookup
+from signalyard.functions.columns import ColumnOrName, column, is_finite, lookup
 from signalyard.functions.labels import clean_name, label_text, set_labels, settle_clashes
 from signalyard.operators.chunks import Grid
 from signalyard.operators.series import LOOKBACK_SECONDS, instant_vector, range_vector
@@ -125,18 +125,29 @@ def metrics_to_samples(named: DataFrame) -> DataFrame:
     A gauge or sum gives one sample. A histogram gives its count, its sum and, if its bounds and
     bucket counts fit each other, one running total per bucket. Null values give none.
     """
-    buckets = "if(size(bucket_counts) = size(coalesce(bounds, array())) + 1, size(bucket_counts), 0)"
-    # Parts -2, -1 and 0 are a point's value, count and sum; its buckets are numbered from 1.
-    parts = f"CASE WHEN kind IN ('gauge', 'sum') THEN array(-2) WHEN kind = 'histogram' THEN sequence(-1, {buckets}) END"
-    sample = {
-        "metric": "concat(metric, CASE part WHEN -2 THEN '' WHEN -1 THEN '_count' WHEN 0 THEN '_sum' ELSE '_bucket' END)",
-        "le": "CASE WHEN part > 0 THEN coalesce(get(bounds, part - 1), double('inf')) END",
-        "value": """CASE part WHEN -2 THEN value WHEN -1 THEN double(count) WHEN 0 THEN sum
-                    ELSE aggregate(slice(bucket_counts, 1, part), 0L, (total, count) -> total + count) END""",
-    }
-    expanded = named.selectExpr("*", f"explode({parts}) AS part")
-    is_given = "CASE part WHEN -2 THEN isnotnull(value) WHEN -1 THEN isnotnull(count) WHEN 0 THEN isnotnull(sum) ELSE true END"
-    return expanded.where(is_given).withColumns({name: F.expr(sql) for name, sql in sample.items()}).drop("part")
+
+    def sample(suffix: str, value: ColumnOrName, le: Column | None = None) -> Column:
+        return F.struct(
+            F.lit(suffix).alias("suffix"),
+            F.lit(le).cast("double").alias("le"),
+            column(value).cast("double").alias("reading"),
+        )
+
+    def bucket(le: Column, at: Column) -> Column:
+        counts = F.slice("bucket_counts", 1, at + 1)
+        return sample("_bucket", F.aggregate(counts, F.lit(0.0), lambda total, count: total + count), le)
+
+    bounds = F.concat(F.coalesce("bounds", F.array()), F.array(F.lit(math.inf)))
+    buckets = F.when(F.size("bucket_counts") == F.size(bounds), F.transform(bounds, bucket)).otherwise(F.array())
+    of_histogram = F.concat(F.array(sample("_count", "count"), sample("_sum", "sum")), buckets)
+    kind = F.col("kind")
+    samples = F.when(kind.isin("gauge", "sum"), F.array(sample("", "value"))).when(kind == "histogram", of_histogram)
+    return (
+        named.select("*", F.inline(samples))
+        .where(F.col("reading").isNotNull())
+        .withColumns({"metric": F.concat("metric", "suffix"), "value": F.col("reading")})
+        .drop("suffix", "reading")
+    )
 
 
 def attach_target_labels(samples: DataFrame, target: Mapping[str, str]) -> DataFrame:

@@ -126,8 +126,8 @@ def _with_losses(indexed: DataFrame, ranges: Ranges) -> DataFrame:
     )
 
 
-def counter_deltas(samples: DataFrame) -> DataFrame:
-    """Each finite sample with `prev_ts`, `is_reset` and its `delta` since the sample before it.
+def with_previous(samples: DataFrame) -> DataFrame:
+    """Each finite sample once, with `prev_ts` and `prev_value` of the one before it, however long ago.
 
     Inside a chunk the previous sample is the previous element. Only one row per chunk goes through
     a window, to find the sample before the chunk's first.
@@ -136,31 +136,27 @@ def counter_deltas(samples: DataFrame) -> DataFrame:
     inner = chunks.selectExpr("*", "posexplode(slice(times, 2, size(times))) AS (before, time)").selectExpr(
         *SERIES, "time", "values[before + 1] AS value", "times[before] AS prev_time", "values[before] AS prev_value"
     )
-    by_block = Window.partitionBy(*SERIES_KEYS, F.map_entries("labels")).orderBy("block")
+    by_block = Window.partitionBy(*SERIES_KEYS, "label_json").orderBy("block")
     leading = chunks.select(
         *SERIES,
         F.col("times")[0].alias("time"),
         F.col("values")[0].alias("value"),
-        F.element_at("times", -1).alias("last_time"),
-        F.element_at("values", -1).alias("last_value"),
-        "block",
-    ).select(
-        *SERIES,
-        "time",
-        "value",
-        F.lag("last_time").over(by_block).alias("prev_time"),
-        F.lag("last_value").over(by_block).alias("prev_value"),
+        F.lag(F.element_at("times", -1)).over(by_block).alias("prev_time"),
+        F.lag(F.element_at("values", -1)).over(by_block).alias("prev_value"),
     )
     return inner.unionByName(leading).selectExpr(
-        *SERIES,
-        "timestamp_micros(time) AS ts",
-        "value",
-        "timestamp_micros(prev_time) AS prev_ts",
-        "if(value < prev_value, value, value - prev_value) AS delta",
-        "coalesce(value < prev_value, false) AS is_reset",
+        *SERIES, "timestamp_micros(time) AS ts", "value", "timestamp_micros(prev_time) AS prev_ts", "prev_value"
     )
 
 
+def counter_deltas(samples: DataFrame) -> DataFrame:
+    """Each finite sample's `delta` since the previous one. After a drop, `is_reset`, it counts from 0."""
+    value, previous = F.col("value"), F.col("prev_value")
+    is_reset = (value < previous).eqNullSafe(True)
+    changes = {"delta": F.when(is_reset, value).otherwise(value - previous), "is_reset": is_reset}
+    return with_previous(samples).withColumns(changes).drop("prev_value")
+
+
 def last_not_null(samples: DataFrame) -> DataFrame:
     """Each series' latest sample that is not NaN. Labels are decoded after the first reduction."""
     latest = [F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value")]

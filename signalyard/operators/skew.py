@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -108,7 +108,9 @@ def _sorted_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnO
     return materialize(ranges.withColumn("_slice", F.spark_partition_id()).drop("_row"))
 
 
-def _carried_into_slices(sliced: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], merge) -> DataFrame:
+def _carried_into_slices(
+    sliced: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], merge: Callable[[str], Column]
+) -> DataFrame:
     """What a group brings into a slice from its earlier ones.
 
     Only a slice's first group can have begun earlier, so this has at most one row per slice.

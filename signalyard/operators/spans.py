@@ -52,7 +52,9 @@ def elapsed_ns() -> Column:
     return F.greatest(duration_ns(), F.lit(0))
 
 
-def first_arrivals(received: DataFrame, where: Column | None = None, order: Sequence[str] = ("arrival_ts",)) -> DataFrame:
+def first_arrivals(
+    received: DataFrame, where: Column | None = None, order: Sequence[str] = ("arrival_ts",)
+) -> DataFrame:
     """Each span once: the copy that is first in `order`. Repeats are dropped before the shuffle too.
 
     With `where`, only spans whose first copy meets it. Copies that do not meet it can still

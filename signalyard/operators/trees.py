@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.operators.ancestry import Climb, climb_traces
@@ -47,28 +47,12 @@ def critical_path(received: DataFrame) -> DataFrame:
 
 
 def _path_candidates(spans: DataFrame) -> DataFrame:
-    """Let only the last child of each parent climb, and mark spans without children `is_last`.
-
-    This regroups instead of joining, so traces that already lie together need no shuffle, and a
-    parent with very many children is reduced before any shuffle.
-    """
-    span = F.struct("parent_span_id", "start_ns", "end_ns", "service_name", "name")
-    child = F.struct(F.bitwise_not("end_ns").alias("latest_first"), "span_id")
-    families = (
-        spans.select("trace_id", F.stack(F.lit(2), "span_id", span, F.lit(None), "parent_span_id", F.lit(None), child))
-        .toDF("trace_id", "span_id", "span", "child")
-        .groupBy("span_id", "trace_id")
-        .agg(F.first("span", ignorenulls=True).alias("span"), F.min("child")["span_id"].alias("last_child"))
-    )
-    marked = F.col("span").withField("is_last", F.col("last_child").isNull())
-    return (
-        families.select("trace_id", F.stack(F.lit(2), "span_id", marked, F.lit(False), "last_child", F.lit(None), F.lit(True)))
-        .toDF("trace_id", "span_id", "span", "climbs")
-        .groupBy("span_id", "trace_id")
-        .agg(F.first("span", ignorenulls=True).alias("span"), F.max("climbs").alias("climbs"))
-        .where(F.col("span").isNotNull())
-        .select(*SPAN_KEY, "span.*", "climbs")
-    )
+    """Let only the last child of each parent climb, and mark spans without children `is_last`."""
+    links = spans.select(*_LINK, "end_ns", "service_name", "name")
+    latest_first = F.struct(F.bitwise_not("end_ns"), "span_id")
+    parents = _with_least_note(links, "parent_span_id", latest_first, "last_child")
+    chosen = _with_least_note(parents, "last_child.span_id", F.lit(True), "chosen")
+    return chosen.select(*links.columns, F.isnotnull("chosen").alias("climbs"), F.isnull("last_child").alias("is_last"))
 
 
 def error_origins(received: DataFrame) -> DataFrame:
@@ -86,13 +70,23 @@ def error_origins(received: DataFrame) -> DataFrame:
 
 def _failures(spans: DataFrame) -> DataFrame:
     """The failed spans, with `is_origin` where no failed span names them as its parent."""
-    span = F.struct("parent_span_id", "start_ns", "service_name", "name")
+    failed = spans.where(has_failed()).select(*_LINK, "service_name", "name")
+    return _with_least_note(failed, "parent_span_id", F.lit(False), "is_origin").fillna({"is_origin": True})
+
+
+def _with_least_note(spans: DataFrame, recipient: str, note: Column, name: str) -> DataFrame:
+    """Let each span send `note` to the span that its column `recipient` names; add the least received.
+
+    This regroups instead of joining, so traces that already lie together need no shuffle, and the
+    notes for a parent with very many children are reduced before any shuffle.
+    """
+    own = F.struct(*(other for other in spans.columns if other not in SPAN_KEY))
+    nothing = F.lit(None)
+    post = F.stack(F.lit(2), "span_id", own, nothing, recipient, nothing, note).alias("span_id", "own", "note")
     return (
-        spans.where(has_failed())
-        .select("trace_id", F.stack(F.lit(2), "span_id", span, "parent_span_id", F.lit(None)))
-        .toDF("trace_id", "span_id", "span")
+        spans.select("trace_id", post)
         .groupBy("span_id", "trace_id")
-        .agg(F.first("span", ignorenulls=True).alias("span"), (F.count("*") == 1).alias("is_origin"))
-        .where(F.col("span").isNotNull())
-        .select(*SPAN_KEY, "span.*", "is_origin")
+        .agg(F.first("own", ignorenulls=True).alias("own"), F.min("note").alias(name))
+        .where(F.col("own").isNotNull())
+        .select(*SPAN_KEY, "own.*", name)
     )

@@ -96,6 +96,5 @@ def _descend(level: DataFrame, key: str) -> DataFrame:
 
 def rejected_messages(messages: DataFrame, layout: Layout | None) -> DataFrame:
     """The messages that cannot be processed, each with its `reason` and its text for replay."""
-    judged = with_verdict(messages, layout).select("message_id", "arrival_ts", "value", F.col("reason").alias("_why"))
-    flawed = with_columns_once(judged, reason=F.col("_why")).where(F.col("reason").isNotNull())
-    return flawed.select("message_id", "arrival_ts", "reason", "value")
+    judged = with_columns_once(with_verdict(messages, layout), flaw=F.col("reason"))
+    return judged.where("flaw IS NOT NULL").selectExpr("message_id", "arrival_ts", "flaw AS reason", "value")

@@ -1,7 +1,8 @@
 WITH RECURSIVE nodes AS (
     SELECT message_id, 1 AS depth, document AS node FROM ${judged_messages} WHERE signal = 'logs'
     UNION ALL
-    SELECT message_id, depth + 1, unnest(CASE WHEN json_type(child) = 'ARRAY' THEN child -> '$[*]' ELSE [NULL::JSON] END)
+    SELECT message_id, depth + 1,
+           unnest(CASE WHEN json_type(child) = 'ARRAY' THEN child -> '$[*]' ELSE [NULL::JSON] END)
     FROM (SELECT *, list_reverse(node -> '$.*')[
                      list_position(list_reverse(json_keys(node)), ['resourceLogs', 'scopeLogs', 'logRecords'][depth])
                  ] AS child

@@ -1,6 +1,4 @@
 SELECT *, printf('[METRICS] %s: %d batches/10s', label, count) AS line
-FROM (SELECT make_timestamp(epoch_us(arrival_ts) // 10000000 * 10000000) AS window_start,
-             if(document IS NULL, 'parse_error', 'metric_batches_received') AS label, count(*) AS count
-      FROM ${judged_messages}
-      WHERE signal = 'metrics'
+FROM (SELECT make_timestamp(epoch_us(arrival_ts) // 10000000 * 10000000) AS window_start, label, count(*) AS count
+      FROM ${label_metric_batches}
       GROUP BY ALL)

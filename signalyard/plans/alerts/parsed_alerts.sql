@@ -5,7 +5,8 @@ WITH fields AS (
     FROM ${judged_messages}
     WHERE signal = 'alerts' AND json_type(document) = 'OBJECT'
 ), typed AS (
-    SELECT *, [if(json_type(field) IN ('UBIGINT', 'BIGINT'), try_cast(field AS HUGEINT), NULL) FOR field IN found] AS whole
+    SELECT *, [if(json_type(field) IN ('UBIGINT', 'BIGINT'), try_cast(field AS HUGEINT), NULL)
+               FOR field IN found] AS whole
     FROM fields
 )
 SELECT message_id, value AS line,

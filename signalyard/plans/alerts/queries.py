@@ -17,6 +17,11 @@ from signalyard.streaming import alerting
 from signalyard.streaming.runner import Mode, Runner, has_settled
 
 
+def label_metric_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every metric message as received or malformed, to find those behind a parse error count."""
+    return alerts.label_metric_batches(read_table(spark, data_dir, "metric_messages"))
+
+
 def classify_log_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every log message ERROR, OK or PARSE_ERROR, with its count of errors or of records."""
     return alerts.classify_log_batches(read_table(spark, data_dir, "log_messages")).drop("arrival_ts")
@@ -58,7 +63,7 @@ def forward_alerts(spark: SparkSession, data_dir: str, *, out_dir: str = "") ->
     target = PushTarget(endpoint=accepting_endpoint)
     runner.wait(alerting.start_forwarder(runner, table_feed(data_dir, "alert_messages"), target, path))
     deliveries = spark.read.schema(alerting.DELIVERIES).parquet(path)
-    return deliveries.select("message_id", "outcome", F.col("labels")["level"].alias("level"), "ts_ns", "line", "payload")
+    return deliveries.selectExpr("message_id", "outcome", "labels['level'] AS level", "ts_ns", "line", "payload")
 
 
 def push_alert_outcomes(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:

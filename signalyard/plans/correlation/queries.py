@@ -77,5 +77,5 @@ def service_health_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how late each service's telemetry arrives, to judge batching delays and age limits."""
+    """Estimate how late each service's telemetry arrives, to tune batching delays and age limits."""
     return intake.ingest_lag_percentiles(*read_tables(spark, data_dir, "log_records", "spans", "metric_points"))

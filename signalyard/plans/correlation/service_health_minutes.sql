@@ -8,7 +8,8 @@ WITH signals AS (
 )
 SELECT service_name, make_timestamp(ns // 60000000000 * 60000000) AS minute_start,
        count(*) FILTER (source = 'log') AS log_count, count(*) FILTER (source = 'log' AND is_bad) AS error_logs,
-       count(*) FILTER (source = 'request') AS requests, count(*) FILTER (source = 'request' AND is_bad) AS failed_requests,
+       count(*) FILTER (source = 'request') AS requests,
+       count(*) FILTER (source = 'request' AND is_bad) AS failed_requests,
        max(delay) * 1000 AS max_loop_delay_ms
 FROM signals
 GROUP BY ALL

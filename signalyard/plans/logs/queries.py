@@ -68,6 +68,11 @@ def log_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.log_rate(_records(spark, data_dir))
 
 
+def alert_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute forwarded alerts per second by their level label over a sliding minute."""
+    return logs.alert_rate(read_table(spark, data_dir, "alert_messages"))
+
+
 def log_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show lines and bytes per minute for each value of each stream label."""
     return logs.log_volume(_records(spark, data_dir)).withColumnRenamed("bucket_start", "minute_start")
@@ -96,5 +101,10 @@ def log_pattern_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.flag_new_patterns(assigned)
 
 
+def incident_log_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List, per error spike, the patterns that its service had never logged before, with an example."""
+    return patterns.new_patterns_by_incident(log_pattern_mining(spark, data_dir))
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_records")

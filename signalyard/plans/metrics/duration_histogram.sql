@@ -11,5 +11,6 @@ WITH requests AS (
     FROM (SELECT *, unnest(generate_series(export, last_export)) AS covering FROM requests)
     GROUP BY ALL
 )
-SELECT * EXCLUDE (buckets), array_to_string([coalesce(buckets[bucket], 0) FOR bucket IN range(16)], ',') AS bucket_counts
+SELECT * EXCLUDE (buckets),
+       array_to_string([coalesce(buckets[bucket], 0) FOR bucket IN range(16)], ',') AS bucket_counts
 FROM exports

@@ -13,10 +13,12 @@ gaps AS (
     SELECT *, mean + slope * ((end_us - start_us) / 1e6 - middle) AS fitted_bytes,
            (SELECT arg_max(value, us) FROM finite
             WHERE metric = 'otel_v8js_memory_heap_limit_bytes' AND us BETWEEN start_us AND end_us
-              AND finite.service_name IS NOT DISTINCT FROM fits.service_name AND finite.labels = fits.labels) AS limit_bytes
+              AND finite.service_name IS NOT DISTINCT FROM fits.service_name
+              AND finite.labels = fits.labels) AS limit_bytes
     FROM fits
 )
 SELECT service_name, labels, make_timestamp(start_us) AS start_ts, make_timestamp(end_us) AS end_ts, samples,
        slope AS bytes_per_second, fitted_bytes, limit_bytes,
-       if(slope >= 1 AND limit_bytes IS NOT NULL, greatest((limit_bytes - fitted_bytes) / slope, 0), NULL) AS seconds_to_limit
+       if(slope >= 1 AND limit_bytes IS NOT NULL,
+          greatest((limit_bytes - fitted_bytes) / slope, 0), NULL) AS seconds_to_limit
 FROM limited

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from signalyard.functions.clock import floor_time
 from signalyard.functions.columns import or_empty
 from signalyard.functions.labels import parse_labels
-from signalyard.operators import forecast, intake, points, series
+from signalyard.operators import availability, forecast, intake, points, series
 from signalyard.operators.dashboard import HEAP_LIMIT, HEAP_USED, LOOP_DELAY_P99, REQUEST_BUCKETS, REQUEST_COUNT
 from signalyard.operators.histograms import scrape_quantiles
 from signalyard.operators.skew import has_hot_group
@@ -36,8 +36,9 @@ def service_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_to_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert points into named series samples, expanding histograms into buckets, count and sum."""
-    flat = read_table(spark, data_dir, "metric_points", spread=True).withColumn("attributes", parse_labels("attributes"))
-    return points.metrics_to_samples(points.name_series(flat)).select("metric", _labels(), "le", "ts", "value")
+    flat = read_table(spark, data_dir, "metric_points", spread=True)
+    named = points.name_series(flat.withColumn("attributes", parse_labels("attributes")))
+    return points.metrics_to_samples(named).select("metric", _labels(), "le", "ts", "value")
 
 
 def resample_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +120,16 @@ def heap_leak_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_exhaustion(_samples(spark, data_dir), HEAP_USED, HEAP_LIMIT).withColumnsRenamed(names)
 
 
+def target_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List when each scrape target was down, to tell a gap in the panels from an idle service."""
+    return availability.target_outages(_samples(spark, data_dir)).withColumnRenamed("label_text", "labels")
+
+
+def process_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find process restarts from counters that fall back at the same scrape."""
+    return availability.process_restarts(_samples(spark, data_dir))
+
+
 def label_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many values each label and attribute has, to find keys that must not be indexed."""
     records = read_table(spark, data_dir, "log_records")

@@ -126,9 +126,8 @@ def compact_span_store(spark: SparkSession, data_dir: str, *, out_dir: str = "")
     landed = _stored(spark, data_dir, out_dir, "spans", storage.LANDED_SPANS)
     compacted = storage.compacted_span_store(spark, f"{output_folder(spark, out_dir)}/compacted")
     storage.compact_spans(landed, compacted)
-    before = (
-        landed.read().groupBy("trace_id").agg(F.count("*").alias("rows"), F.size(F.collect_set("day")).alias("landed_days"))
-    )
+    landed_days = F.count_distinct("day").cast("int")
+    before = landed.read().groupBy("trace_id").agg(F.count("*").alias("rows"), landed_days.alias("landed_days"))
     after = compacted.read().groupBy("trace_id").agg(F.min("day").alias("day"), F.count("*").alias("span_count"))
     return after.join(before, "trace_id").selectExpr(
         "trace_id", "day", "span_count", "rows - span_count AS removed", "landed_days"

@@ -105,6 +105,11 @@ def service_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependencies.blast_radius(service_graph(spark, data_dir))
 
 
+def service_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how far the clocks of calling and called services differ, which distorts waterfalls."""
+    return dependencies.clock_skew(_spans(spark, data_dir))
+
+
 def latency_anomalies(
     spark: SparkSession,
     data_dir: str,

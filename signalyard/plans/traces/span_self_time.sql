@@ -11,7 +11,8 @@ children AS (
     FROM (SELECT *, unnest([opens, closes]) AS ns, unnest([1, -1]) AS change FROM children WHERE opens < closes)
     WINDOW timeline AS (PARTITION BY trace_id, span_id ORDER BY ns)
 )
-SELECT trace_id, span_id, service_name, name, coalesce(children, 0) AS children, greatest(duration_ns, 0) AS duration_ns,
+SELECT trace_id, span_id, service_name, name, coalesce(children, 0) AS children,
+       greatest(duration_ns, 0) AS duration_ns,
        (greatest(duration_ns, 0) - coalesce(covered, 0))::BIGINT AS self_ns
 FROM stored
 LEFT JOIN (SELECT trace_id, span_id, count(*) AS children FROM children GROUP BY ALL) USING (trace_id, span_id)

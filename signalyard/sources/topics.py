@@ -17,7 +17,8 @@ from signalyard.sources.schemas import MESSAGES
 
 Start = Literal["earliest", "latest"]
 
-_SMALLEST_SPLIT = 4 * 2**20
+# Below this many bytes per core, Spark's 4 MB file splits leave at least half the cores idle.
+_BYTES_PER_CORE = 2 * 2**20
 
 
 class Feed(Protocol):
@@ -45,7 +46,7 @@ def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if Files(spark, path).holds_less_than(path, cores * _SMALLEST_SPLIT) else rows
+    return rows.repartition(cores) if Files(spark, path).holds_less_than(path, cores * _BYTES_PER_CORE) else rows
 
 
 def _stream_files(spark: SparkSession, path: str, schema: str, batch_limit: int | None) -> DataFrame:

@@ -17,7 +17,8 @@ METRIC_LINES = """
     window_start timestamp, window_end timestamp, window_seconds int, label string, count bigint, line string"""
 
 DELIVERIES = f"""
-    message_id bigint, ts_ns string, labels map<string, string>, line string, payload string, {alerts.DELIVERY_SCHEMA}"""
+    message_id bigint, ts_ns string, labels map<string, string>, line string, payload string,
+    {alerts.DELIVERY_SCHEMA}"""
 
 
 def start_metric_counts(

@@ -46,7 +46,9 @@ def start_error_counts(runner: Runner, records: Feed, counts: Store, refused: St
 
     def add_up(parts: DataFrame) -> DataFrame:
         return parts.groupBy("service_name", "minute_start", "day").agg(
-            F.sum("records").alias("records"), F.sum("errors").alias("errors"), F.max("last_arrival").alias("last_arrival")
+            F.sum("records").alias("records"),
+            F.sum("errors").alias("errors"),
+            F.max("last_arrival").alias("last_arrival"),
         )
 
     def write(batch: DataFrame, load: Load) -> None:

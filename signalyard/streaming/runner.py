@@ -107,8 +107,11 @@ class Runner:
     def for_each_load(self, name: str, rows: DataFrame, write: Callable[[DataFrame, Load], None]) -> StreamingQuery:
         """Hand each micro-batch to `write`. A batch repeated after a stop comes with the same load."""
         identity = Files(self.spark, self.folder).remember(f"{self.folder}/{name}/identity", lambda: uuid4().hex)
-        writer = f"{name}-{identity}"
-        return self._start(name, rows.writeStream.foreachBatch(lambda batch, number: write(batch, Load(writer, number))))
+
+        def write_batch(batch: DataFrame, number: int) -> None:
+            write(batch, Load(f"{name}-{identity}", number))
+
+        return self._start(name, rows.writeStream.foreachBatch(write_batch))
 
     def wait(self, *queries: StreamingQuery, until: Callable[[], bool] = lambda: False) -> None:
         """Block until the queries end or `until` holds. If one fails, stop the others and raise.
@@ -145,16 +148,20 @@ class Runner:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        # A query keeps its first number of state partitions for life, so fit it to the cluster.
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with _defaults(self.spark, _QUERY_DEFAULTS | partitions):
+        fitted = {
+            # A query keeps its first number of state partitions for life, so fit it to the cluster.
+            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
+            # Counting state rows costs a read for every write, and only a live job is watched.
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": str(self.mode is Mode.LIVE),
+        }
+        with _defaults(self.spark, _QUERY_DEFAULTS | fitted):
             return writer.start(
                 queryName=f"{name}-{uuid4().hex[:8]}", checkpointLocation=f"{self.folder}/{name}/checkpoint"
             )
 
 
 def has_settled(query: StreamingQuery) -> bool:
-    """Whether the query has processed a micro-batch and now holds no open window."""
+    """Whether a live query has processed a micro-batch and now holds no open window."""
     progress = query.lastProgress
     return bool(progress and progress.stateOperators) and not any(s.numRowsTotal for s in progress.stateOperators)
 

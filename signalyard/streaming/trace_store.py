@@ -50,7 +50,8 @@ def merge_spans(store: Store, spans: DataFrame, load: Load) -> None:
     if store.has(load):
         return
     incoming = first_arrivals(spans, order=_COPY_ORDER).select(*store.schema.names)
-    revisited = store.partitions_of(spans).intersection(store.partitions())
+    stored = set(store.partitions())
+    revisited = stored and stored & store.partitions_of(spans)
     if not revisited:
         store.write(store.balanced(incoming), load)
         return

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.functions.clock import MINUTE
@@ -20,7 +21,9 @@ ENRICHED_LOGS = """
     span_name string, status_code int, duration_ns bigint"""
 
 
-def start_trace_assembly(runner: Runner, spans: Feed, path: str, idle_seconds: int = TRACE_IDLE_SECONDS) -> StreamingQuery:
+def start_trace_assembly(
+    runner: Runner, spans: Feed, path: str, idle_seconds: int = TRACE_IDLE_SECONDS
+) -> StreamingQuery:
     """Write one `TRACE_SESSIONS` row each time a trace falls idle. State is one row per open trace."""
     name = "trace-assembly"
     arrivals = runner.read(name, spans).select("trace_id", "arrival_ts", "status_code", "start_ns", "end_ns")
@@ -33,7 +36,7 @@ def start_error_enrichment(
     """Write `ENRICHED_LOGS`: each error with its span, or alone once the tolerance has passed."""
     name = "error-enrichment"
 
-    def timed(side: str, feed: Feed, *columns: str):
+    def timed(side: str, feed: Feed, *columns: str) -> DataFrame:
         consumer = f"{name}/{side}"
         return runner.in_arrival_time(consumer, runner.read(consumer, feed).select("arrival_ts", *SPAN_KEY, *columns))
 

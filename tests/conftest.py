@@ -71,7 +71,8 @@ def configure(spark):
 @pytest.fixture
 def hot_keys(configure):
     """Treat even tiny groups and traces as too large for one task."""
-    configure({GROUP_LIMIT_SETTING: "2", TRACE_LIMIT_SETTING: "6", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({GROUP_LIMIT_SETTING: "2", TRACE_LIMIT_SETTING: "6"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 @pytest.fixture(params=["plain", "hot"])

@@ -17,6 +17,7 @@ from tests.support import arrow_table
 ORIGIN = datetime(2024, 1, 29, 23, 55, tzinfo=UTC)
 SERVICES = ["edge-gateway", "Edge-Gateway", "käse", "", None, "😀", "￮"]
 TRACES = ["5eed7ace0ddba11fa11bac4c0ffee042", *(f"{number:032x}" for number in range(1, 12))]
+STATUS_CODES = ["200", "503", "5000", None]
 SPAN_IDS = [f"{number:016x}" for number in range(1, 25)]
 
 
@@ -68,6 +69,8 @@ class OddTables:
             arrival, trace = self.moment(), self.pick(*TRACES[:9], "f" * 32)
             age = self.pick(0, 1, 999, -(10**9), 168 * 3600 * 10**9, 168 * 3600 * 10**9 + 1)
             lead = self.pick("trace_id={} ", '"traceID":"{}"', "traceid={}ff", "traceId={}", "trace_id: {}", "")
+            attributes = {"a.b": "dot", "a_b": "bar", "a😀b": "", "service.version": "x"}
+            resource = {"deployment.environment": self.pick("prod", "Prod", ""), "service.version": "1", "a-b": "r"}
             yield {
                 "ts_ns": self.pick(0, *[nanos_of(arrival) - age] * 15),
                 "arrival_ts": arrival,
@@ -76,22 +79,21 @@ class OddTables:
                 "body": self.pick(None, "", *[lead.format(self.pick(trace, trace.upper())) + "ERROR é1x a2\n"] * 6),
                 "trace_id": self.pick(trace, trace, trace, None, ""),
                 "span_id": self.pick(*SPAN_IDS, None),
-                "attributes": self.text_of(self.some(**{"a.b": "dot", "a_b": "bar", "a😀b": "", "service.version": "x"})),
-                "resource": self.text_of(
-                    self.some(**{"deployment.environment": self.pick("prod", "Prod", ""), "service.version": "1", "a-b": "r"})
-                ),
+                "attributes": self.text_of(self.some(**attributes)),
+                "resource": self.text_of(self.some(**resource)),
             }
 
     def spans(self):
         """Parents are drawn at random, which gives cycles, orphans and several roots."""
         for trace in TRACES:
             for number, span_id in enumerate(SPAN_IDS[: self.random.randrange(1, 25)]):
+                parents = [None, "", self.pick(*SPAN_IDS), SPAN_IDS[0], *[SPAN_IDS[number - 1]] * 4]
                 for arrival in sorted({self.moment(200) for _ in range(self.pick(1, 1, 2))}):
                     start = nanos_of(ORIGIN) + self.pick(0, 400 * 10**9) + self.random.randrange(8) * 10
                     yield {
                         "trace_id": trace,
                         "span_id": span_id,
-                        "parent_span_id": self.pick(None, "", self.pick(*SPAN_IDS), SPAN_IDS[0], *[SPAN_IDS[number - 1]] * 4),
+                        "parent_span_id": self.pick(*parents),
                         "name": self.pick("GET", "load"),
                         "kind": self.pick(1, 2, 2),
                         "start_ns": start,
@@ -150,10 +152,10 @@ class OddTables:
                     | {self.moment(60) - timedelta(days=2) for _ in range(6)}
                 )
                 series = [(metric, {"v8js_heap_space_name": "old" if process == "a" else None}) for metric in gauges]
-                series += [(dashboard.REQUEST_COUNT, {"http_status_code": code}) for code in ("200", "503", "5000", None)]
+                series += [(dashboard.REQUEST_COUNT, {"http_status_code": code}) for code in STATUS_CODES]
                 bounds = ["0", "10", "100", "100.0", "ten", None, self.pick("+Inf", "+Inf", "250")]
                 series += [(dashboard.REQUEST_BUCKETS, {"le": bound}) for bound in bounds]
-                for metric, labels in series:
+                for metric, labels in [*series, ("up", {})]:
                     level = self.pick(0.0, 50.0)
                     for ts in times:
                         level = self.pick(0.0, level, *[level + self.random.randrange(40) / 4] * 12)
@@ -194,11 +196,12 @@ class OddTables:
         return self.pick({}, *scalars, {"doubleValue": 1.0}, {"doubleValue": 1e-07}, {"arrayValue": nested})
 
     def _attributes(self):
-        return [{"key": self.pick("a.b", "a_b", "job", "é"), "value": self._any_value()} for _ in range(self.pick(0, 3))]
+        keys = self.random.choices(["a.b", "a_b", "job", "é"], k=self.pick(0, 3))
+        return [{"key": key, "value": self._any_value()} for key in keys]
 
     def _time(self):
         nanos = nanos_of(self.moment()) + self.pick(0, 1, -169 * 3600 * 10**9)
-        return self.pick(nanos, str(nanos), str(nanos), "0", "soon")
+        return self.pick(nanos, str(nanos), str(nanos), self.pick("0", "soon", 2**63 - 1, -(2**63), 2**63))
 
     def _export(self, resources: str, scopes: str, records: str, record):
         def scope():
@@ -228,7 +231,8 @@ class OddTables:
         def point():
             reading = self.pick({"asDouble": 0.5}, {"asDouble": "NaN"}, {"asInt": "3"}, {"asInt": 4}, {})
             counts = {"explicitBounds": [1, 2.5], "bucketCounts": self.pick(["1", 2, "3"], ["1"]), "exemplars": [{}]}
-            return self.some(timeUnixNano=self._time(), attributes=self._attributes(), count="6", sum=9, **reading, **counts)
+            totals = {"count": "6", "sum": 9}
+            return self.some(timeUnixNano=self._time(), attributes=self._attributes(), **reading, **counts, **totals)
 
         def metric():
             data = self.some(isMonotonic=self.pick(True, False), dataPoints=self._list(point))

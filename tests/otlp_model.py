@@ -14,6 +14,7 @@ PATHS = {
     "metrics": ("resourceMetrics", "scopeMetrics", "metrics"),
     "traces": ("resourceSpans", "scopeSpans", "spans"),
 }
+UNITS = {"ms": "_milliseconds", "s": "_seconds", "By": "_bytes"}
 
 
 class Number(str):
@@ -72,7 +73,8 @@ def shown(labels):
 
 
 def whole(text):
-    return int(text) if isinstance(text, str) and re.fullmatch(r"-?\d{1,19}", text) else None
+    is_integer = isinstance(text, str) and re.fullmatch(r"-?\d+", text)
+    return int(text) if is_integer and -(2**63) <= int(text) < 2**63 else None
 
 
 def real(text):
@@ -205,12 +207,13 @@ def scrapes(messages):
             if (exported := resource.get(source, labels.get(label))) is not None:
                 labels[f"exported_{label}"] = exported
         labels |= {"job": "otel-collector", "instance": "otel-collector:8889"}
-        name = "otel_" + clean(metric["name"]) + {"ms": "_milliseconds", "s": "_seconds", "By": "_bytes"}.get(metric.get("unit"), "")
+        name = "otel_" + clean(metric["name"]) + UNITS.get(metric.get("unit"), "")
         if kind == "histogram":
             samples = [("_count", None, point.get("count")), ("_sum", None, point.get("sum"))]
             bounds, counts = [*map(float, point.get("explicitBounds", [])), math.inf], point.get("bucketCounts", [])
             if len(bounds) == len(counts):
-                samples += [("_bucket", le, total) for le, total in zip(bounds, accumulate(map(int, counts)), strict=True)]
+                totals = accumulate(map(int, counts))
+                samples += [("_bucket", le, total) for le, total in zip(bounds, totals, strict=True)]
         else:
             suffix = "_total" if kind == "sum" and metric[kind].get("isMonotonic") else ""
             samples = [(suffix, None, point.get("asDouble", point.get("asInt")))]
@@ -218,7 +221,8 @@ def scrapes(messages):
         rank = (whole(point["timeUnixNano"]), *place.values())
         for suffix, le, value in samples:
             for scrape in range(first_scrape, first_scrape + 20) if value is not None else ():
-                offers[name + suffix, shown(labels), le, EPOCH + timedelta(seconds=15 * scrape)].append((rank, float(value)))
+                ts = EPOCH + timedelta(seconds=15 * scrape)
+                offers[name + suffix, shown(labels), le, ts].append((rank, float(value)))
     return [
         {"metric": metric, "labels": labels, "le": le, "ts": ts, "day": ts.date(), "value": max(offered)[1]}
         for (metric, labels, le, ts), offered in offers.items()

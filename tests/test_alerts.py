@@ -24,7 +24,7 @@ MESSAGES = [
     (log_export(17, None), True, BROKEN),
     (log_export(17, float("nan")), False, BROKEN),
     ('{"resourceLogs": [{"scopeLogs": [{"logRecords": [{}]}]}]}', True, ("OK", 1)),
-    ('{"resourceLogs": [{"scopeLogs": [{"logRecords": [{"severityNumber": null, "severityNumber": 17}]}]}]}', True, ("ERROR", 1)),
+    (log_export(17).replace("17", 'null, "severityNumber": 17'), True, ("ERROR", 1)),
     ('{"resourceLogs": [{"scopeLogs": [{"logRecords": [{"severitynumber": 17}]}]}]}', True, ("OK", 1)),
     ('{"resourceLogs": [{"scopeLogs": [{"logRecords": [7]}]}]}', True, BROKEN),
     ('{"resourceLogs": [{"logRecords": null}], "scopeLogs": null}', True, ("OK", 0)),
@@ -33,8 +33,8 @@ MESSAGES = [
     ('{"a": 1, "a": 2}', True, ("OK", 0)),
     (" {}\r\n", True, ("OK", 0)),
     *((text, True, BROKEN) for text in ("null", "42", "[]", '"{}"')),
-    *((text, False, BROKEN) for text in (None, "", "{bad", "{} x", "{'a':1}", "{},{}", "{}]", "{},1]", '{"a":1,}', "01")),
-    *((text, False, BROKEN) for text in ("﻿{}", '{"a":"line\nbreak"}', "{} // note", "[", "-")),
+    *((text, False, BROKEN) for text in (None, "", "{bad", "{} x", "{'a':1}", "{},{}", "{}]", "{},1]")),
+    *((text, False, BROKEN) for text in ("\ufeff{}", '{"a":"line\nbreak"}', "{} // note", "[", "-", '{"a":1,}', "01")),
 ]
 
 
@@ -99,5 +99,6 @@ def test_the_http_endpoint_posts_json_within_the_timeout(status, outcome):
     with patch.object(endpoints, "urlopen", return_value=reply) as urlopen:
         assert PushTarget("http://store.invalid/push", 3).deliver(1, '"é"') == (outcome, status, 1, None)
     (request,), options = urlopen.call_args
-    assert (request.get_method(), request.full_url, request.data) == ("POST", "http://store.invalid/push", '"é"'.encode())
+    assert (request.get_method(), request.full_url) == ("POST", "http://store.invalid/push")
+    assert request.data == '"é"'.encode()
     assert (request.get_header("Content-type"), options) == ("application/json", {"timeout": 3})

@@ -20,7 +20,7 @@ def cut(rows, group, order, size):
     groups = defaultdict(list)
     for row in sorted(rows, key=order):
         groups[group(row)].append(row)
-    return [(key, number, batch) for key, members in groups.items() for number, batch in enumerate(batched(members, size))]
+    return [(key, number, batch) for key in groups for number, batch in enumerate(batched(groups[key], size))]
 
 
 def window_of(ts):
@@ -136,4 +136,5 @@ def test_metric_points_survive_the_round_trip(spark, data_dir):
     for row in exports:
         own = model.metric_points(as_messages([row]))
         p99 = next((point["value"] for point in own if point["name"].endswith("p99")), None)
-        assert (row["points"], row["requests"], row["p99_seconds"]) == (len(own), sum(p["count"] or 0 for p in own), p99)
+        requests = sum(point["count"] or 0 for point in own)
+        assert (row["points"], row["requests"], row["p99_seconds"]) == (len(own), requests, p99)

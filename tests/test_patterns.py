@@ -44,7 +44,8 @@ def test_held_out_lines_get_the_pattern_that_made_them(spark):
 
 
 def test_only_a_debut_during_a_spike_is_new(spark):
-    written = [(0, 9, "all is well"), (60, 9, "a quiet debut"), (120, 9, "all is well"), *[(125, 17, "disk is full")] * 3]
+    written = [(0, 9, "all is well"), (60, 9, "a quiet debut"), (120, 9, "all is well")]
+    written += [(125, 17, "disk is full")] * 3
     rows = [{"arrival_ts": at(second), "severity_number": severity, "body": body} for second, severity, body in written]
     records = frame(spark, LOG_RECORDS, rows)
     flagged = patterns.flag_new_patterns(patterns.assign_patterns(records, patterns.learn_patterns(records)))
@@ -54,6 +55,8 @@ def test_only_a_debut_during_a_spike_is_new(spark):
         ("all is well", True, False),
         *[("disk is full", True, True)] * 3,
     ]
+    summary = patterns.new_patterns_by_incident(flagged)
+    assert values_of(summary, "minute_start", "example", "lines", "errors") == [(at(120), "disk is full", 3, 3)]
 
 
 def test_every_line_fits_its_pattern(spark, data_dir):

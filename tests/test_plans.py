@@ -81,7 +81,8 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
         }
     )
-    rows = spark.range(300_000, numPartitions=16).selectExpr("id", "nullif(if(id % 3 = 0, 'hot', string(id div 6)), '7') AS key")
+    key = "nullif(if(id % 3 = 0, 'hot', string(id div 6)), '7') AS key"
+    rows = spark.range(300_000, numPartitions=16).selectExpr("id", key)
     joined = skew.join_on(rows, rows.groupBy("key").agg(F.min("id").alias("first")), ["key"])
     total = joined.agg(F.count(F.col("first") + F.col("id")))
     assert total.collect()[0][0] == 300_000

@@ -51,7 +51,11 @@ def test_ranges_hold_exactly_the_samples_in_reach_for_any_step(spark, step, reac
 
 def test_a_dense_series_with_many_resets(spark):
     sawtooth = spark.range(1, 60_001).selectExpr(
-        "'m' AS metric", "'s' AS service_name", "'{}' AS labels", "timestamp_millis(id) AS ts", "double(id % 10 + 1) AS value"
+        "'m' AS metric",
+        "'s' AS service_name",
+        "'{}' AS labels",
+        "timestamp_millis(id) AS ts",
+        "double(id % 10 + 1) AS value",
     )
     [rate] = values_of(series.counter_rate(sawtooth, Grid(60)), "value")
     assert rate == pytest.approx(1000)

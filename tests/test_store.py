@@ -53,9 +53,9 @@ def test_a_range_read_opens_only_its_days(store):
 
 
 def test_a_failed_write_changes_nothing(store):
-    failing = store.read().withColumn("metric", F.when(F.col("day") > "2024-01-02", F.raise_error("stop")).otherwise("x"))
+    fails_on_the_last_day = F.when(F.col("day") > "2024-01-02", F.raise_error("stop")).otherwise("x")
     with pytest.raises(PySparkException):
-        store.replace(failing)
+        store.replace(store.read().withColumn("metric", fails_on_the_last_day))
     assert values_of(store.read(), "metric") == ["up"] * 5
 
 

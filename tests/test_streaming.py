@@ -76,7 +76,8 @@ def test_alerting_loses_and_repeats_nothing(spark, run_in_pieces, odd_dir, out):
     def job(runner, metrics, logs, given):
         topic = FolderTopic(f"{out}/alerts", archive=given.path)
         target = PushTarget(endpoint=accepting_endpoint)
-        alerting.run_alerting(runner, alerting.AlertingSettings(metrics, logs, topic, f"{out}/sent", f"{out}/lines", target))
+        settings = alerting.AlertingSettings(metrics, logs, topic, f"{out}/sent", f"{out}/lines", target)
+        alerting.run_alerting(runner, settings)
 
     run_in_pieces(job, "metric_messages", "log_messages", "alert_messages")
     outputs = {
@@ -112,14 +113,17 @@ def test_log_store_accounts_for_every_record_and_message(spark, run_in_pieces, o
         for outcome in (log_store.STORED, log_store.TOO_OLD, log_store.MALFORMED)
     )
     assert too_old and any(line["metadata"] for line in stored)
-    assert values_of(stored + too_old, "message_id", "position") == values_of(model.log_records(given), "message_id", "position")
+    key = ("message_id", "position")
+    assert values_of(stored + too_old, *key) == values_of(model.log_records(given), *key)
     flawed = [row for row in given if model.flaw_of("logs", row["value"])]
     assert values_of(malformed, "message_id", "rejected_text") == values_of(flawed, "message_id", "value")
 
 
 def test_metric_store_keeps_one_row_per_series_and_scrape(spark, run_in_pieces, odd_dir, out):
     store, quarantine = metric_store.scrape_store(spark, out), quarantine_store(spark, f"{out}-quarantine")
-    run_in_pieces(lambda runner, feed: metric_store.start_metric_store(runner, feed, store, quarantine), "metric_messages")
+    run_in_pieces(
+        lambda runner, feed: metric_store.start_metric_store(runner, feed, store, quarantine), "metric_messages"
+    )
     given = rows_of(load_table(odd_dir, "metric_messages"))
     scrapes = store.read().selectExpr("metric", "label_text AS labels", "le", "ts", "day", "reading.value")
     assert_same_rows(scrapes, model.scrapes(given))

@@ -60,10 +60,13 @@ def error_rate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.error_rate_incidents(_samples(spark, data_dir))
 
 
-def health_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute all nine panels for the 30 minutes up to the newest sample, for every service at once."""
+def health_dashboard(
+    spark: SparkSession, data_dir: str, *, service: str = "", shown_seconds: int = dashboard.SHOWN_SECONDS
+) -> DataFrame:
+    """Compute all nine panels for the 30 minutes up to the newest sample, for one service or all at once."""
     samples = _samples(spark, data_dir)
-    return dashboard.health_dashboard(samples, dashboard.latest_grid(samples))
+    grid = dashboard.latest_grid(samples, shown_seconds)
+    return dashboard.health_dashboard(samples.where(samples["service_name"] == service) if service else samples, grid)
 
 
 def live_dashboard(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:

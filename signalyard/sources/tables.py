@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalyard.sources.schemas import TABLES
+from signalyard.sources.schemas import MESSAGES, TABLES
 from signalyard.sources.topics import ParquetFeed, spread_if_small
 
-OTLP_TABLES = ("log_messages", "metric_messages", "span_messages")
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -18,7 +16,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """Read a table. Message tables, which are costly per row, and others on request are `spread_if_small`."""
     path = table_path(data_dir, name)
     rows = spark.read.schema(TABLES[name]).parquet(path)
-    return spread_if_small(rows, path) if spread or name in OTLP_TABLES else rows
+    return spread_if_small(rows, path) if spread or TABLES[name] == MESSAGES else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -27,4 +25,4 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def table_feed(data_dir: str, name: str) -> ParquetFeed:
     """The table as a source for streaming jobs."""
-    return ParquetFeed(table_path(data_dir, name), TABLES[name], spread=name in OTLP_TABLES)
+    return ParquetFeed(table_path(data_dir, name), TABLES[name], spread=TABLES[name] == MESSAGES)

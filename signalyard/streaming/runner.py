@@ -70,8 +70,8 @@ class Runner:
 
     @classmethod
     def for_replay(cls, spark: SparkSession, folder: str = "") -> Runner:
-        """A runner that takes finished input through a job, working in `folder` or in scratch space."""
-        return cls(spark, output_folder(spark, folder), Mode.DRAIN)
+        """A runner that takes finished input, in any order, through a job in `folder` or scratch space."""
+        return cls(spark, output_folder(spark, folder), Mode.DRAIN, disorder_seconds=None)
 
     def read(self, name: str, feed: Feed) -> DataFrame:
         limit = None if self.mode is Mode.DRAIN else self.batch_limit

@@ -195,10 +195,6 @@ def logs_with_spans(records: DataFrame, received: DataFrame, tolerance_seconds:
 
     Accepts tables, or streams with watermarks on `arrival_ts`; the tolerance then bounds the state.
     """
-    # Records without a span can match nothing. They are scattered, or all would meet in one task.
-    is_loose = F.col("trace_id").isNull() | F.col("span_id").isNull()
-    scattered = F.concat(F.lit("\0"), F.xxhash64("ts_ns", "body").cast("string"))
-    logs = records.withColumn("span_key", F.when(is_loose, scattered).otherwise(F.col("span_id")))
     spans = received.select(
         F.col("trace_id").alias("span_trace_id"),
         F.col("span_id").alias("own_span_id"),
@@ -209,10 +205,12 @@ def logs_with_spans(records: DataFrame, received: DataFrame, tolerance_seconds:
     )
     tolerance = f"INTERVAL {tolerance_seconds} SECONDS"
     matches = F.expr(
-        f"""trace_id = span_trace_id AND span_key = own_span_id
+        f"""trace_id = span_trace_id AND span_id = own_span_id
         AND span_arrival >= arrival_ts - {tolerance} AND span_arrival <= arrival_ts + {tolerance}"""
     )
-    return logs.join(spans, matches, "left").select(
+    # Records that name no span can match nothing. They bypass the join, where all would meet in one task.
+    names_a_span = F.col("trace_id").isNotNull() & F.col("span_id").isNotNull()
+    return _stack(records.where(names_a_span).join(spans, matches, "left"), records.where(~names_a_span)).select(
         "ts_ns", "service_name", "body", *SPAN_KEY, "span_name", "status_code", "duration_ns"
     )
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.clock import DAY
 from signalyard.operators import storage
+from signalyard.plans.catalog import reports
 from signalyard.sources import schemas
 from signalyard.sources.loads import Load
 from signalyard.sources.scratch import materialize, shared_folder
 from signalyard.sources.tables import read_table
-from tests.support import at, frame, nanos, values_of
+from tests.support import assert_same_rows, at, frame, nanos, rows_of, values_of
 
 
 def samples(spark, *seconds):
@@ -102,6 +103,16 @@ def test_compacting_again_in_place_changes_no_span(spark, odd_dir, tmp_path):
     assert once.exceptAll(compacted.read()).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["app_log_export_job", "error_alerts", "merge_late_logs", "reject_old_logs", "store_and_scan_signals"],
+)
+def test_running_a_job_again_leaves_no_second_copy(spark, tiny_dir, tmp_path, name):
+    first, second = (rows_of(reports()[name](spark, tiny_dir, out_dir=str(tmp_path))) for _ in range(2))
+    assert first
+    assert_same_rows(second, first)
+
+
 def test_scratch_space_lies_in_the_configured_shared_folder(spark):
     [file] = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

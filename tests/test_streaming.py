@@ -177,6 +177,38 @@ def test_live_dashboard_ends_as_the_dashboard_of_all_samples(spark, run_in_piece
     assert history.read().count() == load_table(odd_dir, "metric_samples").num_rows
 
 
+def spans_arriving(*arrivals: tuple[str, float]):
+    rows = [{"trace_id": trace, "span_id": "s", "name": "GET", "arrival_ts": at(second)} for trace, second in arrivals]
+    return arrow_table(schemas.SPANS, rows)
+
+
+def test_a_session_is_written_once_it_has_been_idle(spark, runner, tmp_path, out):
+    def receive(*arrivals):
+        deliver(tmp_path / "spans", spans_arriving(*arrivals))
+        runner.wait(traces.start_trace_assembly(runner, ParquetFeed(str(tmp_path / "spans"), schemas.SPANS), out))
+        return values_of(spark.read.schema(traces.TRACE_SESSIONS).parquet(out), "trace_id", "flush_ts", "span_count")
+
+    assert receive(("a", 0), ("b", 5)) == []
+    assert receive(("a", 10), ("c", 16)) == [("b", at(15), 1)]
+    assert receive(("a", 20.5)) == [("a", at(20), 2), ("b", at(15), 1)]
+
+
+def test_an_unmatched_error_is_released_after_its_minute(spark, runner, tmp_path, out):
+    feeds = [ParquetFeed(str(tmp_path / name), schemas.TABLES[name]) for name in ("log_records", "spans")]
+
+    def receive(second: float, severity: int, logged_in: list[str], span_of: str):
+        record = {"span_id": "s", "severity_number": severity, "arrival_ts": at(second)}
+        records = [record | {"trace_id": trace} for trace in logged_in]
+        deliver(tmp_path / "log_records", arrow_table(schemas.LOG_RECORDS, records))
+        deliver(tmp_path / "spans", spans_arriving((span_of, second)))
+        runner.wait(traces.start_error_enrichment(runner, *feeds, out))
+        return dict(values_of(spark.read.schema(traces.ENRICHED_LOGS).parquet(out), "trace_id", "span_name"))
+
+    assert receive(0, 17, ["found", "lost"], span_of="other") == {}
+    assert receive(60, 9, ["other"], span_of="found") == {"found": "GET"}
+    assert receive(62, 9, ["other"], span_of="lost") == {"found": "GET", "lost": None}
+
+
 class AlertRig:
     """An error alert job with a folder to deliver log messages to."""
 

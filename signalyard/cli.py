@@ -43,7 +43,8 @@ class StreamJobs:
         alerting.run_alerting(self._runner, settings)
 
     def route(self) -> None:
-        self._run(routing.start_router, {signal: self._topic(signal) for signal in routing.ROUTES}, self._options.out)
+        feeds = {signal: self._topic(signal) for signal in routing.ROUTES}
+        self._run(routing.start_router, feeds, self._options.out, routing.ROUTES | dict(self._options.route))
 
     def deduplicate(self) -> None:
         self._run(routing.start_deduplication, self._topic("logs"), open_topic(self._options.out))
@@ -132,6 +133,13 @@ def _run_stream(options: argparse.Namespace) -> None:
     getattr(StreamJobs(runner, options), options.job)()
 
 
+def _route(text: str) -> tuple[str, list[str]]:
+    signal, _, destinations = text.partition("=")
+    if signal not in routing.ROUTES or not destinations:
+        raise argparse.ArgumentTypeError(f"expected one of {list(routing.ROUTES)}, `=` and its destinations")
+    return signal, destinations.split(",")
+
+
 def _seconds_or_any(text: str) -> int | None:
     return None if text == "any" else int(text)
 
@@ -164,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--trigger", type=float, default=Runner.trigger_seconds, metavar="SECONDS")
     stream.add_argument("--disorder", type=_seconds_or_any, default=Runner.disorder_seconds, metavar="SECONDS|any")
     stream.add_argument("--batch-limit", type=int, help="the most files or broker messages in a micro-batch")
+    stream.add_argument("--route", type=_route, action="append", default=[], metavar="SIGNAL=DESTINATION,...")
     pushing = stream.add_argument_group("alerting")
     pushing.add_argument("--push-url", default=PushTarget.url)
     pushing.add_argument("--push-timeout", type=float, default=PushTarget.timeout_seconds, metavar="SECONDS")

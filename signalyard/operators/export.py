@@ -39,11 +39,14 @@ def cut_batches(
     """Add `window_start`, each record's `place` in its group and window, and its `batch_no` from 0.
 
     A batch has at most `size` records however busy its window, so it is safe to gather in a row.
+    Its records already lie in one partition, so gathering them needs no further shuffle.
     """
     windowed = records.withColumn("window_start", floor_time(ts, seconds))
     group = ["window_start", *keys]
-    placed = number_rows(windowed, group, [ts, *order], "place", has_hot_group(windowed, group))
-    return placed.withColumn("batch_no", F.expr(f"int((place - 1) div {size})"))
+    hot = has_hot_group(windowed, group)
+    placed = number_rows(windowed, group, [ts, *order], "place", hot)
+    batched = placed.withColumn("batch_no", F.expr(f"int((place - 1) div {size})"))
+    return batched.repartition(*group, "batch_no") if hot else batched
 
 
 def batch_spans(spans: DataFrame, size: int = BATCH_SIZE, seconds: int = BATCH_SECONDS) -> DataFrame:

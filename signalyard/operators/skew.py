@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -42,10 +42,11 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
     if not hot:
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
     sliced = _sorted_slices(rows, keys, order)
-    carried = _carried_into_slices(sliced, keys, {"_before": F.count("*")}, F.sum)
-    within = F.row_number().over(Window.partitionBy("_slice", *keys).orderBy(*order))
-    numbered = join_on(sliced, carried, ["_slice", *keys]).withColumn(name, within + F.coalesce("_before", F.lit(0)))
-    return numbered.drop("_slice", "_before")
+    pieces = sliced.groupBy("_slice", *keys).agg(F.count("*").alias("_rows"), F.min("_place").alias("_first_place"))
+    rows_before = F.coalesce(F.sum("_rows").over(_earlier(keys, ["_slice"])), F.lit(0))
+    shifts = materialize(pieces.select("_slice", *keys, (rows_before + 1 - F.col("_first_place")).alias("_shift")))
+    numbered = join_on(sliced, shifts, ["_slice", *keys]).withColumn(name, F.col("_place") + F.col("_shift"))
+    return numbered.drop("_slice", "_place", "_shift")
 
 
 def max_before(
@@ -55,10 +56,13 @@ def max_before(
     if not hot:
         return rows.withColumns({name: F.max(value).over(_earlier(keys, order)) for name, value in values.items()})
     sliced = _sorted_slices(rows, keys, order)
-    carried = _carried_into_slices(sliced, keys, {name: F.max(value) for name, value in values.items()}, F.max)
-    within = _earlier(["_slice", *keys], order)
+    pieces = sliced.groupBy("_slice", *keys).agg(*(F.max(value).alias(name) for name, value in values.items()))
+    earlier = _earlier(keys, ["_slice"])
+    # Only a slice's first group can have begun earlier, so this has at most one row per slice.
+    carried = pieces.withColumns({name: F.max(name).over(earlier) for name in values}).dropna("all", subset=[*values])
+    within = _earlier(["_slice", *keys], ["_place"])
     maxima = {name: F.greatest(name, F.max(value).over(within)) for name, value in values.items()}
-    return join_on(sliced, carried, ["_slice", *keys]).withColumns(maxima).drop("_slice")
+    return join_on(sliced, F.broadcast(carried), ["_slice", *keys]).withColumns(maxima).drop("_slice", "_place")
 
 
 def exact_percentiles(
@@ -99,28 +103,11 @@ def _earlier(keys: Sequence[str], order: Sequence[ColumnOrName]) -> WindowSpec:
 
 
 def _sorted_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add `_slice`, which cuts the rows into even ranges of key and order, even amid equal rows.
+    """Sort by key and order across tasks, and add each row's `_slice` and its consecutive `_place` there.
 
-    Row ids and range bounds can differ between computations, so each is written down once.
+    Equal rows are split by the task that they came from, which a retry repeats. The bounds of the
+    slices could differ on another computation, so the result is written down once.
     """
-    distinct = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    ranges = distinct.repartitionByRange(*keys, *order, "_row")
-    return materialize(ranges.withColumn("_slice", F.spark_partition_id()).drop("_row"))
-
-
-def _carried_into_slices(
-    sliced: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], merge: Callable[[str], Column]
-) -> DataFrame:
-    """What a group brings into a slice from its earlier ones.
-
-    Only a slice's first group can have begun earlier, so this has at most one row per slice.
-    """
-    per_slice = sliced.groupBy("_slice", *keys).agg(*(total.alias(name) for name, total in totals.items()))
-    earlier = _earlier(keys, ["_slice"])
-    carried = per_slice.select(
-        "_slice",
-        *keys,
-        F.count("*").over(earlier).alias("_earlier_slices"),
-        *(merge(name).over(earlier).alias(name) for name in totals),
-    )
-    return F.broadcast(carried.where(F.col("_earlier_slices") > 0).drop("_earlier_slices"))
+    ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys, *order, "_origin")
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return materialize(ranges.sortWithinPartitions(*keys, *order).withColumns(places).drop("_origin"))

@@ -199,8 +199,12 @@ def trace_summaries(spans: DataFrame) -> DataFrame:
 def route_health(received: DataFrame) -> DataFrame:
     """Requests, failures and exact latency figures per service, route and minute of server spans."""
     minute = floor_time(from_nanos("start_ns"), MINUTE)
-    requests = first_arrivals(received, is_request()).withColumns(
-        {"route": json_label("attributes", "http.route"), "minute_start": minute, "ms": elapsed_ns() / NANOS_PER_MILLI}
+    requests = first_arrivals(received, is_request()).select(
+        "service_name",
+        json_label("attributes", "http.route").alias("route"),
+        minute.alias("minute_start"),
+        "status_code",
+        (elapsed_ns() / NANOS_PER_MILLI).alias("ms"),
     )
     keys = ["minute_start", "service_name", "route"]
     figures = exact_percentiles(

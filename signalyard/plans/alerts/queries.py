@@ -53,7 +53,7 @@ def metric_batch_counts(spark: SparkSession, data_dir: str, *, out_dir: str = ""
     runner = Runner.for_replay(spark, out_dir)
     path = f"{runner.folder}/lines"
     runner.wait(alerting.start_metric_counts(runner, table_feed(data_dir, "metric_messages"), path))
-    return spark.read.schema(alerting.METRIC_LINES).parquet(path).select("window_start", "label", "count", "line")
+    return spark.read.schema(alerting.METRIC_LINES).json(path).select("window_start", "label", "count", "line")
 
 
 def forward_alerts(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
@@ -88,7 +88,7 @@ def telemetry_stream_job(spark: SparkSession, data_dir: str, *, out_dir: str = "
         target=PushTarget(endpoint=accepting_endpoint),
     )
     alerting.run_alerting(runner, settings)
-    lines = spark.read.schema(alerting.METRIC_LINES).parquet(settings.metric_lines_path)
+    lines = spark.read.schema(alerting.METRIC_LINES).json(settings.metric_lines_path)
     deliveries = spark.read.schema(alerting.DELIVERIES).parquet(settings.deliveries_path)
     return (
         deliveries.where(F.col("outcome") == "OK")

@@ -95,7 +95,7 @@ def batch_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_log_export_job(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Turn logger calls into stamped log records and publish them to a topic in OTLP JSON batches."""
-    records = logs.normalize_logs(read_table(spark, data_dir, "app_logs"))
+    records = logs.normalize_logs(read_table(spark, data_dir, "app_logs")).drop("console_line")
     batches = export.batch_logs(logs.attach_resource(records, {"service.version": SERVICE_VERSION}))
     return _publish(batches, ["service_name", *export.BATCH_KEY], "last_ts", out_dir)
 

@@ -34,8 +34,8 @@ class Feed(Protocol):
 class Topic(Feed, Protocol):
     """A feed of `message_id, arrival_ts, value` rows that jobs can also write to."""
 
-    def publish(self, messages: DataFrame, load: Load) -> None:
-        """Append the messages at least once."""
+    def publish(self, messages: DataFrame, load: Load) -> bool:
+        """Append the messages at least once. False means that the load was known and has been skipped."""
 
 
 def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
@@ -100,13 +100,10 @@ class FolderTopic:
             return archived.unionByName(stream)
         return stream
 
-    def publish(self, messages: DataFrame, load: Load) -> None:
+    def publish(self, messages: DataFrame, load: Load) -> bool:
         spark = messages.sparkSession
-        segments = self._segments(spark)
-        if any(segment.partition("-")[2] == str(load) for segment in segments):
-            # A stateful stream saves its state only when its micro-batch is computed.
-            messages.write.format("noop").mode("append").save()
-            return
+        if any(segment.partition("-")[2] == str(load) for segment in self._segments(spark)):
+            return False
         files = Files(spark, self.folder)
         draft = f"{self.folder}/_draft-{uuid4().hex}"
         # A partition folder appears only if there are rows, so no empty segment is published.
@@ -115,6 +112,7 @@ class FolderTopic:
             number = int(max(self._segments(spark), default="0").partition("-")[0]) + 1
             files.rename(f"{draft}/segment=new", f"{self.folder}/segment={number:012d}-{load}")
         files.remove(draft)
+        return True
 
     def read(self, spark: SparkSession, schema: str | StructType = MESSAGES) -> DataFrame:
         """Everything published so far, as a table. `schema` may name further columns that were published."""
@@ -143,10 +141,11 @@ class KafkaTopic:
     def subscribe(self, spark: SparkSession, consumer_folder: str, batch_limit: int | None) -> DataFrame:
         return kafka_messages(spark.readStream.format("kafka").options(**self.reader_options(batch_limit)).load())
 
-    def publish(self, messages: DataFrame, load: Load) -> None:
+    def publish(self, messages: DataFrame, load: Load) -> bool:
         """The broker cannot refuse a repeated load; the record key lets consumers spot the repeats."""
         records = messages.select(F.col("message_id").cast("string").alias("key"), "value")
         records.write.format("kafka").option("kafka.bootstrap.servers", self.servers).save(topic=self.name)
+        return True
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:

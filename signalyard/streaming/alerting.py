@@ -28,11 +28,11 @@ def start_metric_counts(
     window_seconds: int = alerts.METRIC_WINDOW_SECONDS,
     wall_clock: bool = False,
 ) -> StreamingQuery:
-    """Report each closed window's sound and malformed batches, to a `METRIC_LINES` table or the console."""
+    """Report each closed window's sound and malformed batches, to text files of `METRIC_LINES` or the console."""
     name = "metric-counts"
     labelled = _assign_time(runner, name, alerts.label_metric_batches(runner.read(name, metrics)), wall_clock)
     lines = alerts.format_metric_lines(alerts.sum_by_label(labelled, window_seconds))
-    return runner.to_folder(name, lines, lines_path) if lines_path else runner.to_console(name, lines.select("line"))
+    return runner.to_text(name, lines, lines_path) if lines_path else runner.to_console(name, lines.select("line"))
 
 
 def start_error_alerts(
@@ -48,7 +48,7 @@ def start_error_alerts(
     classified = alerts.classify_log_batches(runner.read(name, logs), threshold)
     errors = alerts.keep_error_batches(_assign_time(runner, name, classified, wall_clock))
     messages = alerts.format_alerts(alerts.sum_by_label(errors, window_seconds))
-    return runner.for_each_load(name, messages, alert_topic.publish)
+    return runner.to_topic(name, messages, alert_topic)
 
 
 def start_forwarder(runner: Runner, alert_topic: Feed, target: PushTarget, deliveries_path: str) -> StreamingQuery:

@@ -28,7 +28,10 @@ def start_log_store(runner: Runner, logs: Feed, path: str, max_age_seconds: int
     Stored lines and both kinds of quarantine come from one parse and commit together.
     """
     name = "log-store"
-    lines = promote_labels(with_age(ingest_logs(runner.read(name, logs)), max_age_seconds))
+    records = with_age(ingest_logs(runner.read(name, logs)), max_age_seconds)
+    # The service's name is a label, so it is not repeated in the metadata.
+    unnamed = F.map_filter("resource", lambda key, _: key != "service.name")
+    lines = promote_labels(records.withColumn("resource", unnamed))
     outcome = F.when(F.col("reject_reason").isNotNull(), MALFORMED).when(F.col("is_too_old"), TOO_OLD).otherwise(STORED)
     filed = lines.withColumns({"outcome": outcome, "day": utc_day(from_nanos("ts_ns"))})
     return runner.to_folder(name, filed.select(*column_names(LOG_LINES)), path, ["outcome", "day"])

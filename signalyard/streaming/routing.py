@@ -68,4 +68,4 @@ def drop_redelivered(messages: DataFrame, ways: int = 16) -> DataFrame:
 def start_deduplication(runner: Runner, source: Feed, target: Topic) -> StreamingQuery:
     """Pass each distinct message on once, across stops and restarts."""
     name = "deduplication"
-    return runner.for_each_load(name, drop_redelivered(runner.read(name, source)), target.publish)
+    return runner.to_topic(name, drop_redelivered(runner.read(name, source)), target)

@@ -18,7 +18,7 @@ from signalyard.functions.clock import DAY
 from signalyard.sources.files import Files
 from signalyard.sources.loads import Load
 from signalyard.sources.scratch import output_folder
-from signalyard.sources.topics import Feed
+from signalyard.sources.topics import Feed, Topic
 
 logger = logging.getLogger(__name__)
 
@@ -100,10 +100,22 @@ class Runner:
         """Append to a Parquet table. Spark's log in that folder shows readers each row exactly once."""
         return self._start(name, rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by))
 
+    def to_text(self, name: str, rows: DataFrame, path: str) -> StreamingQuery:
+        """Like `to_folder`, but as text files with one line of JSON per row."""
+        return self._start(name, rows.writeStream.format("json").options(path=path, timeZone="UTC"))
+
     def to_console(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Print every row. Only for streams that are small by construction, such as window totals."""
         return self._start(name, rows.writeStream.format("console").options(truncate=False, numRows=2**30))
 
+    def to_topic(self, name: str, messages: DataFrame, topic: Topic) -> StreamingQuery:
+        def publish(batch: DataFrame, load: Load) -> None:
+            if not topic.publish(batch, load):
+                # A stateful stream saves its state only when its micro-batch is computed.
+                batch.write.format("noop").mode("append").save()
+
+        return self.for_each_load(name, messages, publish)
+
     def for_each_load(self, name: str, rows: DataFrame, write: Callable[[DataFrame, Load], None]) -> StreamingQuery:
         """Hand each micro-batch to `write`. A batch repeated after a stop comes with the same load."""
         identity = Files(self.spark, self.folder).remember(f"{self.folder}/{name}/identity", lambda: uuid4().hex)

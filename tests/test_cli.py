@@ -50,3 +50,10 @@ def test_every_stream_job_writes_output(inputs, tmp_path, job):
     places = ["--state", str(tmp_path / "state"), "--out", str(tmp_path / "out")]
     main(["stream", job, *places, *inputs, "--start", "earliest", "--mode", "drain", "--dry-run"])
     assert any((tmp_path / "out").rglob("*.parquet"))
+
+
+def test_routes_are_settings(inputs, tmp_path):
+    places = ["--state", str(tmp_path / "state"), "--out", str(tmp_path / "out")]
+    main(["stream", "route", *places, *inputs, "--start", "earliest", "--mode", "drain", "--route", "traces=archive"])
+    destinations = {folder.name.removeprefix("destination=") for folder in (tmp_path / "out").glob("destination=*")}
+    assert {"archive", "log_topic"} <= destinations and "trace_store" not in destinations

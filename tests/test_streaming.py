@@ -81,7 +81,7 @@ def test_alerting_loses_and_repeats_nothing(spark, run_in_pieces, odd_dir, out):
 
     run_in_pieces(job, "metric_messages", "log_messages", "alert_messages")
     outputs = {
-        "console": values_of(spark.read.parquet(f"{out}/lines"), "line"),
+        "console": values_of(spark.read.json(f"{out}/lines"), "line"),
         "alert_topic": values_of(FolderTopic(f"{out}/alerts").read(spark), "value"),
         "log_store": values_of(spark.read.parquet(f"{out}/sent").where("outcome = 'OK'"), "line"),
     }

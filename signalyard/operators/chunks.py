@@ -17,15 +17,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.functions.clock import MICROS, MINUTE, instant
+from signalyard.functions.clock import MICROS, MINUTE, floor_to, instant
 from signalyard.functions.labels import label_text, parse_labels, sorted_entries
 
 SERIES_KEYS = ("metric", "service_name")
 # A series' labels as a map to look into, as canonical JSON to compare by, and as text to show.
 LABEL_FORMS = ("labels", "label_json", "label_text")
-CHUNK_SECONDS = 30 * MINUTE
 
-_CHUNK_MICROS = CHUNK_SECONDS * MICROS
+# The length of a chunk. Shorten it for series with thousands of samples per second.
+CHUNK_SETTING = "spark.signalyard.seriesChunkSeconds"
+DEFAULT_CHUNK_SECONDS = 30 * MINUTE
 
 
 @dataclass(frozen=True)
@@ -50,17 +51,23 @@ def label_forms(labels: Column) -> list[Column]:
     return [labels.alias("labels"), F.to_json(labels).alias("label_json"), label_text(labels).alias("label_text")]
 
 
+def each_block(rows: DataFrame, first: str, last: str, beyond_seconds: int = 0) -> DataFrame:
+    """Each row once for every `block` from its time `first` until `beyond_seconds` after its time `last`."""
+    length = _chunk_micros(rows)
+    blocks = F.sequence(floor_to(first, length), F.col(last) + beyond_seconds * MICROS, F.lit(length))
+    return rows.withColumn("block", F.explode(blocks))
+
+
 def pack_series(samples: DataFrame, overlap_seconds: int = 0, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Chunks of `keys`, the `LABEL_FORMS`, `block`, `times` and `values`.
 
-    A series is `keys` and the JSON text `labels` in any entry order. `block` is the start of the
-    half hour; it and `times` are in microseconds. A chunk also holds the samples of the
+    A series is `keys` and the JSON text `labels` in any entry order. `block` is the chunk's
+    start; it and `times` are in microseconds. A chunk also holds the samples of the
     `overlap_seconds` before its block. Of several values at one time, the greatest stays.
     """
-    blocks = f"sequence(time - pmod(time, {_CHUNK_MICROS}), time + {overlap_seconds * MICROS}, {_CHUNK_MICROS})"
     identity = ", ".join([*(f"{key}, isnull({key})" for key in keys), "labels", "block"])
     fingerprint = [f"xxhash64(1, {identity}) AS high_bits", f"xxhash64(2, {identity}) AS low_bits"]
-    placed = samples.withColumn("time", F.unix_micros("ts")).withColumn("block", F.explode(F.expr(blocks)))
+    placed = each_block(samples.withColumn("time", F.unix_micros("ts")), "time", "time", overlap_seconds)
     packs = (
         placed.selectExpr(*fingerprint, "struct(time, value) AS point")
         .groupBy("high_bits", "low_bits")
@@ -129,7 +136,10 @@ class Ranges:
         ticks = indexed.selectExpr("*", "posexplode_outer(latest) AS (tick_number, hi)").selectExpr(
             "*", f"first_tick + tick_number * {self._tick}L AS at", f"{self.earliest('tick_number')} AS lo"
         )
-        steps = ticks.where(
-            f"lo <= hi AND at >= block AND at < block + {_CHUNK_MICROS} AND at % {self.grid.step_seconds * MICROS} = 0"
-        )
+        own = ticks.where(f"at >= block AND at < block + {_chunk_micros(indexed)}")
+        steps = own.where(f"lo <= hi AND at % {self.grid.step_seconds * MICROS} = 0")
         return self.grid.restrict(steps.withColumn("eval_ts", F.timestamp_micros("at")), "eval_ts")
+
+
+def _chunk_micros(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(CHUNK_SETTING, str(DEFAULT_CHUNK_SECONDS))) * MICROS

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.clock import MICROS, MINUTE
 from signalyard.functions.columns import is_finite
-from signalyard.operators.chunks import pack_series
+from signalyard.operators.chunks import each_block, pack_series
 from signalyard.operators.series import select_series
 from signalyard.operators.skew import join_on
 
@@ -63,18 +63,19 @@ def forecast_exhaustion(
 
 
 def _runs_by_block(chunks: DataFrame, max_gap: int) -> DataFrame:
-    """The `start` and `end` of every run, once for each block that it has samples in.
+    """The `start` and `end` of every run, once for each block that it overlaps.
 
     Chunks are cut at their own gaps first, so the window that links pieces sees no samples.
     """
     opens = F.expr(f"filter(times, (time, at) -> coalesce(time - get(times, at - 1) > {max_gap}, true))")
     closes = F.expr(f"filter(times, (time, at) -> coalesce(get(times, at + 1) - time > {max_gap}, true))")
-    pieces = chunks.select(*_SERIES, "block", F.inline(F.arrays_zip(opens, closes)).alias("opens", "closes"))
+    pieces = chunks.select(*_SERIES, F.inline(F.arrays_zip(opens, closes)).alias("opens", "closes"))
     in_order = Window.partitionBy(*_SERIES).orderBy("opens")
     continues = F.col("opens") - F.lag("closes").over(in_order) <= max_gap
-    return (
+    runs = (
         pieces.withColumn("start", F.when(continues, None).otherwise(F.col("opens")))
         .withColumn("start", F.max("start").over(in_order))
-        .withColumn("end", F.max("closes").over(Window.partitionBy(*_SERIES, "start")))
-        .drop("opens", "closes")
+        .groupBy(*_SERIES, "start")
+        .agg(F.max("closes").alias("end"))
     )
+    return each_block(runs, "start", "end")

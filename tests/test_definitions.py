@@ -2,6 +2,7 @@
 
 import pytest
 
+from signalyard.operators.chunks import CHUNK_SETTING
 from signalyard.plans.catalog import reports
 from signalyard.plans.definitions import has_definition
 from tests.support import assert_same_rows, defined
@@ -32,3 +33,11 @@ def test_report_equals_its_definition(spark, data_dir, name):
 @pytest.mark.usefixtures("hot_keys")
 def test_splitting_hot_keys_changes_no_row(spark, data_dir, name):
     assert_same_rows(REPORTS[name](spark, data_dir), defined(data_dir, name))
+
+
+@pytest.mark.parametrize(
+    "name", ["counter_deltas", "counter_rate", "heap_leak_forecast", "histogram_quantile", "instant_vector"]
+)
+def test_the_length_of_series_chunks_changes_no_row(spark, odd_dir, configure, name):
+    configure({CHUNK_SETTING: "40"})
+    assert_same_rows(REPORTS[name](spark, odd_dir), defined(odd_dir, name))

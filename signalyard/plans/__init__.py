@@ -1,6 +1,6 @@
 """Ready-made reports and jobs over a data folder, each a function of `(spark, data_dir)`.
 
-A report is a plain DataFrame plan. A job runs to the end of its input, writes under `out_dir` (by
-default, scratch space that goes when the application ends) and returns what it wrote.
-Beside each `queries` module, `<name>.sql` states the same result in DuckDB's SQL.
+A report is a plain DataFrame plan. A job runs to the end of its input, writes under `out_dir` and
+returns what it wrote; without an `out_dir` it uses scratch space that goes when the application
+ends. Beside each `queries` module, `<name>.sql` states the same result in DuckDB's SQL.
 """

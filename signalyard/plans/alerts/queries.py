@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from signalyard.functions.clock import to_nanos
 from signalyard.operators import alerts
 from signalyard.sources.endpoints import PushTarget, accepting_endpoint, unreliable_endpoint
-from signalyard.sources.loads import Load
 from signalyard.sources.scratch import output_folder
 from signalyard.sources.store import Store
-from signalyard.sources.tables import read_table, table_feed, table_path
+from signalyard.sources.tables import folder_load, read_table, table_feed, table_path
 from signalyard.sources.topics import FolderTopic
 from signalyard.streaming import alerting
 from signalyard.streaming.runner import Mode, Runner, has_settled
@@ -71,7 +70,7 @@ def push_alert_outcomes(spark: SparkSession, data_dir: str, *, out_dir: str = ""
     payloads = alerts.build_push_payloads(read_table(spark, data_dir, "alert_messages"))
     deliveries = alerts.push_payloads(payloads, PushTarget(endpoint=unreliable_endpoint))
     statuses = Store(spark, output_folder(spark, out_dir), f"message_id bigint, {alerts.DELIVERY_SCHEMA}")
-    statuses.write(deliveries, Load("alert_messages"))
+    statuses.write(deliveries, folder_load(data_dir))
     return statuses.read().drop("failure")
 
 

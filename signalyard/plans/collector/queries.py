@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.labels import label_text
 from signalyard.operators import export, ingest, logs, points, validation
-from signalyard.sources.loads import Load
 from signalyard.sources.scratch import output_folder
 from signalyard.sources.store import save_table
-from signalyard.sources.tables import read_table, table_feed
+from signalyard.sources.tables import folder_load, read_table, table_feed
 from signalyard.sources.topics import FolderTopic
 from signalyard.streaming import routing
 from signalyard.streaming.runner import Runner
@@ -97,14 +96,14 @@ def app_log_export_job(spark: SparkSession, data_dir: str, *, out_dir: str = "")
     """Turn logger calls into stamped log records and publish them to a topic in OTLP JSON batches."""
     records = logs.normalize_logs(read_table(spark, data_dir, "app_logs")).drop("console_line")
     batches = export.batch_logs(logs.attach_resource(records, {"service.version": SERVICE_VERSION}))
-    return _publish(batches, ["service_name", *export.BATCH_KEY], "last_ts", out_dir)
+    return _publish(batches, ["service_name", *export.BATCH_KEY], "last_ts", data_dir, out_dir)
 
 
 def metric_export_job(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Publish one OTLP JSON export per process and ten seconds, from raw timings and loop delays."""
     histograms = points.duration_histogram(read_table(spark, data_dir, "request_timings"))
     delays = points.interval_percentiles(read_table(spark, data_dir, "loop_delays"))
-    return _publish(export.batch_metrics(histograms, delays), [*points.PROCESS, "ts"], "ts", out_dir)
+    return _publish(export.batch_metrics(histograms, delays), [*points.PROCESS, "ts"], "ts", data_dir, out_dir)
 
 
 def _file_ingested(ingested: DataFrame, out_dir: str) -> DataFrame:
@@ -114,9 +113,9 @@ def _file_ingested(ingested: DataFrame, out_dir: str) -> DataFrame:
     return save_table(ingested.withColumn("outcome", outcome), path, ["outcome"]).where("outcome = 'accepted'")
 
 
-def _publish(batches: DataFrame, key: Sequence[str], sent_at: str, out_dir: str) -> DataFrame:
+def _publish(batches: DataFrame, key: Sequence[str], sent_at: str, data_dir: str, out_dir: str) -> DataFrame:
     """Publish the batches to the topic in `out_dir`, unless an earlier run did, and read them back."""
     topic = FolderTopic(output_folder(batches.sparkSession, out_dir))
     messages = export.as_messages(batches, key, sent_at)
-    topic.publish(messages, Load("export"))
+    topic.publish(messages, folder_load(data_dir))
     return topic.read(batches.sparkSession, messages.schema).select(*batches.columns)

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.clock import instant, utc_day
 from signalyard.operators import logs, storage
-from signalyard.sources.loads import Load
 from signalyard.sources.scratch import materialize, output_folder
 from signalyard.sources.store import save_table
-from signalyard.sources.tables import read_table, table_feed
+from signalyard.sources.tables import folder_load, read_table, table_feed
 from signalyard.streaming import log_store, metric_store, rollups, trace_store
 from signalyard.streaming.quarantine import quarantine_store
 from signalyard.streaming.runner import Runner
@@ -99,8 +98,8 @@ def merge_late_logs(
     records = read_table(spark, data_dir, "log_records")
     is_second = F.col("arrival_ts") >= instant(second_load_from)
     store = storage.log_entry_store(spark, output_folder(spark, out_dir))
-    storage.merge_log_entries(store, records.where(~is_second), Load("deliveries", 1))
-    storage.merge_log_entries(store, records.where(is_second), Load("deliveries", 2))
+    storage.merge_log_entries(store, records.where(~is_second), folder_load(data_dir, 1))
+    storage.merge_log_entries(store, records.where(is_second), folder_load(data_dir, 2))
     return store.read()
 
 
@@ -147,5 +146,5 @@ def _stored(
     spark: SparkSession, data_dir: str, out_dir: str, table: str, signal: storage.Signal
 ) -> storage.SignalStore:
     store = storage.SignalStore(spark, f"{output_folder(spark, out_dir)}/{table}", signal)
-    storage.store_signal(store, read_table(spark, data_dir, table), Load(table))
+    storage.store_signal(store, read_table(spark, data_dir, table), folder_load(data_dir))
     return store

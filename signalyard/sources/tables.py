@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
+from signalyard.sources.loads import Load
 from signalyard.sources.schemas import MESSAGES, TABLES
 from signalyard.sources.topics import ParquetFeed, spread_if_small
 
@@ -26,3 +29,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def table_feed(data_dir: str, name: str) -> ParquetFeed:
     """The table as a source for streaming jobs."""
     return ParquetFeed(table_path(data_dir, name), TABLES[name], spread=TABLES[name] == MESSAGES)
+
+
+def folder_load(data_dir: str, sequence: int = 0) -> Load:
+    """A data folder is one delivery: a job takes it in once, and takes in another folder as well."""
+    return Load(f"folder-{sha256(str(data_dir).rstrip('/').encode()).hexdigest()[:32]}", sequence)

@@ -113,6 +113,13 @@ def test_running_a_job_again_leaves_no_second_copy(spark, tiny_dir, tmp_path, na
     assert_same_rows(second, first)
 
 
+def test_another_data_folder_is_added_to_the_same_output(spark, tiny_dir, odd_dir, tmp_path):
+    for folder in (tiny_dir, odd_dir, f"{tiny_dir}/"):
+        published = reports()["app_log_export_job"](spark, folder, out_dir=str(tmp_path))
+    calls = sum(read_table(spark, folder, "app_logs").count() for folder in (tiny_dir, odd_dir))
+    assert sum(values_of(published, "records")) == calls
+
+
 def test_scratch_space_lies_in_the_configured_shared_folder(spark):
     [file] = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

@@ -105,7 +105,7 @@ def span_events(spans: DataFrame) -> DataFrame:
     )
 
 
-def db_query_times(spans: DataFrame) -> DataFrame:
+def db_query_times(received: DataFrame) -> DataFrame:
     """Time in database queries per operation. A query is a start event directly followed by an end."""
 
     def mark(event: Column, at: Column) -> Column:
@@ -116,8 +116,10 @@ def db_query_times(spans: DataFrame) -> DataFrame:
         following = F.get("marks", at + 1)
         return F.when(current["opens"] & ~following["opens"], following["time"] - current["time"])
 
-    marked = spans.withColumn("marks", F.sort_array(F.array_compact(F.transform("events", mark))))
-    paired = marked.where(F.size("marks") > 0).withColumn("times", F.array_compact(F.transform("marks", query_time)))
+    # Events are reduced to their marks first, so that their attributes stay out of the shuffle.
+    marked = received.withColumn("marks", F.sort_array(F.array_compact(F.transform("events", mark))))
+    querying = first_arrivals(marked, F.size("marks") > 0)
+    paired = querying.withColumn("times", F.array_compact(F.transform("marks", query_time)))
     return paired.groupBy("service_name", "name").agg(
         F.count("*").alias("span_count"),
         F.sum(F.size("times")).alias("queries"),

@@ -39,7 +39,7 @@ def span_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def db_query_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each operation's time goes to database queries."""
-    return spans.db_query_times(_spans(spark, data_dir))
+    return spans.db_query_times(_received(spark, data_dir))
 
 
 def error_spans(spark: SparkSession, data_dir: str) -> DataFrame:

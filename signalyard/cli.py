@@ -14,12 +14,17 @@ from signalyard.session import build_session
 from signalyard.sources import schemas
 from signalyard.sources.endpoints import PushTarget, accepting_endpoint, http_endpoint
 from signalyard.sources.topics import Feed, ParquetFeed, Topic, open_topic
-from signalyard.streaming import alerting, log_store, metric_store, rollups, routing, trace_store, traces
+from signalyard.streaming import alerting, exporting, log_store, metric_store, rollups, routing, trace_store, traces
 from signalyard.streaming.quarantine import quarantine_store
 from signalyard.streaming.runner import Mode, Runner
 
 TOPIC_OPTIONS = ("logs", "metrics", "traces", "alerts")
-TABLE_OPTIONS = {"records": schemas.LOG_RECORDS, "spans": schemas.SPANS, "samples": schemas.METRIC_SAMPLES}
+TABLE_OPTIONS = {
+    "calls": schemas.APP_LOGS,
+    "records": schemas.LOG_RECORDS,
+    "spans": schemas.SPANS,
+    "samples": schemas.METRIC_SAMPLES,
+}
 
 
 class StreamJobs:
@@ -49,6 +54,12 @@ class StreamJobs:
     def deduplicate(self) -> None:
         self._run(routing.start_deduplication, self._topic("logs"), open_topic(self._options.out))
 
+    def export_logs(self) -> None:
+        self._run(exporting.start_log_export, self._table("calls"), open_topic(self._options.out))
+
+    def export_spans(self) -> None:
+        self._run(exporting.start_span_export, self._table("spans"), open_topic(self._options.out))
+
     def log_store(self) -> None:
         self._run(log_store.start_log_store, self._topic("logs"), self._options.out)
 

@@ -29,6 +29,7 @@ MAX_AGE_SECONDS = 168 * HOUR
 MAX_QUERY_LINES = 1000
 UNKNOWN_SERVICE = "unknown_service"
 ENVIRONMENT_KEY = "deployment.environment"
+DEFAULT_RESOURCE = {"service.version": "1.0.0"}
 STREAM_LABELS = ("service_name", "deployment_environment")
 
 
@@ -62,7 +63,7 @@ def normalize_logs(calls: DataFrame) -> DataFrame:
     )
 
 
-def attach_resource(records: DataFrame, attributes: Mapping[str, str]) -> DataFrame:
+def attach_resource(records: DataFrame, attributes: Mapping[str, str] = DEFAULT_RESOURCE) -> DataFrame:
     """Stamp `service.name` and the given attributes on every record's `resource` map."""
     stamps = {"service.name": named_service(), **{key: F.lit(value) for key, value in attributes.items()}}
     has_resource = "resource" in records.columns

@@ -18,7 +18,6 @@ from signalyard.streaming import routing
 from signalyard.streaming.runner import Runner
 
 SIGNAL_TABLES = {"logs": "log_messages", "metrics": "metric_messages", "traces": "span_messages"}
-SERVICE_VERSION = "1.0.0"
 
 
 def ingest_logs(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
@@ -95,7 +94,7 @@ def batch_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_log_export_job(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Turn logger calls into stamped log records and publish them to a topic in OTLP JSON batches."""
     records = logs.normalize_logs(read_table(spark, data_dir, "app_logs")).drop("console_line")
-    batches = export.batch_logs(logs.attach_resource(records, {"service.version": SERVICE_VERSION}))
+    batches = export.batch_logs(logs.attach_resource(records))
     return _publish(batches, ["service_name", *export.BATCH_KEY], "last_ts", data_dir, out_dir)
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.functions.clock import from_nanos, utc_day
+from signalyard.functions.labels import labels_of
 from signalyard.operators.ingest import ingest_logs
-from signalyard.operators.logs import MAX_AGE_SECONDS, promote_labels, with_age
-from signalyard.sources.schemas import column_names
+from signalyard.operators.logs import ENVIRONMENT_KEY, MAX_AGE_SECONDS, promote_labels, with_age
+from signalyard.sources.schemas import LOG_RECORDS, column_names
 from signalyard.sources.topics import Feed
 from signalyard.streaming.runner import Runner
 
@@ -40,3 +41,10 @@ def start_log_store(runner: Runner, logs: Feed, path: str, max_age_seconds: int
 def read_log_store(spark: SparkSession, path: str, outcome: str = STORED) -> DataFrame:
     """The stored lines, or one kind of quarantine."""
     return spark.read.schema(LOG_LINES).parquet(path).where(F.col("outcome") == outcome)
+
+
+def stored_records(spark: SparkSession, path: str) -> DataFrame:
+    """The stored lines in the layout of the record table, which the log operators read, and their `day`."""
+    resource = labels_of({ENVIRONMENT_KEY: F.col("deployment_environment")})
+    restored = {"body": F.col("line"), "attributes": F.to_json("metadata"), "resource": F.to_json(resource)}
+    return read_log_store(spark, path).withColumns(restored).select(*column_names(LOG_RECORDS), "day")

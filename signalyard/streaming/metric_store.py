@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.functions.clock import MINUTE
+from signalyard.functions.labels import parse_labels, set_labels
 from signalyard.operators.ingest import ingest_metrics
 from signalyard.operators.points import metrics_to_samples, name_series, scrape_arrivals
 from signalyard.sources.loads import Load
@@ -20,6 +22,8 @@ from signalyard.streaming.runner import Runner
 
 # The labels of the scrape target that all exports are read through.
 COLLECTOR_TARGET = {"job": "otel-collector", "instance": "otel-collector:8889"}
+# The label that a service's name ends up in, once the target has taken `job` for itself.
+SERVICE_LABEL = "exported_job"
 
 SCRAPE_PERIODS = Periods(15 * MINUTE)
 
@@ -48,6 +52,19 @@ def start_metric_store(
     return runner.for_each_load(name, slim, quarantining(quarantine, merge))
 
 
+def stored_samples(store: Store) -> DataFrame:
+    """The scrapes in the layout of the sample table, which the series operators and the dashboard read."""
+    labels, le = parse_labels("labels"), F.col("le")
+    bound = F.when(le == math.inf, "+Inf").otherwise(le.cast("string"))
+    return store.read().select(
+        "metric",
+        labels[SERVICE_LABEL].alias("service_name"),
+        F.to_json(set_labels(labels, {SERVICE_LABEL: F.lit(None), "le": bound})).alias("labels"),
+        "ts",
+        "reading.value",
+    )
+
+
 def _newest_readings(scrapes: DataFrame) -> DataFrame:
     keys = ["ts", "metric", "le", "labels", "label_text", *SCRAPE_PERIODS.names]
     return scrapes.groupBy(*keys).agg(F.max("reading").alias("reading"))

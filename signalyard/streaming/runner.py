@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from signalyard.functions.clock import DAY
 from signalyard.sources.files import Files
 from signalyard.sources.loads import Load
-from signalyard.sources.scratch import output_folder
+from signalyard.sources.scratch import output_folder, short_lived_stages
 from signalyard.sources.topics import Feed, Topic
 
 logger = logging.getLogger(__name__)
@@ -121,7 +121,8 @@ class Runner:
         identity = Files(self.spark, self.folder).remember(f"{self.folder}/{name}/identity", lambda: uuid4().hex)
 
         def write_batch(batch: DataFrame, number: int) -> None:
-            write(batch, Load(f"{name}-{identity}", number))
+            with short_lived_stages(self.spark):
+                write(batch, Load(f"{name}-{identity}", number))
 
         return self._start(name, rows.writeStream.foreachBatch(write_batch))
 

@@ -34,7 +34,8 @@ def inputs(spark, tiny_dir, tmp_path_factory) -> list[str]:
         table = "span_messages" if option == "traces" else f"{option[:-1]}_messages"
         FolderTopic(str(folder / option)).publish(read_table(spark, tiny_dir, table), Load("recording"))
         options += [f"--{option}", str(folder / option)]
-    for option, table in (("records", "log_records"), ("spans", "spans"), ("samples", "metric_samples")):
+    flat = {"calls": "app_logs", "records": "log_records", "spans": "spans", "samples": "metric_samples"}
+    for option, table in flat.items():
         options += [f"--{option}", table_path(tiny_dir, table)]
     return options
 
@@ -42,7 +43,8 @@ def inputs(spark, tiny_dir, tmp_path_factory) -> list[str]:
 @pytest.mark.parametrize(
     "job",
     [
-        *("alerting", "route", "deduplicate", "log_store", "metric_store", "trace_store"),
+        *("alerting", "route", "deduplicate", "export_logs", "export_spans"),
+        *("log_store", "metric_store", "trace_store"),
         *("assemble_traces", "enrich_errors", "error_counts", "active_series", "dashboard"),
     ],
 )

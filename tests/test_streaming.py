@@ -13,7 +13,7 @@ from signalyard.sources import schemas
 from signalyard.sources.endpoints import PushTarget, accepting_endpoint
 from signalyard.sources.loads import Load
 from signalyard.sources.topics import FolderTopic, ParquetFeed
-from signalyard.streaming import alerting, log_store, metric_store, rollups, routing, trace_store, traces
+from signalyard.streaming import alerting, exporting, log_store, metric_store, rollups, routing, trace_store, traces
 from signalyard.streaming.quarantine import quarantine_store
 from signalyard.streaming.runner import LateRowsError, Mode, Runner, has_settled
 from tests import otlp_model as model
@@ -144,6 +144,17 @@ def test_trace_store_keeps_the_earliest_copy_whatever_the_order(spark, run_in_pi
         assert (trace["trace_id"] in values_of(trace_store.settled_traces(store, now), "trace_id")) is is_readable
 
 
+@pytest.mark.usefixtures("hot_keys")
+def test_span_export_publishes_each_span_once_and_leaves_no_scratch(spark, run_in_pieces, odd_dir, out):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    run_in_pieces(lambda runner, feed: exporting.start_span_export(runner, feed, FolderTopic(out)), "spans")
+    fields = ("trace_id", "span_id", "start_ns", "end_ns")
+    published = model.spans(rows_of(FolderTopic(out).read(spark)))
+    assert values_of(published, *fields) == values_of(load_table(odd_dir, "spans"), *fields)
+    assert set(shared.iterdir()) == before
+
+
 def test_open_trace_sessions_survive_restarts(spark, run_in_pieces, odd_dir, out):
     run_in_pieces(lambda runner, feed: traces.start_trace_assembly(runner, feed, out), "spans")
     assert_same_rows(spark.read.parquet(out), defined(odd_dir, "assemble_traces"))

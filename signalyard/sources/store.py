@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from signalyard.session import UNSORTED_WRITES, default_settings
 from signalyard.sources.files import Files
 from signalyard.sources.loads import Load
 
@@ -125,7 +126,8 @@ class Store:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         if self.sort_by:
             typed = typed.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        typed.write.options(**self.write_options).partitionBy(*self.partition_by).parquet(self._folder(write))
+        with default_settings(typed.sparkSession, UNSORTED_WRITES):
+            typed.write.options(**self.write_options).partitionBy(*self.partition_by).parquet(self._folder(write))
         partitions = self._partitions_in(write)
         if not partitions:
             self._files.remove(self._folder(write))

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from uuid import uuid4
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from signalyard.functions.clock import DAY
+from signalyard.session import UNSORTED_WRITES, default_settings
 from signalyard.sources.files import Files
 from signalyard.sources.loads import Load
 from signalyard.sources.scratch import output_folder, short_lived_stages
@@ -167,7 +167,8 @@ class Runner:
             # Counting state rows costs a read for every write, and only a live job is watched.
             "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": str(self.mode is Mode.LIVE),
         }
-        with _defaults(self.spark, _QUERY_DEFAULTS | fitted):
+        # A starting query takes its own copy of the settings.
+        with default_settings(self.spark, _QUERY_DEFAULTS | UNSORTED_WRITES | fitted):
             return writer.start(
                 queryName=f"{name}-{uuid4().hex[:8]}", checkpointLocation=f"{self.folder}/{name}/checkpoint"
             )
@@ -193,16 +194,3 @@ def _watermarked(boxed: DataFrame, delay_seconds: int) -> DataFrame:
     """
     timed = boxed.withWatermark("arrival_ts", f"{delay_seconds // DAY} days {delay_seconds % DAY} seconds")
     return timed.select("arrival_ts", F.inline(F.coalesce("rows", F.array())))
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset session settings for a moment; a starting query takes its own copy of them."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 from unittest.mock import MagicMock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -101,6 +102,9 @@ def test_compacting_again_in_place_changes_no_span(spark, odd_dir, tmp_path):
     storage.compact_spans(compacted, compacted)
     assert once.columns == landed.read().columns and once.count() == compacted.read().count()
     assert once.exceptAll(compacted.read()).isEmpty()
+    for file in data_files(compacted.path):
+        trace_ids = pq.read_table(file)["trace_id"].to_pylist()
+        assert trace_ids == sorted(trace_ids)
 
 
 @pytest.mark.parametrize(

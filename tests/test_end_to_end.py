@@ -1,4 +1,4 @@
-"""Whole journeys, in which each job reads only what the one before it wrote."""
+"""Whole journeys, in which each job reads only what the one before it wrote. The telemetry is made up."""
 
 import json
 

@@ -1,4 +1,7 @@
-"""Streams give the same result however their input is cut, and wherever they are stopped."""
+"""Streams give the same result however their input is cut, and wherever they are stopped.
+
+All messages, including the corrupted ones, are made up for the tests.
+"""
 
 import json
 import random

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,11 +29,6 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with the value computed once. Spark would compute it anew in every call of a lambda."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def total(numbers: Column, kind: str = "bigint") -> Column:
     return F.aggregate(numbers, F.lit(0).cast(kind), lambda so_far, number: so_far + number)
 

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.llm.columns import bind, ceiling, document_key, find_all, whole_text, windows
+from signalyard.functions.columns import let
+from signalyard.llm.columns import ceiling, document_key, find_all, whole_text, windows
 from signalyard.llm.staging import broadcast_if_within, measured, without
 from signalyard.sources.scratch import materialize
 
@@ -122,6 +123,6 @@ def _verified(seeds: SpacedSeeds) -> Column:
         def if_opens_window(at: Column, rank: Column) -> Column:
             return F.when(F.get(equal, rank + needed - 1) - at < seeds.window, rank)
 
-        return bind(F.transform(equal, if_opens_window), describe)
+        return let(F.transform(equal, if_opens_window), describe)
 
-    return F.filter(F.array(bind(equal_places, overlap)), lambda found: found["n_equal"].isNotNull())
+    return F.filter(F.array(let(equal_places, overlap)), lambda found: found["n_equal"].isNotNull())

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from signalyard.llm.columns import SPACE, WORD, bind, ceiling, document_key, find_all, quotient, total, whole_text
+from signalyard.functions.columns import let
+from signalyard.llm.columns import SPACE, WORD, ceiling, document_key, find_all, quotient, total, whole_text
 from signalyard.operators.skew import join_on
 from signalyard.sources.scratch import materialize
 
@@ -81,7 +82,7 @@ class Mix:
                 return row
             return row.withField("n_chars", F.length(text).cast(fields["n_chars"].dataType))
 
-        shortened = bind(bind(find_all(whole_text("row.text"), f"{WORD}{SPACE}*"), excerpt), with_text)
+        shortened = let(let(find_all(whole_text("row.text"), f"{WORD}{SPACE}*"), excerpt), with_text)
         is_whole = total(F.col("ranges.n_tokens")) == F.col("size")
         return found.select(F.inline(F.array(F.when(is_whole, F.col("row")).otherwise(shortened))))
 

@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.functions.columns import let
 from signalyard.llm.batches import map_texts
-from signalyard.llm.columns import WORD, bind, find_all, whole_text
+from signalyard.llm.columns import WORD, find_all, whole_text
 from signalyard.llm.pii import crf
 from signalyard.llm.pii.examples import Example, planted_examples
 from signalyard.llm.pii.tokens import EDGE_PUNCTUATION, KINDS, LABELS, Tokens
@@ -108,7 +109,7 @@ def masked(text: Column, spans: Column) -> Column:
         nothing = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("end"))
         return F.aggregate(in_order, nothing, add, finish)
 
-    return F.when(F.size(spans) > 0, bind(find_all(text, "(?s)."), rewrite)).otherwise(text)
+    return F.when(F.size(spans) > 0, let(find_all(text, "(?s)."), rewrite)).otherwise(text)
 
 
 def _graph(tokens: Tokens, known_features: np.ndarray) -> crf.Graph:

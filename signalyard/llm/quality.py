@@ -16,7 +16,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalyard.llm.columns import WORD, bind, document_key, find_all, total, whole_text, windows
+from signalyard.functions.columns import let
+from signalyard.llm.columns import WORD, document_key, find_all, total, whole_text, windows
 from signalyard.llm.staging import without
 from signalyard.sources.scratch import materialize
 
@@ -44,13 +45,15 @@ _SHARE_STEPS = 10_000
 class QualityRules:
     """Limits for documents, and what a language needs to get a reference.
 
-    A histogram of fewer than `min_judged_characters` or `min_judged_words` is not held against a document.
-    The `max_languages` largest languages with `min_reference_documents` usable documents get references.
+    Each distance is divided by its limit, and the two are added in squares, so that two strong hints reject
+    as surely as one proof. A histogram of fewer than `min_judged_characters` or `min_judged_words` is not
+    held against a document. The `max_languages` largest languages with `min_reference_documents` usable
+    documents get references.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_character_distance: float = 0.22
+    max_character_distance: float = 0.21
     max_word_distance: float = 0.33
     min_judged_characters: int = 50
     min_judged_words: int = 50
@@ -91,7 +94,7 @@ def judge_quality(
         references = _median_references(profiles, vocabulary, rules)
     everyone = _literal([asdict(reference) for reference in references], _REFERENCES)
     own = _nearest(F.filter(everyone, lambda reference: reference["lang"] == F.col("lang")), rules)
-    match = bind(own, lambda found: F.when(found["excess"] <= 1, found).otherwise(_nearest(everyone, rules)))
+    match = let(own, lambda found: F.when(found["excess"] <= 1, found).otherwise(_nearest(everyone, rules)))
     kept = ~F.col("base_failed") & F.coalesce(F.col("match.excess") <= 1, F.lit(True))
     return profiles.withColumn("match", match).select(
         *("key.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
@@ -120,7 +123,7 @@ def jensen_shannon_distance(counts: Column, shares: Column, min_total: int) -> C
         by_chance = (F.size(F.filter(shares, lambda share: share > 0)) - 1) / (8 * math.log(2) * size)
         return F.when(size >= max(min_total, 1), F.sqrt(F.greatest(total(terms, "double") - by_chance, F.lit(0.0))))
 
-    return bind(counts, lambda histogram: bind(total(histogram), lambda size: distance(histogram, size)))
+    return let(counts, lambda histogram: let(total(histogram), lambda size: distance(histogram, size)))
 
 
 def _language() -> Column:
@@ -157,10 +160,10 @@ def _profiles(docs: DataFrame, vocabulary: Mapping[str, Sequence[str]], rules: Q
     measures = docs.select(document_key().alias("key"), _language(), whole_text().alias("text")).select(
         "key",
         "lang",
-        bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("bigint").alias("n_dup_lines"),
-        bind(find_all(text, WORD), _word_measures).alias("words"),
+        let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))).cast("bigint").alias("n_dup_lines"),
+        let(find_all(text, WORD), _word_measures).alias("words"),
         _character_measures(text).alias("characters"),
-        bind(_plain_words(text), lambda words: _common_word_counts(words, common)).alias("usage"),
+        let(_plain_words(text), lambda words: _common_word_counts(words, common)).alias("usage"),
     )
     repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     flat = measures.select("key", "lang", "n_dup_lines", "words.*", "characters.*", "usage.*")
@@ -169,12 +172,12 @@ def _profiles(docs: DataFrame, vocabulary: Mapping[str, Sequence[str]], rules: Q
 
 def _word_measures(words: Column) -> Column:
     n_windows = F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))
-    runs = bind(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: windows(hashes, REPEAT_WINDOW))
+    runs = let(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: windows(hashes, REPEAT_WINDOW))
     window_hashes = F.slice(F.transform(runs, lambda run: F.xxhash64(run)), 1, n_windows)
     return F.struct(
         F.size(words).cast("bigint").alias("n_words"),
         F.length(F.concat_ws("", words)).cast("bigint").alias("word_chars"),
-        bind(window_hashes, _words_in_repeats).alias("n_repeat_words"),
+        let(window_hashes, _words_in_repeats).alias("n_repeat_words"),
     )
 
 
@@ -192,21 +195,24 @@ def _words_in_repeats(hashes: Column) -> Column:
 
     ordered = F.sort_array(F.transform(hashes, lambda value, at: F.struct(value.alias("hash"), at.alias("start"))))
     has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
-    return F.when(has_repeats, bind(bind(ordered, repeated_starts), covered)).otherwise(0)
+    return F.when(has_repeats, let(let(ordered, repeated_starts), covered)).otherwise(0)
 
 
 def _character_measures(text: Column) -> Column:
-    """Remove one class after another, the largest first, and count what each removal takes."""
+    """Remove one class after another, the largest first, and count what each removal takes.
+
+    A number counts as one character, or a single phone or card number would make a short text look like junk.
+    """
 
     def peel(rest: Column, lengths: list[Column], classes: Sequence[str]) -> Column:
         lengths = [*lengths, F.length(rest)]
         if classes:
-            return bind(F.regexp_replace(rest, f"{classes[0]}+", ""), lambda less: peel(less, lengths, classes[1:]))
+            return let(F.regexp_replace(rest, f"{classes[0]}+", ""), lambda less: peel(less, lengths, classes[1:]))
         counts = F.array(*(before - after for before, after in pairwise([*lengths, F.lit(0)])))
         n_symbols = F.regexp_count(rest, F.lit(MARKUP_SYMBOL)).cast("bigint")
         return F.struct(counts.alias("class_counts"), n_symbols.alias("n_symbols"))
 
-    return peel(text, [], CHARACTER_CLASSES)
+    return let(F.regexp_replace(text, r"\p{N}+", "0"), lambda shortened: peel(shortened, [], CHARACTER_CLASSES))
 
 
 def _common_word_counts(words: Column, common: list[str]) -> Column:
@@ -216,14 +222,14 @@ def _common_word_counts(words: Column, common: list[str]) -> Column:
 
         return F.map_from_entries(F.transform(F.array_distinct(found), entry))
 
-    counts = bind(F.filter(words, lambda word: word.isin(common)), counted)
+    counts = let(F.filter(words, lambda word: word.isin(common)), counted)
     return F.struct(F.size(words).alias("n_plain_words"), counts.alias("word_counts"))
 
 
 def _word_histogram(words: Column) -> Column:
     """A profile's count of each of the words, and then of all other words."""
     counts = F.transform(words, lambda word: F.coalesce(F.try_element_at("word_counts", word), F.lit(0)))
-    return bind(counts, lambda found: F.array_append(found, F.col("n_plain_words") - total(found, "int")))
+    return let(counts, lambda found: F.array_append(found, F.col("n_plain_words") - total(found, "int")))
 
 
 def _median_references(
@@ -259,11 +265,12 @@ def _normalized(shares: Sequence[float]) -> list[float]:
 
 
 def _nearest(references: Column, rules: QualityRules) -> Column:
-    """A profile's distances from the best of the references. `excess` is above 1 if one is past its limit."""
+    """A profile's distances from the best of the references. `excess` is above 1 if they are too large."""
 
     def with_excess(lang: Column, distances: Column) -> Column:
         characters, words = distances[0], distances[1]
-        excess = F.greatest(characters / rules.max_character_distance, words / rules.max_word_distance, F.lit(0.0))
+        used_up = characters / rules.max_character_distance, words / rules.max_word_distance
+        excess = F.hypot(*(F.coalesce(share, F.lit(0.0)) for share in used_up))
         fields = {"excess": excess, "reference_lang": lang, "character_distance": characters, "word_distance": words}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
@@ -273,6 +280,6 @@ def _nearest(references: Column, rules: QualityRules) -> Column:
             jensen_shannon_distance(F.col("class_counts"), reference["class_shares"], rules.min_judged_characters),
             jensen_shannon_distance(words, reference["word_shares"], rules.min_judged_words),
         )
-        return bind(distances, lambda found: with_excess(reference["lang"], found))
+        return let(distances, lambda found: with_excess(reference["lang"], found))
 
     return F.array_min(F.transform(references, compare))

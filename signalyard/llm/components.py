@@ -41,18 +41,11 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
 
 def spanning_links(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     """At most one link for each node, which together connect the same nodes as all links from `a` to `b`."""
-    nodes, roots = _roots(a, b)
+    nodes, roots = smallest_connected(a, b)
     return pa.record_batch({"a": nodes[nodes != roots], "b": roots[nodes != roots]})
 
 
-def _label_remainder(batches: Batches) -> Batches:
-    if parts := list(batches):
-        links = pa.concat_batches(parts)
-        nodes, roots = _roots(links["a"].to_numpy(), links["b"].to_numpy())
-        yield pa.record_batch({"node": nodes, "component": roots})
-
-
-def _roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def smallest_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct nodes, and the smallest node that each is connected to."""
     nodes, places = np.unique(np.concatenate([a, b]), return_inverse=True)
     ends = places.reshape(2, len(a))
@@ -63,3 +56,10 @@ def _roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             parent = above
         ends = parent[ends]
     return nodes, nodes[parent]
+
+
+def _label_remainder(batches: Batches) -> Batches:
+    if parts := list(batches):
+        links = pa.concat_batches(parts)
+        nodes, roots = smallest_connected(links["a"].to_numpy(), links["b"].to_numpy())
+        yield pa.record_batch({"node": nodes, "component": roots})

@@ -38,6 +38,12 @@ def marginals(graph: Graph, weights: Weights) -> np.ndarray:
     return _propagate(graph, weights)[0]
 
 
+def local_beliefs(graph: Graph, weights: Weights) -> np.ndarray:
+    """The probability of each label for each token from its own features alone."""
+    scores = sum(weights.unary[column] for column in graph.features.T)
+    return _normalized(np.exp(scores - scores.max(axis=1, keepdims=True)))
+
+
 def fit(graph: Graph, labels: np.ndarray, n_features: int, n_labels: int, steps: int, penalty: float) -> Weights:
     """Raise the L2-penalized conditional likelihood of the labels by AdaGrad, with beliefs as marginals."""
     weights = Weights(np.zeros((n_features, n_labels)), np.zeros((len(graph.edges), n_labels, n_labels)))
@@ -54,21 +60,18 @@ def fit(graph: Graph, labels: np.ndarray, n_features: int, n_labels: int, steps:
 
 def _propagate(graph: Graph, weights: Weights) -> tuple[np.ndarray, list[np.ndarray]]:
     """Beliefs, and for each family the messages to the earlier and to the later end of its edges."""
-    scores = sum(weights.unary[column] for column in graph.features.T)
-    evidence = np.exp(scores - scores.max(axis=1, keepdims=True))
-    messages = [np.ones((2, edges.shape[1], evidence.shape[1])) for edges in graph.edges]
-    beliefs = evidence
+    beliefs = local_beliefs(graph, weights)
+    messages = [np.ones((2, edges.shape[1], beliefs.shape[1])) for edges in graph.edges]
     for _ in range(_SWEEPS):
-        for (earlier, later), table, (back, forth) in zip(graph.edges, np.exp(weights.pairwise), messages, strict=True):
-            _send(beliefs, earlier, later, table, heard=back, said=forth)
-            _send(beliefs, later, earlier, table.T, heard=forth, said=back)
+        for edges, table, (back, forth) in zip(graph.edges, np.exp(weights.pairwise), messages, strict=True):
+            _send(beliefs, edges, table, heard=back, said=forth)
+            _send(beliefs, edges[::-1], table.T, heard=forth, said=back)
     return _normalized(beliefs), messages
 
 
-def _send(
-    beliefs: np.ndarray, senders: np.ndarray, receivers: np.ndarray, table: np.ndarray, heard: np.ndarray, said: np.ndarray
-) -> None:
+def _send(beliefs: np.ndarray, edges: np.ndarray, table: np.ndarray, heard: np.ndarray, said: np.ndarray) -> None:
     """Replace what each sender last `said` by its belief without what it `heard` from that receiver."""
+    senders, receivers = edges
     fresh = _normalized((beliefs[senders] / heard) @ table)
     beliefs[receivers] *= fresh / said
     said[:] = fresh

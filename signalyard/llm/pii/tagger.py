@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from signalyard.functions.columns import let
 from signalyard.llm.batches import map_texts
 from signalyard.llm.columns import WORD, find_all, whole_text
+from signalyard.llm.components import smallest_connected
 from signalyard.llm.pii import crf
 from signalyard.llm.pii.examples import Example, planted_examples
 from signalyard.llm.pii.tokens import EDGE_PUNCTUATION, KINDS, LABELS, Tokens
@@ -43,12 +44,13 @@ class Tagger:
 
     known_features: np.ndarray
     weights: crf.Weights
-    min_probability: float = 0.6
+    min_probability: float = 0.7
 
     def spans(self, texts: pa.Array) -> pa.Array:
         tokens = Tokens(texts)
         found = [[(*span, True, 1.0) for span in spans] for spans in tokens.patterns]
-        beliefs = crf.marginals(_graph(tokens, self.known_features), self.weights)
+        graph = _graph(tokens, self.known_features)
+        beliefs = crf.marginals(graph, self.weights) * self._rooted_labels(graph)
         is_personal = beliefs[:, 1:].max(axis=1) >= self.min_probability
         chosen = np.flatnonzero(is_personal & (tokens.pattern_labels == 0))
         for group in filter(len, np.split(chosen, np.flatnonzero(np.diff(tokens.text_numbers[chosen])) + 1)):
@@ -57,6 +59,19 @@ class Tagger:
             spans.sort(key=lambda span: (KINDS.index(span[0]), span[1]))
         return pa.array(found, pa.list_(pa.struct(_SPAN_FIELDS)))
 
+    def _rooted_labels(self, graph: crf.Graph) -> np.ndarray:
+        """For each token and label, whether edges lead to a token that has the label on its own evidence.
+
+        Agreement is no evidence: without this, a word repeated often enough would talk itself into being a name.
+        """
+        groups = np.arange(len(graph.features))
+        linked, roots = smallest_connected(*np.concatenate(graph.edges, axis=1))
+        groups[linked] = roots
+        convinced, labels = np.nonzero(crf.local_beliefs(graph, self.weights) >= self.min_probability)
+        rooted = np.zeros((len(groups), len(LABELS)), bool)
+        rooted[groups[convinced], labels] = True
+        return rooted[groups]
+
 
 def train_tagger(examples: Sequence[Example], steps: int = 80, penalty: float = 0.1) -> Tagger:
     """Fit the field to a bounded list of labelled texts, annotated by hand or from `sample_examples`."""

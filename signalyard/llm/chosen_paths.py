@@ -22,6 +22,7 @@ from signalyard.llm.batches import Batches, map_batches
 from signalyard.llm.components import LINKS, spanning_links
 from signalyard.llm.shingles import SKETCH_SIZE, sketch_matrix
 from signalyard.llm.staging import measured
+from signalyard.operators.skew import join_on
 from signalyard.sources.scratch import materialize
 
 # Large nodes descend this many levels before their descendants are counted again.
@@ -67,11 +68,11 @@ class ChosenPaths:
         return next(equal for equal, at_most in enumerate(accumulate(chances)) if at_most > (1 - self.recall) / 100)
 
     def candidate_links(self, sets: DataFrame) -> DataFrame:
-        """Links `a, b` among rows of `node, tokens, sketch` that connect every candidate pair.
+        """Links `a, b` among the `first_level` rows of `node, sketch, paths` that connect every candidate pair.
 
         A tree node gives at most one link for each of its members, never all of its pairs.
         """
-        members = _below_roots(sets)
+        members = sets.select(F.explode("paths").alias("path"), "node", "sketch")
         leaves, links = [], []
         while not (crowded := self._crowded_nodes(members)).isEmpty():
             leaves.append(members.join(crowded, "path", "left_anti"))
@@ -108,12 +109,16 @@ class ChosenPaths:
         return members.select(F.explode(paths).alias("path"), "node", "sketch")
 
 
-def _below_roots(sets: DataFrame) -> DataFrame:
-    """`path, node, sketch` on the first level. Most sets are alone there, and their sketches never move."""
+def first_level(sets: DataFrame) -> DataFrame:
+    """Those rows of `node, tokens` and more that meet another set just below some root, with these `paths`.
+
+    Most sets are alone in every tree and go no further. `company` adds up the sizes of a set's nodes.
+    """
     tokens = sets.select("node", F.posexplode("tokens").alias("tree", "token"))
     paths = tokens.select(F.xxhash64("tree", "token").alias("path"), "node")
-    shared = measured(paths.groupBy("path").count().where(F.col("count") > 1).select("path"))
-    return materialize(paths.join(shared, "path", "left_semi").join(sets.select("node", "sketch"), "node"))
+    shared = join_on(paths, paths.groupBy("path").count().where(F.col("count") > 1), ["path"], "inner")
+    met = shared.groupBy("node").agg(F.collect_list("path").alias("paths"), F.sum("count").alias("company"))
+    return materialize(sets.drop("tokens").join(met, "node"))
 
 
 def _pivot_agreement(batches: Batches) -> Batches:

@@ -23,8 +23,7 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
     Each contraction renames every node to the first of itself and its neighbours in a random order.
     That shrinks any graph, a long chain too, by a constant factor, and a hub costs only a partial aggregate.
     """
-    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    links = materialize(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    links = materialize(links.where(F.col("a") != F.col("b")))
     if links.count() <= int(links.sparkSession.conf.get(LINK_LIMIT_SETTING, str(DEFAULT_LINK_LIMIT))):
         return materialize(map_batches(links.coalesce(1), _label_remainder, "node bigint, component bigint"))
 
@@ -34,7 +33,8 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
     both_ways = links.union(links.select("b", "a"))
     names = materialize(both_ways.groupBy("a").agg(F.min(F.least(ranked("a"), ranked("b")))["node"].alias("name")))
     renamed = links.join(names.toDF("a", "new_a"), "a").join(names.toDF("b", "new_b"), "b")
-    rest = connected_components(renamed.select("new_a", "new_b").toDF("a", "b"), seed + 1)
+    ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
+    rest = connected_components(renamed.select(*ends).distinct(), seed + 1)
     labelled = names.toDF("node", "name").join(rest.toDF("name", "component"), "name", "left")
     return materialize(labelled.select("node", F.coalesce("component", "name").alias("component")))
 

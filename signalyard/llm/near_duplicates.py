@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from signalyard.llm import shingles
 from signalyard.llm.batches import map_texts
-from signalyard.llm.chosen_paths import ChosenPaths
+from signalyard.llm.chosen_paths import ChosenPaths, first_level
 from signalyard.llm.columns import ceiling, document_key, whole_text
 from signalyard.llm.components import LINKS, connected_components, spanning_links
-from signalyard.llm.staging import keyed_rows, measured, outcome_of
+from signalyard.llm.staging import NARROW_ROW_BYTES, broadcast_if_within, keyed_rows, measured, outcome_of
+from signalyard.operators.skew import join_on
 from signalyard.sources.scratch import materialize
 
 # A block of sets holds about this many shingles at most, and a task compares two blocks.
@@ -43,7 +44,7 @@ def near_duplicate_groups(
         texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
         rows = _sign(texts, shingle_words, trees.n_trees)
         copies = _exact_copies(rows)
-        sets = rows.where(F.col("n_shingles") > 0).join(copies, "node", "left_anti")
+        sets = first_level(rows.where(F.col("n_shingles") > 0).join(copies, "node", "left_anti"))
         neighbours = _neighbourhoods(sets, trees.candidate_links(sets))
         threshold = Fraction(trees.threshold).limit_denominator(10**6)
         confirmed = _confirm(_with_shingles(neighbours, texts, shingle_words), threshold, block_size)
@@ -69,18 +70,25 @@ def _exact_copies(rows: DataFrame) -> DataFrame:
     """`node, original` for all but one of the rows that have the same non-empty set."""
     filled = rows.where(F.col("n_shingles") > 0)
     sets = filled.groupBy("fingerprint").agg(F.min("node").alias("original"), F.count("*").alias("rows"))
-    repeated = filled.join(measured(sets.where(F.col("rows") > 1)), "fingerprint")
+    repeated = join_on(filled, sets.where(F.col("rows") > 1), ["fingerprint"], "inner")
     return measured(repeated.where(F.col("node") != F.col("original")).select("node", "original"))
 
 
+def _with_least(rows: DataFrame, components: DataFrame, rank: Column) -> DataFrame:
+    """`node, key` of the rows that are in a component, each with the `least` rank among that component's rows.
+
+    No table here has more rows than `components`, so its count decides on every broadcast.
+    """
+    small = partial(broadcast_if_within, size=components.count() * NARROW_ROW_BYTES)
+    members = rows.join(small(components), "node")
+    leaders = members.groupBy("component").agg(F.min(rank).alias("least"))
+    return small(join_on(members, small(leaders), ["component"]).select("node", "key", "least"))
+
+
 def _neighbourhoods(sets: DataFrame, candidates: DataFrame) -> DataFrame:
-    """`key, node, anchor` of each candidate. The anchor is the member whose tokens most others share."""
-    members = sets.join(measured(connected_components(candidates)), "node")
-    tokens = members.select("component", "node", F.explode("tokens").alias("token"))
-    holders = measured(tokens.groupBy("component", "token").count())
-    votes = tokens.join(holders, ["component", "token"]).groupBy("component", "node").agg(F.sum("count").alias("votes"))
-    anchors = measured(votes.groupBy("component").agg(F.max(F.struct("votes", "node"))["node"].alias("anchor")))
-    return measured(members.join(anchors, "component").select("key", "node", "anchor"))
+    """`node, key, anchor` of each candidate. The anchor is the member whose tokens most others share."""
+    led = _with_least(sets, connected_components(candidates), F.struct(-F.col("company"), "node"))
+    return led.select("node", "key", F.col("least.node").alias("anchor"))
 
 
 def _with_shingles(neighbours: DataFrame, texts: DataFrame, width: int) -> DataFrame:
@@ -140,10 +148,8 @@ def _tiles(judged: DataFrame, block_size: int) -> DataFrame:
 
 def _name_groups(rows: DataFrame, components: DataFrame) -> DataFrame:
     doc_id = F.col("key.doc_id")
-    members = rows.join(measured(components), "node")
-    first = F.min(F.struct(doc_id.isNull(), doc_id, F.col("key.text_hash"), "node")).alias("first")
-    firsts = measured(members.groupBy("component").agg(first))
-    named = rows.join(measured(components.join(firsts, "component").select("node", "first")), "node", "left")
-    kept = F.coalesce(F.col("first.node") == F.col("node"), F.lit(True))
-    component_id = F.coalesce("first.doc_id", doc_id)
+    rank = F.struct(doc_id.isNull(), doc_id, F.col("key.text_hash"), "node")
+    named = rows.join(_with_least(rows, components, rank).drop("key"), "node", "left")
+    kept = F.coalesce(F.col("least.node") == F.col("node"), F.lit(True))
+    component_id = F.coalesce("least.doc_id", doc_id)
     return named.select(doc_id, "n_shingles", component_id.alias("component_id"), kept.alias("kept"), "key")

@@ -13,6 +13,7 @@ from signalyard.sources.scratch import materialize, scratch_folder, short_lived_
 # The most bytes of rows that are copied to every executor. Larger tables are joined by a shuffle.
 BROADCAST_LIMIT_SETTING = "spark.signalyard.llm.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 2**20
+NARROW_ROW_BYTES = 64
 
 
 def broadcast_if_within(rows: DataFrame, size: int) -> DataFrame:
@@ -21,9 +22,9 @@ def broadcast_if_within(rows: DataFrame, size: int) -> DataFrame:
     return F.broadcast(rows) if size <= limit else rows
 
 
-def measured(rows: DataFrame, row_bytes: int = 64) -> DataFrame:
+def measured(rows: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> DataFrame:
     """Write down rows of at most `row_bytes` each, count them, and broadcast them if they are few enough."""
-    written = materialize(rows.hint("rebalance"))
+    written = materialize(rows)
     return broadcast_if_within(written, written.count() * row_bytes)
 
 

@@ -33,11 +33,6 @@ def total(numbers: Column, kind: str = "bigint") -> Column:
     return F.aggregate(numbers, F.lit(0).cast(kind), lambda so_far, number: so_far + number)
 
 
-def windows(items: Column, width: int) -> Column:
-    """One struct for each item, with fields "0", "1"... for it and those after it; null past the end."""
-    return F.arrays_zip(*(F.slice(items, at + 1, F.size(items)).alias(str(at)) for at in range(width)))
-
-
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Exact division of non-negative integers, rounded down."""
     return F.call_function("div", dividend, F.lit(divisor))

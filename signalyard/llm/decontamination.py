@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.columns import let
-from signalyard.llm.columns import ceiling, document_key, find_all, whole_text, windows
+from signalyard.llm.columns import ceiling, document_key, find_all, whole_text
 from signalyard.llm.staging import broadcast_if_within, measured, without
 from signalyard.sources.scratch import materialize
 
@@ -94,7 +94,7 @@ def _word_hashes(text: Column) -> Column:
 def _seeds(rows: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """The first column, with `at, seed` for each mask at each place of the `words`."""
     owner = rows.columns[0]
-    placed = rows.select(owner, F.posexplode(windows(F.col("words"), seeds.span)).alias("at", "run"))
+    placed = rows.select(owner, F.posexplode(_windows(F.col("words"), seeds.span)).alias("at", "run"))
 
     def seed(number: int, mask: str) -> Column:
         chosen = [F.col("run")[str(at)] for at, bit in enumerate(mask) if bit == "1"]
@@ -104,6 +104,11 @@ def _seeds(rows: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     return placed.select(owner, "at", F.explode(hashes).alias("seed")).where(F.col("seed").isNotNull())
 
 
+def _windows(items: Column, width: int) -> Column:
+    """One struct for each item, with fields "0", "1"... for it and those after it; null past the end."""
+    return F.arrays_zip(*(F.slice(items, at + 1, F.size(items)).alias(str(at)) for at in range(width)))
+
+
 def _verified(seeds: SpacedSeeds) -> Column:
     """An array of the one overlap around an alignment's hits, or an empty one if they were chance."""
     item, shift = F.col("item"), F.col("shift")

@@ -11,25 +11,26 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions.columns import let
-from signalyard.llm.columns import WORD, document_key, find_all, total, whole_text, windows
+from signalyard.llm.columns import WORD, document_key, find_all, total, whole_text
 from signalyard.llm.staging import without
 from signalyard.sources.scratch import materialize
 
-# Lower-case letters, white space, capitals, uncased letters and marks, sentence punctuation and digits.
-# Everything else is a last class: symbols.
+NUMBER = r"\p{N}+"
+
+# Runs of lower-case letters, digits, white space, capitals, uncased letters and marks, and sentence
+# punctuation. Everything else is a last class: symbols.
 CHARACTER_CLASSES = (
-    r"\p{Ll}",
-    r"[\s\p{Z}]",
-    r"[\p{Lu}\p{Lt}]",
-    r"[\p{L}\p{M}]",
-    r"""[.,;:'"()\p{Pd}\p{Pi}\p{Pf}、。，]""",
-    r"\p{N}",
+    r"\p{Ll}+",
+    NUMBER,
+    r"[\s\p{Z}]+",
+    r"[\p{Lu}\p{Lt}]+",
+    r"[\p{L}\p{M}]+",
+    r"""[.,;:'"()\p{Pd}\p{Pi}\p{Pf}、。，]+""",
 )
 MARKUP_SYMBOL = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
@@ -172,15 +173,24 @@ def _profiles(docs: DataFrame, vocabulary: Mapping[str, Sequence[str]], rules: Q
 
 def _word_measures(words: Column) -> Column:
     n_windows = F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0))
-    runs = let(F.transform(words, lambda word: F.xxhash64(word)), lambda hashes: windows(hashes, REPEAT_WINDOW))
-    window_hashes = F.slice(F.transform(runs, lambda run: F.xxhash64(run)), 1, n_windows)
     return F.struct(
         F.size(words).cast("bigint").alias("n_words"),
         F.length(F.concat_ws("", words)).cast("bigint").alias("word_chars"),
-        let(window_hashes, _words_in_repeats).alias("n_repeat_words"),
+        let(F.slice(_run_hashes(words, REPEAT_WINDOW), 1, n_windows), _words_in_repeats).alias("n_repeat_words"),
     )
 
 
+def _run_hashes(words: Column, width: int) -> Column:
+    """A hash of the `width` words from each word on, made from those of the two halves of that run."""
+    if width == 1:
+        return words
+
+    def joined(halves: Column) -> Column:
+        return F.zip_with(halves, F.slice(halves, width // 2 + 1, F.size(halves)), lambda a, b: F.xxhash64(a, b))
+
+    return let(_run_hashes(words, (width + 1) // 2), joined)
+
+
 def _words_in_repeats(hashes: Column) -> Column:
     """Sorting puts equal windows side by side. Each then covers the words up to the next such window."""
 
@@ -204,25 +214,32 @@ def _character_measures(text: Column) -> Column:
     A number counts as one character, or a single phone or card number would make a short text look like junk.
     """
 
-    def peel(rest: Column, lengths: list[Column], classes: Sequence[str]) -> Column:
-        lengths = [*lengths, F.length(rest)]
-        if classes:
-            return let(F.regexp_replace(rest, f"{classes[0]}+", ""), lambda less: peel(less, lengths, classes[1:]))
-        counts = F.array(*(before - after for before, after in pairwise([*lengths, F.lit(0)])))
-        n_symbols = F.regexp_count(rest, F.lit(MARKUP_SYMBOL)).cast("bigint")
-        return F.struct(counts.alias("class_counts"), n_symbols.alias("n_symbols"))
+    def peel(rest: Column, counts: list[Column], classes: Sequence[str]) -> Column:
+        if not classes:
+            n_symbols = F.regexp_count(rest, F.lit(MARKUP_SYMBOL)).cast("bigint")
+            return F.struct(F.array(*counts, F.length(rest)).alias("class_counts"), n_symbols.alias("n_symbols"))
+
+        def go_on(less: Column) -> Column:
+            taken = F.regexp_count(rest, F.lit(classes[0])) if classes[0] == NUMBER else F.length(rest) - F.length(less)
+            return peel(less, [*counts, taken], classes[1:])
 
-    return let(F.regexp_replace(text, r"\p{N}+", "0"), lambda shortened: peel(shortened, [], CHARACTER_CLASSES))
+        return let(F.regexp_replace(rest, classes[0], ""), go_on)
+
+    return peel(text, [], CHARACTER_CLASSES)
 
 
 def _common_word_counts(words: Column, common: list[str]) -> Column:
+    """Sort the common words among `words`; the distance between the ends of two runs is then a count."""
+
     def counted(found: Column) -> Column:
-        def entry(word: Column) -> Column:
-            return F.struct(word, F.size(found) - F.size(F.array_remove(found, word)))
+        def entries(ends: Column) -> Column:
+            lengths = F.transform(ends, lambda end, at: end - F.coalesce(F.get(ends, at - 1), F.lit(-1)))
+            return F.map_from_arrays(F.transform(ends, lambda end: found[end]), lengths)
 
-        return F.map_from_entries(F.transform(F.array_distinct(found), entry))
+        last_of_run = F.transform(found, lambda word, at: F.when(~word.eqNullSafe(F.get(found, at + 1)), at))
+        return let(F.array_compact(last_of_run), entries)
 
-    counts = let(F.filter(words, lambda word: word.isin(common)), counted)
+    counts = let(F.sort_array(F.filter(words, lambda word: word.isin(common))), counted)
     return F.struct(F.size(words).alias("n_plain_words"), counts.alias("word_counts"))
 
 

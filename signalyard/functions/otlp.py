@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from signalyard.functions.columns import ColumnOrName, non_empty, or_empty
 from signalyard.functions.labels import settle_clashes, sorted_entries
 
-_SCALAR_FIELDS = ("stringValue", "intValue", "doubleLiteral", "doubleValue", "boolValue", "bytesValue")
+_SCALAR_FIELDS = ("stringValue", "intValue", "doubleValue", "boolValue", "bytesValue")
 _NESTED_FIELDS = ("arrayValue", "kvlistValue")
 
 ANY_VALUE = "struct<{}>".format(", ".join(f"{name}: string" for name in _SCALAR_FIELDS + _NESTED_FIELDS))
@@ -16,18 +16,24 @@ ATTRIBUTES = f"array<struct<key: string, value: {ANY_VALUE}>>"
 
 _JSON_SPACE = r"[ \t\r\n]*"
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_PLAIN_INTEGER = r"(?:0|-?[1-9][0-9]{0,17})(?![0-9.eE])"
+_SCALAR_KEY = '"({})"'.format("|".join(_SCALAR_FIELDS))
 
 
-def keep_double_spelling(message: ColumnOrName) -> Column:
-    """Turn each numeric `doubleValue` into a string `doubleLiteral`, as parsing makes 1.0 into 1."""
-    pattern = f'"doubleValue"{_JSON_SPACE}:{_JSON_SPACE}({_JSON_NUMBER})'
-    return F.regexp_replace(message, pattern, '"doubleLiteral":"$1"')
+def keep_number_spelling(message: ColumnOrName) -> Column:
+    """Quote every value that is a number which parsing would respell, as it makes 1.0 into 1.
+
+    The key stays, so the last of repeated keys still wins. A twin key that ends in `#` notes the number.
+    """
+    pattern = f"{_SCALAR_KEY}{_JSON_SPACE}:{_JSON_SPACE}(?!{_PLAIN_INTEGER})({_JSON_NUMBER})"
+    return F.regexp_replace(message, pattern, '"$1":"$2","$1#":"$2"')
 
 
 def value_text(value: Column) -> Column:
     """An `ANY_VALUE` as text: a scalar as written, a list or map as compact JSON, `{}` as empty text."""
     nested = F.coalesce(*(value[name] for name in _NESTED_FIELDS))
-    restored = F.regexp_replace(nested, '"doubleLiteral":"([^"]*)"', '"doubleValue":$1')
+    unquoted = F.regexp_replace(nested, rf'{_SCALAR_KEY}:"([^"]*)"(?=,"\1#":"\2")', '"$1":$2')
+    restored = F.regexp_replace(unquoted, r',"[a-z]+Value#":"[^"]*"', "")
     return F.coalesce(*(value[name] for name in _SCALAR_FIELDS), restored, F.when(value.isNotNull(), ""))
 
 

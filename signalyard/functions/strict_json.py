@@ -15,6 +15,20 @@ from signalyard.functions.columns import ColumnOrName, column
 _PARSED = "_parsed"
 _SEAL = "_seal"
 
+# `try_parse_json` gives up on a string of 20 million characters, a number of 1,000 digits or 1,000 levels
+# of nesting. A refused text that is long enough for that is tried again by a reader with these options.
+_LEAST_LIMIT = 1000
+_ROOMY_READER = {
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": "5000",
+    "maxNestingDepth": "2000",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+# A parsed document can take up 128 MiB at most, so an unparsed text of half that size may well be sound.
+_SURELY_FITS_BYTES = 64 * 2**20
+
 
 def with_document(rows: DataFrame, text: ColumnOrName = "value") -> DataFrame:
     """Parse `text` so that the other functions of this module can be selected from the result.
@@ -23,10 +37,11 @@ def with_document(rows: DataFrame, text: ColumnOrName = "value") -> DataFrame:
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     sealed = F.concat(F.lit("["), "_text", F.lit(","), F.col(_SEAL).cast("string"), F.lit("]"))
+    retried = F.when(F.octet_length("_text") > _LEAST_LIMIT, F.from_json(sealed, "variant", _ROOMY_READER))
     return (
         rows.withColumn("_text", column(text))
         .withColumn(_SEAL, F.xxhash64("_text"))
-        .withColumn(_PARSED, F.try_parse_json(sealed))
+        .withColumn(_PARSED, F.coalesce(F.try_parse_json(sealed), retried))
     )
 
 
@@ -35,6 +50,11 @@ def is_json() -> Column:
     return F.try_variant_get(_PARSED, "$[1]", "bigint").eqNullSafe(F.col(_SEAL))
 
 
+def is_oversize() -> Column:
+    """Whether the text is so large that failing to parse it proves nothing."""
+    return F.octet_length("_text") > _SURELY_FITS_BYTES
+
+
 def is_object() -> Column:
     return is_json() & document_as("struct<>").isNotNull()
 

@@ -21,7 +21,7 @@ from signalyard.functions.otlp import (
     attribute_map,
     hex_id,
     is_valid_id,
-    keep_double_spelling,
+    keep_number_spelling,
     value_text,
     whole_number,
 )
@@ -163,7 +163,7 @@ def _flatten(
 
     is_sound = F.col("reason").isNull()
     resources = strict_json.document_as(resources_type, f".{layout.resources}")
-    judged = validation.with_verdict(messages, layout, keep_double_spelling("value")).select(
+    judged = validation.with_verdict(messages, layout, keep_number_spelling("value")).select(
         "message_id",
         "arrival_ts",
         "reason",

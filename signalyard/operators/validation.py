@@ -59,11 +59,12 @@ TRACES = Layout("resourceSpans", "scopeSpans", "spans")
 def with_verdict(messages: DataFrame, layout: Layout | None, text: ColumnOrName = "value") -> DataFrame:
     """Parse each message once and add `reason`: its first flaw, or null if it has none.
 
-    The flaws, in order, are empty, not_json, not_object and, given a layout, bad_shape and the
+    The flaws, in order, are empty, too_large, not_json, not_object and, given a layout, bad_shape and the
     layout's own. A layout also adds `outline`, the message's records as `layout.record_outline`.
     """
     parsed = strict_json.with_document(messages, text)
-    unparsed = F.when(or_empty("value").rlike(r"[^ \t\r\n]"), "not_json").otherwise("empty")
+    has_content = or_empty("value").rlike(r"[^ \t\r\n]")
+    unparsed = F.when(~has_content, "empty").when(strict_json.is_oversize(), "too_large").otherwise("not_json")
     reason = F.when(~strict_json.is_json(), unparsed).when(~strict_json.is_object(), "not_object")
     if layout:
         parsed = _with_outline(parsed, layout)

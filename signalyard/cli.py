@@ -1,4 +1,4 @@
-"""The command line: list reports, run one over a data folder, or keep a streaming job running."""
+"""The command line: list reports, run one over a data folder, keep a streaming job running, or tidy a store."""
 
 from __future__ import annotations
 
@@ -9,12 +9,26 @@ from datetime import UTC, datetime
 
 from pyspark.sql.streaming import StreamingQuery
 
+from signalyard.operators import storage
 from signalyard.plans.catalog import Report, reports
 from signalyard.session import build_session
 from signalyard.sources import schemas
+from signalyard.sources.console import open_output
 from signalyard.sources.endpoints import PushTarget, accepting_endpoint, http_endpoint
 from signalyard.sources.topics import Feed, ParquetFeed, Topic, open_topic
-from signalyard.streaming import alerting, exporting, log_store, metric_store, rollups, routing, trace_store, traces
+from signalyard.streaming import (
+    alerting,
+    dashboards,
+    exporting,
+    log_store,
+    metric_store,
+    rollups,
+    routing,
+    trace_store,
+    traces,
+    watching,
+)
+from signalyard.streaming.collector import Collector
 from signalyard.streaming.quarantine import quarantine_store
 from signalyard.streaming.runner import Mode, Runner
 
@@ -25,6 +39,12 @@ TABLE_OPTIONS = {
     "spans": schemas.SPANS,
     "samples": schemas.METRIC_SAMPLES,
 }
+STORES = {
+    "logs": log_store.line_store,
+    "scrapes": metric_store.scrape_store,
+    "spans": trace_store.span_store,
+    "samples": dashboards.sample_history,
+}
 
 
 class StreamJobs:
@@ -36,20 +56,27 @@ class StreamJobs:
 
     def alerting(self) -> None:
         options = self._options
-        endpoint = accepting_endpoint if options.dry_run else http_endpoint
         settings = alerting.AlertingSettings(
             metrics=self._topic("metrics"),
             logs=self._topic("logs"),
             alert_topic=self._topic("alerts"),
             deliveries_path=f"{options.out}/deliveries",
-            target=PushTarget(options.push_url, options.push_timeout, options.environment, endpoint),
+            output=open_output(options.print_to),
+            target=self._target(),
             wall_clock=options.wall_clock,
         )
         alerting.run_alerting(self._runner, settings)
 
     def route(self) -> None:
-        feeds = {signal: self._topic(signal) for signal in routing.ROUTES}
-        self._run(routing.start_router, feeds, self._options.out, routing.ROUTES | dict(self._options.route))
+        options = self._options
+        destinations = routing.Destinations(options.out, routing.ROUTES | dict(options.route), dict(options.address))
+        self._run(routing.start_router, self._signals(), destinations)
+
+    def collector(self) -> None:
+        Collector(self._signals(), self._options.out, dict(self._options.address), self._target()).run(self._runner)
+
+    def print_spans(self) -> None:
+        self._run(watching.start_span_report, self._topic("traces"), open_output(self._options.print_to))
 
     def deduplicate(self) -> None:
         self._run(routing.start_deduplication, self._topic("logs"), open_topic(self._options.out))
@@ -61,7 +88,7 @@ class StreamJobs:
         self._run(exporting.start_span_export, self._table("spans"), open_topic(self._options.out))
 
     def log_store(self) -> None:
-        self._run(log_store.start_log_store, self._topic("logs"), self._options.out)
+        self._run(log_store.start_log_store, self._topic("logs"), *self._stores(logs=log_store.line_store))
 
     def metric_store(self) -> None:
         stores = self._stores(scrapes=metric_store.scrape_store, quarantine=quarantine_store)
@@ -72,10 +99,11 @@ class StreamJobs:
         self._run(trace_store.start_trace_store, self._topic("traces"), *stores)
 
     def assemble_traces(self) -> None:
-        self._run(traces.start_trace_assembly, self._table("spans"), self._options.out)
+        self._run(traces.start_trace_assembly, self._table("spans"), *self._stores(sessions=traces.session_store))
 
     def enrich_errors(self) -> None:
-        self._run(traces.start_error_enrichment, self._table("records"), self._table("spans"), self._options.out)
+        feeds = self._table("records"), self._table("spans")
+        self._run(traces.start_error_enrichment, *feeds, *self._stores(enriched=traces.EnrichedErrors))
 
     def error_counts(self) -> None:
         stores = self._stores(counts=rollups.error_count_store, refused=rollups.refused_record_store)
@@ -85,8 +113,12 @@ class StreamJobs:
         self._run(rollups.start_active_series, self._table("samples"), *self._stores(hours=rollups.active_series_store))
 
     def dashboard(self) -> None:
-        stores = self._stores(samples=rollups.sample_history, panels=rollups.panel_store)
-        self._run(rollups.start_live_dashboard, self._table("samples"), *stores)
+        stores = self._stores(samples=dashboards.sample_history, panels=dashboards.panel_store)
+        self._run(dashboards.start_live_dashboard, self._table("samples"), *stores)
+
+    def metric_dashboard(self) -> None:
+        kinds = {"scrapes": metric_store.scrape_store, "quarantine": quarantine_store, "panels": dashboards.panel_store}
+        self._run(dashboards.start_export_dashboard, self._topic("metrics"), *self._stores(**kinds))
 
     def _run(self, start: Callable[..., StreamingQuery], *arguments: object) -> None:
         self._runner.wait(start(self._runner, *arguments))
@@ -99,6 +131,14 @@ class StreamJobs:
     def _topic(self, option: str) -> Topic:
         return open_topic(self._address(option), self._options.start)
 
+    def _signals(self) -> dict[str, Feed]:
+        return {signal: self._topic(signal) for signal in routing.ROUTES}
+
+    def _target(self) -> PushTarget:
+        options = self._options
+        endpoint = accepting_endpoint if options.dry_run else http_endpoint
+        return PushTarget(options.push_url, options.push_timeout, options.environment, endpoint)
+
     def _table(self, option: str) -> Feed:
         return ParquetFeed(self._address(option), TABLE_OPTIONS[option])
 
@@ -139,11 +179,18 @@ def _parameter(report: Report, assignment: str) -> tuple[str, object]:
 
 
 def _run_stream(options: argparse.Namespace) -> None:
-    spark = build_session(options.local)
-    runner = Runner(spark, options.state, Mode(options.mode), options.trigger, options.disorder, options.batch_limit)
+    pace = options.trigger, options.grace, options.batch_limit, options.state_partitions
+    runner = Runner(build_session(options.local), options.state, Mode(options.mode), *pace)
     getattr(StreamJobs(runner, options), options.job)()
 
 
+def _run_upkeep(options: argparse.Namespace) -> None:
+    store = STORES[options.kind](build_session(options.local), options.store)
+    storage.upkeep(store, datetime.now(UTC), options.keep_days)
+    for folder in store.unused_folders():
+        print(folder)
+
+
 def _route(text: str) -> tuple[str, list[str]]:
     signal, _, destinations = text.partition("=")
     if signal not in routing.ROUTES or not destinations:
@@ -151,8 +198,11 @@ def _route(text: str) -> tuple[str, list[str]]:
     return signal, destinations.split(",")
 
 
-def _seconds_or_any(text: str) -> int | None:
-    return None if text == "any" else int(text)
+def _named_address(text: str) -> tuple[str, str]:
+    name, _, address = text.partition("=")
+    if not address:
+        raise argparse.ArgumentTypeError("expected a destination, `=` and its topic")
+    return name, address
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -169,6 +219,12 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--out", help="a new folder for the result; without it the first rows are shown")
     report.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the report")
 
+    upkeep = commands.add_parser("upkeep", help="expire and compact a store, and print the folders it no longer needs")
+    upkeep.set_defaults(command=_run_upkeep)
+    upkeep.add_argument("kind", choices=STORES)
+    upkeep.add_argument("--store", required=True, help="the store's folder; its stream must not be running")
+    upkeep.add_argument("--keep-days", type=int, help="without it nothing expires")
+
     stream = commands.add_parser("stream", help="run a streaming job")
     stream.set_defaults(command=_run_stream)
     stream.add_argument("job", choices=[name for name in vars(StreamJobs) if not name.startswith("_")])
@@ -181,9 +237,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--start", choices=["earliest", "latest"], default="latest", help="a new job's place in topics")
     stream.add_argument("--mode", choices=[mode.value for mode in Mode], default=Runner.mode.value)
     stream.add_argument("--trigger", type=float, default=Runner.trigger_seconds, metavar="SECONDS")
-    stream.add_argument("--disorder", type=_seconds_or_any, default=Runner.disorder_seconds, metavar="SECONDS|any")
+    stream.add_argument("--grace", type=int, default=Runner.grace_seconds, help="seconds that a window is held back")
+    stream.add_argument("--state-partitions", type=int, help="fixed by a stateful job's first run")
+    stream.add_argument("--print-to", metavar="FOLDER", help="print to text files instead of the console")
     stream.add_argument("--batch-limit", type=int, help="the most files or broker messages in a micro-batch")
     stream.add_argument("--route", type=_route, action="append", default=[], metavar="SIGNAL=DESTINATION,...")
+    stream.add_argument("--address", type=_named_address, action="append", default=[], metavar="DESTINATION=TOPIC")
     pushing = stream.add_argument_group("alerting")
     pushing.add_argument("--push-url", default=PushTarget.url)
     pushing.add_argument("--push-timeout", type=float, default=PushTarget.timeout_seconds, metavar="SECONDS")

@@ -10,6 +10,9 @@ from signalyard.functions.columns import ColumnOrName, non_empty, or_empty
 # How a line names its trace; the group is the id.
 TRACE_ID_PATTERN = r'(?:trace_id|traceID|traceid)"?[:=]"?([0-9a-fA-F]{32})'
 
+# A trace id that the logger has put before a line, in any spelling. It is no part of the statement.
+_TRACE_ID_PREFIX = r'(?i)\Atrace_?id[:=] ?[0-9a-f]++(?: |\z)'
+
 # A whole run of ASCII letters and digits with a digit in it. The look-behind and the possessive
 # quantifiers keep matching linear in the length of the line.
 _WORD_WITH_DIGIT = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+"
@@ -20,6 +23,10 @@ def extract_trace_id(line: ColumnOrName) -> Column:
     return F.nullif(F.lower(F.regexp_extract(line, TRACE_ID_PATTERN, 1)), F.lit(""))
 
 
+def without_trace_prefix(line: ColumnOrName) -> Column:
+    return F.regexp_replace(line, _TRACE_ID_PREFIX, "")
+
+
 def line_template(line: ColumnOrName) -> Column:
     """The line with `#` for every number, id or other word that contains a digit."""
     return F.regexp_replace(line, _WORD_WITH_DIGIT, "#")

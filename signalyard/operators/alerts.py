@@ -32,6 +32,8 @@ METRIC_LINE_FORMAT = "[METRICS] %s: %s batches/%ss"
 FORWARDER_LABEL = "flink-alert-forwarder"
 
 ALERT_SCHEMA = "level string, count bigint, window_seconds int, ts bigint"
+WINDOW_KEY = ("window_start", "window_end", "window_seconds", "label")
+WINDOW_SUMS = "window_start timestamp, window_end timestamp, window_seconds int, label string, count bigint"
 DELIVERY_SCHEMA = "outcome string, status int, attempts int, failure string"
 
 # Tasks receive the endpoint code itself, so executors need not have this package installed.
@@ -67,20 +69,24 @@ def keep_error_batches(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("label") == "ERROR")
 
 
-def sum_by_label(labelled: DataFrame, window_seconds: int) -> DataFrame:
-    """Add up `count` per label and tumbling window of arrival time."""
+def sum_by_label(labelled: DataFrame, window_seconds: int, *others: Column) -> DataFrame:
+    """Add up `count` per label and tumbling window of arrival time: `WINDOW_SUMS`, and any other aggregates."""
     sums = labelled.groupBy(F.window("arrival_ts", f"{window_seconds} seconds"), "label").agg(
-        F.sum("count").alias("count")
+        F.sum("count").alias("count"), *others
     )
     return sums.select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         F.lit(window_seconds).alias("window_seconds"),
-        "label",
-        "count",
+        *sums.columns[1:],
     )
 
 
+def final_totals(released: DataFrame) -> DataFrame:
+    """Of the `WINDOW_SUMS` released for a window, first on time and then corrected, the one that stands."""
+    return released.groupBy(*WINDOW_KEY).agg(F.max("count").alias("count"))
+
+
 def format_metric_lines(sums: DataFrame) -> DataFrame:
     """Add the report `line` of each window and label."""
     return sums.withColumn("line", F.format_string(METRIC_LINE_FORMAT, "label", "count", "window_seconds"))

@@ -5,35 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalyard.operators.series import counter_deltas, is_counter, select_series, with_previous
+from signalyard.functions.clock import MICROS
+from signalyard.operators.series import LOOKBACK_SECONDS, is_counter, select_series, with_previous
 
 # The series that is 1 after a successful scrape and 0 after a failed one.
 SCRAPE_HEALTH = "up"
 
 
-def target_outages(samples: DataFrame) -> DataFrame:
-    """Each run of failed scrapes, from its first until `recovered_ts`, which is null if none followed.
+def target_outages(samples: DataFrame, max_gap_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
+    """Each run of failed scrapes, from its first until the successful one at `recovered_ts`.
 
-    Only the samples at which a target changes state go through the window.
+    More than `max_gap_seconds` without any scrape ends a run, since nothing is known about that time;
+    `recovered_ts` is then null, as it is if no scrape followed. Only the samples at which a run begins or
+    ends go through the window.
     """
     is_down = F.col("value") == 0
-    changes = with_previous(select_series(samples, SCRAPE_HEALTH)).where(is_down != F.col("prev_value").eqNullSafe(0))
-    next_change = F.lead("ts").over(Window.partitionBy("service_name", "label_json").orderBy("ts"))
+    follows_closely = F.unix_micros("ts") - F.unix_micros("prev_ts") <= max_gap_seconds * MICROS
+    goes_on = follows_closely & (is_down == (F.col("prev_value") == 0))
+    changes = with_previous(select_series(samples, SCRAPE_HEALTH)).where(~goes_on.eqNullSafe(True))
+    in_order = Window.partitionBy("service_name", "label_json").orderBy("ts")
     return (
-        changes.withColumn("recovered_ts", next_change)
+        changes.withColumn("recovered_ts", F.lead(F.when(follows_closely, F.col("ts"))).over(in_order))
         .where(is_down)
         .select("service_name", "label_text", F.col("ts").alias("down_ts"), "recovered_ts")
     )
 
 
 def process_restarts(samples: DataFrame) -> DataFrame:
-    """The scrapes at which counters of a process fell, with how many of its counters did."""
-    scrapes = counter_deltas(samples.where(is_counter())).groupBy(
-        "service_name", F.col("labels")["exported_instance"].alias("instance_id"), "ts"
-    )
-    counted = scrapes.agg(
-        F.max("prev_ts").alias("last_seen_ts"),
-        F.count("*").alias("counters"),
-        F.count_if("is_reset").alias("reset_counters"),
+    """The scrapes at which most of a process's `counters` fell, since its previous scrape at `last_seen_ts`.
+
+    Only counters that were above zero at that very scrape have a say. One that returns after an absence
+    may be lower because of a restart long ago.
+    """
+    process = ["service_name", "instance_id"]
+    counters = with_previous(samples.where(is_counter())).withColumn("instance_id", F.col("labels")["exported_instance"])
+    had_counted = F.col("prev_value") > 0
+    steps = counters.groupBy(*process, "ts", F.col("prev_ts").alias("last_seen_ts")).agg(
+        F.count_if(had_counted).alias("counters"),
+        F.count_if(had_counted & (F.col("value") < F.col("prev_value"))).alias("reset_counters"),
     )
-    return counted.where("reset_counters > 0")
+    before = Window.partitionBy(*process).orderBy(F.unix_micros("ts")).rangeBetween(Window.unboundedPreceding, -1)
+    dated = steps.withColumn("previous_scrape", F.max("ts").over(before))
+    return dated.where("last_seen_ts = previous_scrape AND 2 * reset_counters > counters").drop("previous_scrape")

@@ -1,7 +1,7 @@
 """Time series as chunks: one row per series and half hour, with its samples in sorted arrays.
 
-Label text dwarfs a sample's time and value. So samples are packed under a fingerprint before the
-shuffle, where repeated rows collapse too, and labels travel and are parsed once per chunk. A chunk
+Label text dwarfs a sample's time and value. So samples are packed before the shuffle, where
+repeated rows collapse too, and labels travel and are parsed once per chunk. A chunk
 is bounded by time, 120 samples at the usual scrape interval, so a series of any length is spread
 over many tasks. A trailing range is then a pair of array indexes, and no sample is copied for each
 step that sees it.
@@ -65,20 +65,13 @@ def pack_series(samples: DataFrame, overlap_seconds: int = 0, keys: Sequence[str
     start; it and `times` are in microseconds. A chunk also holds the samples of the
     `overlap_seconds` before its block. Of several values at one time, the greatest stays.
     """
-    identity = ", ".join([*(f"{key}, isnull({key})" for key in keys), "labels", "block"])
-    fingerprint = [f"xxhash64(1, {identity}) AS high_bits", f"xxhash64(2, {identity}) AS low_bits"]
     placed = each_block(samples.withColumn("time", F.unix_micros("ts")), "time", "time", overlap_seconds)
-    packs = (
-        placed.selectExpr(*fingerprint, "struct(time, value) AS point")
-        .groupBy("high_bits", "low_bits")
-        .agg(F.collect_set("point").alias("points"))
-    )
-    names = placed.select(*keys, "labels", "block").distinct().selectExpr("*", *fingerprint)
+    # Spark sorts by the keys to build lists. Led by a hash, it hardly ever has to compare their texts.
+    lead = F.xxhash64(*keys, "labels", "block").alias("lead")
+    packs = placed.groupBy(lead, *keys, "labels", "block").agg(F.collect_set(F.struct("time", "value")).alias("points"))
     # Texts that differ only in entry order were packed apart and are united here.
-    chunks = (
-        packs.join(names.hint("merge"), ["high_bits", "low_bits"])
-        .groupBy(*keys, sorted_entries(parse_labels("labels")).alias("entries"), "block")
-        .agg(F.expr("sort_array(flatten(collect_list(points))) AS points"))
+    chunks = packs.groupBy(*keys, sorted_entries(parse_labels("labels")).alias("entries"), "block").agg(
+        F.expr("sort_array(flatten(collect_list(points))) AS points")
     )
     one_per_time = F.expr(
         """if(size(array_distinct(points.time)) = size(points), points,
@@ -111,13 +104,16 @@ class Ranges:
     def _ticks(self) -> int:
         return self.seconds * MICROS // self._tick
 
-    def index(self, samples: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    def pack(self, samples: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+        """The chunks that these ranges, or any shorter ones on the same grid, can be read from."""
+        return pack_series(self.grid.restrict(samples, "ts", self.seconds), self.seconds, keys)
+
+    def index(self, chunks: DataFrame) -> DataFrame:
         """Chunks with `latest`: the index of the latest sample at each tick from `first_tick` on.
 
         A sample stays the latest from its own tick until the next sample's, so no search is needed.
         """
         tick = self._tick
-        chunks = pack_series(self.grid.restrict(samples, "ts", self.seconds), self.seconds, keys)
         ticked = chunks.selectExpr("*", f"transform(times, time -> time + pmod(-time, {tick})) AS ticks")
         held = f"int(coalesce((get(ticks, at + 1) - tick) div {tick}, {self._ticks}))"
         return ticked.selectExpr(

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalyard.functions.clock import MINUTE, first_step, floor_time, floor_to, from_nanos, steps_covering
+from signalyard.functions.clock import MICROS, MINUTE, first_step, floor_time, floor_to, from_nanos, steps_covering
 from signalyard.functions.columns import is_finite
 from signalyard.functions.severity import is_error
 from signalyard.operators import dashboard
@@ -20,11 +20,13 @@ from signalyard.operators.chunks import Grid
 from signalyard.operators.export import REQUEST_HISTOGRAM
 from signalyard.operators.logs import with_written_trace_id
 from signalyard.operators.series import select_series
-from signalyard.operators.skew import has_hot_group, join_on, number_rows
+from signalyard.operators.skew import HotGroups, join_on, number_rows
 from signalyard.operators.spans import SPAN_KEY, duration_ns, first_arrivals, has_failed, is_request, trace_totals
 from signalyard.operators.trees import span_tree
 from signalyard.sources.scratch import materialize
 
+ENRICHED_COLUMNS = ("ts_ns", "service_name", "body", *SPAN_KEY, "span_name", "status_code", "duration_ns")
+
 # The most seconds from the epoch that a timestamp can hold, less a margin for whole windows.
 _TIMESTAMP_LIMIT = 9_000_000_000_000
 
@@ -166,8 +168,9 @@ def failed_request_timelines(received: DataFrame, records: DataFrame) -> DataFra
         first_arrivals(spans).select(*SPAN_KEY, "service_name", F.inline(span_entries)),
         logs.select(*SPAN_KEY, "service_name", F.inline(log_entries)),
     )
-    hot = has_hot_group(_stack(spans.select("trace_id"), logs.select("trace_id")), ["trace_id"])
-    numbered = number_rows(entries, ["trace_id"], ["ts_ns", "source", "span_id", "text", "service_name"], "seq", hot)
+    hot = HotGroups.among(_stack(spans.select("trace_id"), logs.select("trace_id")))
+    order = ["ts_ns", "source", "span_id", "text", "service_name"]
+    numbered = hot.apart(entries, lambda some, is_hot: number_rows(some, ["trace_id"], order, "seq", is_hot))
     return numbered.select(
         "trace_id", "seq", "ts_ns", F.lit(sources)[F.col("source")].alias("source"), "span_id", "service_name", "text"
     )
@@ -191,28 +194,22 @@ def silent_failures(received: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def logs_with_spans(records: DataFrame, received: DataFrame, tolerance_seconds: int = MINUTE) -> DataFrame:
-    """Pair each record with the copies of its span that arrived within the tolerance, or with nulls.
+    """The `ENRICHED_COLUMNS` of the `log_span_pairs`, and with nulls for the span those of unpaired records."""
+    return log_span_pairs(records, received, tolerance_seconds, "left").drop("arrival_ts")
+
 
-    Accepts tables, or streams with watermarks on `arrival_ts`; the tolerance then bounds the state.
-    """
+def log_span_pairs(records: DataFrame, received: DataFrame, tolerance_seconds: int, how: str = "inner") -> DataFrame:
+    """Pair each record with the copies of its span that arrived within the tolerance of its `arrival_ts`."""
     spans = received.select(
-        F.col("trace_id").alias("span_trace_id"),
-        F.col("span_id").alias("own_span_id"),
+        *SPAN_KEY,
         F.col("arrival_ts").alias("span_arrival"),
         F.col("name").alias("span_name"),
         "status_code",
         duration_ns().alias("duration_ns"),
-    )
-    tolerance = f"INTERVAL {tolerance_seconds} SECONDS"
-    matches = F.expr(
-        f"""trace_id = span_trace_id AND span_id = own_span_id
-        AND span_arrival >= arrival_ts - {tolerance} AND span_arrival <= arrival_ts + {tolerance}"""
-    )
-    # Records that name no span can match nothing. They bypass the join, where all would meet in one task.
-    names_a_span = F.col("trace_id").isNotNull() & F.col("span_id").isNotNull()
-    return _stack(records.where(names_a_span).join(spans, matches, "left"), records.where(~names_a_span)).select(
-        "ts_ns", "service_name", "body", *SPAN_KEY, "span_name", "status_code", "duration_ns"
-    )
+    ).withColumnsRenamed({key: f"own_{key}" for key in SPAN_KEY})
+    gap = F.abs(F.unix_micros("span_arrival") - F.unix_micros("arrival_ts"))
+    matches = [*(F.col(key) == F.col(f"own_{key}") for key in SPAN_KEY), gap <= tolerance_seconds * MICROS]
+    return records.join(spans, matches, how).select("arrival_ts", *ENRICHED_COLUMNS)
 
 
 def service_health_minutes(records: DataFrame, received: DataFrame, samples: DataFrame) -> DataFrame:

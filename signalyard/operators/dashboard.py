@@ -10,12 +10,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalyard.functions.clock import EPOCH, MINUTE, floor_time
-from signalyard.functions.columns import divide, lookup
+from signalyard.functions.clock import EPOCH, MINUTE
+from signalyard.functions.columns import divide, is_finite, lookup, with_columns_once
 from signalyard.functions.labels import format_legend
 from signalyard.functions.thresholds import Thresholds, threshold_status
 from signalyard.operators import histograms, series
-from signalyard.operators.chunks import Grid
+from signalyard.operators.chunks import Grid, Ranges
 
 # The metrics that the panels read.
 REQUEST_COUNT = "otel_http_client_duration_milliseconds_count"
@@ -39,9 +39,14 @@ LATENCY_COLOURS = Thresholds("green", ((100, "yellow"), (500, "red")))
 LOOP_DELAY_COLOURS = Thresholds("green", ((10, "yellow"), (50, "red")))
 
 SHOWN_SECONDS = 30 * MINUTE
-LATENCY_RANGE_SECONDS = 5 * MINUTE
+# How far back each metric is read at every step.
+RANGE_SECONDS = {
+    REQUEST_COUNT: MINUTE,
+    REQUEST_BUCKETS: 5 * MINUTE,
+    **dict.fromkeys([*LOOP_DELAY_LEGENDS, *HEAP_LEGENDS], series.LOOKBACK_SECONDS),
+}
 # How far before its end the dashboard still needs samples.
-HISTORY_SECONDS = SHOWN_SECONDS + max(LATENCY_RANGE_SECONDS, series.LOOKBACK_SECONDS)
+HISTORY_SECONDS = SHOWN_SECONDS + max(RANGE_SECONDS.values())
 
 PANEL_SCHEMA = """
     panel int, service_name string, labels string, legend string, eval_ts timestamp, value double, status string"""
@@ -69,6 +74,50 @@ PANELS = {
 }
 
 
+class _Lines:
+    """The lines of panels over the given metrics, whose samples are scanned and packed once for all of them."""
+
+    def __init__(self, samples: DataFrame, grid: Grid, *metrics: str) -> None:
+        # A gauge may show NaN, but a rate skips it.
+        usable = series.select_series(samples, *metrics).where(~series.is_counter() | is_finite("value"))
+        chunks = Ranges(grid, max(RANGE_SECONDS[metric] for metric in metrics)).pack(usable)
+        # If a line's filter on its metric reached the scan, the lines could no longer share one shuffle.
+        self._chunks = with_columns_once(chunks.withColumnRenamed("metric", "name"), metric=F.col("name"))
+        self._grid = grid
+
+    def request_rates(self) -> DataFrame:
+        return self._rates(REQUEST_COUNT).withColumns(
+            {
+                "legend": format_legend("labels", STATUS_LEGEND),
+                "is_failure": series.matches_whole(F.col("labels")["http_status_code"], "5.."),
+            }
+        )
+
+    def latency(self, legends: Mapping[float, str] = LATENCY_LEGENDS) -> DataFrame:
+        buckets = self._rates(REQUEST_BUCKETS).withColumn("le", histograms.bucket_bound())
+        return histograms.histogram_quantile(buckets, ["eval_ts", "service_name"], list(legends)).select(
+            "service_name", lookup("q", legends).alias("legend"), "eval_ts", "value"
+        )
+
+    def loop_delay(self, legends: Mapping[str, str] = LOOP_DELAY_LEGENDS) -> DataFrame:
+        delays = series.scale_vector(self._readings(*legends), 1000)
+        named = delays.withColumns({"labels": F.col("label_text"), "legend": lookup("metric", legends)})
+        return named.select("service_name", "labels", "legend", "eval_ts", "value")
+
+    def heap(self) -> DataFrame:
+        legend = lookup("metric", HEAP_LEGENDS).alias("legend")
+        return series.sum_series(self._readings(*HEAP_LEGENDS), "service_name", legend).drop("series")
+
+    def _rates(self, metric: str) -> DataFrame:
+        return series.chunk_rates(self._of(metric), Ranges(self._grid, RANGE_SECONDS[metric]))
+
+    def _readings(self, *metrics: str) -> DataFrame:
+        return series.chunk_readings(self._of(*metrics), Ranges(self._grid, series.LOOKBACK_SECONDS))
+
+    def _of(self, *metrics: str) -> DataFrame:
+        return self._chunks.where(F.col("metric").isin(*metrics))
+
+
 def requests_per_second(samples: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """Each service's throughput. Rates are taken per series before adding, or resets would hide."""
     total = series.sum_series(_request_rates(samples, grid), "service_name")
@@ -95,11 +144,7 @@ def latency_percentiles(
     samples: DataFrame, grid: Grid = Grid(), legends: Mapping[float, str] = LATENCY_LEGENDS
 ) -> DataFrame:
     """Each service's latency in milliseconds at the quantiles in `legends`, from one pass over buckets."""
-    rates = series.counter_rate(series.select_series(samples, REQUEST_BUCKETS), grid, LATENCY_RANGE_SECONDS)
-    buckets = rates.withColumn("le", histograms.bucket_bound())
-    return histograms.histogram_quantile(buckets, ["eval_ts", "service_name"], list(legends)).select(
-        "service_name", lookup("q", legends).alias("legend"), "eval_ts", "value"
-    )
+    return _Lines(samples, grid, REQUEST_BUCKETS).latency(legends)
 
 
 def latency_p95(samples: DataFrame, grid: Grid = Grid()) -> DataFrame:
@@ -110,9 +155,7 @@ def event_loop_delay(
     samples: DataFrame, grid: Grid = Grid(), legends: Mapping[str, str] = LOOP_DELAY_LEGENDS
 ) -> DataFrame:
     """Each process's delay gauges in milliseconds. Percentiles cannot be added, so series stay apart."""
-    delays = series.scale_vector(series.instant_vector(series.select_series(samples, *legends), grid), 1000)
-    named = delays.withColumns({"labels": F.col("label_text"), "legend": lookup("metric", legends)})
-    return _coloured(named.select("service_name", "labels", "legend", "eval_ts", "value"), LOOP_DELAY_COLOURS)
+    return _coloured(_Lines(samples, grid, *legends).loop_delay(legends), LOOP_DELAY_COLOURS)
 
 
 def event_loop_p99(samples: DataFrame, grid: Grid = Grid()) -> DataFrame:
@@ -121,23 +164,27 @@ def event_loop_p99(samples: DataFrame, grid: Grid = Grid()) -> DataFrame:
 
 def heap_used_vs_limit(samples: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """Each service's heap use and limit in bytes, added over its processes and heap spaces."""
-    readings = series.instant_vector(series.select_series(samples, *HEAP_LEGENDS), grid)
-    return series.sum_series(readings, "service_name", lookup("metric", HEAP_LEGENDS).alias("legend")).drop("series")
+    return _Lines(samples, grid, *HEAP_LEGENDS).heap()
 
 
 def latest_grid(samples: DataFrame, shown_seconds: int = SHOWN_SECONDS, step_seconds: int = 15) -> Grid:
-    """The steps shown up to the newest sample. Known bounds let the later scans skip old data."""
-    newest = samples.select(F.unix_seconds(floor_time(F.max("ts"), step_seconds))).first()[0]
-    end = EPOCH + timedelta(seconds=newest or 0)
+    """The steps shown up to the newest sample. Known bounds let the later scan skip old data."""
+    return grid_until(samples.select(F.unix_seconds(F.max("ts"))).first()[0] or 0, shown_seconds, step_seconds)
+
+
+def grid_until(epoch_second: int, shown_seconds: int = SHOWN_SECONDS, step_seconds: int = 15) -> Grid:
+    """The steps shown at the given time."""
+    end = EPOCH + timedelta(seconds=epoch_second - epoch_second % step_seconds)
     return Grid(step_seconds, end - timedelta(seconds=shown_seconds), end)
 
 
 def health_dashboard(samples: DataFrame, grid: Grid) -> DataFrame:
-    """All of `PANELS` as one table. Panels that read the same metric share one pass over it."""
+    """All of `PANELS` as one table. All panels share one pass over the samples."""
+    drawn = _Lines(samples, grid, *RANGE_SECONDS)
     legend, value = F.col("legend"), F.col("value")
     # Rolling the status up gives the lines per status and, with a null legend, the service's totals.
     place = ["service_name", "eval_ts"]
-    traffic = _request_rates(samples, grid).groupingSets([[*place, "legend"], place], *place, "legend")
+    traffic = drawn.request_rates().groupingSets([[*place, "legend"], place], *place, "legend")
     is_total = legend.isNull()
     has_failures = is_total & F.col("failed").isNotNull()
     lines = [
@@ -148,13 +195,9 @@ def health_dashboard(samples: DataFrame, grid: Grid) -> DataFrame:
             _target(5, legend, F.col("total"), ~is_total),
             _target(6, "5xx errors/s", F.col("failed"), has_failures),
         ),
-        union_targets(
-            latency_percentiles(samples, grid), _target(3, legend, value, legend == "p95"), _target(7, legend, value)
-        ),
-        union_targets(
-            event_loop_delay(samples, grid), _target(4, "p99 ms", value, legend == "p99"), _target(8, legend, value)
-        ),
-        union_targets(heap_used_vs_limit(samples, grid), _target(9, legend, value)),
+        union_targets(drawn.latency(), _target(3, legend, value, legend == "p95"), _target(7, legend, value)),
+        union_targets(drawn.loop_delay(), _target(4, "p99 ms", value, legend == "p99"), _target(8, legend, value)),
+        union_targets(drawn.heap(), _target(9, legend, value)),
     ]
     panel = F.col("panel")
     is_tile = panel.isin([number for number, shown in PANELS.items() if shown.is_tile])
@@ -195,13 +238,7 @@ def error_rate_incidents(samples: DataFrame, grid: Grid = Grid()) -> DataFrame:
 
 
 def _request_rates(samples: DataFrame, grid: Grid) -> DataFrame:
-    rates = series.counter_rate(series.select_series(samples, REQUEST_COUNT), grid)
-    return rates.withColumns(
-        {
-            "legend": format_legend("labels", STATUS_LEGEND),
-            "is_failure": series.matches_whole(F.col("labels")["http_status_code"], "5.."),
-        }
-    )
+    return _Lines(samples, grid, REQUEST_COUNT).request_rates()
 
 
 def _traffic_sums() -> list[Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.clock import NANOS_PER_MILLI
 from signalyard.operators.skew import join_on
-from signalyard.operators.spans import elapsed_ns, has_failed, with_parent
+from signalyard.operators.spans import duration_ns, elapsed_ns, has_failed, trace_entry, trace_totals, with_parent
 from signalyard.sources.scratch import materialize
 
 
@@ -24,17 +24,44 @@ def service_graph(spans: DataFrame) -> DataFrame:
 def clock_skew(spans: DataFrame) -> DataFrame:
     """How far each callee's clock is ahead of its caller's, and how many calls seem to begin too early.
 
-    A request and its reply take about equally long to travel, so with equal clocks a span and its
-    parent in the calling service have the same midpoint.
+    A request and its reply take about equally long to travel, so with equal clocks a span and its parent in
+    the calling service have the same midpoint; `skew_ms` is the median gap. That does not hold for the
+    `outlasting_calls`, which are longer than their parent, so they are left out. With no other it is null.
     """
     start_lead, end_lead = (F.col(edge) - F.col(f"parent_{edge}") for edge in ("start_ns", "end_ns"))
+    outlasts = end_lead > start_lead
+    gap_ms = F.when(~outlasts & (duration_ns() >= 0), (start_lead + end_lead) / (2 * NANOS_PER_MILLI))
     return _calls(spans).agg(
         F.count("*").alias("calls"),
         F.count_if(start_lead < 0).alias("early_calls"),
-        F.avg((start_lead + end_lead) / (2 * NANOS_PER_MILLI)).alias("skew_ms"),
+        F.count_if(outlasts).alias("outlasting_calls"),
+        F.percentile_approx(gap_ms, 0.5).alias("skew_ms"),
     )
 
 
+def request_journeys(spans: DataFrame) -> DataFrame:
+    """Each endpoint's traces by `journey`, the set of calls between services that they made.
+
+    A trace gathers only its distinct calls, so the number of services bounds its row, not that of its spans.
+    """
+    caller, callee = F.col("parent_service_name"), F.col("service_name")
+    calls = F.collect_set(F.when(caller != callee, F.concat(caller, F.lit(" -> "), callee)))
+    traces = (
+        with_parent(spans, "service_name")
+        .groupBy("trace_id")
+        .agg(*trace_totals(), *trace_entry(), F.concat_ws(",", F.sort_array(calls)).alias("journey"))
+    )
+    endpoint = ["root_service", "root_name"]
+    journeys = traces.groupBy(*endpoint, "journey").agg(
+        F.count("*").alias("traces"),
+        F.count_if(F.col("error_count") > 0).alias("failed"),
+        F.avg(elapsed_ns() / NANOS_PER_MILLI).alias("avg_ms"),
+        F.min(F.struct(F.bitwise_not(duration_ns()), "trace_id"))["trace_id"].alias("slowest_trace_id"),
+    )
+    share = F.col("traces") / F.sum("traces").over(Window.partitionBy(*endpoint))
+    return journeys.select(*endpoint, "journey", "traces", "failed", share.alias("share"), "avg_ms", "slowest_trace_id")
+
+
 def blast_radius(graph: DataFrame) -> DataFrame:
     """Each service with every `dependent` that reaches it by calls, and the fewest `hops` that takes.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from signalyard.functions.labels import labels_of, parse_labels, set_labels
 from signalyard.functions.otlp import attribute_list, string_value
 from signalyard.functions.severity import is_error
 from signalyard.operators.points import DURATION_BOUNDS, PROCESS
-from signalyard.operators.skew import has_hot_group, number_rows
+from signalyard.operators.skew import HotGroups, number_rows
 from signalyard.operators.spans import has_failed
 
 BATCH_SIZE = 512
@@ -33,25 +33,32 @@ def cut_batches(
     ts: str,
     keys: Sequence[str],
     order: Sequence[str],
+    gather: Callable[[DataFrame], DataFrame],
     size: int = BATCH_SIZE,
     seconds: int = BATCH_SECONDS,
 ) -> DataFrame:
-    """Add `window_start`, each record's `place` in its group and window, and its `batch_no` from 0.
+    """`gather` the records, given `window_start`, their `place` in group and window, and `batch_no` from 0.
 
     A batch has at most `size` records however busy its window, so it is safe to gather in a row.
     Its records already lie in one partition, so gathering them needs no further shuffle.
     """
     windowed = records.withColumn("window_start", floor_time(ts, seconds))
     group = ["window_start", *keys]
-    hot = has_hot_group(windowed, group)
-    placed = number_rows(windowed, group, [ts, *order], "place", hot)
-    batched = placed.withColumn("batch_no", F.expr(f"int((place - 1) div {size})"))
-    return batched.repartition(*group, "batch_no") if hot else batched
+
+    def cut(some: DataFrame, is_hot: bool) -> DataFrame:
+        placed = number_rows(some, group, [ts, *order], "place", is_hot)
+        batched = placed.withColumn("batch_no", F.expr(f"int((place - 1) div {size})"))
+        return gather(batched.repartition(*group, "batch_no") if is_hot else batched)
+
+    return HotGroups.among(windowed.select(*group)).apart(windowed, cut)
 
 
 def batch_spans(spans: DataFrame, size: int = BATCH_SIZE, seconds: int = BATCH_SECONDS) -> DataFrame:
     """Messages of spans by arrival, all services together, each span under its resource and scope."""
+    return cut_batches(spans, "arrival_ts", [], ["trace_id", "span_id"], _span_messages, size, seconds)
+
 
+def _span_messages(placed: DataFrame) -> DataFrame:
     def event(raw: Column) -> Column:
         attributes = _attributes_of(raw["attributes"])
         return _object(timeUnixNano=_int64(raw["ts_ns"]), name=raw["name"], attributes=attributes)
@@ -68,7 +75,6 @@ def batch_spans(spans: DataFrame, size: int = BATCH_SIZE, seconds: int = BATCH_S
         events=F.transform("events", event),
         status=_object(code="status_code", message="status_message"),
     )
-    placed = cut_batches(spans, "arrival_ts", [], ["trace_id", "span_id"], size, seconds)
     scopes = placed.groupBy(*BATCH_KEY, "service_name", "resource", "scope_name").agg(
         F.count("*").alias("span_count"),
         F.count_if(has_failed()).alias("error_count"),
@@ -104,6 +110,10 @@ def batch_spans(spans: DataFrame, size: int = BATCH_SIZE, seconds: int = BATCH_S
 
 def batch_logs(records: DataFrame, size: int = BATCH_SIZE, seconds: int = BATCH_SECONDS) -> DataFrame:
     """Messages of one service's log records by their own time. A service has one `resource` map."""
+    return cut_batches(records, "ts", ["service_name"], ["severity_number"], _log_messages, size, seconds)
+
+
+def _log_messages(placed: DataFrame) -> DataFrame:
     record = _object(
         timeUnixNano=_int64(to_nanos("ts")),
         severityNumber="severity_number",
@@ -113,7 +123,6 @@ def batch_logs(records: DataFrame, size: int = BATCH_SIZE, seconds: int = BATCH_
         spanId="span_id",
         attributes=attribute_list("attributes"),
     )
-    placed = cut_batches(records, "ts", ["service_name"], ["severity_number"], size, seconds)
     in_order = F.sort_array(F.collect_list(_object(place="place", record=record)))["record"]
     scopes = F.array(_object(scope=_object(name=F.lit(OWN_SCOPE)), logRecords=in_order))
     return placed.groupBy("service_name", *BATCH_KEY).agg(

@@ -15,9 +15,11 @@ from signalyard.functions.clock import (
     first_step,
     floor_time,
     from_nanos,
+    instant,
     nanos_of,
     steps_covering,
     to_nanos,
+    utc_day,
 )
 from signalyard.functions.columns import non_empty, or_empty, with_columns_once
 from signalyard.functions.labels import clean_name, json_label, labels_of, parse_labels, set_labels, settle_clashes
@@ -50,6 +52,8 @@ def normalize_logs(calls: DataFrame) -> DataFrame:
         }
     )
     attributes = {"nestjs.context": non_empty("context"), "trace_id": F.col("trace_id"), "span_id": F.col("span_id")}
+    # The console shows a logged object by its type alone; only the body has its content.
+    shown = F.when(F.col("message").isNull() & F.col("payload").isNotNull(), "[object Object]").otherwise(F.col("text"))
     return prepared.select(
         "ts",
         "service_name",
@@ -59,7 +63,7 @@ def normalize_logs(calls: DataFrame) -> DataFrame:
         "trace_id",
         "span_id",
         labels_of(attributes).alias("attributes"),
-        format_log_line("severity_text", "context", "text").alias("console_line"),
+        format_log_line("severity_text", "context", shown).alias("console_line"),
     )
 
 
@@ -123,7 +127,13 @@ def select_logs(
     start: datetime | None = None,
     end: datetime | None = None,
 ) -> DataFrame:
-    """The records that meet every given condition; own times are selected in [start, end)."""
+    """The records that meet every given condition; own times are selected in [start, end).
+
+    Records from a store have a `day`, which is filtered on too, so that other days are never opened.
+    """
+    if "day" in records.columns:
+        first, last = (utc_day(instant(moment)) if moment else F.col("day") for moment in (start, end))
+        records = records.where(F.col("day").between(first, last))
     if service is not None:
         records = records.where(F.col("service_name") == service)
     if min_severity is not None:
@@ -224,16 +234,17 @@ def reject_old_logs(records: DataFrame, max_age_seconds: int = MAX_AGE_SECONDS)
     return aged.where(~F.col("is_too_old")), aged.where("is_too_old")
 
 
-def error_spikes(records: DataFrame, baseline_minutes: int = 10, factor: int = 3, min_errors: int = 3) -> DataFrame:
-    """Errors per service and minute of arrival, against the mean of the clock minutes just before.
+def error_spikes(records: DataFrame, **rule: int) -> DataFrame:
+    """The `spike_minutes`, by its `rule`, of the errors per service and minute of arrival."""
+    minutes = records.where(is_error()).groupBy("service_name", floor_time("arrival_ts", MINUTE).alias("minute_start"))
+    return spike_minutes(minutes.agg(F.count("*").alias("errors")), **rule)
+
+
+def spike_minutes(per_minute: DataFrame, baseline_minutes: int = 10, factor: int = 3, min_errors: int = 3) -> DataFrame:
+    """Hold the `errors` of each service and `minute_start` against the mean of the clock minutes just before.
 
     The window runs over one count per minute, so a busy service costs it no more than a quiet one.
     """
-    per_minute = (
-        records.where(is_error())
-        .groupBy("service_name", floor_time("arrival_ts", MINUTE).alias("minute_start"))
-        .agg(F.count("*").alias("errors"))
-    )
     by_time = Window.partitionBy("service_name").orderBy(F.unix_seconds("minute_start"))
     just_before = F.sum("errors").over(by_time.rangeBetween(-baseline_minutes * MINUTE, -MINUTE))
     errors, earlier = F.col("errors"), F.col("earlier")

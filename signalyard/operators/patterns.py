@@ -1,8 +1,8 @@
 """Learning the recurring patterns of log lines from the lines alone.
 
-Lines are first reduced to their distinct templates, in which words with digits are already
-masked. A word is then found to be a variable if several templates differ in that word only. Such
-templates are matched by a hash of everything else in them, so no two are ever compared.
+Lines are first reduced to their distinct templates, in which a leading trace id is dropped and words
+with digits are masked. A word is then found to be a variable if several templates differ in that
+word only. Such templates are matched by a hash of everything else in them, so no two are ever compared.
 """
 
 from __future__ import annotations
@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.clock import MINUTE, floor_time
-from signalyard.functions.columns import or_empty
-from signalyard.functions.lines import line_template
+from signalyard.functions.columns import ColumnOrName, or_empty
+from signalyard.functions.lines import line_template, without_trace_prefix
 from signalyard.functions.severity import is_error
-from signalyard.operators.logs import error_spikes
+from signalyard.operators.logs import spike_minutes
 from signalyard.operators.skew import join_on
 from signalyard.sources.scratch import materialize
 
@@ -24,6 +24,8 @@ WILDCARD = "#"
 _WORD_CHARACTERS = r"\p{L}\p{M}\p{N}" + WILDCARD
 _TOKEN = f"[{_WORD_CHARACTERS}]+|[^{_WORD_CHARACTERS}]+"
 
+_PLACE = ("template_id", "service_name", "minute_start")
+
 
 def learn_patterns(records: DataFrame, min_variants: int = 4) -> DataFrame:
     """The `pattern` of each `template_id`: its template with a wildcard for every variable word.
@@ -31,7 +33,7 @@ def learn_patterns(records: DataFrame, min_variants: int = 4) -> DataFrame:
     A place is variable once `min_variants` different words were seen in it. Merging can reveal
     further variables, so it is repeated until the number of patterns stops falling.
     """
-    templates = records.select(line_template(or_empty("body")).alias("pattern")).distinct()
+    templates = records.select(_template().alias("pattern")).distinct()
     learned = materialize(templates.withColumn("template_id", _text_id("pattern")))
     patterns, patterns_before = learned.count(), None
     while patterns != patterns_before:
@@ -82,38 +84,56 @@ def _tokens() -> Column:
 
 def assign_patterns(records: DataFrame, learned: DataFrame) -> DataFrame:
     """Add each record's `pattern` and `pattern_id`. An unseen template is a pattern of its own."""
-    templated = records.withColumn("template", line_template(or_empty("body")))
+    templated = records.withColumn("template", _template())
     matched = join_on(templated.withColumn("template_id", _text_id("template")), learned, ["template_id"])
     assigned = matched.withColumn("pattern", F.coalesce("pattern", "template")).drop("template", "template_id")
     return assigned.withColumn("pattern_id", _text_id("pattern"))
 
 
-def flag_new_patterns(assigned: DataFrame) -> DataFrame:
-    """Add `in_incident` and `is_new_in_incident` to records that have a `pattern_id`.
+def flag_new_patterns(records: DataFrame, learned: DataFrame) -> DataFrame:
+    """`assign_patterns`, plus `in_incident` and `is_new_in_incident`. The records go through a single join.
 
     An incident is a minute of arrival in which the record's service had an error spike. A pattern
     is new in it if that service had never logged the pattern in an earlier minute.
     """
-    timed = assigned.withColumn("minute_start", floor_time("arrival_ts", MINUTE))
-    debuts = timed.groupBy("pattern_id", "service_name").agg(F.min("minute_start").alias("first_minute"))
-    incidents = error_spikes(assigned).where("is_spike").select("service_name", "minute_start", "is_spike")
-    dated = join_on(timed, debuts, ["pattern_id", "service_name"])
-    in_incident = F.col("is_spike").isNotNull()
-    return join_on(dated, incidents, ["minute_start", "service_name"]).select(
-        *assigned.columns,
-        in_incident.alias("in_incident"),
-        (in_incident & (F.col("minute_start") == F.col("first_minute"))).alias("is_new_in_incident"),
-    )
+    flags = _judge_minutes(records, learned).drop("lines", "errors")
+    flagged = join_on(_placed(records), flags, _PLACE).withColumn("pattern", F.coalesce("pattern", _template()))
+    pattern_id = _text_id("pattern").alias("pattern_id")
+    return flagged.select(*records.columns, "pattern", pattern_id, "in_incident", "is_new_in_incident")
 
 
-def new_patterns_by_incident(flagged: DataFrame) -> DataFrame:
-    """One row per incident and pattern that was new in it, from the rows of `flag_new_patterns`."""
+def new_patterns_by_incident(records: DataFrame, learned: DataFrame) -> DataFrame:
+    """One row per incident and pattern that was new in it. Of the lines, only an example each is shuffled."""
+    new = _judge_minutes(records, learned).where("is_new_in_incident")
+    examples = _placed(records).groupBy(*_PLACE).agg(F.min("body").alias("body"))
     return (
-        flagged.where("is_new_in_incident")
-        .groupBy("service_name", floor_time("arrival_ts", MINUTE).alias("minute_start"), "pattern")
-        .agg(F.count("*").alias("lines"), F.count_if(is_error()).alias("errors"), F.min("body").alias("example"))
+        join_on(new, examples, _PLACE, "inner")
+        .groupBy("service_name", "minute_start", F.coalesce("pattern", _template()).alias("pattern"))
+        .agg(F.sum("lines").alias("lines"), F.sum("errors").alias("errors"), F.min("body").alias("example"))
+    )
+
+
+def _judge_minutes(records: DataFrame, learned: DataFrame) -> DataFrame:
+    """Counts, the learned `pattern` if any, and both flags for each template, service and minute."""
+    totals = F.count("*").alias("lines"), F.count_if(is_error()).alias("errors")
+    counts = materialize(_placed(records).groupBy(*_PLACE).agg(*totals))
+    minute = ["service_name", "minute_start"]
+    incidents = spike_minutes(counts.groupBy(*minute).agg(F.sum("errors").alias("errors"))).select(*minute, "is_spike")
+    named = join_on(counts, learned, ["template_id"]).withColumn("kind", F.coalesce(_text_id("pattern"), "template_id"))
+    debuts = named.groupBy("kind", "service_name").agg(F.min("minute_start").alias("first_minute"))
+    is_new = F.col("is_spike") & (F.col("minute_start") == F.col("first_minute"))
+    return join_on(join_on(named, debuts, ["kind", "service_name"]), incidents, minute).select(
+        *counts.columns, "pattern", F.col("is_spike").alias("in_incident"), is_new.alias("is_new_in_incident")
     )
 
 
-def _text_id(text: str) -> Column:
+def _placed(records: DataFrame) -> DataFrame:
+    return records.withColumns({"template_id": _text_id(_template()), "minute_start": floor_time("arrival_ts", MINUTE)})
+
+
+def _template() -> Column:
+    return line_template(without_trace_prefix(or_empty("body")))
+
+
+def _text_id(text: ColumnOrName) -> Column:
     return F.md5(text)

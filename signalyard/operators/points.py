@@ -14,7 +14,7 @@ from signalyard.functions.columns import ColumnOrName, column, is_finite, lookup
 from signalyard.functions.labels import clean_name, label_text, set_labels, settle_clashes
 from signalyard.operators.chunks import Grid
 from signalyard.operators.series import LOOKBACK_SECONDS, instant_vector, range_vector
-from signalyard.operators.skew import exact_percentiles, has_hot_group, sketched_percentiles
+from signalyard.operators.skew import HotGroups, exact_percentiles, sketched_percentiles
 
 PROCESS = ("service_name", "instance_id")
 EXPORT_SECONDS = 10
@@ -77,9 +77,8 @@ def interval_percentiles(delays: DataFrame, export_seconds: int = EXPORT_SECONDS
     keys = [*PROCESS, "ts"]
     readings = delays.where(F.col("delay_ns") >= 0).withColumn("ts", ceil_time("ts", export_seconds))
     quantiles = {"p50_seconds": 0.5, "p99_seconds": 0.99}
-    in_nanos = exact_percentiles(
-        readings, keys, "delay_ns", quantiles, F.count("*").alias("readings"), hot=has_hot_group(readings, keys)
-    )
+    hot = HotGroups.among(readings.select(*keys))
+    in_nanos = exact_percentiles(readings, keys, "delay_ns", quantiles, F.count("*").alias("readings"), hot=hot)
     return in_nanos.withColumns({name: F.col(name) / NANOS for name in quantiles})
 
 

@@ -13,11 +13,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalyard.functions.clock import MICROS, MINUTE
+from signalyard.functions.clock import MICROS, MINUTE, floor_time
 from signalyard.functions.columns import ColumnOrName, divide, is_finite, or_empty
 from signalyard.functions.labels import json_label, parse_labels, sorted_entries
 from signalyard.operators.chunks import LABEL_FORMS, SERIES_KEYS, Grid, Ranges, label_forms, pack_series
-from signalyard.operators.skew import join_on, number_rows
+from signalyard.operators.skew import HotGroups, join_on, number_rows
 
 LOOKBACK_SECONDS = 5 * MINUTE
 COUNTER_SUFFIXES = ("_total", "_count", "_sum", "_bucket")
@@ -61,7 +61,12 @@ def instant_vector(
 ) -> DataFrame:
     """Each series' latest sample in (eval_ts - lookback, eval_ts], with its `sample_ts`."""
     ranges = Ranges(grid, lookback_seconds)
-    return ranges.each(ranges.index(samples, keys)).selectExpr(
+    return chunk_readings(ranges.pack(samples, keys), ranges, keys)
+
+
+def chunk_readings(chunks: DataFrame, ranges: Ranges, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """`instant_vector` of samples that are packed already."""
+    return ranges.each(ranges.index(chunks)).selectExpr(
         *keys, *LABEL_FORMS, "eval_ts", "timestamp_micros(times[hi]) AS sample_ts", "values[hi] AS value"
     )
 
@@ -69,7 +74,7 @@ def instant_vector(
 def range_vector(samples: DataFrame, grid: Grid, range_seconds: int, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Each series' `values` in (eval_ts - range, eval_ts], oldest first; no row if there are none."""
     ranges = Ranges(grid, range_seconds)
-    return ranges.each(ranges.index(samples, keys)).selectExpr(
+    return ranges.each(ranges.index(ranges.pack(samples, keys))).selectExpr(
         *keys, *LABEL_FORMS, "eval_ts", "slice(values, lo + 1, hi - lo + 1) AS values"
     )
 
@@ -95,9 +100,13 @@ def counter_rate(samples: DataFrame, grid: Grid = Grid(), range_seconds: int = M
     1.1 gaps or more away, and never back beyond the time at which the counter would have been zero.
     """
     ranges = Ranges(grid, range_seconds)
-    indexed = _with_losses(ranges.index(samples.where(is_finite("value"))), ranges)
+    return chunk_rates(ranges.pack(samples.where(is_finite("value"))), ranges)
+
+
+def chunk_rates(chunks: DataFrame, ranges: Ranges) -> DataFrame:
+    """`counter_rate` of finite samples that are packed already."""
     measured = (
-        ranges.each(indexed)
+        ranges.each(_with_losses(ranges.index(chunks), ranges))
         .where("hi > lo")
         .selectExpr(
             *SERIES,
@@ -105,7 +114,7 @@ def counter_rate(samples: DataFrame, grid: Grid = Grid(), range_seconds: int = M
             "values[lo] AS opening",
             "values[hi] - values[lo] + coalesce(lost[tick_number], 0) AS increase",
             "times[hi] - times[lo] AS span",
-            f"times[lo] - (at - {range_seconds * MICROS}) AS head",
+            f"times[lo] - (at - {ranges.seconds * MICROS}) AS head",
             "at - times[hi] AS tail",
             "hi - lo AS gaps",
         )
@@ -113,7 +122,7 @@ def counter_rate(samples: DataFrame, grid: Grid = Grid(), range_seconds: int = M
     head, tail = (f"if({edge} * gaps * 10 >= span * 11, span / gaps / 2, {edge})" for edge in ("head", "tail"))
     back_to_zero = "if(increase > 0 AND opening >= 0, span * opening / increase, NULL)"
     covered = f"span + least({head}, {back_to_zero}) + {tail}"
-    return measured.selectExpr(*SERIES, "eval_ts", f"increase * ({covered}) / span / {range_seconds} AS value")
+    return measured.selectExpr(*SERIES, "eval_ts", f"increase * ({covered}) / span / {ranges.seconds} AS value")
 
 
 def _with_losses(indexed: DataFrame, ranges: Ranges) -> DataFrame:
@@ -183,10 +192,15 @@ def divide_vectors(dividends: DataFrame, divisors: DataFrame) -> DataFrame:
     return pairs.select("service_name", *LABEL_FORMS, "eval_ts", quotient.alias("value"))
 
 
-def rank_series(vector: DataFrame, hot: bool) -> DataFrame:
-    """Add `rank` within each instant: greatest value first, NaN last, ties by service and labels.
+def rank_series(samples: DataFrame, grid: Grid = Grid()) -> DataFrame:
+    """Each series' reading with its `rank` at that instant: greatest first, NaN last, ties by service and labels.
 
-    `hot` says that one instant can have more series than one task should sort.
+    An instant has no more series than its own and the previous lookback period have samples. So counting
+    those tells, without reading labels, which instants one task should not sort.
     """
+    periods = F.array(*(F.unix_seconds(floor_time("ts", LOOKBACK_SECONDS)) + later for later in (0, LOOKBACK_SECONDS)))
+    hot = HotGroups.among(samples.select(F.explode(periods).alias("period")))
+    period = F.unix_seconds(floor_time("eval_ts", LOOKBACK_SECONDS)).alias("period")
+    readings = instant_vector(samples, grid).select("eval_ts", "service_name", "label_text", "value", period)
     order = [F.isnan("value"), F.desc("value"), "service_name", "label_text"]
-    return number_rows(vector.select("eval_ts", "service_name", "label_text", "value"), ["eval_ts"], order, "rank", hot)
+    return hot.apart(readings, lambda some, is_hot: number_rows(some, ["eval_ts"], order, "rank", is_hot)).drop("period")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from signalyard.sources.scratch import materialize
 # The most rows of one group that a single task is asked to put in order.
 GROUP_LIMIT_SETTING = "spark.signalyard.maxRowsPerGroup"
 DEFAULT_GROUP_LIMIT = 500_000
+MAX_LISTED_GROUPS = 10_000
 
 # Sketched percentiles are off by at most one part in this many of the rank.
 SKETCH_ACCURACY = 2000
@@ -30,15 +32,34 @@ def join_on(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str =
     return rows.join(lookup.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
-def has_hot_group(rows: DataFrame, keys: Sequence[ColumnOrName]) -> bool:
-    """Whether some group is too large for one task. Runs a count that shuffles only key hashes."""
-    limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    sizes = rows.groupBy(F.xxhash64(*keys)).count()
-    return not sizes.where(F.col("count") > limit).isEmpty()
+@dataclass(frozen=True)
+class HotGroups:
+    """The groups by `keys` that are too large for one task, as the hashes of their keys.
+
+    None stands for more than `MAX_LISTED_GROUPS` of them. Then all rows are treated as hot.
+    """
+
+    keys: Sequence[str]
+    hashes: Sequence[int] | None = ()
+
+    @classmethod
+    def among(cls, keyed: DataFrame) -> HotGroups:
+        """Count a table that has only the key columns. Nothing but their hashes is shuffled."""
+        limit = int(keyed.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
+        sizes = keyed.groupBy(F.xxhash64(*keyed.columns).alias("hash")).count()
+        large = sizes.where(F.col("count") > limit).sort("hash").take(MAX_LISTED_GROUPS + 1)
+        return cls(keyed.columns, [row.hash for row in large] if len(large) <= MAX_LISTED_GROUPS else None)
+
+    def apart(self, rows: DataFrame, compute: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+        """`compute(rows, is_hot)` for the ordinary and the hot groups, so that only these pay for being split."""
+        if not self.hashes:
+            return compute(rows, self.hashes is None)
+        is_hot = F.xxhash64(*self.keys).isin(*self.hashes)
+        return compute(rows.where(~is_hot), False).unionByName(compute(rows.where(is_hot), True))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str, hot: bool) -> DataFrame:
-    """Number each group's rows from 1. `hot` says that some group is too large for one task."""
+    """Number each group's rows from 1. `hot` says that the groups are too large for one task."""
     if not hot:
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))
     sliced = _sorted_slices(rows, keys, order)
@@ -66,25 +87,28 @@ def max_before(
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], *others: Column, hot: bool
+    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], *others: Column, hot: HotGroups
 ) -> DataFrame:
     """Per group, the aggregates `others` and each named quantile of a non-null `value`.
 
     Quantile q lies at position q * (n - 1) of the sorted values, interpolated linearly. Spark's
-    `percentile` holds a whole group in memory, so hot input is ranked across tasks instead.
+    `percentile` holds a whole group in memory, so hot groups are ranked across tasks instead.
     """
-    if not hot:
-        found = F.percentile(value, list(quantiles.values()))
-        return rows.groupBy(*keys).agg(*others, *(found[at].alias(name) for at, name in enumerate(quantiles)))
-    ranked = number_rows(rows, keys, [value], "_rank", hot)
-    sizes = ranked.groupBy(*keys).agg(F.count("*").alias("_size"))
 
     def interpolated(quantile: float) -> Column:
         distance = F.abs(F.col("_rank") - 1 - (F.col("_size") - 1) * quantile)
         return F.sum(F.when(distance < 1, (1 - distance) * F.col(value)))
 
-    estimates = [interpolated(quantile).alias(name) for name, quantile in quantiles.items()]
-    return join_on(ranked, sizes, keys).groupBy(*keys).agg(*others, *estimates)
+    def estimate(some: DataFrame, is_hot: bool) -> DataFrame:
+        if not is_hot:
+            found = F.percentile(value, list(quantiles.values()))
+            return some.groupBy(*keys).agg(*others, *(found[at].alias(name) for at, name in enumerate(quantiles)))
+        ranked = number_rows(some, keys, [value], "_rank", is_hot)
+        sizes = ranked.groupBy(*keys).agg(F.count("*").alias("_size"))
+        estimates = [interpolated(quantile).alias(name) for name, quantile in quantiles.items()]
+        return join_on(ranked, sizes, keys).groupBy(*keys).agg(*others, *estimates)
+
+    return hot.apart(rows, estimate)
 
 
 def sketched_percentiles(value: str, quantiles: Mapping[str, float]) -> list[Column]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from signalyard.functions.clock import MINUTE, NANOS_PER_MILLI, floor_time, from_nanos
 from signalyard.functions.columns import non_empty
 from signalyard.functions.labels import json_label, parse_labels
-from signalyard.operators.skew import exact_percentiles, has_hot_group, join_on, max_before, sketched_percentiles
+from signalyard.operators.skew import HotGroups, exact_percentiles, join_on, max_before, sketched_percentiles
 
 SPAN_KEY = ("trace_id", "span_id")
 SERVER_KIND = 2
@@ -157,24 +157,47 @@ def trace_totals() -> list[Column]:
     ]
 
 
+def trace_entry() -> list[Column]:
+    """The aggregates `root_service` and `root_name`, of the earliest span that names no parent."""
+    entry = F.min(F.when(~names_a_parent(), F.struct("start_ns", "span_id", "service_name", "name")))
+    return [entry["service_name"].alias("root_service"), entry["name"].alias("root_name")]
+
+
 def assemble_traces(received: DataFrame, idle_seconds: int = TRACE_IDLE_SECONDS) -> DataFrame:
     """One row per burst of a trace's arrivals, which ends after more than `idle_seconds` of silence.
 
-    Accepts a table, or a stream with a watermark on `arrival_ts`. Resent spans count again.
+    Resent spans count again.
     """
-    session = F.session_window("arrival_ts", f"{idle_seconds} seconds")
-    sessions = received.groupBy("trace_id", session).agg(*trace_totals())
-    return sessions.select(
-        "trace_id",
-        F.col("session_window.start").alias("first_arrival"),
-        F.col("session_window.end").alias("flush_ts"),
-        *sessions.columns[2:],
-    )
+    return merge_sessions(session_fragments(received, idle_seconds))
+
+
+def session_fragments(received: DataFrame, idle_seconds: int = TRACE_IDLE_SECONDS) -> DataFrame:
+    """Parts of sessions. Arrivals within one idle time cannot be apart, so even a huge trace shrinks to few rows."""
+    flush = F.max("arrival_ts") + F.make_dt_interval(secs=F.lit(idle_seconds))
+    stretches = received.groupBy("trace_id", floor_time("arrival_ts", idle_seconds).alias("stretch"))
+    fragments = stretches.agg(F.min("arrival_ts").alias("first_arrival"), flush.alias("flush_ts"), *trace_totals())
+    return fragments.drop("stretch")
+
+
+def merge_sessions(fragments: DataFrame) -> DataFrame:
+    """Unite the sessions, or parts of sessions, of a trace that overlap or touch."""
+    in_order = Window.partitionBy("trace_id").orderBy("first_arrival")
+    open_until = F.max("flush_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = fragments.withColumn("begins", F.col("first_arrival") > open_until)
+    sessions = marked.withColumn("session", F.count_if("begins").over(in_order)).groupBy("trace_id", "session")
+    totals = {
+        "first_arrival": F.min,
+        "flush_ts": F.max,
+        "span_count": F.sum,
+        "error_count": F.sum,
+        "start_ns": F.min,
+        "end_ns": F.max,
+    }
+    return sessions.agg(*(total(name).alias(name) for name, total in totals.items())).drop("session")
 
 
 def trace_summaries(spans: DataFrame) -> DataFrame:
     """Each trace's entry span, length, and counts of spans, failures, services and orphans."""
-    entry = F.when(~names_a_parent(), F.struct("start_ns", "span_id", "service_name", "name"))
     summaries = (
         with_parent(spans)
         .groupBy("trace_id")
@@ -182,13 +205,13 @@ def trace_summaries(spans: DataFrame) -> DataFrame:
             *trace_totals(),
             F.count_distinct("service_name").alias("service_count"),
             F.count_if(names_a_parent() & ~F.col("has_parent")).alias("orphan_count"),
-            F.min(entry).alias("entry"),
+            *trace_entry(),
         )
     )
     return summaries.select(
         "trace_id",
-        F.col("entry.service_name").alias("root_service"),
-        F.col("entry.name").alias("root_name"),
+        "root_service",
+        "root_name",
         "start_ns",
         duration_ns().alias("duration_ns"),
         "span_count",
@@ -218,7 +241,7 @@ def route_health(received: DataFrame) -> DataFrame:
         F.count_if(has_failed()).alias("errors"),
         F.avg("ms").alias("avg_ms"),
         F.max("ms").alias("max_ms"),
-        hot=has_hot_group(received.where(is_request()), ["service_name", minute]),
+        hot=HotGroups.among(received.where(is_request()).select("service_name", minute.alias("minute_start"))),
     )
     return figures.select("service_name", "route", "minute_start", "requests", "errors", "avg_ms", "p95_ms", "max_ms")
 
@@ -267,20 +290,18 @@ def span_self_time(received: DataFrame) -> DataFrame:
             start,
         )
     )
-    family = ["family", "trace_id"]
-    swept = max_before(
-        members,
-        family,
-        [is_head.desc(), start, "reach"],
-        {"swept_to": "reach", "limit": "head_end"},
-        hot=has_hot_group(received, ["trace_id", "parent_span_id"]),
-    )
+    family, order = ["family", "trace_id"], [is_head.desc(), start, "reach"]
     newly_covered = F.greatest(F.least("reach", "limit") - F.greatest(start, "swept_to"), F.lit(0))
-    families = swept.groupBy(*family).agg(
-        F.first("head", ignorenulls=True).alias("head"),
-        F.count_if(~is_head).alias("children"),
-        F.sum(F.when(F.col("limit").isNotNull(), newly_covered).otherwise(0)).alias("covered_ns"),
-    )
+
+    def sweep(some: DataFrame, is_hot: bool) -> DataFrame:
+        swept = max_before(some, family, order, {"swept_to": "reach", "limit": "head_end"}, is_hot)
+        return swept.groupBy(*family).agg(
+            F.first("head", ignorenulls=True).alias("head"),
+            F.count_if(~is_head).alias("children"),
+            F.sum(F.when(F.col("limit").isNotNull(), newly_covered).otherwise(0)).alias("covered_ns"),
+        )
+
+    families = HotGroups.among(received.select("parent_span_id", "trace_id").toDF(*family)).apart(members, sweep)
     return families.where(F.col("head").isNotNull()).select(
         "trace_id",
         F.col("family").alias("span_id"),

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.functions.clock import from_nanos, instant, nanos_of, to_nanos, utc_day
+from signalyard.functions.clock import EPOCH, from_nanos, instant, nanos_of, to_nanos, utc_day
 from signalyard.operators.logs import STREAM_LABELS, reject_old_logs, with_stream_labels
 from signalyard.operators.skew import join_on
 from signalyard.operators.spans import SPAN_KEY, first_arrivals
@@ -56,39 +57,59 @@ LANDED_SPANS = Signal(schemas.SPANS, "arrival_ts")
 
 
 class SignalStore(Store):
-    """All columns of a signal, divided by its time."""
+    """All columns of a signal, divided first by the columns in `sections` and then by its time.
 
-    def __init__(self, spark: SparkSession, path: str, signal: Signal, periods: Periods = DAYS) -> None:
-        super().__init__(spark, path, f"{signal.schema}, {periods.schema}", periods.names)
+    Further options are those of `Store`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        signal: Signal,
+        periods: Periods = DAYS,
+        sections: Sequence[str] = (),
+        **options: object,
+    ) -> None:
+        super().__init__(spark, path, f"{signal.schema}, {periods.schema}", (*sections, *periods.names), **options)
         self.signal = signal
         self.periods = periods
 
+    def dated(self, rows: DataFrame) -> DataFrame:
+        """The rows with the columns of their period. Those without a time share the period of the epoch."""
+        return rows.withColumns(self.periods.columns(F.coalesce(self.signal.timestamp(), instant(EPOCH))))
 
-def store_signal(store: SignalStore, rows: DataFrame, load: Load) -> None:
+
+def store_signal(store: SignalStore, rows: DataFrame, load: Load, marks: Mapping[str, int] | None = None) -> None:
     """Add the rows, each to its own period. Storing the same load again adds nothing.
 
     Telemetry comes roughly in order of time, so each task writes to few periods without a shuffle.
     """
-    store.write(rows.withColumns(store.periods.columns(store.signal.timestamp())), load)
+    store.append(store.dated(rows), load, marks=marks)
 
 
-def scan_signal(store: SignalStore, start: datetime, end: datetime) -> DataFrame:
-    """The rows with a time in [start, end). Only the periods that overlap the range are opened."""
-    periods = store.periods
-    overlapping = [name for name in store.partitions() if periods.start_of(name) < end and start < periods.end_of(name)]
-    return store.read(overlapping).where(~store.signal.is_before(start) & store.signal.is_before(end))
+def periods_between(store: SignalStore, start: datetime | None, end: datetime | None) -> list[str]:
+    """The stored partitions that overlap [start, end), where None is no bound."""
+    return [
+        name
+        for name in store.partitions()
+        if (end is None or store.periods.start_of(name) < end) and (start is None or start < store.periods.end_of(name))
+    ]
 
 
-def newest_period(store: SignalStore) -> DataFrame:
-    """The rows of the latest period that has any."""
-    return store.read(sorted(store.partitions(), key=store.periods.start_of)[-1:])
+def scan_signal(store: SignalStore, start: datetime | None, end: datetime | None, section: str = "") -> DataFrame:
+    """The rows with a time in [start, end). Only the periods of the `section` that overlap the range are opened."""
+    rows = store.read([name for name in periods_between(store, start, end) if name.startswith(section)])
+    if start is not None:
+        rows = rows.where(~store.signal.is_before(start))
+    return rows if end is None else rows.where(store.signal.is_before(end))
 
 
 def apply_retention(store: SignalStore, now: datetime, days: int = RETENTION_DAYS) -> None:
     """Expire the rows from more than `days` before `now`, in one step.
 
     Earlier periods are dropped unread and later ones are not touched; only the cutoff's own period
-    is rewritten. Expired files that another run wrote are left in `store.unused_folders()`.
+    is rewritten. Expired files that another process wrote are left in `store.unused_folders()`.
     """
     cutoff = now - timedelta(days=days)
     expiring = [name for name in store.partitions() if store.periods.start_of(name) < cutoff]
@@ -97,8 +118,16 @@ def apply_retention(store: SignalStore, now: datetime, days: int = RETENTION_DAY
     store.free_space()
 
 
+def upkeep(store: SignalStore, now: datetime, days: int | None = None) -> None:
+    """Expire what is older than `days`, if that is given, and compact every period that has changed."""
+    if days is not None:
+        apply_retention(store, now, days)
+    store.compact()
+    store.free_space()
+
+
 def log_entry_store(spark: SparkSession, path: str) -> Store:
-    return Store(spark, path, LOG_ENTRIES, DAYS.names, sort_by=(*STREAM_LABELS, "ts_ns"))
+    return Store(spark, path, LOG_ENTRIES, DAYS.names, sort_by=(*STREAM_LABELS, "ts_ns"), combine=_count_copies)
 
 
 def merge_log_entries(store: Store, records: DataFrame, load: Load) -> None:
@@ -111,15 +140,15 @@ def merge_log_entries(store: Store, records: DataFrame, load: Load) -> None:
     entries = with_stream_labels(young).withColumns(
         {"day": utc_day(LOGS.timestamp()), "copies": F.lit(1), "first_arrival": arrival, "last_arrival": arrival}
     )
+    store.merge(_count_copies(entries), load)
 
-    def combine(copies: DataFrame) -> DataFrame:
-        return copies.groupBy("ts_ns", *STREAM_LABELS, "line", "day").agg(
-            F.sum("copies").alias("copies"),
-            F.min("first_arrival").alias("first_arrival"),
-            F.max("last_arrival").alias("last_arrival"),
-        )
 
-    store.merge(combine(entries), load, combine)
+def _count_copies(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("ts_ns", *STREAM_LABELS, "line", "day").agg(
+        F.sum("copies").alias("copies"),
+        F.min("first_arrival").alias("first_arrival"),
+        F.max("last_arrival").alias("last_arrival"),
+    )
 
 
 def compacted_span_store(spark: SparkSession, path: str) -> Store:

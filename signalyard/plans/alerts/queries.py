@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.functions.clock import to_nanos
 from signalyard.operators import alerts
+from signalyard.sources.console import TextOutput
 from signalyard.sources.endpoints import PushTarget, accepting_endpoint, unreliable_endpoint
 from signalyard.sources.scratch import output_folder
 from signalyard.sources.store import Store
 from signalyard.sources.tables import folder_load, read_table, table_feed, table_path
 from signalyard.sources.topics import FolderTopic
-from signalyard.streaming import alerting
+from signalyard.streaming import alerting, watching
 from signalyard.streaming.runner import Mode, Runner, has_settled
 
 
@@ -50,9 +53,9 @@ def wall_clock_error_alerts(spark: SparkSession, data_dir: str, *, out_dir: str
 def metric_batch_counts(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Stream the metric topic and report the sound and malformed batches of every ten seconds."""
     runner = Runner.for_replay(spark, out_dir)
-    path = f"{runner.folder}/lines"
-    runner.wait(alerting.start_metric_counts(runner, table_feed(data_dir, "metric_messages"), path))
-    return spark.read.schema(alerting.METRIC_LINES).json(path).select("window_start", "label", "count", "line")
+    output = TextOutput(f"{runner.folder}/printed")
+    runner.wait(alerting.start_metric_counts(runner, table_feed(data_dir, "metric_messages"), output))
+    return _metric_lines(spark, output).select("window_start", "label", "count", "line")
 
 
 def forward_alerts(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
@@ -78,16 +81,17 @@ def telemetry_stream_job(spark: SparkSession, data_dir: str, *, out_dir: str = "
     """Run all three alerting streams together and list every record that reached one of their outputs."""
     runner = Runner.for_replay(spark, out_dir)
     topic = FolderTopic(f"{runner.folder}/alerts", archive=table_path(data_dir, "alert_messages"))
+    output = TextOutput(f"{runner.folder}/printed")
     settings = alerting.AlertingSettings(
         metrics=table_feed(data_dir, "metric_messages"),
         logs=table_feed(data_dir, "log_messages"),
         alert_topic=topic,
         deliveries_path=f"{runner.folder}/deliveries",
-        metric_lines_path=f"{runner.folder}/lines",
+        output=output,
         target=PushTarget(endpoint=accepting_endpoint),
     )
     alerting.run_alerting(runner, settings)
-    lines = spark.read.schema(alerting.METRIC_LINES).json(settings.metric_lines_path)
+    lines = _metric_lines(spark, output)
     deliveries = spark.read.schema(alerting.DELIVERIES).parquet(settings.deliveries_path)
     return (
         deliveries.where(F.col("outcome") == "OK")
@@ -97,6 +101,29 @@ def telemetry_stream_job(spark: SparkSession, data_dir: str, *, out_dir: str = "
     )
 
 
+def write_console(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
+    """Print metric window counts, every delivery's status and all received spans, and read the output back."""
+    runner = Runner.for_replay(spark, out_dir)
+    output, deliveries = TextOutput(f"{runner.folder}/printed"), f"{runner.folder}/deliveries"
+    target = PushTarget(endpoint=unreliable_endpoint)
+    runner.run(
+        [
+            partial(alerting.start_metric_counts, runner, table_feed(data_dir, "metric_messages"), output),
+            partial(alerting.start_forwarder, runner, table_feed(data_dir, "alert_messages"), target, deliveries),
+            partial(watching.start_span_report, runner, table_feed(data_dir, "span_messages"), output),
+        ],
+        [partial(watching.start_delivery_report, runner, alerting.delivery_feed(runner, deliveries), output)],
+    )
+    return output.read(spark, watching.ENTRIES)
+
+
+def _metric_lines(spark: SparkSession, output: TextOutput) -> DataFrame:
+    """The line that stands for each window and label."""
+    printed = output.read(spark, alerting.METRIC_LINES).where(F.col("label").isNotNull())
+    return alerts.format_metric_lines(alerts.final_totals(printed))
+
+
 def _published_alerts(messages: DataFrame) -> DataFrame:
-    parsed = messages.withColumn("alert", F.from_json("value", alerts.ALERT_SCHEMA))
-    return parsed.select("alert.*", F.col("value").alias("message"))
+    """The alert that stands for each window."""
+    parsed = messages.select(F.from_json("value", alerts.ALERT_SCHEMA).withField("message", F.col("value")).alias("alert"))
+    return parsed.groupBy("alert.ts").agg(F.max("alert").alias("alert")).select("alert.*")

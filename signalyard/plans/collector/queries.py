@@ -13,8 +13,9 @@ from signalyard.operators import export, ingest, logs, points, validation
 from signalyard.sources.scratch import output_folder
 from signalyard.sources.store import save_table
 from signalyard.sources.tables import folder_load, read_table, table_feed
-from signalyard.sources.topics import FolderTopic
+from signalyard.sources.topics import Feed, FolderTopic
 from signalyard.streaming import routing
+from signalyard.streaming.collector import Collector
 from signalyard.streaming.runner import Runner
 
 SIGNAL_TABLES = {"logs": "log_messages", "metrics": "metric_messages", "traces": "span_messages"}
@@ -68,14 +69,21 @@ def rejected_messages(spark: SparkSession, data_dir: str, *, out_dir: str = "")
 def route_signals(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Deliver each export to both destinations of its signal, and list what every destination holds."""
     runner = Runner.for_replay(spark, out_dir)
-    path = f"{runner.folder}/destinations"
-    feeds = {signal: table_feed(data_dir, table) for signal, table in SIGNAL_TABLES.items()}
-    runner.wait(routing.start_router(runner, feeds, path))
+    destinations = routing.Destinations(f"{runner.folder}/destinations")
+    runner.wait(routing.start_router(runner, _feeds(data_dir), destinations))
     size = F.coalesce(F.octet_length("value"), F.lit(0)).cast("bigint")
-    routed = spark.read.schema(routing.ROUTED_MESSAGES).parquet(path)
+    routed = reduce(DataFrame.unionByName, (destinations.read(spark, name) for name in destinations.names()))
     return routed.select("signal", "message_id", "destination", "arrival_ts", size.alias("bytes"))
 
 
+def collector_to_stores_job(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
+    """Route raw exports to topics and stores, raise and store alerts, and count what reached every end."""
+    runner = Runner.for_replay(spark, out_dir)
+    collector = Collector(_feeds(data_dir), f"{runner.folder}/outputs")
+    collector.run(runner)
+    return collector.account(spark)
+
+
 def drop_redelivered_messages(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Pass each distinct message of the log topic on once, so that later counts see no repeats."""
     runner = Runner.for_replay(spark, out_dir)
@@ -105,6 +113,10 @@ def metric_export_job(spark: SparkSession, data_dir: str, *, out_dir: str = "")
     return _publish(export.batch_metrics(histograms, delays), [*points.PROCESS, "ts"], "ts", data_dir, out_dir)
 
 
+def _feeds(data_dir: str) -> dict[str, Feed]:
+    return {signal: table_feed(data_dir, table) for signal, table in SIGNAL_TABLES.items()}
+
+
 def _file_ingested(ingested: DataFrame, out_dir: str) -> DataFrame:
     """Write the records and the quarantine in one pass, each to its own partition; return the records."""
     outcome = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("quarantined")

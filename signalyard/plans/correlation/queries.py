@@ -65,10 +65,10 @@ def silent_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_logs_with_spans_stream(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Enrich error logs with the span that they were written in, while both signals stream in."""
     runner = Runner.for_replay(spark, out_dir)
-    path = f"{runner.folder}/enriched"
+    enriched = traces.EnrichedErrors(spark, f"{runner.folder}/enriched")
     feeds = table_feed(data_dir, "log_records"), table_feed(data_dir, "spans")
-    runner.wait(traces.start_error_enrichment(runner, *feeds, path))
-    return spark.read.schema(traces.ENRICHED_LOGS).parquet(path)
+    runner.wait(traces.start_error_enrichment(runner, *feeds, enriched))
+    return enriched.read()
 
 
 def service_health_minutes(spark: SparkSession, data_dir: str) -> DataFrame:

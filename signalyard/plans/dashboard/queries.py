@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.operators import dashboard
 from signalyard.sources.tables import read_table, table_feed
-from signalyard.streaming import rollups
+from signalyard.streaming import dashboards
+from signalyard.streaming.metric_store import scrape_store
+from signalyard.streaming.quarantine import quarantine_store
 from signalyard.streaming.runner import Runner
 
 
@@ -72,9 +74,18 @@ def health_dashboard(
 def live_dashboard(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Keep the nine panels current while samples stream in, and return them as last published."""
     runner = Runner.for_replay(spark, out_dir)
-    history = rollups.sample_history(spark, f"{runner.folder}/samples")
-    panels = rollups.panel_store(spark, f"{runner.folder}/panels")
-    runner.wait(rollups.start_live_dashboard(runner, table_feed(data_dir, "metric_samples"), history, panels))
+    history = dashboards.sample_history(spark, f"{runner.folder}/samples")
+    panels = dashboards.panel_store(spark, f"{runner.folder}/panels")
+    runner.wait(dashboards.start_live_dashboard(runner, table_feed(data_dir, "metric_samples"), history, panels))
+    return panels.read()
+
+
+def exports_to_dashboard_job(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
+    """Stream raw metric exports into the series store, and keep the nine panels current from that store."""
+    runner = Runner.for_replay(spark, out_dir)
+    stores = scrape_store(spark, f"{runner.folder}/store"), quarantine_store(spark, f"{runner.folder}/quarantine")
+    panels = dashboards.panel_store(spark, f"{runner.folder}/panels")
+    runner.wait(dashboards.start_export_dashboard(runner, table_feed(data_dir, "metric_messages"), *stores, panels))
     return panels.read()
 
 

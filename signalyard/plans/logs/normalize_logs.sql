@@ -9,5 +9,6 @@ SELECT ts, service_name, (band * 4 - 3)::INT AS severity_number,
        concat('trace_id=' || active || ' ', text) AS body,
        concat_ws(',', 'nestjs.context=' || nullif(context, ''),
                  if(active IS NULL, NULL, 'span_id=' || span_id), 'trace_id=' || active) AS attributes,
-       concat('[', severity_text, '] ', '[' || nullif(context, '') || ']', ' ', text) AS console_line
+       concat('[', severity_text, '] ', '[' || nullif(context, '') || ']', ' ',
+              if(message IS NULL AND payload IS NOT NULL, '[object Object]', text)) AS console_line
 FROM calls

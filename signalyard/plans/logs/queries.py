@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from signalyard.functions.columns import or_empty
 from signalyard.functions.labels import label_text
 from signalyard.operators import logs, patterns
-from signalyard.sources.scratch import materialize
 from signalyard.sources.tables import read_table
 
 
@@ -97,13 +96,13 @@ def noisy_log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_pattern_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the patterns of log lines, assign each line to one, and flag those new during an incident."""
     records = _records(spark, data_dir).select("ts_ns", "arrival_ts", "service_name", "severity_number", "body")
-    assigned = materialize(patterns.assign_patterns(records, patterns.learn_patterns(records)))
-    return patterns.flag_new_patterns(assigned)
+    return patterns.flag_new_patterns(records, patterns.learn_patterns(records))
 
 
-def incident_log_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_log_patterns(spark: SparkSession, data_dir: str, *, table: str = "service_logs") -> DataFrame:
     """List, per error spike, the patterns that its service had never logged before, with an example."""
-    return patterns.new_patterns_by_incident(log_pattern_mining(spark, data_dir))
+    records = read_table(spark, data_dir, table)
+    return patterns.new_patterns_by_incident(records, patterns.learn_patterns(records))
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,14 @@
-WITH processes AS (SELECT DISTINCT labels, tags['exported_instance'] AS instance_id FROM ${series_samples})
-SELECT service_name, instance_id, ts, max(prev_ts) AS last_seen_ts, count(*) AS counters,
-       count(*) FILTER (is_reset) AS reset_counters
-FROM ${counter_deltas} JOIN processes USING (labels)
+WITH readings AS (
+    SELECT *, tags['exported_instance'] AS instance_id,
+           dense_rank() OVER (PARTITION BY service_name, tags['exported_instance'] ORDER BY us) AS scrape
+    FROM ${series_samples}
+    WHERE is_counter AND isfinite(value)
+)
+SELECT now.service_name, now.instance_id, make_timestamp(now.us) AS ts, make_timestamp(earlier.us) AS last_seen_ts,
+       count(*) AS counters, count(*) FILTER (now.value < earlier.value) AS reset_counters
+FROM readings now
+JOIN readings earlier ON earlier.metric = now.metric AND earlier.labels = now.labels AND earlier.scrape = now.scrape - 1
+                     AND earlier.service_name IS NOT DISTINCT FROM now.service_name
+WHERE earlier.value > 0
 GROUP BY ALL
-HAVING reset_counters > 0
+HAVING reset_counters > counters / 2

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.functions.clock import floor_time
 from signalyard.functions.columns import or_empty
 from signalyard.functions.labels import parse_labels
-from signalyard.operators import availability, forecast, intake, points, series
+from signalyard.operators import availability, downsampling, forecast, intake, points, series
 from signalyard.operators.dashboard import HEAP_LIMIT, HEAP_USED, LOOP_DELAY_P99, REQUEST_BUCKETS, REQUEST_COUNT
 from signalyard.operators.histograms import scrape_quantiles
-from signalyard.operators.skew import has_hot_group
+from signalyard.sources.scratch import output_folder
 from signalyard.sources.tables import read_table, table_feed
 from signalyard.streaming import rollups
 from signalyard.streaming.runner import Runner
@@ -102,9 +101,7 @@ def last_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all processes by event loop delay at each instant, worst first."""
-    delays = series.select_series(_samples(spark, data_dir), LOOP_DELAY_P99)
-    hot = has_hot_group(delays, [floor_time("ts", series.LOOKBACK_SECONDS)])
-    ranked = series.rank_series(series.instant_vector(delays), hot)
+    ranked = series.rank_series(series.select_series(_samples(spark, data_dir), LOOP_DELAY_P99))
     return ranked.select("eval_ts", "service_name", _labels(), "value", F.col("rank").cast("int"))
 
 
@@ -150,6 +147,13 @@ def active_series_stream(spark: SparkSession, data_dir: str, *, out_dir: str = "
     return published.read().select("service_name", "hour_start", "samples", "active_series")
 
 
+def downsample_series_job(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
+    """Roll every series up into stored five-minute and hourly summaries, which outlive its raw samples."""
+    store = downsampling.summary_store(spark, output_folder(spark, out_dir))
+    downsampling.store_summaries(store, downsampling.downsample(_samples(spark, data_dir)))
+    return store.read().drop("day")
+
+
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metric_samples")
 

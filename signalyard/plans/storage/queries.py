@@ -13,6 +13,7 @@ from signalyard.operators import logs, storage
 from signalyard.sources.scratch import materialize, output_folder
 from signalyard.sources.store import save_table
 from signalyard.sources.tables import folder_load, read_table, table_feed
+from signalyard.sources.topics import FolderTopic
 from signalyard.streaming import log_store, metric_store, rollups, trace_store
 from signalyard.streaming.quarantine import quarantine_store
 from signalyard.streaming.runner import Runner
@@ -21,9 +22,9 @@ from signalyard.streaming.runner import Runner
 def log_store_job(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Stream log exports into a store by day: flatten, validate, refuse old records and assign labels."""
     runner = Runner.for_replay(spark, out_dir)
-    path = f"{runner.folder}/store"
-    runner.wait(log_store.start_log_store(runner, table_feed(data_dir, "log_messages"), path))
-    return log_store.read_log_store(spark, path).select(
+    store = log_store.line_store(spark, f"{runner.folder}/store")
+    runner.wait(log_store.start_log_store(runner, table_feed(data_dir, "log_messages"), store))
+    return log_store.read_log_store(store).select(
         "message_id", "position", "day", "ts_ns", *logs.STREAM_LABELS, "line", "severity_number", "trace_id"
     )
 
@@ -142,6 +143,52 @@ def service_error_counts_stream(spark: SparkSession, data_dir: str, *, out_dir:
     return counts.read().drop("day")
 
 
+def store_upkeep_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    now: datetime = datetime(2024, 1, 31, 0, 30, tzinfo=UTC),
+    start: datetime = datetime(2024, 1, 28, 12, 0, tzinfo=UTC),
+    end: datetime = datetime(2024, 1, 31, 0, 20, tzinfo=UTC),
+    batches: int = 3,
+    out_dir: str = "",
+) -> DataFrame:
+    """Reopen the log and series stores that the streams wrote, compact them, expire samples and read a range."""
+    runner = Runner.for_replay(spark, out_dir)
+    line_path, scrape_path = f"{runner.folder}/logs", f"{runner.folder}/scrapes"
+    _stream_in_batches(runner, data_dir, batches, line_path, scrape_path)
+    lines, scrapes = log_store.line_store(spark, line_path), metric_store.scrape_store(spark, scrape_path)
+    key = ["signal", "day", "service_name"]
+
+    def count(name: str, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        logged = log_store.read_log_store(lines, start=since, end=until).select(F.lit("logs"), "day", "service_name")
+        sampled = metric_store.stored_samples(scrapes, since, until).select(F.lit("metrics"), utc_day("ts"), key[-1])
+        return logged.union(sampled).toDF(*key).groupBy(*key).count().withColumn("read", F.lit(name))
+
+    before = materialize(count("held"))
+    storage.upkeep(lines, now)
+    storage.upkeep(scrapes, now, storage.RETENTION_DAYS)
+    reads = before.union(count("kept")).union(count("in_range", start, end))
+    counts = reads.groupBy(*key).pivot("read", ["held", "kept", "in_range"]).sum("count").fillna(0)
+    return counts.selectExpr(*key, "kept", "held - kept AS expired", "in_range")
+
+
+def _stream_in_batches(runner: Runner, data_dir: str, batches: int, line_path: str, scrape_path: str) -> None:
+    """Send all recorded logs and metrics through topics to their store jobs, in so many deliveries."""
+    spark = runner.spark
+    topics = {table: FolderTopic(f"{runner.folder}/{table}") for table in ("log_messages", "metric_messages")}
+    lines, scrapes = log_store.line_store(spark, line_path), metric_store.scrape_store(spark, scrape_path)
+    quarantine = quarantine_store(spark, f"{runner.folder}/quarantine")
+    for number in range(batches):
+        for table, topic in topics.items():
+            delivery = read_table(spark, data_dir, table).where(F.pmod(F.xxhash64("message_id"), batches) == number)
+            topic.publish(delivery, folder_load(data_dir, number))
+        runner.wait(
+            log_store.start_log_store(runner, topics["log_messages"], lines),
+            metric_store.start_metric_store(runner, topics["metric_messages"], scrapes, quarantine),
+        )
+
+
 def _stored(
     spark: SparkSession, data_dir: str, out_dir: str, table: str, signal: storage.Signal
 ) -> storage.SignalStore:

@@ -50,9 +50,9 @@ def error_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_traces(spark: SparkSession, data_dir: str, *, out_dir: str = "") -> DataFrame:
     """Gather streaming spans by trace and flush each trace once it has been idle for ten seconds."""
     runner = Runner.for_replay(spark, out_dir)
-    path = f"{runner.folder}/sessions"
-    runner.wait(traces.start_trace_assembly(runner, table_feed(data_dir, "spans"), path))
-    return spark.read.schema(traces.TRACE_SESSIONS).parquet(path)
+    sessions = traces.session_store(spark, f"{runner.folder}/sessions")
+    runner.wait(traces.start_trace_assembly(runner, table_feed(data_dir, "spans"), sessions))
+    return traces.closed_sessions(sessions)
 
 
 def trace_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +110,11 @@ def service_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependencies.clock_skew(_spans(spark, data_dir))
 
 
+def request_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group each endpoint's requests by their way through the services, to show which are common, slow or failing."""
+    return dependencies.request_journeys(_spans(spark, data_dir))
+
+
 def latency_anomalies(
     spark: SparkSession,
     data_dir: str,

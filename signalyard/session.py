@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,13 +30,22 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For a moment, apply those of the settings that the session does not set itself."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
+def overriding_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For a moment, apply the settings whatever the session says."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """For a moment, apply those of the settings that the session does not set itself."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return overriding_settings(spark, unset)

@@ -57,7 +57,8 @@ class PushTarget:
             return "ERROR", None, 0, "not a JSON object"
         try:
             status = int(self.endpoint(self.url, payload, self.timeout_seconds, message_id))
+        except HTTPError as refusal:
+            return "HTTP_ERROR", int(refusal.code), 1, str(refusal.reason)
         except Exception as failure:
-            status = int(failure.code) if isinstance(failure, HTTPError) else None
-            return ("HTTP_ERROR" if status else "ERROR"), status, 1, repr(failure)
+            return "ERROR", None, 1, repr(failure)
         return ("OK" if status // 100 == 2 else "FAIL"), status, 1, None

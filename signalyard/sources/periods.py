@@ -16,7 +16,7 @@ from signalyard.functions.columns import ColumnOrName
 class Periods:
     """Partitions of one UTC `day`, or of one numbered `slot` of that many seconds within a day.
 
-    A stream uses short slots, so that what a micro-batch reads or rewrites stays small.
+    A stream uses short slots, so that a read of the recent past opens little.
     """
 
     seconds: int = DAY

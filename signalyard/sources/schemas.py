@@ -18,6 +18,8 @@ LOG_RECORDS = """
     severity_number int, severity_text string, body string, trace_id string, span_id string,
     attributes string, resource string"""
 
+SERVICE_LOGS = "arrival_ts timestamp, service_name string, severity_number int, body string"
+
 SPANS = """
     trace_id string, span_id string, parent_span_id string, name string, kind int,
     start_ns bigint, end_ns bigint, arrival_ts timestamp, status_code int, status_message string,
@@ -44,6 +46,7 @@ TABLES = {
     "alert_messages": MESSAGES,
     "app_logs": APP_LOGS,
     "log_records": LOG_RECORDS,
+    "service_logs": SERVICE_LOGS,
     "spans": SPANS,
     "metric_points": METRIC_POINTS,
     "metric_samples": METRIC_SAMPLES,

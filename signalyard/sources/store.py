@@ -10,6 +10,9 @@ from __future__ import annotations
 import json
 from collections import deque
 from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import count
+from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +26,33 @@ from signalyard.sources.loads import Load
 # Replaced folders stay for this many further commits, so that reads under way can finish.
 GRACE_COMMITS = 30
 
+# This many appended folders of a partition are merged into one, this many of those again, and so on.
+FAN_IN = 8
+
+# The names of the writes that hold each partition.
+Writes = Mapping[str, Sequence[str]]
+
+
+@dataclass
+class _ThisRun:
+    """What this process has written to one store and since replaced. Nothing else is ever deleted."""
+
+    lock: RLock = field(default_factory=RLock)
+    made: set[str] = field(default_factory=set)
+    replaced: deque[list[str]] = field(default_factory=deque)
+
+
+_this_run: dict[str, _ThisRun] = {}
+
 
 class Store:
-    """A table at `path` with any number of readers and one writer at a time.
+    """A table at `path` with any number of readers and one writing process at a time.
 
     A partition is named like its folder, `day=2024-01-10/slot=9`; its values are dates, integers or
     plain words. Files are sorted by `sort_by`, so that filters on those columns skip row groups.
+
+    With `combine`, each write is a partial result with one row per key, and `combine` unites the rows
+    of several. It is applied on reading to the partitions that compaction has not yet united.
     """
 
     def __init__(
@@ -39,6 +63,7 @@ class Store:
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         write_options: Mapping[str, str] | None = None,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -46,12 +71,26 @@ class Store:
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
         self.write_options = dict(write_options or {})
+        self._combine = combine
         self._files = Files(spark, path)
-        self._made_here: set[str] = set()
-        self._replaced: deque[list[str]] = deque()
+        self._run = _this_run.setdefault(path, _ThisRun())
+        self._last_seen = {"version": 0, "partitions": {}, "loads": {}}
+
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._current()["version"]
+
+    def marks(self) -> dict[str, int]:
+        """The few numbers, such as a stream's clock, that writers have committed together with their rows."""
+        return dict(self._current().get("marks", {}))
+
+    def mark(self, marks: Mapping[str, int]) -> None:
+        """Commit marks without any rows."""
+        with self._run.lock:
+            self._commit({}, {}, marks=marks)
 
     def partitions(self) -> list[str]:
-        return sorted(self._current()["partitions"])
+        return sorted(self._writes())
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong in."""
@@ -60,105 +99,145 @@ class Store:
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that now hold the given partitions, or the whole table."""
-        return [
-            self._folder(write, partition)
-            for partition, writes in self._current()["partitions"].items()
-            if partitions is None or partition in partitions
-            for write in writes
-        ]
+        return self._folders(self._writes(partitions))
 
     def has(self, load: Load) -> bool:
         return self._current()["loads"].get(load.writer, -1) >= load.sequence
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or only the given partitions; the others are not even listed."""
-        return self._read_folders(self.folders(partitions))
+        chosen = self._writes(partitions)
+        divided = {name: writes for name, writes in chosen.items() if self._combine and len(writes) > 1}
+        whole = self._read({name: writes for name, writes in chosen.items() if name not in divided})
+        return whole.unionByName(self._combine(self._read(divided))) if divided else whole
 
-    def write(self, rows: DataFrame, load: Load | None = None, replacing: Collection[str] = ()) -> None:
+    def write(
+        self,
+        rows: DataFrame,
+        load: Load | None = None,
+        replacing: Collection[str] = (),
+        marks: Mapping[str, int] | None = None,
+    ) -> None:
         """In one step, drop the partitions in `replacing` and add `rows`. A known load is skipped."""
-        if not (load and self.has(load)):
-            self._commit(self._write_files(rows), load, replacing)
-
-    def replace(self, rows: DataFrame) -> None:
-        """In one step, make `rows` the whole table."""
-        self.write(rows, replacing=self.partitions())
+        with self._run.lock:
+            if not (load and self.has(load)):
+                self._commit(self._write_files(rows), self._writes(replacing), load, marks)
 
-    def merge(self, changes: DataFrame, load: Load, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert `changes`, which have one row per key. A known load is skipped.
+    def append(
+        self, rows: DataFrame, load: Load, replacing: Collection[str] = (), marks: Mapping[str, int] | None = None
+    ) -> None:
+        """`write` for a stream's many small loads, which are merged `FAN_IN` at a time as they pile up.
 
-        New partitions are taken as they are. Those already stored are rewritten as `combine` of
-        their old and new rows, and all others are left alone.
+        After n loads, a partition has about log n folders and a row has been rewritten about log n times.
         """
-        if self.has(load):
-            return
-        staged = self._write_files(self.balanced(changes))
-        shared = staged.keys() & self.partitions()
-        if shared:
-            drafts = [self._folder(staged.pop(partition), partition) for partition in shared]
-            staged |= self._write_files(self.balanced(combine(self._read_folders(self.folders(shared) + drafts))))
-            self._remove_own(drafts)
-        self._commit(staged, load, shared)
+        with self._run.lock:
+            self.write(rows, load, replacing, marks)
+            for level in count():
+                alike = {name: [w for w in writes if _level(w) == level] for name, writes in self._writes().items()}
+                if not self._rewrite({name: writes for name, writes in alike.items() if len(writes) >= FAN_IN}):
+                    break
+
+    def replace(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> None:
+        """In one step, make `rows` the whole table."""
+        self.write(rows, replacing=self.partitions(), marks=marks)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """In one step, make `rows` the content of the partitions that they belong in, and keep all others."""
+        with self._run.lock:
+            written = self._write_files(rows)
+            self._commit(written, self._writes(written))
+
+    def merge(self, changes: DataFrame, load: Load) -> None:
+        """Upsert `changes`: write them, and unite the partitions that had rows before. Others are left alone."""
+        with self._run.lock:
+            self.write(self.balanced(changes), load)
+            self._rewrite({name: writes for name, writes in self._writes().items() if len(writes) > 1})
+
+    def compact(self, partitions: Collection[str] | None = None) -> None:
+        """Rewrite each partition as one folder of large, sorted files, unless it is that already."""
+        with self._run.lock:
+            chosen = self._writes(partitions).items()
+            self._rewrite({name: writes for name, writes in chosen if len(writes) > 1 or not _level(writes[0])})
 
     def balanced(self, rows: DataFrame) -> DataFrame:
         """The rows arranged to give few files of even size; a large partition is split over tasks."""
         return rows.hint("rebalance", *self.partition_by)
 
     def free_space(self, grace_commits: int = 0) -> None:
-        """Delete replaced folders that this object wrote. Those of earlier runs are never deleted."""
-        while len(self._replaced) > grace_commits:
-            self._remove_own(self._replaced.popleft())
+        """Delete replaced folders that this process wrote. Those of earlier runs are never deleted."""
+        with self._run.lock:
+            while len(self._run.replaced) > grace_commits:
+                for path in self._run.made.intersection(self._run.replaced.popleft()):
+                    self._files.remove(path)
+                    self._run.made.remove(path)
 
     def unused_folders(self) -> list[str]:
         """Folders that are no part of the table any more. Ask only while nothing writes to it."""
-        writes = [name.removeprefix("write=") for name in self._files.names(f"{self.path}/data")]
+        entries = self._files.names(f"{self.path}/data")
+        writes = [name.removeprefix("write=") for name in entries if name.startswith("write=")]
         present = {self._folder(write, partition) for write in writes for partition in self._partitions_in(write)}
         return sorted(present.difference(self.folders()))
 
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _writes(self, partitions: Collection[str] | None = None) -> Writes:
+        stored = self._current()["partitions"]
+        return {name: writes for name, writes in stored.items() if partitions is None or name in partitions}
+
+    def _read(self, chosen: Writes) -> DataFrame:
+        if not chosen:
             return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*folders).select(*self.schema.names)
-
-    def _write_files(self, rows: DataFrame) -> dict[str, str]:
-        """Write to a new folder that no reader knows yet, and map each partition to that write."""
-        write = f"w{uuid4().hex}"
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        return reader.parquet(*self._folders(chosen)).select(*self.schema.names)
+
+    def _rewrite(self, chosen: Writes) -> bool:
+        """Replace the chosen folders of each partition by one. False if there were none."""
+        if chosen:
+            rows = self._combine(self._read(chosen)) if self._combine else self._read(chosen)
+            level = 1 + max(_level(write) for writes in chosen.values() for write in writes)
+            self._commit(self._write_files(self.balanced(rows), level), chosen)
+        return bool(chosen)
+
+    def _write_files(self, rows: DataFrame, level: int = 0) -> Writes:
+        """Write to a new folder that no reader knows yet."""
+        write = f"{level}w{uuid4().hex}"
+        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
         if self.sort_by:
             typed = typed.sortWithinPartitions(*self.partition_by, *self.sort_by)
         with default_settings(typed.sparkSession, UNSORTED_WRITES):
             typed.write.options(**self.write_options).partitionBy(*self.partition_by).parquet(self._folder(write))
-        partitions = self._partitions_in(write)
-        if not partitions:
+        written = {partition: [write] for partition in self._partitions_in(write)}
+        if not written:
             self._files.remove(self._folder(write))
-        self._made_here.update(self._folder(write, partition) for partition in partitions)
-        return dict.fromkeys(partitions, write)
+        self._run.made.update(self._folders(written))
+        return written
 
-    def _commit(self, staged: Mapping[str, str], load: Load | None, replacing: Collection[str]) -> None:
+    def _commit(
+        self, added: Writes, dropped: Writes, load: Load | None = None, marks: Mapping[str, int] | None = None
+    ) -> None:
         state = self._current()
-        replaced = [*self.folders(replacing), self._commit_file(state["version"])]
-        partitions = {name: writes for name, writes in state["partitions"].items() if name not in replacing}
-        for partition, write in staged.items():
-            partitions.setdefault(partition, []).append(write)
-        loads = state["loads"] | ({load.writer: load.sequence} if load else {})
-        version = state["version"] + 1
-        commit = {"version": version, "partitions": partitions, "loads": loads}
-        self._files.create_text(self._commit_file(version), json.dumps(commit))
-        self._made_here.add(self._commit_file(version))
-        self._replaced.append(replaced)
+        partitions = {name: list(writes) for name, writes in added.items()}
+        for name, writes in state["partitions"].items():
+            if kept := [write for write in writes if write not in dropped.get(name, ())]:
+                partitions[name] = kept + partitions.get(name, [])
+        commit = {
+            "version": state["version"] + 1,
+            "partitions": partitions,
+            "loads": state["loads"] | ({load.writer: load.sequence} if load else {}),
+            "marks": self.marks() | dict(marks or {}),
+        }
+        self._files.create_text(self._commit_file(commit["version"]), json.dumps(commit))
+        self._run.made.add(self._commit_file(commit["version"]))
+        self._run.replaced.append([*self._folders(dropped), self._commit_file(state["version"])])
         self.free_space(GRACE_COMMITS)
 
-    def _remove_own(self, paths: Collection[str]) -> None:
-        for path in self._made_here.intersection(paths):
-            self._files.remove(path)
-            self._made_here.remove(path)
-
     def _partitions_in(self, write: str) -> list[str]:
         found = [""]
         for _ in self.partition_by:
             found = [f"{above}{name}/" for above in found for name in self._files.names(self._folder(write, above))]
         return [partition.rstrip("/") for partition in found]
 
+    def _folders(self, chosen: Writes) -> list[str]:
+        return [self._folder(write, partition) for partition, writes in chosen.items() for write in writes]
+
     def _folder(self, write: str, partition: str = "") -> str:
         return f"{self.path}/data/write={write}/{partition}"
 
@@ -166,10 +245,15 @@ class Store:
         return f"{self.path}/commits/{version:012d}.json"
 
     def _current(self) -> dict:
-        commits = self._files.names(f"{self.path}/commits")
-        if not commits:
-            return {"version": 0, "partitions": {}, "loads": {}}
-        return json.loads(self._files.read_text(f"{self.path}/commits/{commits[-1]}"))
+        newest = self._files.last_name(f"{self.path}/commits")
+        if newest and int(newest.removesuffix(".json")) != self._last_seen["version"]:
+            self._last_seen = json.loads(self._files.read_text(f"{self.path}/commits/{newest}"))
+        return self._last_seen
+
+
+def _level(write: str) -> int:
+    """How many merges lie behind a write."""
+    return int(write.partition("w")[0] or 0)
 
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -34,6 +34,8 @@ class Feed(Protocol):
 class Topic(Feed, Protocol):
     """A feed of `message_id, arrival_ts, value` rows that jobs can also write to."""
 
+    start: Start
+
     def publish(self, messages: DataFrame, load: Load) -> bool:
         """Append the messages at least once. False means that the load was known and has been skipped."""
 

@@ -3,36 +3,47 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.functions.severity import ERROR_SEVERITY
 from signalyard.operators import alerts
+from signalyard.sources.console import Console, Output
 from signalyard.sources.endpoints import PushTarget
-from signalyard.sources.topics import Feed, Topic
-from signalyard.streaming.runner import Mode, Runner
+from signalyard.sources.files import Files
+from signalyard.sources.loads import Load
+from signalyard.sources.topics import Feed, ParquetFeed, Topic
+from signalyard.streaming.runner import Mode, Runner, Starter
+from signalyard.streaming.watching import start_delivery_report
+from signalyard.streaming.windows import start_window_totals
 
-METRIC_LINES = """
-    window_start timestamp, window_end timestamp, window_seconds int, label string, count bigint, line string"""
+METRIC_LINES = f"{alerts.WINDOW_SUMS}, line string"
 
 DELIVERIES = f"""
     message_id bigint, ts_ns string, labels map<string, string>, line string, payload string,
     {alerts.DELIVERY_SCHEMA}"""
 
+_FORWARDER = "alert-forwarder"
+
 
 def start_metric_counts(
     runner: Runner,
     metrics: Feed,
-    lines_path: str | None = None,
+    output: Output = Console(),
     window_seconds: int = alerts.METRIC_WINDOW_SECONDS,
     wall_clock: bool = False,
 ) -> StreamingQuery:
-    """Report each closed window's sound and malformed batches, to text files of `METRIC_LINES` or the console."""
+    """Show each window's sound and malformed batches as `METRIC_LINES`, and again if a late message adds to them."""
     name = "metric-counts"
-    labelled = _assign_time(runner, name, alerts.label_metric_batches(runner.read(name, metrics)), wall_clock)
-    lines = alerts.format_metric_lines(alerts.sum_by_label(labelled, window_seconds))
-    return runner.to_text(name, lines, lines_path) if lines_path else runner.to_console(name, lines.select("line"))
+
+    def show(totals: DataFrame, load: Load) -> None:
+        output.show(alerts.format_metric_lines(totals).withColumn("source", F.lit("metrics")), load)
+
+    labelled = alerts.label_metric_batches(runner.read(name, metrics))
+    return start_window_totals(runner, name, labelled, window_seconds, show, wall_clock)
 
 
 def start_error_alerts(
@@ -43,56 +54,61 @@ def start_error_alerts(
     threshold: int = ERROR_SEVERITY,
     wall_clock: bool = False,
 ) -> StreamingQuery:
-    """Publish one alert for each closed window in which error records arrived."""
+    """Publish an alert for each window with error records, as soon as any message shows that it has passed.
+
+    Errors that come later still give another alert for the same window, with the corrected count.
+    """
     name = "error-alerts"
+
+    def publish(totals: DataFrame, load: Load) -> None:
+        alert_topic.publish(alerts.format_alerts(alerts.keep_error_batches(totals)), load)
+
     classified = alerts.classify_log_batches(runner.read(name, logs), threshold)
-    errors = alerts.keep_error_batches(_assign_time(runner, name, classified, wall_clock))
-    messages = alerts.format_alerts(alerts.sum_by_label(errors, window_seconds))
-    return runner.to_topic(name, messages, alert_topic)
+    return start_window_totals(runner, name, classified, window_seconds, publish, wall_clock)
 
 
 def start_forwarder(runner: Runner, alert_topic: Feed, target: PushTarget, deliveries_path: str) -> StreamingQuery:
     """Push every alert at least once and save one `DELIVERIES` row for it. No failure stops the job."""
-    name = "alert-forwarder"
-    payloads = alerts.build_push_payloads(runner.read(name, alert_topic), target.environment)
-    return runner.to_folder(name, alerts.push_payloads(payloads, target), deliveries_path)
+    payloads = alerts.build_push_payloads(runner.read(_FORWARDER, alert_topic), target.environment)
+    return runner.to_folder(_FORWARDER, alerts.push_payloads(payloads, target), deliveries_path)
+
+
+def delivery_feed(runner: Runner, deliveries_path: str) -> Feed:
+    """The forwarder's committed record, for streams that may start before it."""
+    # A reader goes by Spark's commit log, and so skips half-written files, only if it finds one at its start.
+    Files(runner.spark, deliveries_path).make_folder(f"{deliveries_path}/_spark_metadata")
+    return ParquetFeed(deliveries_path, DELIVERIES)
 
 
 @dataclass(frozen=True)
 class AlertingSettings:
-    """Everything that the three streams need. `wall_clock` windows by processing, not arrival, time."""
+    """Everything that the streams need. `wall_clock` windows by processing, not arrival, time."""
 
     metrics: Feed
     logs: Feed
     alert_topic: Topic
     deliveries_path: str
-    metric_lines_path: str | None = None
+    output: Output = Console()
     target: PushTarget = PushTarget()
     wall_clock: bool = False
 
 
+def alerting_stages(runner: Runner, settings: AlertingSettings) -> list[list[Starter]]:
+    """For `Runner.run`: counts and alerts, then the forwarder, then the report of its deliveries."""
+    forwarding = [partial(start_forwarder, runner, settings.alert_topic, settings.target, settings.deliveries_path)]
+    stages = [
+        [
+            partial(start_error_alerts, runner, settings.logs, settings.alert_topic, wall_clock=settings.wall_clock),
+            partial(start_metric_counts, runner, settings.metrics, settings.output, wall_clock=settings.wall_clock),
+        ],
+        forwarding,
+        [partial(start_delivery_report, runner, delivery_feed(runner, settings.deliveries_path), settings.output)],
+    ]
+    # A forwarder that skips the backlog must take its position first, or it would skip the new alerts too.
+    takes_turns_from_latest = runner.mode is not Mode.LIVE and settings.alert_topic.start == "latest"
+    return [forwarding, *stages] if takes_turns_from_latest else stages
+
+
 def run_alerting(runner: Runner, settings: AlertingSettings) -> None:
-    """Run the three streams together until they end. If one fails, the others stop and this raises."""
-
-    def forwarder() -> StreamingQuery:
-        return start_forwarder(runner, settings.alert_topic, settings.target, settings.deliveries_path)
-
-    started: list[StreamingQuery] = []
-    try:
-        # The forwarder subscribes first, or it could take the first new alerts for backlog.
-        started.append(forwarder())
-        started.append(start_error_alerts(runner, settings.logs, settings.alert_topic, wall_clock=settings.wall_clock))
-        started.append(
-            start_metric_counts(runner, settings.metrics, settings.metric_lines_path, wall_clock=settings.wall_clock)
-        )
-        runner.wait(*started)
-    finally:
-        for query in started:
-            query.stop()
-    if runner.mode is not Mode.LIVE:
-        # A run that ends by itself stops at what its topic held when it began.
-        runner.wait(forwarder())
-
-
-def _assign_time(runner: Runner, name: str, stream: DataFrame, wall_clock: bool) -> DataFrame:
-    return runner.in_wall_clock_time(stream) if wall_clock else runner.in_arrival_time(name, stream)
+    """Run the streams together until they end. If one fails, the others stop and this raises."""
+    runner.run(*alerting_stages(runner, settings))

@@ -2,49 +2,84 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalyard.functions.clock import from_nanos, utc_day
 from signalyard.functions.labels import labels_of
 from signalyard.operators.ingest import ingest_logs
 from signalyard.operators.logs import ENVIRONMENT_KEY, MAX_AGE_SECONDS, promote_labels, with_age
+from signalyard.operators.storage import Signal, SignalStore, scan_signal, store_signal
+from signalyard.sources.loads import Load
 from signalyard.sources.schemas import LOG_RECORDS, column_names
 from signalyard.sources.topics import Feed
 from signalyard.streaming.runner import Runner
 
 STORED, TOO_OLD, MALFORMED = "stored", "too_old", "malformed"
 
+# `level` is a label that only forwarded alerts have, which tells them from other lines.
 LOG_LINES = """
     message_id bigint, position int, arrival_ts timestamp, ts_ns bigint,
-    service_name string, deployment_environment string, line string, metadata map<string, string>,
+    service_name string, deployment_environment string, level string, line string, metadata map<string, string>,
     scope_name string, severity_number int, severity_text string, trace_id string, span_id string,
-    reject_reason string, rejected_text string, outcome string, day date"""
+    reject_reason string, rejected_text string, outcome string"""
+
 
+def line_store(spark: SparkSession, path: str) -> SignalStore:
+    """`LOG_LINES` by outcome and the day of their own time, sorted by service and time."""
+    return SignalStore(spark, path, Signal(LOG_LINES, "ts_ns"), sections=["outcome"], sort_by=("service_name", "ts_ns"))
 
-def start_log_store(runner: Runner, logs: Feed, path: str, max_age_seconds: int = MAX_AGE_SECONDS) -> StreamingQuery:
-    """Write `LOG_LINES` under `outcome=<outcome>/day=<day of the record's own time>`.
 
-    Stored lines and both kinds of quarantine come from one parse and commit together.
-    """
+def start_log_store(
+    runner: Runner, logs: Feed, store: SignalStore, max_age_seconds: int = MAX_AGE_SECONDS
+) -> StreamingQuery:
+    """Store every record as a line. Stored lines and both kinds of quarantine come from one parse and commit."""
     name = "log-store"
     records = with_age(ingest_logs(runner.read(name, logs)), max_age_seconds)
     # The service's name is a label, so it is not repeated in the metadata.
     unnamed = F.map_filter("resource", lambda key, _: key != "service.name")
     lines = promote_labels(records.withColumn("resource", unnamed))
     outcome = F.when(F.col("reject_reason").isNotNull(), MALFORMED).when(F.col("is_too_old"), TOO_OLD).otherwise(STORED)
-    filed = lines.withColumns({"outcome": outcome, "day": utc_day(from_nanos("ts_ns"))})
-    return runner.to_folder(name, filed.select(*column_names(LOG_LINES)), path, ["outcome", "day"])
+    return _start_filing(runner, name, lines.withColumn("outcome", outcome), store)
+
+
+def start_alert_lines(runner: Runner, deliveries: Feed, store: SignalStore) -> StreamingQuery:
+    """Store the alerts that the forwarder delivered beside the logs. One whose time is out of range is malformed."""
+    name = "alert-lines"
+    ts_ns, labels = F.col("ts_ns").try_cast("bigint"), F.col("labels")
+    delivered = runner.read(name, deliveries).where(F.col("outcome") == "OK")
+    lines = delivered.withColumns(
+        {
+            "ts_ns": F.coalesce(ts_ns, F.lit(0)),
+            "deployment_environment": labels["env"],
+            "level": labels["level"],
+            "metadata": labels,
+            "reject_reason": F.when(ts_ns.isNull(), "bad_time"),
+            "outcome": F.when(ts_ns.isNull(), MALFORMED).otherwise(STORED),
+        }
+    )
+    return _start_filing(runner, name, lines, store)
 
 
-def read_log_store(spark: SparkSession, path: str, outcome: str = STORED) -> DataFrame:
-    """The stored lines, or one kind of quarantine."""
-    return spark.read.schema(LOG_LINES).parquet(path).where(F.col("outcome") == outcome)
+def read_log_store(
+    store: SignalStore, outcome: str = STORED, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """The stored lines, or one kind of quarantine, with a time in [start, end). Other days are not opened."""
+    return scan_signal(store, start, end, section=f"outcome={outcome}")
 
 
-def stored_records(spark: SparkSession, path: str) -> DataFrame:
+def stored_records(store: SignalStore, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
     """The stored lines in the layout of the record table, which the log operators read, and their `day`."""
     resource = labels_of({ENVIRONMENT_KEY: F.col("deployment_environment")})
     restored = {"body": F.col("line"), "attributes": F.to_json("metadata"), "resource": F.to_json(resource)}
-    return read_log_store(spark, path).withColumns(restored).select(*column_names(LOG_RECORDS), "day")
+    return read_log_store(store, STORED, start, end).withColumns(restored).select(*column_names(LOG_RECORDS), "day")
+
+
+def _start_filing(runner: Runner, name: str, lines: DataFrame, store: SignalStore) -> StreamingQuery:
+    def write(batch: DataFrame, load: Load) -> None:
+        store_signal(store, batch, load)
+
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in store.schema if field.name not in lines.columns}
+    return runner.for_each_load(name, lines.withColumns(absent).select(*column_names(LOG_LINES)), write)

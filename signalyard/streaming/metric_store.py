@@ -4,59 +4,72 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalyard.functions.clock import MINUTE
+from signalyard.functions.clock import HOUR
 from signalyard.functions.labels import parse_labels, set_labels
 from signalyard.operators.ingest import ingest_metrics
 from signalyard.operators.points import metrics_to_samples, name_series, scrape_arrivals
+from signalyard.operators.storage import Signal, SignalStore, scan_signal
 from signalyard.sources.loads import Load
 from signalyard.sources.periods import Periods
 from signalyard.sources.store import Store
 from signalyard.sources.topics import Feed
 from signalyard.streaming.quarantine import quarantining
-from signalyard.streaming.runner import Runner
+from signalyard.streaming.runner import Runner, Writer
 
 # The labels of the scrape target that all exports are read through.
 COLLECTOR_TARGET = {"job": "otel-collector", "instance": "otel-collector:8889"}
 # The label that a service's name ends up in, once the target has taken `job` for itself.
 SERVICE_LABEL = "exported_job"
 
-SCRAPE_PERIODS = Periods(15 * MINUTE)
+SCRAPE_PERIODS = Periods(HOUR)
 
-SCRAPES = f"""
+SCRAPES = """
     metric string, labels string, label_text string, le double, ts timestamp,
-    reading struct<ts_ns: bigint, message_id: bigint, position: int, value: double>, {SCRAPE_PERIODS.schema}"""
+    reading struct<ts_ns: bigint, message_id: bigint, position: int, value: double>"""
 
 
-def scrape_store(spark: SparkSession, path: str) -> Store:
-    return Store(spark, path, SCRAPES, SCRAPE_PERIODS.names)
+def scrape_store(spark: SparkSession, path: str) -> SignalStore:
+    """One row per series and scrape: of the readings that different loads give for it, the newest."""
+    signal = Signal(SCRAPES, "ts")
+    return SignalStore(spark, path, signal, SCRAPE_PERIODS, sort_by=["metric"], combine=_newest_readings)
 
 
 def start_metric_store(
-    runner: Runner, metrics: Feed, store: Store, quarantine: Store, target: Mapping[str, str] = COLLECTOR_TARGET
+    runner: Runner, metrics: Feed, store: SignalStore, quarantine: Store, target: Mapping[str, str] = COLLECTOR_TARGET
 ) -> StreamingQuery:
-    """Scrape each micro-batch on its own and keep, per series and scrape, the newest reading so far."""
+    """Scrape each micro-batch on its own and append its readings. Nothing stored is read or rewritten for it."""
     name = "metric-store"
+    return runner.for_each_load(name, runner.read(name, metrics), export_writer(store, quarantine, target))
 
-    def merge(points: DataFrame, load: Load) -> None:
-        samples = metrics_to_samples(points.where(F.col("ts_ns").isNotNull()))
-        scrapes = scrape_arrivals(samples).withColumns(SCRAPE_PERIODS.columns("ts"))
-        store.merge(scrapes, load, _newest_readings)
 
-    named = name_series(ingest_metrics(runner.read(name, metrics)), target)
-    slim = named.drop("attributes", "resource", "exemplars", "label_text")
-    return runner.for_each_load(name, slim, quarantining(quarantine, merge))
+def export_writer(store: SignalStore, quarantine: Store, target: Mapping[str, str] = COLLECTOR_TARGET) -> Writer:
+    """A writer of raw metric messages, which stores their scrapes and quarantines the malformed."""
 
+    def scrape(points: DataFrame, load: Load) -> None:
+        scrapes = scrape_arrivals(metrics_to_samples(points.where(F.col("ts_ns").isNotNull())))
+        store.append(store.balanced(store.dated(scrapes)), load)
 
-def stored_samples(store: Store) -> DataFrame:
-    """The scrapes in the layout of the sample table, which the series operators and the dashboard read."""
+    def write(messages: DataFrame, load: Load) -> None:
+        named = name_series(ingest_metrics(messages), target)
+        quarantining(quarantine, scrape)(named.drop("attributes", "resource", "exemplars", "label_text"), load)
+
+    return write
+
+
+def stored_samples(store: SignalStore, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+    """The scrapes in [start, end) in the layout of the sample table, which the series operators read.
+
+    Only the hours that the range overlaps are opened.
+    """
     labels, le = parse_labels("labels"), F.col("le")
     bound = F.when(le == math.inf, "+Inf").otherwise(le.cast("string"))
-    return store.read().select(
+    return scan_signal(store, start, end).select(
         "metric",
         labels[SERVICE_LABEL].alias("service_name"),
         F.to_json(set_labels(labels, {SERVICE_LABEL: F.lit(None), "le": bound})).alias("labels"),

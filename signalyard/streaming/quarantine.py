@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.operators.ingest import accepted, quarantined
@@ -11,11 +9,10 @@ from signalyard.sources.loads import Load
 from signalyard.sources.periods import DAYS
 from signalyard.sources.scratch import cached
 from signalyard.sources.store import Store
+from signalyard.streaming.runner import Writer
 
 QUARANTINE = "message_id bigint, position int, arrival_ts timestamp, reason string, value string, day date"
 
-Writer = Callable[[DataFrame, Load], None]
-
 
 def quarantine_store(spark: SparkSession, path: str) -> Store:
     return Store(spark, path, QUARANTINE, DAYS.names)
@@ -27,7 +24,7 @@ def quarantining(quarantine: Store, write_accepted: Writer) -> Writer:
     def write(ingested: DataFrame, load: Load) -> None:
         with cached(ingested) as rows:
             refused = quarantined(rows).withColumns(DAYS.columns("arrival_ts"))
-            quarantine.write(quarantine.balanced(refused), load)
+            quarantine.append(quarantine.balanced(refused), load)
             write_accepted(accepted(rows), load)
 
     return write

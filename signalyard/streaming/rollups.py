@@ -1,26 +1,22 @@
 """Published tables that streams keep current, however late or out of order their input comes.
 
-The tables are the only state. Each micro-batch is reduced to partial results that add up, and is
-merged into just the days that it touches, so there is no watermark and nothing is dropped.
+The tables are the only state. Each micro-batch is reduced to partial results and appends them; the
+stores add these up. So there is no watermark, nothing is dropped, and a batch costs only its own size.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalyard.functions.clock import HOUR, MINUTE, floor_time, from_nanos, utc_day
+from signalyard.functions.clock import MINUTE, floor_time, from_nanos, utc_day
 from signalyard.functions.severity import is_error
-from signalyard.operators import dashboard
 from signalyard.operators.intake import series_sketches
 from signalyard.operators.logs import reject_old_logs
-from signalyard.operators.storage import SAMPLES, SignalStore, newest_period, scan_signal, store_signal
 from signalyard.sources import schemas
 from signalyard.sources.loads import Load
-from signalyard.sources.periods import DAYS, Periods
+from signalyard.sources.periods import DAYS
 from signalyard.sources.store import Store
 from signalyard.sources.topics import Feed
 from signalyard.streaming.runner import Runner
@@ -33,7 +29,7 @@ ACTIVE_SERIES = """
 
 
 def error_count_store(spark: SparkSession, path: str) -> Store:
-    return Store(spark, path, ERROR_COUNTS, DAYS.names)
+    return Store(spark, path, ERROR_COUNTS, DAYS.names, combine=_add_up)
 
 
 def refused_record_store(spark: SparkSession, path: str) -> Store:
@@ -44,16 +40,9 @@ def start_error_counts(runner: Runner, records: Feed, counts: Store, refused: St
     """Count records and errors per service and minute of their own time, correcting past minutes."""
     name = "error-counts"
 
-    def add_up(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("service_name", "minute_start", "day").agg(
-            F.sum("records").alias("records"),
-            F.sum("errors").alias("errors"),
-            F.max("last_arrival").alias("last_arrival"),
-        )
-
     def write(batch: DataFrame, load: Load) -> None:
         young, old = reject_old_logs(batch)
-        refused.write(refused.balanced(old.withColumns(DAYS.columns("arrival_ts"))), load)
+        refused.append(refused.balanced(old.withColumns(DAYS.columns("arrival_ts"))), load)
         singles = young.select(
             "service_name",
             floor_time(from_nanos("ts_ns"), MINUTE).alias("minute_start"),
@@ -62,52 +51,37 @@ def start_error_counts(runner: Runner, records: Feed, counts: Store, refused: St
             is_error().eqNullSafe(True).cast("int").alias("errors"),
             F.col("arrival_ts").alias("last_arrival"),
         )
-        counts.merge(add_up(singles), load, add_up)
+        counts.append(_add_up(singles), load)
 
     return runner.for_each_load(name, runner.read(name, records), write)
 
 
+def _add_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("service_name", "minute_start", "day").agg(
+        F.sum("records").alias("records"),
+        F.sum("errors").alias("errors"),
+        F.max("last_arrival").alias("last_arrival"),
+    )
+
+
 def active_series_store(spark: SparkSession, path: str) -> Store:
-    return Store(spark, path, ACTIVE_SERIES, DAYS.names)
+    return Store(spark, path, ACTIVE_SERIES, DAYS.names, combine=_unite)
 
 
 def start_active_series(runner: Runner, samples: Feed, published: Store) -> StreamingQuery:
     """Estimate the distinct series per service and hour. A row stays small even if series explode."""
     name = "active-series"
 
-    def estimated(sketches: DataFrame) -> DataFrame:
-        return sketches.withColumns({"active_series": F.hll_sketch_estimate("sketch"), "day": utc_day("hour_start")})
-
-    def unite(parts: DataFrame) -> DataFrame:
-        hours = parts.groupBy("service_name", "hour_start")
-        return estimated(hours.agg(F.sum("samples").alias("samples"), F.hll_union_agg("sketch").alias("sketch")))
-
     def write(batch: DataFrame, load: Load) -> None:
-        published.merge(estimated(series_sketches(batch)), load, unite)
-
-    return runner.for_each_load(name, runner.read(name, samples), write)
-
-
-def sample_history(spark: SparkSession, path: str) -> SignalStore:
-    return SignalStore(spark, path, SAMPLES, Periods(HOUR))
-
-
-def panel_store(spark: SparkSession, path: str) -> Store:
-    return Store(spark, path, dashboard.PANEL_SCHEMA, sort_by=("panel",))
+        published.append(_estimated(series_sketches(batch)), load)
 
+    return runner.for_each_load(name, runner.read(name, samples).drop("value"), write)
 
-def start_live_dashboard(runner: Runner, samples: Feed, history: SignalStore, panels: Store) -> StreamingQuery:
-    """Store arriving samples and, at each trigger, replace the panels as of the newest sample.
 
-    A refresh reads only the hours that the dashboard shows, so its cost does not grow with history.
-    """
-    name = "live-dashboard"
+def _estimated(sketches: DataFrame) -> DataFrame:
+    return sketches.withColumns({"active_series": F.hll_sketch_estimate("sketch"), "day": utc_day("hour_start")})
 
-    def refresh(batch: DataFrame, load: Load) -> None:
-        store_signal(history, batch, load)
-        grid = dashboard.latest_grid(newest_period(history))
-        oldest = grid.end - timedelta(seconds=dashboard.HISTORY_SECONDS)
-        recent = scan_signal(history, oldest, grid.end + timedelta(microseconds=1))
-        panels.replace(dashboard.health_dashboard(recent, grid))
 
-    return runner.for_each_load(name, runner.read(name, samples), refresh)
+def _unite(parts: DataFrame) -> DataFrame:
+    hours = parts.groupBy("service_name", "hour_start")
+    return _estimated(hours.agg(F.sum("samples").alias("samples"), F.hll_union_agg("sketch").alias("sketch")))

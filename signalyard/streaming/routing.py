@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.functions import strict_json
+from signalyard.sources.loads import Load
 from signalyard.sources.schemas import MESSAGES
-from signalyard.sources.topics import Feed, Topic
+from signalyard.sources.scratch import cached
+from signalyard.sources.topics import Feed, Topic, open_topic
 from signalyard.streaming.runner import Runner
 
 ROUTES = {
@@ -39,12 +42,35 @@ def route_signals(messages: Mapping[str, DataFrame], routes: Mapping[str, Sequen
     return reduce(DataFrame.unionByName, map(routed, messages))
 
 
-def start_router(
-    runner: Runner, feeds: Mapping[str, Feed], path: str, routes: Mapping[str, Sequence[str]] = ROUTES
-) -> StreamingQuery:
-    """Write `ROUTED_MESSAGES` with a folder per destination. All destinations commit together."""
+@dataclass(frozen=True)
+class Destinations:
+    """Where each signal goes. A destination is the topic at its entry in `addresses`, or else one in `folder`."""
+
+    folder: str
+    routes: Mapping[str, Sequence[str]] = field(default_factory=ROUTES.copy)
+    addresses: Mapping[str, str] = field(default_factory=dict)
+
+    def topic(self, name: str) -> Topic:
+        return open_topic(self.addresses.get(name, f"{self.folder}/destination={name}"), "earliest")
+
+    def names(self) -> list[str]:
+        return sorted({REJECTS, *(name for names in self.routes.values() for name in names)})
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """The `ROUTED_MESSAGES` that a destination in a folder has received."""
+        return self.topic(name).read(spark, ROUTED_MESSAGES)
+
+
+def start_router(runner: Runner, feeds: Mapping[str, Feed], destinations: Destinations) -> StreamingQuery:
+    """Judge each message once and publish it to the topic of every destination that it is routed to."""
+
+    def publish(batch: DataFrame, load: Load) -> None:
+        with cached(batch) as routed:
+            for (name,) in routed.select("destination").distinct().collect():
+                destinations.topic(name).publish(routed.where(F.col("destination") == name), load)
+
     streams = {signal: runner.read(f"router/{signal}", feed) for signal, feed in feeds.items()}
-    return runner.to_folder("router", route_signals(streams, routes), path, ["destination"])
+    return runner.for_each_load("router", route_signals(streams, destinations.routes), publish)
 
 
 def start_consumer(runner: Runner, name: str, topics: Mapping[str, Feed], path: str) -> StreamingQuery:

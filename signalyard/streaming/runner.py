@@ -1,11 +1,9 @@
-"""How streaming jobs run: their checkpoints, triggers, watermarks and supervision."""
+"""How streaming jobs run: their checkpoints, triggers and supervision."""
 
 from __future__ import annotations
 
-import json
-import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from enum import Enum
 from uuid import uuid4
 
@@ -13,27 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from signalyard.functions.clock import DAY
-from signalyard.session import UNSORTED_WRITES, default_settings
+from signalyard.session import UNSORTED_WRITES, default_settings, overriding_settings
 from signalyard.sources.files import Files
 from signalyard.sources.loads import Load
 from signalyard.sources.scratch import output_folder, short_lived_stages
 from signalyard.sources.topics import Feed, Topic
 
-logger = logging.getLogger(__name__)
-
-_MILLENNIUM = 365_000 * DAY
-_END_OF_TIME = 20 * _MILLENNIUM
+Writer = Callable[[DataFrame, Load], object]
+Starter = Callable[[], StreamingQuery]
 
 # Applied to each query unless the session sets them itself.
 _QUERY_DEFAULTS = {
-    # State can outgrow the heap: every digest seen, every open trace.
+    # State can outgrow the heap, as the digests of all messages seen do.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Sessions are merged before the shuffle, so one huge trace does not flood one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -42,155 +35,133 @@ class Mode(Enum):
     """Keep running, one micro-batch per trigger interval."""
 
     CATCH_UP = "catch-up"
-    """Process what has arrived and stop. Open windows stay in the checkpoint for the next run."""
+    """Process what has arrived and stop. Open windows stay open for the next run."""
 
     DRAIN = "drain"
-    """The input has ended: process the rest in one micro-batch and close every window, for good."""
-
-
-class LateRowsError(RuntimeError):
-    """Rows came more out of order than `Runner.disorder_seconds` allows, and were not counted."""
+    """Catch up, and then release every open window, because the input has ended."""
 
 
 @dataclass(frozen=True)
 class Runner:
     """Runs named jobs. Each keeps its position and state under `folder/<name>` and resumes from there.
 
-    `disorder_seconds` is how far a row's `arrival_ts` may lie behind rows of earlier micro-batches;
-    windows close that much later. None allows any order and closes windows only on draining.
+    A window is released once a row has arrived `grace_seconds` after its end. A row that is later still
+    corrects what was released, so this setting only trades delay against corrections.
     `batch_limit` bounds a micro-batch, in files for a folder and in messages for a broker.
+    A stateful query keeps its first `state_partitions` for life; None means the session's shuffle partitions.
     """
 
     spark: SparkSession
     folder: str
     mode: Mode = Mode.LIVE
     trigger_seconds: float = 10
-    disorder_seconds: int | None = 10
+    grace_seconds: int = 10
     batch_limit: int | None = None
+    state_partitions: int | None = None
+    _endings: dict[str, Callable[[], None]] = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def for_replay(cls, spark: SparkSession, folder: str = "") -> Runner:
-        """A runner that takes finished input, in any order, through a job in `folder` or scratch space."""
-        return cls(spark, output_folder(spark, folder), Mode.DRAIN, disorder_seconds=None)
+        """A runner that takes finished input through a job in `folder` or scratch space."""
+        return cls(spark, output_folder(spark, folder), Mode.DRAIN)
 
     def read(self, name: str, feed: Feed) -> DataFrame:
-        limit = None if self.mode is Mode.DRAIN else self.batch_limit
-        return feed.subscribe(self.spark, f"{self.folder}/{name}", limit)
-
-    def in_arrival_time(self, name: str, stream: DataFrame) -> DataFrame:
-        """The stream with a watermark on its own `arrival_ts`, so that a replay gives the same result."""
-        folder = f"{self.folder}/{name}/end-of-input"
-        files = Files(self.spark, folder)
-        files.make_folder(folder)
-        if self.mode is Mode.DRAIN:
-            files.remember(f"{folder}/tick.json", lambda: json.dumps({"second": _END_OF_TIME}))
-        ticks = self.spark.readStream.schema("second bigint").json(folder)
-        timed = _boxed(stream).unionByName(
-            ticks.select(F.timestamp_seconds("second").alias("arrival_ts")), allowMissingColumns=True
-        )
-        return _watermarked(timed, _MILLENNIUM if self.disorder_seconds is None else self.disorder_seconds)
-
-    def in_wall_clock_time(self, stream: DataFrame) -> DataFrame:
-        """The stream with `arrival_ts` set to the time of processing, which passes even in silence."""
-        heartbeats = self.spark.readStream.format("rate").load().select(F.col("timestamp").alias("arrival_ts"))
-        timed = _boxed(stream).unionByName(heartbeats, allowMissingColumns=True)
-        return _watermarked(timed.withColumn("arrival_ts", F.current_timestamp()), 0)
+        return feed.subscribe(self.spark, f"{self.folder}/{name}", self.batch_limit)
 
     def to_folder(self, name: str, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Append to a Parquet table. Spark's log in that folder shows readers each row exactly once."""
         return self._start(name, rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by))
 
-    def to_text(self, name: str, rows: DataFrame, path: str) -> StreamingQuery:
-        """Like `to_folder`, but as text files with one line of JSON per row."""
-        return self._start(name, rows.writeStream.format("json").options(path=path, timeZone="UTC"))
-
-    def to_console(self, name: str, rows: DataFrame) -> StreamingQuery:
-        """Print every row. Only for streams that are small by construction, such as window totals."""
-        return self._start(name, rows.writeStream.format("console").options(truncate=False, numRows=2**30))
-
     def to_topic(self, name: str, messages: DataFrame, topic: Topic) -> StreamingQuery:
         def publish(batch: DataFrame, load: Load) -> None:
             if not topic.publish(batch, load):
-                # A stateful stream saves its state only when its micro-batch is computed.
-                batch.write.format("noop").mode("append").save()
+                compute(batch)
 
         return self.for_each_load(name, messages, publish)
 
-    def for_each_load(self, name: str, rows: DataFrame, write: Callable[[DataFrame, Load], None]) -> StreamingQuery:
-        """Hand each micro-batch to `write`. A batch repeated after a stop comes with the same load."""
+    def for_each_load(
+        self, name: str, rows: DataFrame, write: Writer, at_end: Callable[[str], None] | None = None
+    ) -> StreamingQuery:
+        """Hand each micro-batch to `write`. A batch repeated after a stop comes with the same load.
+
+        When draining, `wait` calls `at_end` after the last batch, with a writer's name for its own loads.
+        """
         identity = Files(self.spark, self.folder).remember(f"{self.folder}/{name}/identity", lambda: uuid4().hex)
 
         def write_batch(batch: DataFrame, number: int) -> None:
             with short_lived_stages(self.spark):
                 write(batch, Load(f"{name}-{identity}", number))
 
-        return self._start(name, rows.writeStream.foreachBatch(write_batch))
+        query = self._start(name, rows.writeStream.foreachBatch(write_batch))
+        if at_end and self.mode is Mode.DRAIN:
+            self._endings[query.runId] = lambda: at_end(f"{name}-{identity}-end")
+        return query
 
     def wait(self, *queries: StreamingQuery, until: Callable[[], bool] = lambda: False) -> None:
-        """Block until the queries end or `until` holds. If one fails, stop the others and raise.
-
-        Rows that missed their window are never lost silently: a live run logs them, any other fails.
-        """
-        checked_until: dict[str, str] = {}
+        """Block until the queries end or `until` holds. If one fails, stop the others and raise."""
         try:
             while (running := [query for query in queries if not query.awaitTermination(0.001)]) and not until():
-                self._report_late_rows(queries, checked_until)
                 running[0].awaitTermination(1)
-            self._report_late_rows(queries, checked_until)
         finally:
             for query in queries:
                 query.stop()
-
-    def _report_late_rows(self, queries: Sequence[StreamingQuery], checked_until: dict[str, str]) -> None:
-        """Look through the progress reports that are newer than each query's time in `checked_until`."""
         for query in queries:
-            latest, since = query.lastProgress, checked_until.get(query.name, "")
-            if latest is None or latest.timestamp == since or not latest.stateOperators:
-                continue
-            fresh = [progress for progress in query.recentProgress if progress.timestamp > since]
-            checked_until[query.name] = fresh[-1].timestamp
-            late = sum(state.numRowsDroppedByWatermark for progress in fresh for state in progress.stateOperators)
-            if late:
-                complaint = f"{query.name}: {late} rows came after their window closed; raise disorder_seconds"
-                if self.mode is not Mode.LIVE:
-                    raise LateRowsError(complaint)
-                logger.error(complaint)
+            if (ending := self._endings.pop(query.runId, None)) and query not in running:
+                ending()
+
+    def run(self, *stages: Sequence[Starter]) -> None:
+        """Run streams that feed each other, each stage reading what earlier ones write, until they end.
+
+        Live, all run at once. A run that ends by itself stops at what its input held when it began, so
+        there the stages take turns. If one stream fails, the others stop and this raises.
+        """
+        consumers_first = [start for stage in reversed(stages) for start in stage]
+        for turn in [consumers_first] if self.mode is Mode.LIVE else stages:
+            started: list[StreamingQuery] = []
+            try:
+                started.extend(start() for start in turn)
+                self.wait(*started)
+            finally:
+                for query in started:
+                    query.stop()
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         if self.mode is Mode.LIVE:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        fitted = {
-            # A query keeps its first number of state partitions for life, so fit it to the cluster.
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
-            # Counting state rows costs a read for every write, and only a live job is watched.
-            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": str(self.mode is Mode.LIVE),
-        }
+        # Counting state rows costs a read for every write, and only a live job is watched.
+        watched = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": str(self.mode is Mode.LIVE)}
+        chosen = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
         # A starting query takes its own copy of the settings.
-        with default_settings(self.spark, _QUERY_DEFAULTS | UNSORTED_WRITES | fitted):
+        with (
+            default_settings(self.spark, _QUERY_DEFAULTS | UNSORTED_WRITES | watched),
+            overriding_settings(self.spark, chosen),
+        ):
             return writer.start(
                 queryName=f"{name}-{uuid4().hex[:8]}", checkpointLocation=f"{self.folder}/{name}/checkpoint"
             )
 
 
+def compute(batch: DataFrame) -> None:
+    """Compute a micro-batch whose rows are not needed: a stateful stream saves its state only then."""
+    batch.write.format("noop").mode("append").save()
+
+
 def has_settled(query: StreamingQuery) -> bool:
     """Whether a live query has processed a micro-batch and now holds no open window."""
     progress = query.lastProgress
     return bool(progress and progress.stateOperators) and not any(s.numRowsTotal for s in progress.stateOperators)
 
 
-def _boxed(stream: DataFrame) -> DataFrame:
-    """Each row as its time and a one-element list, so that ticks of the clock can have none."""
-    others = [name for name in stream.columns if name != "arrival_ts"]
-    return stream.select("arrival_ts", F.array(F.struct(*others)).alias("rows"))
-
+def in_wall_clock_time(stream: DataFrame) -> DataFrame:
+    """The stream with `arrival_ts` set to the time of processing, which is never late and passes even in silence.
 
-def _watermarked(boxed: DataFrame, delay_seconds: int) -> DataFrame:
-    """Set the watermark, then unbox the rows, which drops the ticks.
-
-    Spark pushes filters below a watermark but not below a generator. So every row moves time on,
-    also those that a job filters out, and an alert does not wait for the next error.
+    Each row travels as a one-element list and each tick of the clock as none. Spark pushes filters below a
+    watermark but not below the generator that unpacks these, so rows that a job filters out move time on too.
     """
-    timed = boxed.withWatermark("arrival_ts", f"{delay_seconds // DAY} days {delay_seconds % DAY} seconds")
+    others = [name for name in stream.columns if name != "arrival_ts"]
+    ticks = stream.sparkSession.readStream.format("rate").load().select(F.col("timestamp").alias("arrival_ts"))
+    boxed = stream.select(F.array(F.struct(*others)).alias("rows")).unionByName(ticks, allowMissingColumns=True)
+    timed = boxed.withColumn("arrival_ts", F.current_timestamp()).withWatermark("arrival_ts", "0 seconds")
     return timed.select("arrival_ts", F.inline(F.coalesce("rows", F.array())))

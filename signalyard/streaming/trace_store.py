@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalyard.functions.clock import HOUR, from_nanos, instant
+from signalyard.functions.clock import HOUR, instant
 from signalyard.operators.ingest import ingest_spans
 from signalyard.operators.spans import SPAN_KEY, TRACE_IDLE_SECONDS, first_arrivals, trace_totals
-from signalyard.operators.storage import TRACE_ID_INDEX
+from signalyard.operators.storage import TRACE_ID_INDEX, Signal, SignalStore
 from signalyard.sources import schemas
 from signalyard.sources.loads import Load
 from signalyard.sources.periods import Periods
-from signalyard.sources.scratch import cached
 from signalyard.sources.store import Store
 from signalyard.sources.topics import Feed
 from signalyard.streaming.quarantine import quarantining
@@ -24,53 +23,37 @@ from signalyard.streaming.runner import Runner
 SPAN_PERIODS = Periods(HOUR)
 
 # The layout of the flat span table, so that every span operator works on the store as well.
-STORED_SPANS = f"{schemas.SPANS}, message_id bigint, position int, {SPAN_PERIODS.schema}"
+STORED_SPANS = f"{schemas.SPANS}, message_id bigint, position int"
 
 _COPY_ORDER = ("arrival_ts", "message_id", "position")
 
 
-def span_store(spark: SparkSession, path: str) -> Store:
-    """Spans by the hour in which they started, with files sorted and indexed by trace id."""
-    return Store(spark, path, STORED_SPANS, SPAN_PERIODS.names, SPAN_KEY, TRACE_ID_INDEX)
+def span_store(spark: SparkSession, path: str) -> SignalStore:
+    """Each span's earliest copy, by the hour in which it started, with files sorted and indexed by trace id.
+
+    Where a copy lies does not depend on when it arrived, also if it has no start, so a resent span meets
+    its first copy however late it comes.
+    """
+    layout = {"sort_by": SPAN_KEY, "write_options": TRACE_ID_INDEX, "combine": _earliest_copies}
+    return SignalStore(spark, path, Signal(STORED_SPANS, "start_ns"), SPAN_PERIODS, **layout)
 
 
-def start_trace_store(runner: Runner, exports: Feed, store: Store, quarantine: Store) -> StreamingQuery:
-    """Add every valid span to its trace, however late it comes. No state is held outside the store."""
+def start_trace_store(runner: Runner, exports: Feed, store: SignalStore, quarantine: Store) -> StreamingQuery:
+    """Append every valid span to its trace. Nothing stored is read for it, and no state is held."""
     name = "trace-store"
-    write = quarantining(quarantine, lambda spans, load: merge_spans(store, _as_stored(spans), load))
-    return runner.for_each_load(name, ingest_spans(runner.read(name, exports)), write)
 
+    def add(spans: DataFrame, load: Load) -> None:
+        store.append(store.balanced(store.dated(_earliest_copies(_as_stored(spans)))), load)
 
-def merge_spans(store: Store, spans: DataFrame, load: Load) -> None:
-    """Append unseen spans and drop resent ones.
+    return runner.for_each_load(name, ingest_spans(runner.read(name, exports)), quarantining(quarantine, add))
 
-    A resent span starts when its first copy did, so only the keys of the hours that the batch
-    touches are read. An hour is rewritten only if it holds a copy that proves not to be the earliest.
-    """
-    if store.has(load):
-        return
-    incoming = first_arrivals(spans, order=_COPY_ORDER).select(*store.schema.names)
-    stored = set(store.partitions())
-    revisited = stored and stored & store.partitions_of(spans)
-    if not revisited:
-        store.write(store.balanced(incoming), load)
-        return
-    key, copy = list(SPAN_KEY), F.struct(*_COPY_ORDER)
-    known = store.read(revisited).join(incoming.select(*key, copy.alias("rival")), key)
-    with cached(known.select(*key, *SPAN_PERIODS.names, (F.col("rival") < copy).alias("is_beaten"))) as clashes:
-        beaten = clashes.where("is_beaten")
-        stale = store.partitions_of(beaten)
-        kept = store.read(stale).join(beaten, [*key, *SPAN_PERIODS.names], "left_anti")
-        added = incoming.join(clashes.where("NOT is_beaten"), key, "left_anti")
-        store.write(store.balanced(kept.unionByName(added)), load, replacing=stale)
-
-
-def stored_spans(store: Store) -> DataFrame:
-    """Each span once. This settles the rare copies that disagree on their start and so never met."""
-    return first_arrivals(store.read(), order=_COPY_ORDER)
-
-
-def settled_traces(store: Store, now: datetime | None, idle_seconds: int = TRACE_IDLE_SECONDS) -> DataFrame:
+
+def stored_spans(store: SignalStore) -> DataFrame:
+    """Each span once, even if its sender changed its start between copies and so put them in different hours."""
+    return _earliest_copies(store.read())
+
+
+def settled_traces(store: SignalStore, now: datetime | None, idle_seconds: int = TRACE_IDLE_SECONDS) -> DataFrame:
     """One row per trace that has been idle for `idle_seconds` at `now`; with None, once input has ended."""
     traces = (
         stored_spans(store)
@@ -89,11 +72,9 @@ def settled_traces(store: Store, now: datetime | None, idle_seconds: int = TRACE
 
 def _as_stored(ingested: DataFrame) -> DataFrame:
     events = F.transform("events", lambda event: event.withField("attributes", F.to_json(event["attributes"])))
-    return ingested.withColumns(
-        {
-            "attributes": F.to_json("attributes"),
-            "resource": F.to_json("resource"),
-            "events": events,
-            **SPAN_PERIODS.columns(F.coalesce(from_nanos("start_ns"), "arrival_ts")),
-        }
-    )
+    as_text = {name: F.to_json(name) for name in ("attributes", "resource")}
+    return ingested.withColumns(as_text | {"events": events})
+
+
+def _earliest_copies(spans: DataFrame) -> DataFrame:
+    return first_arrivals(spans, order=_COPY_ORDER)

@@ -1,14 +1,27 @@
-"""Streams that hold spans in state for a short while: trace assembly and log enrichment."""
+"""Streams that bring spans together, with each other or with logs, however late any of them comes.
+
+Neither job holds state in memory. Each micro-batch is a batch job over its own rows and the little that
+a store holds around them, so a huge trace or span is split like any other hot key.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalyard.functions.clock import MINUTE
+from signalyard.functions.clock import EPOCH, HOUR, MICROS, MINUTE, floor_time
 from signalyard.functions.severity import is_error
-from signalyard.operators.correlation import logs_with_spans
-from signalyard.operators.spans import SPAN_KEY, TRACE_IDLE_SECONDS, assemble_traces
+from signalyard.operators.correlation import ENRICHED_COLUMNS, log_span_pairs
+from signalyard.operators.skew import join_on
+from signalyard.operators.spans import SPAN_KEY, TRACE_IDLE_SECONDS, merge_sessions, session_fragments
+from signalyard.operators.storage import Signal, SignalStore, periods_between, store_signal
+from signalyard.sources.loads import Load
+from signalyard.sources.periods import DAYS, Periods
+from signalyard.sources.schemas import column_names
+from signalyard.sources.store import Store
 from signalyard.sources.topics import Feed
 from signalyard.streaming.runner import Runner
 
@@ -16,30 +29,123 @@ TRACE_SESSIONS = """
     trace_id string, first_arrival timestamp, flush_ts timestamp,
     span_count bigint, error_count bigint, start_ns bigint, end_ns bigint"""
 
-ENRICHED_LOGS = """
-    ts_ns bigint, service_name string, body string, trace_id string, span_id string,
-    span_name string, status_code int, duration_ns bigint"""
+_ARRIVAL = "arrival_ts timestamp, trace_id string, span_id string"
+_ERRORS = f"{_ARRIVAL}, ts_ns bigint, service_name string, body string"
+_SPANS = f"{_ARRIVAL}, name string, status_code int, start_ns bigint, end_ns bigint"
+_PAIRS = f"{_ERRORS}, span_name string, status_code int, duration_ns bigint"
+
+_SIGNALS = ("logs", "spans")
+_LONG_AGO = -(2**62)
+
+
+def session_store(spark: SparkSession, path: str) -> Store:
+    """Sessions by `state`: the closed ones are appended to, and the few open ones replaced by every batch."""
+    return Store(spark, path, f"{TRACE_SESSIONS}, state string, {DAYS.schema}", ("state", *DAYS.names))
 
 
 def start_trace_assembly(
-    runner: Runner, spans: Feed, path: str, idle_seconds: int = TRACE_IDLE_SECONDS
+    runner: Runner, spans: Feed, sessions: Store, idle_seconds: int = TRACE_IDLE_SECONDS
 ) -> StreamingQuery:
-    """Write one `TRACE_SESSIONS` row each time a trace falls idle. State is one row per open trace."""
+    """Write a session once, when its trace has fallen idle. Late spans add a fragment that joins it on reading."""
     name = "trace-assembly"
+
+    def file(merged: DataFrame, load: Load, is_closed: Column, marks: dict[str, int]) -> None:
+        state = F.when(is_closed, "closed").otherwise("open")
+        filed = merged.withColumns({"state": state, **DAYS.columns("first_arrival")})
+        sessions.append(filed, load, replacing=_in_state(sessions, "open"), marks=marks)
+
+    def take(arrivals: DataFrame, load: Load) -> None:
+        newest = arrivals.select(F.coalesce(F.unix_micros(F.max("arrival_ts")), F.lit(_LONG_AGO))).first()[0]
+        clock = max(newest, sessions.marks().get("clock", _LONG_AGO))
+        waiting = sessions.read(_in_state(sessions, "open")).drop("state", "day")
+        merged = merge_sessions(session_fragments(arrivals, idle_seconds).unionByName(waiting))
+        file(merged, load, F.unix_micros("flush_ts") < clock - runner.grace_seconds * MICROS, {"clock": clock})
+
+    def close_all(writer: str) -> None:
+        if still_open := _in_state(sessions, "open"):
+            file(sessions.read(still_open), Load(writer, sessions.version()), F.lit(True), {})
+
     arrivals = runner.read(name, spans).select("trace_id", "arrival_ts", "status_code", "start_ns", "end_ns")
-    return runner.to_folder(name, assemble_traces(runner.in_arrival_time(name, arrivals), idle_seconds), path)
+    return runner.for_each_load(name, arrivals, take, close_all)
 
 
-def start_error_enrichment(
-    runner: Runner, records: Feed, spans: Feed, path: str, tolerance_seconds: int = MINUTE
-) -> StreamingQuery:
-    """Write `ENRICHED_LOGS`: each error with its span, or alone once the tolerance has passed."""
+def closed_sessions(sessions: Store) -> DataFrame:
+    """The `TRACE_SESSIONS` written so far, with late spans folded in."""
+    return merge_sessions(sessions.read(_in_state(sessions, "closed")))
+
+
+def _in_state(sessions: Store, state: str) -> list[str]:
+    return [name for name in sessions.partitions() if name.startswith(f"state={state}/")]
+
+
+class EnrichedErrors:
+    """Error logs, the few columns of spans that enrich them, and the pairs found, each by hour of arrival.
+
+    `apply_retention` on `spans` bounds how late a log can come and still find its span.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, tolerance_seconds: int = MINUTE) -> None:
+        self.errors, self.spans, self.pairs = (
+            SignalStore(spark, f"{path}/{name}", Signal(schema, "arrival_ts"), Periods(HOUR))
+            for name, schema in (("errors", _ERRORS), ("spans", _SPANS), ("pairs", _PAIRS))
+        )
+        self._tolerance = timedelta(seconds=tolerance_seconds)
+
+    def read(self) -> DataFrame:
+        """Every pair so far, and each error that has none although both streams have passed its tolerance."""
+        key = [*SPAN_KEY, "arrival_ts"]
+        pairs = self.pairs.read()
+        due = self.errors.read().where(F.unix_micros("arrival_ts") < self.spans.marks().get("due", _LONG_AGO))
+        alone = join_on(due, pairs.select(*key).distinct(), key, "left_anti")
+        return pairs.unionByName(alone, allowMissingColumns=True).select(*ENRICHED_COLUMNS)
+
+    def take(self, arrivals: DataFrame, load: Load, grace_seconds: int) -> None:
+        """Pair new errors with all spans, and earlier errors with new spans.
+
+        The pairs are committed first, so a batch repeated after a stop never pairs its rows with themselves.
+        """
+        errors = arrivals.where((F.col("signal") == "logs") & is_error()).select(*column_names(_ERRORS))
+        spans = arrivals.where(F.col("signal") == "spans").select(*column_names(_SPANS))
+        micros = F.unix_micros("arrival_ts")
+        hours = arrivals.groupBy("signal", floor_time("arrival_ts", HOUR)).agg(F.min(micros), F.max(micros)).collect()
+        extents = {name: [(first, last) for signal, _, first, last in hours if signal == name] for name in _SIGNALS}
+        tolerance = int(self._tolerance.total_seconds())
+        of_new_errors = log_span_pairs(errors, spans.union(self._near(self.spans, extents["logs"])), tolerance)
+        of_old_errors = log_span_pairs(self._near(self.errors, extents["spans"]), spans, tolerance)
+
+        marks = self.spans.marks()
+        clocks = {name: max([marks.get(name, _LONG_AGO), *(last for _, last in extents[name])]) for name in _SIGNALS}
+        due = max(marks.get("due", _LONG_AGO), min(clocks.values()) - (tolerance + grace_seconds) * MICROS)
+        store_signal(self.pairs, of_new_errors.union(of_old_errors), load)
+        store_signal(self.errors, errors, load)
+        store_signal(self.spans, spans, load, clocks | {"due": due})
+
+    def release_rest(self, writer: str) -> None:
+        if marks := self.spans.marks():
+            self.spans.mark({"due": marks["logs"] + 1})
+
+    def _near(self, store: SignalStore, extents: list[tuple[int, int]]) -> DataFrame:
+        """The stored rows within the tolerance of the extents. File statistics skip the rest of their hours."""
+        reach = self._tolerance + timedelta(microseconds=1)
+        moments = [[EPOCH + timedelta(microseconds=micros) for micros in extent] for extent in extents]
+        ranges = [(first - reach, last + reach) for first, last in moments]
+        rows = store.read({name for start, end in ranges for name in periods_between(store, start, end)})
+        if ranges:
+            rows = rows.where(~store.signal.is_before(min(ranges)[0]) & store.signal.is_before(max(ranges)[1]))
+        return rows.drop(*store.periods.names)
+
+
+def start_error_enrichment(runner: Runner, records: Feed, spans: Feed, enriched: EnrichedErrors) -> StreamingQuery:
+    """Keep `enriched` current. A span that comes after its error was released alone still replaces that row."""
     name = "error-enrichment"
+    logs = runner.read(f"{name}/logs", records).withColumn("body", F.when(is_error(), F.col("body")))
+    sides = (
+        logs.select(F.lit("logs").alias("signal"), *column_names(_ERRORS), "severity_number"),
+        runner.read(f"{name}/spans", spans).select(F.lit("spans").alias("signal"), *column_names(_SPANS)),
+    )
 
-    def timed(side: str, feed: Feed, *columns: str) -> DataFrame:
-        consumer = f"{name}/{side}"
-        return runner.in_arrival_time(consumer, runner.read(consumer, feed).select("arrival_ts", *SPAN_KEY, *columns))
+    def take(arrivals: DataFrame, load: Load) -> None:
+        enriched.take(arrivals, load, runner.grace_seconds)
 
-    errors = timed("logs", records, "ts_ns", "service_name", "body", "severity_number").where(is_error())
-    received = timed("spans", spans, "name", "status_code", "start_ns", "end_ns")
-    return runner.to_folder(name, logs_with_spans(errors, received, tolerance_seconds), path)
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True)
+    return runner.for_each_load(name, both, take, enriched.release_rest)

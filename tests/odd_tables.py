@@ -83,6 +83,10 @@ class OddTables:
                 "resource": self.text_of(self.some(**resource)),
             }
 
+    def service_logs(self):
+        for record in self.log_records():
+            yield record | {"service_name": self.pick("käse", None)}
+
     def spans(self):
         """Parents are drawn at random, which gives cycles, orphans and several roots."""
         for trace in TRACES:

@@ -54,6 +54,14 @@ def test_every_stream_job_writes_output(inputs, tmp_path, job):
     assert any((tmp_path / "out").rglob("*.parquet"))
 
 
+def test_upkeep_expires_what_a_stream_stored(inputs, tmp_path):
+    places = ["--state", str(tmp_path / "state"), "--out", str(tmp_path / "out")]
+    main(["stream", "metric_dashboard", *places, *inputs, "--start", "earliest", "--mode", "catch-up"])
+    assert all(any((tmp_path / "out" / store).rglob("*.parquet")) for store in ("scrapes", "panels"))
+    main(["upkeep", "scrapes", "--store", str(tmp_path / "out" / "scrapes"), "--keep-days", "15"])
+    assert not any((tmp_path / "out" / "scrapes").rglob("*.parquet"))
+
+
 def test_routes_are_settings(inputs, tmp_path):
     places = ["--state", str(tmp_path / "state"), "--out", str(tmp_path / "out")]
     main(["stream", "route", *places, *inputs, "--start", "earliest", "--mode", "drain", "--route", "traces=archive"])

@@ -1,18 +1,21 @@
 """Whole journeys, in which each job reads only what the one before it wrote. The telemetry is made up."""
 
 import json
+import re
+from dataclasses import replace
 
 import pytest
 
+from signalyard.functions.clock import DAY
 from signalyard.operators import correlation, dashboard, export, logs, points
 from signalyard.operators.chunks import Grid
 from signalyard.sources import schemas
 from signalyard.sources.loads import Load
 from signalyard.sources.topics import FolderTopic, ParquetFeed
-from signalyard.streaming import alerting, exporting, log_store, metric_store, trace_store
+from signalyard.streaming import alerting, dashboards, exporting, log_store, metric_store, routing, trace_store
 from signalyard.streaming.quarantine import quarantine_store
-from signalyard.streaming.runner import Runner
-from tests.support import T0_SECONDS, arrow_table, at, deliver, frame, nanos, values_of
+from signalyard.streaming.runner import Mode, Runner
+from tests.support import T0_SECONDS, arrow_table, at, deliver, frame, log_export, messages, nanos, values_of
 
 TRACE = "0123456789abcdef" * 2
 
@@ -22,25 +25,34 @@ def runner(spark, tmp_path) -> Runner:
     return Runner.for_replay(spark, str(tmp_path))
 
 
-def test_raw_measurements_reach_the_dashboard(spark, runner, tmp_path):
-    # Ten requests a second for ten minutes. Each takes 60 ms, and one in five fails.
+def test_raw_exports_pass_the_router_and_reach_the_dashboard_and_an_alert(spark, runner, tmp_path):
+    # Ten requests a second for nine minutes. Each takes 60 ms, and one in five fails.
     process = {"service_name": "shop", "instance_id": "shop-1"}
     requests = [
         process | {"ts": at(tenth / 10), "status_code": 200 if tenth % 5 else 503, "duration_ms": 60.0}
-        for tenth in range(1, 6001)
+        for tenth in range(1, 5401)
     ]
-    delays = [process | {"ts": at(second), "delay_ns": 12_000_000} for second in range(1, 601)]
+    delays = [process | {"ts": at(second), "delay_ns": 12_000_000} for second in range(1, 541)]
     exports = export.batch_metrics(
         points.duration_histogram(frame(spark, schemas.REQUEST_TIMINGS, requests)),
         points.interval_percentiles(frame(spark, schemas.LOOP_DELAYS, delays)),
     )
-    topic = FolderTopic(str(tmp_path / "metrics"))
-    topic.publish(export.as_messages(exports, ["ts"], "ts"), Load("shop"))
-    store = metric_store.scrape_store(spark, str(tmp_path / "scrapes"))
-    runner.wait(metric_store.start_metric_store(runner, topic, store, quarantine_store(spark, str(tmp_path / "bad"))))
+    feeds = {signal: FolderTopic(str(tmp_path / signal)) for signal in ("metrics", "logs")}
+    feeds["metrics"].publish(export.as_messages(exports, ["ts"], "ts"), Load("shop"))
+    feeds["logs"].publish(messages(spark, [log_export(17), log_export(9)], [0, 540]), Load("shop"))
+    destinations = routing.Destinations(str(tmp_path / "topics"), addresses={"log_topic": str(tmp_path / "elsewhere")})
+    stores = metric_store.scrape_store(spark, str(tmp_path / "scrapes")), quarantine_store(spark, str(tmp_path / "bad"))
+    panels, alerts = dashboards.panel_store(spark, str(tmp_path / "panels")), FolderTopic(str(tmp_path / "alerts"))
+    flowing = replace(runner, mode=Mode.CATCH_UP)
+    flowing.wait(routing.start_router(flowing, feeds, destinations))
+    flowing.wait(
+        dashboards.start_export_dashboard(flowing, destinations.topic("metric_store"), *stores, panels),
+        alerting.start_error_alerts(flowing, FolderTopic(str(tmp_path / "elsewhere")), alerts),
+    )
 
-    panels = dashboard.health_dashboard(metric_store.stored_samples(store), Grid(15, at(540), at(540)))
-    tiles = values_of(panels.where("panel <= 4"), "panel", "service_name", "status", "value")
+    assert values_of(alerts.read(spark), "arrival_ts") == [at(60)]
+    assert metric_store.stored_samples(stores[0], start=at(3600)).inputFiles() == []
+    tiles = values_of(panels.read().where("panel <= 4"), "panel", "service_name", "status", "value")
     # The scrapes at 495 s and 540 s read the exports of 490 s and 540 s: 500 requests in 45 s.
     assert tiles == [
         (1, "shop", "green", pytest.approx(500 / 45)),
@@ -71,14 +83,17 @@ def test_a_logged_error_raises_an_alert_and_leads_to_its_trace(spark, runner, tm
         exporting.start_span_export(runner, feed("spans", spans), span_topic),
     )
     traces = trace_store.span_store(spark, str(tmp_path / "traces"))
+    lines = log_store.line_store(spark, str(tmp_path / "lines"))
     runner.wait(
         alerting.start_error_alerts(runner, log_topic, alerts),
-        log_store.start_log_store(runner, log_topic, str(tmp_path / "lines")),
+        log_store.start_log_store(runner, log_topic, lines),
         trace_store.start_trace_store(runner, span_topic, traces, quarantine_store(spark, str(tmp_path / "bad"))),
     )
 
     [alert] = map(json.loads, values_of(alerts.read(spark), "value"))
     assert alert == {"level": "ERROR", "count": 1, "window_seconds": 60, "ts": T0_SECONDS + 60}
-    records = logs.select_logs(log_store.stored_records(spark, str(tmp_path / "lines")), service="shop")
+    records = logs.select_logs(log_store.stored_records(lines), service="shop", start=at(0), end=at(60))
+    assert re.search(r"PartitionFilters: \[[^]]*day", records._jdf.queryExecution().executedPlan().toString())
+    assert log_store.stored_records(lines, start=at(DAY)).inputFiles() == []
     waterfall = correlation.waterfalls_of_lines(logs.filter_lines(records, "failed"), trace_store.stored_spans(traces))
     assert values_of(waterfall, "depth", "name", "offset_ns") == [(0, "GET /users", 0), (1, "lookup", 10**9)]

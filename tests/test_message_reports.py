@@ -2,18 +2,24 @@
 
 import hashlib
 import json
+import math
+import re
 from collections import Counter
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from signalyard.functions.clock import EPOCH, nanos_of
-from signalyard.plans.alerts.queries import forward_alerts
+from signalyard.operators import alerts, ingest
+from signalyard.plans.alerts.queries import forward_alerts, write_console
 from signalyard.plans.collector import queries as collector
 from signalyard.plans.correlation.queries import alert_drilldown
+from signalyard.plans.dashboard.queries import exports_to_dashboard_job
 from signalyard.plans.storage import queries as storage
+from signalyard.sources.schemas import METRIC_SAMPLES
 from tests import otlp_model as model
-from tests.support import assert_same_rows, defined, load_table, rows_of
+from tests.support import arrow_table, assert_same_rows, defined, load_table, messages, rows_of, values_of
 
 
 def table(data_dir, name):
@@ -106,3 +112,120 @@ def test_every_alert_is_forwarded_as_a_labelled_line(spark, data_dir):
         labels = {"pipeline": "flink-alert-forwarder", "env": "local", "level": row["level"]}
         payload = {"streams": [{"stream": labels, "values": [[row["ts_ns"], row["line"]]]}]}
         assert json.loads(row["payload"] or "null") == (payload if alert else None)
+
+
+def with_body(body: str) -> str:
+    return '{"resourceLogs":[{"scopeLogs":[{"logRecords":[{"severityNumber":17,"body":' + body + "}]}]}]}"
+
+
+def test_numbers_keep_their_spelling_and_the_last_key_wins(spark):
+    bodies = {
+        '{"doubleValue":1.5,"doubleValue":"NaN"}': "NaN",
+        '{"doubleValue":"NaN","doubleValue":1.50}': "1.50",
+        '{"intValue":1.0}': "1.0",
+        '{"intValue": -0}': "-0",
+        '{"intValue":1E2,"intValue":7}': "7",
+        '{"arrayValue":{"values":[{"intValue":1.0},{"doubleValue":2.5,"doubleValue":"NaN"},{"intValue":"3.0"}]}}': (
+            '{"values":[{"intValue":1.0},{"doubleValue":"NaN"},{"intValue":"3.0"}]}'
+        ),
+    }
+    records = ingest.ingest_logs(messages(spark, [with_body(body) for body in bodies]))
+    assert values_of(records, "message_id", "body") == list(enumerate(bodies.values()))
+
+
+def test_very_long_and_very_deep_messages_are_judged_like_others(spark):
+    long = with_body('{"stringValue":"' + "x" * 20_100_000 + '"}')
+    deep = with_body('{"other":' + "[" * 1100 + "]" * 1100 + "}")
+    # Corrupted on purpose, and long enough to be given a second try.
+    spoiled = [deep + " x", deep[:-1], deep.replace('"other"', "'other'"), deep.replace("17", "NaN")]
+    labels = values_of(alerts.classify_log_batches(messages(spark, [long, deep, *spoiled])), "message_id", "label")
+    assert [label for _, label in labels] == ["ERROR"] * 2 + ["PARSE_ERROR"] * len(spoiled)
+    assert ingest.ingest_logs(messages(spark, [long])).selectExpr("length(body)").first()[0] == 20_100_000
+
+
+def service_of(scrape: dict) -> str | None:
+    named = re.search(r"(?:^|,)exported_job=([^,]*)", scrape["labels"])
+    return named and named[1]
+
+
+def stored_lines(data_dir) -> list[tuple[str, int]]:
+    """The service and time of every record that the log store accepts."""
+    return [
+        (record["service_name"] or "unknown_service", ts_ns)
+        for record in model.log_records(table(data_dir, "log_messages"))
+        if (ts_ns := record["ts_ns"] or nanos_of(record["arrival_ts"]))
+        >= nanos_of(record["arrival_ts"] - timedelta(hours=168))
+    ]
+
+
+def moment_of(ts_ns: int) -> datetime:
+    return EPOCH + timedelta(microseconds=ts_ns // 1000)
+
+
+def test_the_collector_accounts_for_everything_at_every_end(spark, odd_dir):
+    ends = [("log_store", service, moment_of(ts_ns), 1) for service, ts_ns in stored_lines(odd_dir)]
+    routed = rows_of(defined(odd_dir, "route_signals"))
+    ends += [("rejects", row["signal"], row["arrival_ts"], 1) for row in routed if row["destination"] == "rejects"]
+    counted = [row for row in routed if row["destination"] == "metric_topic"]
+    ends += [("metric_counts", "metric_batches_received", row["arrival_ts"], 1) for row in counted]
+    raised = values_of(defined(odd_dir, "error_alerts"), "ts", "count")
+    ends += [("alert_lines", "ERROR", moment_of(ts * 10**9), count) for ts, count in raised]
+    ends += [("metric_store", service_of(row), row["ts"], 1) for row in model.scrapes(table(odd_dir, "metric_messages"))]
+    exports = table(odd_dir, "span_messages")
+    arrivals = {row["message_id"]: row["arrival_ts"] for row in exports}
+    copies = sorted(model.spans(exports), key=lambda s: (arrivals[s["message_id"]], s["message_id"], s["position"]))
+    firsts = {(span["trace_id"], span["span_id"]): span for span in reversed(copies)}.values()
+    ends += [("trace_store", span["service_name"], arrivals[span["message_id"]], 1) for span in firsts]
+
+    expected = Counter()
+    for sink, source, moment, records in ends:
+        expected[sink, source, moment.replace(second=0, microsecond=0)] += records
+    found = values_of(collector.collector_to_stores_job(spark, odd_dir), "sink", "source", "minute_start", "records")
+    assert {row[:3]: row[3] for row in found} == dict(expected)
+    assert len(found) == len(expected)
+
+
+def test_upkeep_expires_old_samples_and_changes_no_other_row(spark, odd_dir, tmp_path):
+    cutoff, start, end = (datetime(2024, 1, 30, 0, minute, tzinfo=UTC) for minute in (1, 2, 4))
+    held = [("logs", service, moment_of(ts_ns)) for service, ts_ns in stored_lines(odd_dir)]
+    held += [("metrics", service_of(row), row["ts"]) for row in model.scrapes(table(odd_dir, "metric_messages"))]
+    expected = {}
+    for signal, service, moment in held:
+        key = {"signal": signal, "day": moment.date(), "service_name": service}
+        row = expected.setdefault(tuple(key.values()), key | {"kept": 0, "expired": 0, "in_range": 0})
+        row["expired" if signal == "metrics" and moment < cutoff else "kept"] += 1
+        row["in_range"] += start <= moment < end
+    times = {"now": cutoff + timedelta(days=15), "start": start, "end": end}
+    assert_same_rows(storage.store_upkeep_job(spark, odd_dir, out_dir=str(tmp_path), **times), list(expected.values()))
+    days_on_disk = {file.parents[1].name for file in (tmp_path / "scrapes").rglob("*.parquet")}
+    assert any(row["expired"] for row in expected.values()) and days_on_disk == {"day=2024-01-30"}
+
+
+def test_the_export_dashboard_shows_the_scrapes_up_to_the_newest_arrival(spark, tiny_dir, tmp_path):
+    exports = table(tiny_dir, "metric_messages")
+    newest = max(row["arrival_ts"] for row in exports)
+    samples = [{"metric": "clock", "labels": "{}", "ts": newest, "value": 0.0}]
+    for scrape in model.scrapes(exports):
+        labels = dict(pair.split("=", 1) for pair in re.split(r",(?=\w+=)", scrape["labels"]))
+        if scrape["le"] is not None:
+            labels["le"] = "+Inf" if scrape["le"] == math.inf else str(scrape["le"])
+        if scrape["ts"] <= newest:
+            samples.append(scrape | {"service_name": labels.pop("exported_job", None), "labels": json.dumps(labels)})
+    pq.write_table(arrow_table(METRIC_SAMPLES, samples), tmp_path / "metric_samples.parquet")
+    expected = defined(tmp_path, "health_dashboard")
+    assert expected.num_rows
+    assert_same_rows(exports_to_dashboard_job(spark, tiny_dir), expected)
+
+
+def test_every_count_delivery_and_span_is_printed(spark, odd_dir):
+    texts = {row["message_id"]: row["value"] for row in table(odd_dir, "alert_messages")}
+    expected = [("metrics", line) for line in values_of(defined(odd_dir, "metric_batch_counts"), "line")]
+    spans = model.spans(table(odd_dir, "span_messages"))
+    expected += [("spans", f"[SPAN] {span['trace_id']} {span['span_id']}") for span in spans]
+    for row in rows_of(defined(odd_dir, "push_alert_outcomes")):
+        status = f" status={row['status']}" if row["status"] else ""
+        body = f" body={texts[row['message_id']]}" if row["outcome"] == "FAIL" else ""
+        expected.append(("delivery", f"[LOKI_PUSH_{row['outcome']}]{status}{body}"))
+    printed = rows_of(write_console(spark, odd_dir))
+    assert values_of(printed, "source", "line") == sorted(expected)
+    assert all((row["detail"] is not None) == bool(re.match(r"\[(SPAN|\w+_ERROR)]", row["line"])) for row in printed)

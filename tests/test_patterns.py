@@ -2,9 +2,12 @@
 
 import random
 import re
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from signalyard.operators import patterns
-from signalyard.plans.logs.queries import log_pattern_mining
+from signalyard.plans.logs.queries import incident_log_patterns, log_pattern_mining
 from signalyard.sources.schemas import LOG_RECORDS
 from tests.support import at, frame, load_table, rows_of, values_of
 
@@ -44,18 +47,19 @@ def test_held_out_lines_get_the_pattern_that_made_them(spark):
 
 
 def test_only_a_debut_during_a_spike_is_new(spark):
-    written = [(0, 9, "all is well"), (60, 9, "a quiet debut"), (120, 9, "all is well")]
+    written = [(0, 9, "all is well"), (60, 9, "a quiet debut"), (120, 9, f"trace_id={'1f' * 16} all is well")]
     written += [(125, 17, "disk is full")] * 3
     rows = [{"arrival_ts": at(second), "severity_number": severity, "body": body} for second, severity, body in written]
     records = frame(spark, LOG_RECORDS, rows)
-    flagged = patterns.flag_new_patterns(patterns.assign_patterns(records, patterns.learn_patterns(records)))
+    learned = patterns.learn_patterns(records)
+    flagged = patterns.flag_new_patterns(records, learned)
     assert values_of(flagged, "pattern", "in_incident", "is_new_in_incident") == [
         ("a quiet debut", False, False),
         ("all is well", False, False),
         ("all is well", True, False),
         *[("disk is full", True, True)] * 3,
     ]
-    summary = patterns.new_patterns_by_incident(flagged)
+    summary = patterns.new_patterns_by_incident(records, learned)
     assert values_of(summary, "minute_start", "example", "lines", "errors") == [(at(120), "disk is full", 3, 3)]
 
 
@@ -68,3 +72,11 @@ def test_every_line_fits_its_pattern(spark, data_dir):
             _, found, rest = rest.partition(fixed)
             assert found
     assert len({row["pattern"] for row in assigned}) < len(assigned) / 10
+
+
+def test_an_incident_pattern_debuts_once_and_no_line_is_copied_to_scratch(spark, fleet_dir):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*.parquet"))
+    found = values_of(incident_log_patterns(spark, fleet_dir), "service_name", "pattern")
+    assert found and len(found) == len(set(found))
+    assert not any("body" in pq.read_schema(file).names for file in set(shared.rglob("*.parquet")) - before)

@@ -95,3 +95,21 @@ def test_equal_rows_of_a_hot_group_are_numbered_in_several_tasks(spark, configur
     numbered = skew.number_rows(copies, ["key"], ["value"], "number", hot=True)
     assert sorted(row.number for row in numbered.collect()) == list(range(1, 20_001))
     assert max(row["count"] for row in numbered.groupBy(F.spark_partition_id()).count().collect()) < 8000
+
+
+def test_only_the_rows_of_a_hot_group_reach_scratch(spark, configure):
+    configure({skew.GROUP_LIMIT_SETTING: "100"})
+    rows = spark.range(3000).selectExpr("id", "nullif(if(id % 3 = 0, 'hot', string(id div 6)), 'hot') AS key")
+    numbered = skew.HotGroups.among(rows.select("key")).apart(
+        rows, lambda some, is_hot: skew.number_rows(some, ["key"], ["id"], "number", is_hot)
+    )
+    assert numbered.count() == 3000 and numbered.agg(F.max("number")).first()[0] == 1000
+    assert spark.read.schema("id bigint").parquet(*numbered.inputFiles()).where("id IS NOT NULL").count() == 1000
+
+
+@pytest.mark.parametrize("name", ["counter_rate", "latency_percentiles", "health_dashboard"])
+def test_samples_are_scanned_once_and_never_joined(spark, tiny_dir, name):
+    result = REPORTS[name](spark, tiny_dir)
+    assert result.collect()
+    executed = plan_of(result).partition("== Initial Plan ==")[0]
+    assert executed.count("FileScan") == 1 and "Join" not in executed

@@ -1,5 +1,6 @@
 """Stores change in whole steps, only where they must, and never delete what they did not write."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from unittest.mock import MagicMock
@@ -15,6 +16,7 @@ from signalyard.plans.catalog import reports
 from signalyard.sources import schemas
 from signalyard.sources.loads import Load
 from signalyard.sources.scratch import materialize, shared_folder
+from signalyard.sources.store import Store
 from signalyard.sources.tables import read_table
 from tests.support import assert_same_rows, at, frame, nanos, rows_of, values_of
 
@@ -70,12 +72,43 @@ def test_retention_rewrites_only_the_day_of_the_cutoff(store):
         assert store.unused_folders() == []
 
 
-def test_files_of_an_earlier_run_are_listed_but_never_deleted(spark, store):
-    before = data_files(store.path)
-    later_run = storage.SignalStore(spark, store.path, storage.SAMPLES)
+def test_files_of_an_earlier_run_are_listed_but_never_deleted(spark, store, tmp_path_factory):
+    inherited = shutil.copytree(store.path, tmp_path_factory.mktemp("earlier") / "store")
+    before = data_files(inherited)
+    later_run = storage.SignalStore(spark, str(inherited), storage.SAMPLES)
     storage.apply_retention(later_run, now=at(99 * DAY))
     assert later_run.read().isEmpty()
-    assert data_files(store.path) == before and len(later_run.unused_folders()) == 3
+    assert data_files(inherited) == before and len(later_run.unused_folders()) == 3
+
+
+def test_a_reopened_store_shrinks_and_foreign_files_survive(spark, store):
+    foreign = Path(store.path) / "data" / "notes.txt"
+    foreign.write_text("not the store's")
+    reopened = storage.SignalStore(spark, store.path, storage.SAMPLES)
+    storage.upkeep(reopened, now=at(17 * DAY), days=15)
+    assert values_of(reopened.read(), "ts") == [at(2 * DAY)]
+    assert len(data_files(store.path)) == 1 and foreign.exists()
+    compacted = reopened.folders()
+    storage.upkeep(reopened, now=at(17 * DAY))
+    assert reopened.folders() == compacted
+
+
+def test_appends_write_only_themselves_and_few_folders_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("signalyard.sources.store.FAN_IN", 3)
+
+    def add_up(parts):
+        return parts.groupBy("id").agg(F.sum("n").alias("n"))
+
+    sums = Store(spark, str(tmp_path), "id bigint, n bigint", combine=add_up)
+    folder_counts = []
+    for number in range(10):
+        rows = spark.range(100 * number, 100 * number + 200, numPartitions=1)
+        sums.append(rows.withColumn("n", F.lit(1)), Load("stream", number))
+        folder_counts.append(len(sums.folders()))
+    assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    appended = [pq.read_metadata(file).num_rows for file in tmp_path.glob("data/write=0w*/*.parquet")]
+    assert appended == [200] * 10
+    assert values_of(sums.read().groupBy("n").count(), "n", "count") == [(1, 200), (2, 900)]
 
 
 def test_a_late_load_updates_its_own_days_once(spark, tmp_path):
@@ -109,7 +142,10 @@ def test_compacting_again_in_place_changes_no_span(spark, odd_dir, tmp_path):
 
 @pytest.mark.parametrize(
     "name",
-    ["app_log_export_job", "error_alerts", "merge_late_logs", "reject_old_logs", "store_and_scan_signals"],
+    [
+        *("app_log_export_job", "downsample_series_job", "error_alerts"),
+        *("merge_late_logs", "reject_old_logs", "store_and_scan_signals"),
+    ],
 )
 def test_running_a_job_again_leaves_no_second_copy(spark, tiny_dir, tmp_path, name):
     first, second = (rows_of(reports()[name](spark, tiny_dir, out_dir=str(tmp_path))) for _ in range(2))

@@ -1,4 +1,4 @@
-"""Streams give the same result however their input is cut, and wherever they are stopped.
+"""Streams give the same result however their input is cut, and wherever they are stopped, at default settings.
 
 All messages, including the corrupted ones, are made up for the tests.
 """
@@ -11,14 +11,27 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from signalyard.operators.spans import get_trace
+from signalyard.operators.correlation import logs_with_spans
+from signalyard.operators.spans import assemble_traces, get_trace
 from signalyard.sources import schemas
-from signalyard.sources.endpoints import PushTarget, accepting_endpoint
+from signalyard.sources.console import TextOutput
+from signalyard.sources.endpoints import PushTarget, accepting_endpoint, unreliable_endpoint
 from signalyard.sources.loads import Load
+from signalyard.sources.tables import read_table, read_tables
 from signalyard.sources.topics import FolderTopic, ParquetFeed
-from signalyard.streaming import alerting, exporting, log_store, metric_store, rollups, routing, trace_store, traces
+from signalyard.streaming import (
+    alerting,
+    dashboards,
+    exporting,
+    log_store,
+    metric_store,
+    rollups,
+    routing,
+    trace_store,
+    traces,
+)
 from signalyard.streaming.quarantine import quarantine_store
-from signalyard.streaming.runner import LateRowsError, Mode, Runner, has_settled
+from signalyard.streaming.runner import Mode, Runner, has_settled
 from tests import otlp_model as model
 from tests.support import (
     T0_SECONDS,
@@ -39,7 +52,7 @@ from tests.support import (
 
 @pytest.fixture
 def runner(spark, tmp_path) -> Runner:
-    return Runner(spark, str(tmp_path / "state"), Mode.CATCH_UP, disorder_seconds=0)
+    return Runner(spark, str(tmp_path / "state"), Mode.CATCH_UP)
 
 
 @pytest.fixture
@@ -66,7 +79,7 @@ def run_in_pieces(runner, odd_dir, tmp_path):
                 table = load_table(odd_dir, name)
                 order = random.Random(1).sample(range(table.num_rows), table.num_rows)
                 deliver(tmp_path / name, table.take(order[part::3]))
-            this_run = replace(runner, mode=mode, disorder_seconds=None)
+            this_run = replace(runner, mode=mode)
             if query := job(this_run, *feeds):
                 this_run.wait(query)
             if part == 1:
@@ -76,25 +89,33 @@ def run_in_pieces(runner, odd_dir, tmp_path):
 
 
 def test_alerting_loses_and_repeats_nothing(spark, run_in_pieces, odd_dir, out):
+    output = TextOutput(f"{out}/printed")
+
     def job(runner, metrics, logs, given):
         topic = FolderTopic(f"{out}/alerts", archive=given.path)
         target = PushTarget(endpoint=accepting_endpoint)
-        settings = alerting.AlertingSettings(metrics, logs, topic, f"{out}/sent", f"{out}/lines", target)
+        settings = alerting.AlertingSettings(metrics, logs, topic, f"{out}/sent", output, target)
         alerting.run_alerting(runner, settings)
 
     run_in_pieces(job, "metric_messages", "log_messages", "alert_messages")
-    outputs = {
-        "console": values_of(spark.read.json(f"{out}/lines"), "line"),
-        "alert_topic": values_of(FolderTopic(f"{out}/alerts").read(spark), "value"),
-        "log_store": values_of(spark.read.parquet(f"{out}/sent").where("outcome = 'OK'"), "line"),
-    }
-    expected = rows_of(defined(odd_dir, "telemetry_stream_job"))
-    assert outputs == {sink: sorted(row["line"] for row in expected if row["sink"] == sink) for sink in outputs}
+    printed = rows_of(output.read(spark, alerting.METRIC_LINES).where("label IS NOT NULL"))
+    key = ("window_start", "label", "count", "line")
+    final_lines = {row[:2]: row for row in values_of(printed, *key)}
+    assert list(final_lines.values()) == values_of(defined(odd_dir, "metric_batch_counts"), *key)
+
+    published = values_of(FolderTopic(f"{out}/alerts").read(spark), "value")
+    by_count = sorted(published, key=lambda text: json.loads(text)["count"])
+    final_alerts = {json.loads(text)["ts"]: text for text in by_count}
+    assert sorted(final_alerts.values()) == values_of(defined(odd_dir, "error_alerts"), "message")
+    assert len(final_alerts) < len(published) == len(set(published)), "released early, corrected, never repeated"
+
+    pushed = values_of(spark.read.parquet(f"{out}/sent").where("outcome = 'OK'"), "line")
+    assert pushed == sorted(published + values_of(defined(odd_dir, "parsed_alerts"), "line"))
 
 
 def test_router_resumes(spark, run_in_pieces, odd_dir, out):
     def job(runner, *feeds):
-        return routing.start_router(runner, dict(zip(routing.ROUTES, feeds, strict=True)), out)
+        return routing.start_router(runner, dict(zip(routing.ROUTES, feeds, strict=True)), routing.Destinations(out))
 
     run_in_pieces(job, "log_messages", "metric_messages", "span_messages")
     key = ("signal", "message_id", "destination")
@@ -109,10 +130,11 @@ def test_deduplication_remembers_across_restarts(spark, run_in_pieces, odd_dir,
 
 
 def test_log_store_accounts_for_every_record_and_message(spark, run_in_pieces, odd_dir, out):
-    run_in_pieces(lambda runner, feed: log_store.start_log_store(runner, feed, out), "log_messages")
+    store = log_store.line_store(spark, out)
+    run_in_pieces(lambda runner, feed: log_store.start_log_store(runner, feed, store), "log_messages")
     given = rows_of(load_table(odd_dir, "log_messages"))
     stored, too_old, malformed = (
-        rows_of(log_store.read_log_store(spark, out, outcome))
+        rows_of(log_store.read_log_store(store, outcome))
         for outcome in (log_store.STORED, log_store.TOO_OLD, log_store.MALFORMED)
     )
     assert too_old and any(line["metadata"] for line in stored)
@@ -159,13 +181,18 @@ def test_span_export_publishes_each_span_once_and_leaves_no_scratch(spark, run_i
 
 
 def test_open_trace_sessions_survive_restarts(spark, run_in_pieces, odd_dir, out):
-    run_in_pieces(lambda runner, feed: traces.start_trace_assembly(runner, feed, out), "spans")
-    assert_same_rows(spark.read.parquet(out), defined(odd_dir, "assemble_traces"))
+    sessions = traces.session_store(spark, out)
+    run_in_pieces(lambda runner, feed: traces.start_trace_assembly(runner, feed, sessions), "spans")
+    for found in (traces.closed_sessions(sessions), assemble_traces(read_table(spark, odd_dir, "spans"))):
+        assert_same_rows(found, defined(odd_dir, "assemble_traces"))
 
 
 def test_error_enrichment_pairs_across_batches(spark, run_in_pieces, odd_dir, out):
-    run_in_pieces(lambda runner, *feeds: traces.start_error_enrichment(runner, *feeds, out), "log_records", "spans")
-    assert_same_rows(spark.read.parquet(out), defined(odd_dir, "error_logs_with_spans_stream"))
+    enriched, tables = traces.EnrichedErrors(spark, out), ("log_records", "spans")
+    run_in_pieces(lambda runner, *feeds: traces.start_error_enrichment(runner, *feeds, enriched), *tables)
+    records, spans = read_tables(spark, odd_dir, *tables)
+    for found in (enriched.read(), logs_with_spans(records.where("severity_number >= 17"), spans)):
+        assert_same_rows(found, defined(odd_dir, "error_logs_with_spans_stream"))
 
 
 def test_late_records_correct_published_minutes(spark, run_in_pieces, odd_dir, out):
@@ -185,8 +212,8 @@ def test_active_series_unites_sketches_across_batches(spark, run_in_pieces, odd_
 
 
 def test_live_dashboard_ends_as_the_dashboard_of_all_samples(spark, run_in_pieces, odd_dir, out):
-    history, panels = rollups.sample_history(spark, f"{out}-samples"), rollups.panel_store(spark, out)
-    run_in_pieces(lambda runner, feed: rollups.start_live_dashboard(runner, feed, history, panels), "metric_samples")
+    history, panels = dashboards.sample_history(spark, f"{out}-samples"), dashboards.panel_store(spark, out)
+    run_in_pieces(lambda runner, feed: dashboards.start_live_dashboard(runner, feed, history, panels), "metric_samples")
     assert_same_rows(panels.read(), defined(odd_dir, "health_dashboard"))
     assert history.read().count() == load_table(odd_dir, "metric_samples").num_rows
 
@@ -196,31 +223,48 @@ def spans_arriving(*arrivals: tuple[str, float]):
     return arrow_table(schemas.SPANS, rows)
 
 
-def test_a_session_is_written_once_it_has_been_idle(spark, runner, tmp_path, out):
+def test_a_session_is_written_once_idle_and_a_late_span_joins_it(spark, runner, tmp_path, out):
+    sessions = traces.session_store(spark, out)
+
     def receive(*arrivals):
         deliver(tmp_path / "spans", spans_arriving(*arrivals))
-        runner.wait(traces.start_trace_assembly(runner, ParquetFeed(str(tmp_path / "spans"), schemas.SPANS), out))
-        return values_of(spark.read.schema(traces.TRACE_SESSIONS).parquet(out), "trace_id", "flush_ts", "span_count")
+        runner.wait(traces.start_trace_assembly(runner, ParquetFeed(str(tmp_path / "spans"), schemas.SPANS), sessions))
+        return values_of(traces.closed_sessions(sessions), "trace_id", "flush_ts", "span_count")
 
     assert receive(("a", 0), ("b", 5)) == []
-    assert receive(("a", 10), ("c", 16)) == [("b", at(15), 1)]
-    assert receive(("a", 20.5)) == [("a", at(20), 2), ("b", at(15), 1)]
+    assert receive(("a", 10), ("a", 26)) == [("b", at(15), 1)]
+    assert receive(("c", 50)) == [("a", at(20), 2), ("a", at(36), 1), ("b", at(15), 1)]
+    assert values_of(sessions.read(), "state") == ["closed"] * 3 + ["open"]
+    assert receive(("a", 18)) == [("a", at(36), 4), ("b", at(15), 1)]
 
 
-def test_an_unmatched_error_is_released_after_its_minute(spark, runner, tmp_path, out):
+def test_an_unmatched_error_is_released_after_its_minute_and_a_late_span_still_finds_it(spark, runner, tmp_path, out):
     feeds = [ParquetFeed(str(tmp_path / name), schemas.TABLES[name]) for name in ("log_records", "spans")]
+    enriched = traces.EnrichedErrors(spark, out)
 
-    def receive(second: float, severity: int, logged_in: list[str], span_of: str):
+    def receive(second: float, severity: int, logged_in: list[str], *spans: tuple[str, float]):
         record = {"span_id": "s", "severity_number": severity, "arrival_ts": at(second)}
         records = [record | {"trace_id": trace} for trace in logged_in]
         deliver(tmp_path / "log_records", arrow_table(schemas.LOG_RECORDS, records))
-        deliver(tmp_path / "spans", spans_arriving((span_of, second)))
-        runner.wait(traces.start_error_enrichment(runner, *feeds, out))
-        return dict(values_of(spark.read.schema(traces.ENRICHED_LOGS).parquet(out), "trace_id", "span_name"))
+        deliver(tmp_path / "spans", spans_arriving(*spans))
+        runner.wait(traces.start_error_enrichment(runner, *feeds, enriched))
+        return values_of(enriched.read(), "trace_id", "span_name")
+
+    assert receive(0, 17, ["found", "lost"], ("found", 60), ("lost", 60.001)) == [("found", "GET")]
+    assert receive(75, 9, ["other"], ("other", 75)) == [("lost", None), ("found", "GET")]
+    assert receive(80, 9, ["other"], ("lost", -60)) == [("found", "GET"), ("lost", "GET")]
+
 
-    assert receive(0, 17, ["found", "lost"], span_of="other") == {}
-    assert receive(60, 9, ["other"], span_of="found") == {"found": "GET"}
-    assert receive(62, 9, ["other"], span_of="lost") == {"found": "GET", "lost": None}
+def test_a_span_without_a_start_is_stored_once_when_resent_hours_later(spark, runner, tmp_path, out):
+    store, quarantine = trace_store.span_store(spark, out), quarantine_store(spark, f"{out}-quarantine")
+    export = json.dumps({"resourceSpans": [{"scopeSpans": [{"spans": [{"traceId": "a" * 32, "spanId": "b" * 16}]}]}]})
+    for second in (0, 7200):
+        deliver(tmp_path / "in", arrow_table(schemas.MESSAGES, message_rows([export], [second])))
+    one_by_one, feed = replace(runner, batch_limit=1), ParquetFeed(str(tmp_path / "in"), schemas.MESSAGES)
+    one_by_one.wait(trace_store.start_trace_store(one_by_one, feed, store, quarantine))
+    assert store.version() == 2 and values_of(store.read(), "arrival_ts") == [at(0)]
+    store.compact()
+    assert spark.read.parquet(*store.folders()).count() == 1
 
 
 class AlertRig:
@@ -251,16 +295,47 @@ def rig(runner, tmp_path) -> AlertRig:
 
 
 def test_any_later_message_releases_an_alert(rig):
-    assert rig.receive({0: log_export(17, 21), 59.999: log_export(17)}) == []
-    assert rig.receive({60: log_export(17, 17, 17, 17)}) == [(60, 3)]
+    assert rig.receive({0: log_export(17, 21), 59.999: log_export(17), 69.999: log_export(9)}) == []
+    assert rig.receive({70: log_export(17, 17, 17, 17)}) == [(60, 3)]
     assert rig.receive({130: log_export(9), 131: log_export(9)}) == [(60, 3), (120, 4)]
     assert rig.receive({140: log_export(17), 200: "{bad"}) == [(60, 3), (120, 4), (180, 1)]
 
 
-def test_a_row_behind_the_watermark_is_reported(rig):
-    rig.receive({0: log_export(17), 500: log_export(9)})
-    with pytest.raises(LateRowsError):
-        rig.receive({30: log_export(17)})
+def test_late_errors_correct_a_released_alert(rig):
+    assert rig.receive({0: log_export(17), 75: log_export(9)}) == [(60, 1)]
+    assert rig.receive({59: log_export(17, 17)}) == [(60, 1), (60, 3)]
+
+
+def test_draining_keeps_batches_bounded_and_releases_the_last_window(rig):
+    for second in (0, 30, 100):
+        rig.deliver({second: log_export(17)})
+    draining = replace(rig.runner, mode=Mode.DRAIN, batch_limit=1)
+    query = alerting.start_error_alerts(draining, rig.feed, rig.topic)
+    draining.wait(query)
+    assert query.lastProgress.batchId == 2 and dict(rig.alerts()) == {60: 2, 120: 1}
+
+
+def test_the_console_shows_window_counts_and_failed_deliveries(spark, rig, tmp_path, capsys):
+    rig.deliver({0: log_export(9), 1: "{bad", 2: "[]", 25: "{}"})
+    rig.topic.publish(messages(spark, ["{}", "{}", '{"level":\n"WARN"}', "{}"]), Load("elsewhere"))
+    target = PushTarget(endpoint=unreliable_endpoint)
+    settings = alerting.AlertingSettings(rig.feed, rig.feed, rig.topic, str(tmp_path / "sent"), target=target)
+    alerting.run_alerting(rig.runner, settings)
+    assert sorted(capsys.readouterr().out.replace(':\n"', ':"').splitlines()) == [
+        "[LOKI_PUSH_ERROR] TimeoutError('no reply within 2.0 s')",
+        '[LOKI_PUSH_FAIL] status=304 body={"level":"WARN"}',
+        "[LOKI_PUSH_HTTP_ERROR] status=503 reason=Service Unavailable",
+        "[LOKI_PUSH_OK] status=204",
+        "[METRICS] metric_batches_received: 2 batches/10s",
+        "[METRICS] parse_error: 1 batches/10s",
+    ]
+
+
+def test_state_partitions_are_a_setting(rig):
+    rig.deliver({0: "{}"})
+    narrow = replace(rig.runner, state_partitions=2)
+    narrow.wait(query := routing.start_deduplication(narrow, rig.feed, rig.topic))
+    assert {state.numShufflePartitions for state in query.lastProgress.stateOperators} == {2}
 
 
 def test_the_wall_clock_closes_a_window_in_silence(rig):
@@ -277,7 +352,7 @@ def test_a_failed_stream_is_reported_and_stops_the_others(spark, rig, tmp_path):
         def publish(self, messages, load):
             raise ConnectionError("the broker is down")
 
-    rig.deliver({0: log_export(17)})
+    rig.deliver({0: log_export(17), 75: log_export(9)})
     settings = alerting.AlertingSettings(rig.feed, rig.feed, BrokenTopic(rig.topic.folder), str(tmp_path / "sent"))
     with pytest.raises(StreamingQueryException, match="the broker is down"):
         alerting.run_alerting(replace(rig.runner, mode=Mode.LIVE), settings)

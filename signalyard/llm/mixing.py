@@ -59,7 +59,8 @@ class Mix:
         """`shard, slot, source, tokens` for every block of the mix."""
         wanted = self.pieces.groupBy("key").agg(F.collect_list(F.struct("*").dropFields("key")).alias("pieces"))
         found = self.rows.select("key", "tokens").dropDuplicates(["key"]).join(wanted, "key")
-        parts = found.select(F.inline(F.transform("pieces", lambda at: at.withField("part", _cut(F.col("tokens"), at)))))
+        filled = F.transform("pieces", lambda piece: piece.withField("part", _cut(F.col("tokens"), piece)))
+        parts = found.select(F.inline(filled))
         in_order = F.sort_array(F.collect_list(F.struct("offset", "part")))["part"]
         return parts.groupBy("shard", "slot", "source").agg(F.flatten(in_order).alias("tokens"))
 
@@ -154,7 +155,8 @@ def _source_targets(sizes: DataFrame, weights: DataFrame, settings: MixSettings)
     targets = bounds.select("source", "source_size", F.least(capacity.cast("double"), level * weight).alias("target"))
 
     quota, size = F.round("target").cast("bigint"), F.greatest("source_size", F.lit(1))
-    n_draws = quotient(quota, size) * ceiling(size, settings.block_length) + ceiling(quota % size, settings.block_length)
+    in_whole_epochs = quotient(quota, size) * ceiling(size, settings.block_length)
+    n_draws = in_whole_epochs + ceiling(quota % size, settings.block_length)
     return targets.withColumns({"quota": quota, "n_draws": n_draws}).withColumns(
         {"first_draw": _sum_before("n_draws", everyone.orderBy("source")), "all_draws": F.sum("n_draws").over(everyone)}
     )

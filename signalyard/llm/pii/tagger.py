@@ -88,7 +88,8 @@ def sample_examples(docs: DataFrame, n_examples: int = 1000, passage_characters:
     drawn = texts.where(F.pmod("draw", max(docs.count() // (2 * n_examples), 1)) == 0)
     start = F.pmod(F.xxhash64("draw"), F.greatest(F.length("text") - passage_characters, F.lit(1))).cast("int") + 1
     words = find_all(F.substring("text", start, passage_characters), WORD)
-    passages = [row.words for row in drawn.select("draw", words.alias("words")).distinct().sort("draw").take(n_examples)]
+    chosen = drawn.select("draw", words.alias("words")).distinct().sort("draw").take(n_examples)
+    passages = [row.words for row in chosen]
     return planted_examples(islice(cycle(passages or [[]]), n_examples))
 
 

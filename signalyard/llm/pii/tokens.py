@@ -28,7 +28,7 @@ _AT_SIGN = re.compile(r"@|[(\[]at[)\]]")
 _LETTER = re.compile(r"[^\W\d_]")
 _REPEATS = re.compile(r"(.)\1+")
 _OTHER_LETTER = re.compile(r"[^\W\x00-\x7f]")
-_ASCII_SHAPES = str.maketrans(string.ascii_uppercase + string.ascii_lowercase + string.digits, "A" * 26 + "a" * 26 + "9" * 10)
+_ASCII_SHAPES = str.maketrans(string.ascii_letters + string.digits, "a" * 26 + "A" * 26 + "9" * 10)
 _SUFFIX_DIGITS = 4
 
 

@@ -20,7 +20,8 @@ from signalyard.sources.store import Store
 
 DIMENSIONS = ("source", "lang", "tokenizer")
 
-_SCHEMA = "doc_id bigint, source string, lang string, tokenizer string, n_documents bigint, n_tokens bigint, book string"
+_SCHEMA = """
+    doc_id bigint, source string, lang string, tokenizer string, n_documents bigint, n_tokens bigint, book string"""
 _JOURNAL, _TOTALS = "book=journal", "book=totals"
 
 

@@ -56,7 +56,8 @@ def page_records(pages: DataFrame, captured_at: datetime = UNKNOWN_DATE, min_rev
     is_revisit = F.coalesce(F.col("original") != F.col("identity"), F.lit(False))
     own_payload = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))
 
-    http = _header("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")})
+    http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length("payload")}
+    http = _header("HTTP/1.1 200 OK", http_fields)
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id(F.col("identity")),

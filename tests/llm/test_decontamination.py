@@ -44,7 +44,8 @@ def test_overlaps_equal_brute_force(spark, configure, broadcast_limit):
 
     def leaky() -> str:
         words, share = dice.choice(items[:5]).split(), dice.choice([0, 0.1, 0.25, 0.4])
-        passage = ["other" if dice.random() < share else word for word in words[dice.randrange(8) :][: dice.randint(9, 40)]]
+        quoted = words[dice.randrange(8) :][: dice.randint(9, 40)]
+        passage = ["other" if dice.random() < share else word for word in quoted]
         return " ".join([prose(dice, dice.choice([0, 20])), *passage, prose(dice, dice.choice([0, 20]))])
 
     docs = numbered([*(leaky() for _ in range(80)), "it is far too short", *ODD_TEXTS])

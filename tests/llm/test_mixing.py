@@ -22,7 +22,8 @@ def plain_targets(docs: list[dict]) -> dict[str | None, float]:
     full = {}
     while True:
         rest = {name: weight for name, weight in weights.items() if name not in full}
-        shares = {name: (sizes.total() - sum(full.values())) * weight / sum(rest.values()) for name, weight in rest.items()}
+        left = sizes.total() - sum(full.values())
+        shares = {name: left * weight / sum(rest.values()) for name, weight in rest.items()}
         if not (above := {name: 3 * sizes[name] for name, share in shares.items() if share > 3 * sizes[name]}):
             return full | shares
         full |= above
@@ -90,6 +91,7 @@ def test_any_tokens_can_be_mixed_and_a_source_without_weight_gives_none(spark):
 
 def test_indexes_are_permuted_for_any_size(spark):
     for size in (1, 2, 97):
-        orders = rows_of(spark.range(size).select(*(permuted(F.col("id"), F.lit(size), F.lit(k)).alias(k) for k in "ab")))
+        columns = [permuted(F.col("id"), F.lit(size), F.lit(key)).alias(key) for key in "ab"]
+        orders = rows_of(spark.range(size).select(columns))
         assert values_of(orders, "a") == values_of(orders, "b") == list(range(size))
     assert sum(row["a"] == row["b"] for row in orders) < 8

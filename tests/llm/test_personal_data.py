@@ -78,8 +78,8 @@ def test_message_passing_is_exact_on_a_tree_and_close_on_a_loop(skips, tolerance
 def test_held_out_mentions_are_found(field):
     unseen = examples(2, 300)
     found = field.spans(pa.array([example.text for example in unseen])).to_pylist()
-    got = {(at, place) for at, spans in enumerate(found) for span in spans for place in range(span["start"], span["end"])}
-    wanted = {(at, place) for at, one in enumerate(unseen) for span in one.spans for place in range(span.start, span.end)}
+    got = {(n, at) for n, spans in enumerate(found) for span in spans for at in range(span["start"], span["end"])}
+    wanted = {(n, at) for n, one in enumerate(unseen) for span in one.spans for at in range(span.start, span.end)}
     assert len(got & wanted) >= 0.97 * len(got) and len(got & wanted) >= 0.85 * len(wanted)
 
 

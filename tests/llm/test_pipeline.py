@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from signalyard.llm import queries
 from signalyard.sources.scratch import materialize
-from tests.llm.corpus import ODD_TEXTS, prose, words_of, write_folder
+from tests.llm.corpus import ODD_TEXTS, numbered, prose, words_of, write_folder
 from tests.support import rows_of, values_of
 
 
@@ -23,7 +23,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
         "decontamination": [f"{prose(dice, 200)} {passage}" for passage in (item, reworded)],
     }
     fates = [(fate, text) for fate, texts in groups.items() for text in texts]
-    rows = [{"doc_id": at, "text": text, "lang": "en", "source": ["a", "b", None][at % 3]} for at, (_, text) in enumerate(fates)]
+    rows = numbered((text for _, text in fates), lang="en")
+    rows = [row | {"source": ["a", "b", None][row["doc_id"] % 3]} for row in rows]
     folder = write_folder(tmp_path, documents=[*rows, rows[2]], benchmark=[{"item_id": 0, "text": item}])
 
     docs = given = queries.read_corpus_table(spark, folder)

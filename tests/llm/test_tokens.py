@@ -62,8 +62,10 @@ def test_files_give_back_every_id_and_any_sequence_without_a_copy(spark, configu
     dice = random.Random(13)
     rows = numbered([*ODD_TEXTS[:6], "#1 ## #", *(prose(dice, dice.randrange(80)) for _ in range(40))])
     rows = [{"doc_id": None, "text": "first"}, *rows[:20], rows[19], *rows[20:]]
-    path, layout = str(tmp_path / "token files"), SequenceLayout(end_id, sequence_length=16, batch_sequences=4, file_tokens=500)
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    path = str(tmp_path / "token files")
+    layout = SequenceLayout(end_id, sequence_length=16, batch_sequences=4, file_tokens=500)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     token_files.write_token_files(table(spark, dice.sample(rows, len(rows))), path, queries.load_encoder(spark), layout)
 
     expected = [(row["doc_id"], [*ids_of(row["text"]), end_id]) for row in rows]
@@ -88,7 +90,8 @@ def test_the_ledger_follows_inserts_revisions_and_deletes_once(spark, tmp_path):
         ledger.commit(Load("edits", number), frame(spark, f"{schema}, n_tokens bigint", rows))
         return values_of(ledger.totals(), "source", "lang", "tokenizer", "n_documents", "n_tokens")
 
-    first = (1, "web", "en", "v1", 10), (2, "web", "en", "v1", 5), (1, "web", "en", "v2", 7), (None, None, None, "v1", 0)
+    unnamed = (None, None, None, "v1", 0)
+    first = (1, "web", "en", "v1", 10), (2, "web", "en", "v1", 5), (1, "web", "en", "v2", 7), unnamed
     assert commit(0, *first) == [(None, None, "v1", 1, 0), ("web", "en", "v1", 2, 15), ("web", "en", "v2", 1, 7)]
     second = (1, "web", "de", "v1", 12), (2, "web", "en", "v1", 5), (None, "", "", "v1", None), (9, "", "", "v1", None)
     after = [("web", "de", "v1", 1, 12), ("web", "en", "v1", 1, 5), ("web", "en", "v2", 1, 7)]

@@ -1,7 +1,6 @@
 """URL rules on cases worked out by hand, and mined rules against trying every combination. All URLs are made up."""
 
 import random
-import re
 from collections import Counter
 from itertools import combinations
 
@@ -15,8 +14,10 @@ def labelled_urls(seed: int, count: int) -> dict[str, bool]:
     """Blocked are one host, and two words only where they meet."""
     dice, urls = random.Random(seed), {}
     for number in range(count):
-        host, first, second = dice.choice(["news", "shop", "wiki", "casino"]), *dice.sample(["free", "pills", "a", "b"], 2)
-        urls[f"https://{host}.example.net/{first}/{second}/{number}"] = host == "casino" or {first, second} == {"free", "pills"}
+        host = dice.choice(["news", "shop", "wiki", "casino"])
+        first, second = dice.sample(["free", "pills", "a", "b"], 2)
+        is_blocked = host == "casino" or {first, second} == {"free", "pills"}
+        urls[f"https://{host}.example.net/{first}/{second}/{number}"] = is_blocked
     return urls
 
 
@@ -64,8 +65,9 @@ def test_the_longest_written_rule_decides_and_mined_rules_judge_the_rest(spark,
     }
     reviewed = labelled_urls(16, 200)
     pages = [{"page_id": at, "url": url} for at, url in enumerate([*cases, *reviewed])]
-    labels = [{"doc_id": int(re.findall(r"\d+", url)[-1]), "quality": 1, "toxic": int(bad)} for url, bad in reviewed.items()]
+    labels = [{"doc_id": at, "quality": 1, "toxic": int(is_bad)} for at, is_bad in enumerate(reviewed.values())]
     judged = rows_of(queries.url_verdicts(spark, write_folder(tmp_path, pages=pages, labels=labels)))
-    found = [(row["host"], row["path"], row["rule"], row["verdict"]) for row in sorted(judged, key=lambda r: r["page_id"])]
+    judged.sort(key=lambda row: row["page_id"])
+    found = [(row["host"], row["path"], row["rule"], row["verdict"]) for row in judged]
     assert found[: len(cases)] == list(cases.values())
     assert [verdict == "block" for *_, verdict in found[len(cases) :]] == list(reviewed.values())

@@ -38,7 +38,8 @@ def process_restarts(samples: DataFrame) -> DataFrame:
     may be lower because of a restart long ago.
     """
     process = ["service_name", "instance_id"]
-    counters = with_previous(samples.where(is_counter())).withColumn("instance_id", F.col("labels")["exported_instance"])
+    instance_id = F.col("labels")["exported_instance"]
+    counters = with_previous(samples.where(is_counter())).withColumn("instance_id", instance_id)
     had_counted = F.col("prev_value") > 0
     steps = counters.groupBy(*process, "ts", F.col("prev_ts").alias("last_seen_ts")).agg(
         F.count_if(had_counted).alias("counters"),

@@ -203,4 +203,5 @@ def rank_series(samples: DataFrame, grid: Grid = Grid()) -> DataFrame:
     period = F.unix_seconds(floor_time("eval_ts", LOOKBACK_SECONDS)).alias("period")
     readings = instant_vector(samples, grid).select("eval_ts", "service_name", "label_text", "value", period)
     order = [F.isnan("value"), F.desc("value"), "service_name", "label_text"]
-    return hot.apart(readings, lambda some, is_hot: number_rows(some, ["eval_ts"], order, "rank", is_hot)).drop("period")
+    ranked = hot.apart(readings, lambda some, is_hot: number_rows(some, ["eval_ts"], order, "rank", is_hot))
+    return ranked.drop("period")

@@ -125,5 +125,5 @@ def _metric_lines(spark: SparkSession, output: TextOutput) -> DataFrame:
 
 def _published_alerts(messages: DataFrame) -> DataFrame:
     """The alert that stands for each window."""
-    parsed = messages.select(F.from_json("value", alerts.ALERT_SCHEMA).withField("message", F.col("value")).alias("alert"))
-    return parsed.groupBy("alert.ts").agg(F.max("alert").alias("alert")).select("alert.*")
+    alert = F.from_json("value", alerts.ALERT_SCHEMA).withField("message", F.col("value"))
+    return messages.groupBy("arrival_ts").agg(F.max(alert).alias("alert")).select("alert.*")

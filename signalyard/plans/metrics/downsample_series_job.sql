@@ -3,7 +3,8 @@ WITH stepped AS (
     FROM ${series_samples}
     WHERE isfinite(value)
 )
-SELECT metric, service_name, labels, resolution, make_timestamp(us - us % (resolution * 1000000::BIGINT)) AS window_start,
+SELECT metric, service_name, labels, resolution,
+       make_timestamp(us - us % (resolution * 1000000::BIGINT)) AS window_start,
        count(*) AS samples, min(value) AS min_value, max(value) AS max_value, avg(value) AS avg_value,
        arg_max(value, us) AS last_value,
        sum(coalesce(if(value < previous, value, value - previous), 0)) FILTER (is_counter) AS increase

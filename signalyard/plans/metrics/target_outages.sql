@@ -5,7 +5,8 @@ WITH scrapes AS (
 ), stretches AS (
     SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY service_name, labels ORDER BY us) AS stretch FROM scrapes
 ), followed AS (
-    SELECT *, min(us) FILTER (value <> 0) OVER (PARTITION BY service_name, labels, stretch ORDER BY us DESC) AS next_success
+    SELECT *, min(us) FILTER (value <> 0)
+              OVER (PARTITION BY service_name, labels, stretch ORDER BY us DESC) AS next_success
     FROM stretches
 )
 SELECT service_name, labels, make_timestamp(min(us)) AS down_ts, make_timestamp(next_success) AS recovered_ts

@@ -39,7 +39,8 @@ class Collector:
         """Run the router and all consumers, each from its own position in its own topic, until they end."""
         spark, topic, output = runner.spark, self._destinations.topic, self._output
         lines, scrapes, spans = self._stores(spark)
-        bad_metrics, bad_spans = (quarantine_store(spark, f"{self.folder}/quarantine/{n}") for n in ("metrics", "traces"))
+        bad_metrics = quarantine_store(spark, f"{self.folder}/quarantine/metrics")
+        bad_spans = quarantine_store(spark, f"{self.folder}/quarantine/traces")
         deliveries = f"{self.folder}/deliveries"
         settings = alerting.AlertingSettings(
             topic("metric_topic"), topic("log_topic"), topic(ALERT_TOPIC), deliveries, output, self.target
@@ -71,8 +72,8 @@ class Collector:
             "trace_store": trace_store.stored_spans(spans).select("service_name", "arrival_ts", one),
         }
         named = (rows.toDF("source", "ts", "records").withColumn("sink", F.lit(sink)) for sink, rows in sinks.items())
-        minutes = reduce(DataFrame.union, named).groupBy("sink", "source", floor_time("ts", MINUTE).alias("minute_start"))
-        return minutes.agg(F.sum("records").alias("records"))
+        minute = floor_time("ts", MINUTE).alias("minute_start")
+        return reduce(DataFrame.union, named).groupBy("sink", "source", minute).agg(F.sum("records").alias("records"))
 
     @property
     def _destinations(self) -> routing.Destinations:

@@ -170,7 +170,8 @@ def test_the_collector_accounts_for_everything_at_every_end(spark, odd_dir):
     ends += [("metric_counts", "metric_batches_received", row["arrival_ts"], 1) for row in counted]
     raised = values_of(defined(odd_dir, "error_alerts"), "ts", "count")
     ends += [("alert_lines", "ERROR", moment_of(ts * 10**9), count) for ts, count in raised]
-    ends += [("metric_store", service_of(row), row["ts"], 1) for row in model.scrapes(table(odd_dir, "metric_messages"))]
+    scrapes = model.scrapes(table(odd_dir, "metric_messages"))
+    ends += [("metric_store", service_of(row), row["ts"], 1) for row in scrapes]
     exports = table(odd_dir, "span_messages")
     arrivals = {row["message_id"]: row["arrival_ts"] for row in exports}
     copies = sorted(model.spans(exports), key=lambda s: (arrivals[s["message_id"]], s["message_id"], s["position"]))

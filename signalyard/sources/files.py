@@ -41,9 +41,10 @@ class Files:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def last_name(self, folder: str) -> str | None:
-        """The greatest of a folder's entries that begin with a digit. The others never leave the JVM."""
-        entries = self._fs.globStatus(self._path(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + "/[0-9]*"))
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The greatest of a folder's entries that match a glob pattern. The others never leave the JVM."""
+        literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        entries = self._fs.globStatus(self._path(f"{literal_folder}/{pattern}"))
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
     def make_folder(self, folder: str) -> None:

@@ -38,8 +38,9 @@ class _ThisRun:
     """What this process has written to one store and since replaced. Nothing else is ever deleted."""
 
     lock: RLock = field(default_factory=RLock)
-    made: set[str] = field(default_factory=set)
-    replaced: deque[list[str]] = field(default_factory=deque)
+    commits: set[int] = field(default_factory=set)
+    partitions_by_write: dict[str, set[str]] = field(default_factory=dict)
+    replaced: deque[tuple[int, Writes]] = field(default_factory=deque)
 
 
 _this_run: dict[str, _ThisRun] = {}
@@ -167,9 +168,7 @@ class Store:
         """Delete replaced folders that this process wrote. Those of earlier runs are never deleted."""
         with self._run.lock:
             while len(self._run.replaced) > grace_commits:
-                for path in self._run.made.intersection(self._run.replaced.popleft()):
-                    self._files.remove(path)
-                    self._run.made.remove(path)
+                self._remove_own(*self._run.replaced.popleft())
 
     def unused_folders(self) -> list[str]:
         """Folders that are no part of the table any more. Ask only while nothing writes to it."""
@@ -205,9 +204,10 @@ class Store:
         with default_settings(typed.sparkSession, UNSORTED_WRITES):
             typed.write.options(**self.write_options).partitionBy(*self.partition_by).parquet(self._folder(write))
         written = {partition: [write] for partition in self._partitions_in(write)}
-        if not written:
+        if written:
+            self._run.partitions_by_write[write] = set(written)
+        else:
             self._files.remove(self._folder(write))
-        self._run.made.update(self._folders(written))
         return written
 
     def _commit(
@@ -225,10 +225,23 @@ class Store:
             "marks": self.marks() | dict(marks or {}),
         }
         self._files.create_text(self._commit_file(commit["version"]), json.dumps(commit))
-        self._run.made.add(self._commit_file(commit["version"]))
-        self._run.replaced.append([*self._folders(dropped), self._commit_file(state["version"])])
+        self._run.commits.add(commit["version"])
+        self._run.replaced.append((state["version"], dropped))
         self.free_space(GRACE_COMMITS)
 
+    def _remove_own(self, version: int, dropped: Writes) -> None:
+        """Delete an old commit file and dropped folders, as far as this process made them."""
+        if version in self._run.commits:
+            self._run.commits.remove(version)
+            self._files.remove(self._commit_file(version))
+        own = self._run.partitions_by_write
+        for partition, writes in dropped.items():
+            for write in own.keys() & writes:
+                own[write].remove(partition)
+                self._files.remove(self._folder(write, partition if own[write] else ""))
+                if not own[write]:
+                    del own[write]
+
     def _partitions_in(self, write: str) -> list[str]:
         found = [""]
         for _ in self.partition_by:
@@ -245,7 +258,7 @@ class Store:
         return f"{self.path}/commits/{version:012d}.json"
 
     def _current(self) -> dict:
-        newest = self._files.last_name(f"{self.path}/commits")
+        newest = self._files.last_name(f"{self.path}/commits", "[0-9]*.json")
         if newest and int(newest.removesuffix(".json")) != self._last_seen["version"]:
             self._last_seen = json.loads(self._files.read_text(f"{self.path}/commits/{newest}"))
         return self._last_seen

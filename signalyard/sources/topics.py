@@ -93,7 +93,7 @@ class FolderTopic:
         stream = _stream_files(spark, self.folder, f"{MESSAGES}, segment string", batch_limit)
         if self.start == "latest":
             backlog_end = Files(spark, consumer_folder).remember(
-                f"{consumer_folder}/backlog-end", lambda: max(self._segments(spark), default="")
+                f"{consumer_folder}/backlog-end", lambda: self._last_segment(spark)
             )
             return stream.where(F.col("segment") > backlog_end).drop("segment")
         stream = stream.drop("segment")
@@ -104,26 +104,28 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, load: Load) -> bool:
         spark = messages.sparkSession
-        if any(segment.partition("-")[2] == str(load) for segment in self._segments(spark)):
+        if self._last_segment(spark, str(load)):
             return False
         files = Files(spark, self.folder)
         draft = f"{self.folder}/_draft-{uuid4().hex}"
         # A partition folder appears only if there are rows, so no empty segment is published.
         messages.withColumn("segment", F.lit("new")).write.partitionBy("segment").parquet(draft)
         if files.exists(f"{draft}/segment=new"):
-            number = int(max(self._segments(spark), default="0").partition("-")[0]) + 1
+            number = int(self._last_segment(spark).partition("-")[0] or 0) + 1
             files.rename(f"{draft}/segment=new", f"{self.folder}/segment={number:012d}-{load}")
         files.remove(draft)
         return True
 
     def read(self, spark: SparkSession, schema: str | StructType = MESSAGES) -> DataFrame:
         """Everything published so far, as a table. `schema` may name further columns that were published."""
-        if not self._segments(spark):
+        if not self._last_segment(spark):
             return spark.createDataFrame([], schema).limit(0)
         return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(self.folder)
 
-    def _segments(self, spark: SparkSession) -> list[str]:
-        return [name.removeprefix("segment=") for name in Files(spark, self.folder).names(self.folder)]
+    def _last_segment(self, spark: SparkSession, load: str = "*") -> str:
+        """The newest segment, or that of one load; empty text if there is none."""
+        name = Files(spark, self.folder).last_name(self.folder, f"segment={'[0-9]' * 12}-{load}")
+        return (name or "").removeprefix("segment=")
 
 
 @dataclass(frozen=True)

@@ -167,6 +167,10 @@ class OddTables:
                         if self.random.random() < 0.9:
                             text = self.text_of(labels | {"job": "otel-collector", "process": process})
                             yield {"metric": metric, "service_name": service, "labels": text, "ts": ts, "value": value}
+        # A process whose only counter falls at a restart.
+        restarting = {"metric": "tasks_total", "labels": '{"exported_instance":"c"}'}
+        for second, value in ((0, 9.0), (15, 1.0), (30, 4.0)):
+            yield restarting | {"ts": ORIGIN + timedelta(seconds=second), "value": value}
 
     def request_timings(self):
         for _ in range(150):

@@ -7,8 +7,7 @@ from dataclasses import replace
 import pytest
 
 from signalyard.functions.clock import DAY
-from signalyard.operators import correlation, dashboard, export, logs, points
-from signalyard.operators.chunks import Grid
+from signalyard.operators import correlation, export, logs, points
 from signalyard.sources import schemas
 from signalyard.sources.loads import Load
 from signalyard.sources.topics import FolderTopic, ParquetFeed

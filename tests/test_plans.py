@@ -91,7 +91,7 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, configure):
 
 def test_equal_rows_of_a_hot_group_are_numbered_in_several_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"})
-    copies = spark.range(20_000).selectExpr("'hot' AS key", "1 AS value")
+    copies = spark.range(20_000, numPartitions=8).selectExpr("'hot' AS key", "1 AS value")
     numbered = skew.number_rows(copies, ["key"], ["value"], "number", hot=True)
     assert sorted(row.number for row in numbered.collect()) == list(range(1, 20_001))
     assert max(row["count"] for row in numbered.groupBy(F.spark_partition_id()).count().collect()) < 8000

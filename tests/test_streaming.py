@@ -378,3 +378,14 @@ def test_a_consumer_skips_only_the_backlog_of_its_first_start(spark, runner, tmp
 def test_starting_a_query_leaves_the_session_settings_alone(spark, rig):
     rig.receive({0: log_export(9)})
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_micro_batches_are_planned_adaptively_so_that_hot_keys_are_split(rig):
+    plans = []
+
+    def write(batch, load):
+        plans.append(batch.groupBy("value").count()._jdf.queryExecution().executedPlan().toString())
+
+    rig.deliver({0: "{}"})
+    rig.runner.wait(rig.runner.for_each_load("plans", rig.runner.read("plans", rig.feed), write))
+    assert plans[0].startswith("AdaptiveSparkPlan")

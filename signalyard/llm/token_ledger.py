@@ -73,8 +73,9 @@ class TokenLedger:
             entered = changes.where(F.col("n_tokens").isNotNull()).withColumn("n_documents", F.lit(1))
             entries = materialize(_net(withdrawn.unionByName(entered), "doc_id", *DIMENSIONS))
             totals = _net(self.totals().unionByName(entries.drop("doc_id")), *DIMENSIONS)
-            books = entries.withColumn("book", F.lit("journal")), totals.withColumn("book", F.lit("totals"))
-            self._store.write(books[0].unionByName(books[1], allowMissingColumns=True), batch, replacing=[_TOTALS])
+            journal = entries.withColumn("book", F.lit("journal"))
+            books = journal.unionByName(totals.withColumn("book", F.lit("totals")), allowMissingColumns=True)
+            self._store.append(books, batch, replacing=[_TOTALS])
 
 
 def _net(entries: DataFrame, *keys: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from signalyard.llm import queries
+from signalyard.llm.__main__ import JOBS, main
 from signalyard.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, numbered, prose, words_of, write_folder
 from tests.support import rows_of, values_of
@@ -45,12 +46,11 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert values_of(results["token_files"], "doc_id") == values_of(results["mixing"], "doc_id")
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        *(corpus_pipeline.run, queries.personal_data, queries.document_languages),
-        *(queries.archived_pages, queries.token_totals, queries.url_verdicts),
-    ],
-)
+def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
+    assert corpus_pipeline.run(spark, write_folder(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("job", [job.__name__ for job in JOBS])
 def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
-    assert job(spark, write_folder(tmp_path)).collect() == []
+    main([job, "--data", write_folder(tmp_path), "--out", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out" / "result")).isEmpty()

@@ -1,7 +1,6 @@
 """Counting message batches, raising error alerts and pushing them to a log store.
 
-Every operator accepts a table or a stream. A stream needs a watermark on `arrival_ts` before
-`sum_by_label`.
+The operators on single messages accept a table or a stream.
 """
 
 from __future__ import annotations

@@ -1,10 +1,9 @@
 """Time series as chunks: one row per series and half hour, with its samples in sorted arrays.
 
-Label text dwarfs a sample's time and value. So samples are packed before the shuffle, where
-repeated rows collapse too, and labels travel and are parsed once per chunk. A chunk
-is bounded by time, 120 samples at the usual scrape interval, so a series of any length is spread
-over many tasks. A trailing range is then a pair of array indexes, and no sample is copied for each
-step that sees it.
+Label text dwarfs a sample's time and value. So samples are packed before the shuffle, where repeated
+rows collapse too, and labels travel and are parsed once per chunk. A chunk is bounded by time, 120
+samples at the usual scrape interval, so a series of any length is spread over many tasks. A trailing
+range is then a pair of array indexes, and no sample is copied for each step that sees it.
 """
 
 from __future__ import annotations

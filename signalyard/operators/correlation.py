@@ -201,12 +201,12 @@ def logs_with_spans(records: DataFrame, received: DataFrame, tolerance_seconds:
 def log_span_pairs(records: DataFrame, received: DataFrame, tolerance_seconds: int, how: str = "inner") -> DataFrame:
     """Pair each record with the copies of its span that arrived within the tolerance of its `arrival_ts`."""
     spans = received.select(
-        *SPAN_KEY,
+        *(F.col(key).alias(f"own_{key}") for key in SPAN_KEY),
         F.col("arrival_ts").alias("span_arrival"),
         F.col("name").alias("span_name"),
         "status_code",
         duration_ns().alias("duration_ns"),
-    ).withColumnsRenamed({key: f"own_{key}" for key in SPAN_KEY})
+    )
     gap = F.abs(F.unix_micros("span_arrival") - F.unix_micros("arrival_ts"))
     matches = [*(F.col(key) == F.col(f"own_{key}") for key in SPAN_KEY), gap <= tolerance_seconds * MICROS]
     return records.join(spans, matches, how).select("arrival_ts", *ENRICHED_COLUMNS)

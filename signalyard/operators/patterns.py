@@ -1,8 +1,9 @@
 """Learning the recurring patterns of log lines from the lines alone.
 
-Lines are first reduced to their distinct templates, in which a leading trace id is dropped and words
-with digits are masked. A word is then found to be a variable if several templates differ in that
-word only. Such templates are matched by a hash of everything else in them, so no two are ever compared.
+Lines are first reduced to their distinct templates, in which a leading trace id is dropped and
+words with digits are masked. A word is then found to be a variable if several templates differ in
+that word only. Such templates are matched by a hash of everything else in them, so no two are ever
+compared.
 """
 
 from __future__ import annotations

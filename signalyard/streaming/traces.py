@@ -94,8 +94,9 @@ class EnrichedErrors:
     def read(self) -> DataFrame:
         """Every pair so far, and each error that has none although both streams have passed its tolerance."""
         key = [*SPAN_KEY, "arrival_ts"]
-        pairs = self.pairs.read()
-        due = self.errors.read().where(F.unix_micros("arrival_ts") < self.spans.marks().get("due", _LONG_AGO))
+        # The stores are opened in reverse order of their commits, so no error is seen without its pairs.
+        is_due = F.unix_micros("arrival_ts") < self.spans.marks().get("due", _LONG_AGO)
+        due, pairs = self.errors.read().where(is_due), self.pairs.read()
         alone = join_on(due, pairs.select(*key).distinct(), key, "left_anti")
         return pairs.unionByName(alone, allowMissingColumns=True).select(*ENRICHED_COLUMNS)
 

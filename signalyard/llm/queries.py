@@ -135,7 +135,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by `URL_RULES`, and where none fits by rules mined from labelled pages.
 
-    A page's label is its rule's verdict. Without a rule, it is the review of the document whose id is the last
+    A page's label is its rule's verdict. Without a rule, it is the rating of the document whose id is the last
     number of its path: blocked if that is toxic or of low quality.
     """
     pages = read_corpus_table(spark, data_dir, "pages")
@@ -144,9 +144,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     doc_id = F.regexp_extract(path, r"(?<![0-9])([0-9]++)[^0-9]*+\z", 1).try_cast("bigint")
     by_rule = url_filter.fitting_rule(host, path, URL_RULES)["verdict"] == "block"
     is_bad = (F.col("toxic") == 1) | (F.col("quality") == 0)
-    reviews = read_corpus_table(spark, data_dir, "labels").select("doc_id", is_bad.alias("by_review"))
-    labelled = pages.select(url, doc_id.alias("doc_id"), by_rule.alias("by_rule")).join(reviews, "doc_id", "left")
-    mined = url_filter.mine_rules(labelled.select(url, F.coalesce("by_rule", "by_review").alias("blocked")))
+    ratings = read_corpus_table(spark, data_dir, "labels").select("doc_id", is_bad.alias("by_rating"))
+    labelled = pages.select(url, doc_id.alias("doc_id"), by_rule.alias("by_rule")).join(ratings, "doc_id", "left")
+    mined = url_filter.mine_rules(labelled.select(url, F.coalesce("by_rule", "by_rating").alias("blocked")))
     return url_filter.judge_urls(pages, URL_RULES, mined)
 
 

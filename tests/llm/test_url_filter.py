@@ -63,11 +63,11 @@ def test_the_longest_written_rule_decides_and_mined_rules_judge_the_rest(spark,
         "http://casino.example.com/fr/": ("casino.example.com", "/fr/", "com/fr/", "allow"),
         "http://casino.example.com/" + "x" * 100_000: ("casino.example.com", "/" + "x" * 100_000, None, "block"),
     }
-    reviewed = labelled_urls(16, 200)
-    pages = [{"page_id": at, "url": url} for at, url in enumerate([*cases, *reviewed])]
-    labels = [{"doc_id": at, "quality": 1, "toxic": int(is_bad)} for at, is_bad in enumerate(reviewed.values())]
+    rated = labelled_urls(16, 200)
+    pages = [{"page_id": at, "url": url} for at, url in enumerate([*cases, *rated])]
+    labels = [{"doc_id": at, "quality": 1, "toxic": int(is_bad)} for at, is_bad in enumerate(rated.values())]
     judged = rows_of(queries.url_verdicts(spark, write_folder(tmp_path, pages=pages, labels=labels)))
     judged.sort(key=lambda row: row["page_id"])
     found = [(row["host"], row["path"], row["rule"], row["verdict"]) for row in judged]
     assert found[: len(cases)] == list(cases.values())
-    assert [verdict == "block" for *_, verdict in found[len(cases) :]] == list(reviewed.values())
+    assert [verdict == "block" for *_, verdict in found[len(cases) :]] == list(rated.values())

@@ -25,12 +25,14 @@ from signalyard.llm.staging import measured
 from signalyard.operators.skew import join_on
 from signalyard.sources.scratch import materialize
 
-# Large nodes descend this many levels before their descendants are counted again.
+# Large nodes descend up to this many levels before their descendants are counted again.
 _LEVELS_PER_STEP = 4
 
 # Recall is planned for pairs that must stay together this far below the root. Most are compared at once.
 _PLANNED_LEVELS = 8
 
+_SCORES = "path bigint, node bigint, sketch binary, pivot bigint, below array<bigint>, agreement bigint"
+
 
 @dataclass(frozen=True)
 class ChosenPaths:
@@ -76,13 +78,15 @@ class ChosenPaths:
         leaves, links = [], []
         while not (crowded := self._crowded_nodes(members)).isEmpty():
             leaves.append(members.join(crowded, "path", "left_anti"))
-            crowd = members.join(crowded, "path")
-            scores = materialize(map_batches(crowd, _pivot_agreement, f"path bigint, {LINKS}, agreement bigint"))
-            alike = scores.groupBy("path").agg(F.avg("agreement").alias("agreement"))
+            crowd = members.join(crowded, "path").withColumn("below", self._descendants())
+            scores = materialize(map_batches(crowd, _pivot_agreement, _SCORES))
             is_candidate = F.col("agreement") >= self.least_agreement
-            dense = measured(alike.where(is_candidate).select("path", F.lit(True).alias("dense")))
-            links.append(scores.join(dense, "path", "left").where(F.col("dense") | is_candidate).select("a", "b"))
-            members = materialize(self._descend(crowd.join(dense, "path", "left_anti")))
+            alike = scores.groupBy("path").agg(F.avg("agreement").alias("agreement"))
+            nodes = measured(alike.select("path", is_candidate.alias("dense")))
+            near_pivot = scores.join(nodes, "path", "left").where(F.col("dense") | is_candidate)
+            links.append(near_pivot.select("node", "pivot").toDF("a", "b"))
+            going_on = scores.join(nodes.where("NOT dense"), "path", "left_semi")
+            members = materialize(going_on.select(F.explode("below").alias("path"), "node", "sketch"))
         in_leaves = reduce(DataFrame.unionByName, leaves, members).repartition("path").sortWithinPartitions("path")
         compared = map_batches(in_leaves, partial(_compare_leaves, least_agreement=self.least_agreement), LINKS)
         return reduce(DataFrame.unionByName, links, compared)
@@ -94,19 +98,28 @@ class ChosenPaths:
         pivot = F.col("drawn.node").alias("pivot"), F.col("drawn.sketch").alias("pivot_sketch")
         return measured(nodes.where(F.col("size") > self.leaf_size).select("path", *pivot), SKETCH_SIZE + 64)
 
-    def _descend(self, members: DataFrame) -> DataFrame:
+    def _descendants(self) -> Column:
+        """The nodes that a member of a large node reaches next.
+
+        The crowd goes the pivot's way. A branch that parts from it is most likely small, and stops to be counted.
+        """
+
         def child(path: Column, branch: int) -> Column:
             choice = F.xxhash64(path, F.lit(branch))
-            return F.xxhash64(choice, F.substring("sketch", (F.pmod(choice, SKETCH_SIZE) + 1).cast("int"), 1))
+            place = (F.pmod(choice, SKETCH_SIZE) + 1).cast("int")
+            token, pivots = F.substring("sketch", place, 1), F.substring("pivot_sketch", place, 1)
+            return F.struct(F.xxhash64(choice, token).alias("path"), (token != pivots).alias("has_parted"))
 
-        def children(path: Column) -> Column:
-            forks = F.pmod(path, 2**20) < self.second_branch * 2**20
-            return F.when(forks, F.array(child(path, 0), child(path, 1))).otherwise(F.array(child(path, 0)))
+        def children(reached: Column) -> Column:
+            first, second = (child(reached["path"], branch) for branch in range(2))
+            forks = F.pmod(reached["path"], 2**20) < self.second_branch * 2**20
+            onward = F.when(forks, F.array(first, second)).otherwise(F.array(first))
+            return F.when(reached["has_parted"], F.array(reached)).otherwise(onward)
 
-        paths = F.array("path")
+        frontier = F.array(F.struct("path", F.lit(False).alias("has_parted")))
         for _ in range(_LEVELS_PER_STEP):
-            paths = F.flatten(F.transform(paths, children))
-        return members.select(F.explode(paths).alias("path"), "node", "sketch")
+            frontier = F.flatten(F.transform(frontier, children))
+        return frontier["path"]
 
 
 def first_level(sets: DataFrame) -> DataFrame:
@@ -124,7 +137,7 @@ def first_level(sets: DataFrame) -> DataFrame:
 def _pivot_agreement(batches: Batches) -> Batches:
     for batch in batches:
         agreement = (sketch_matrix(batch["sketch"]) == sketch_matrix(batch["pivot_sketch"])).sum(axis=1)
-        yield pa.record_batch({"path": batch["path"], "a": batch["node"], "b": batch["pivot"], "agreement": agreement})
+        yield batch.select(["path", "node", "sketch", "pivot", "below"]).append_column("agreement", agreement)
 
 
 def _compare_leaves(batches: Batches, least_agreement: int) -> Batches:

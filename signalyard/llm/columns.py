@@ -26,7 +26,8 @@ def ascii_lower(text: Column) -> Column:
 
 def document_key() -> Column:
     """Identifies a document by id and text. It is never null, and joins on it treat null ids as equal."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    # With the very type that a key has when read from a table, a join can reuse a grouping's shuffle.
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast("struct<doc_id bigint, text_hash bigint>")
 
 
 def total(numbers: Column, kind: str = "bigint") -> Column:

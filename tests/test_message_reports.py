@@ -143,6 +143,12 @@ def test_very_long_and_very_deep_messages_are_judged_like_others(spark):
     assert ingest.ingest_logs(messages(spark, [long])).selectExpr("length(body)").first()[0] == 20_100_000
 
 
+def test_a_message_too_large_to_judge_is_quarantined_as_such(spark, monkeypatch):
+    monkeypatch.setattr("signalyard.functions.strict_json._SURELY_FITS_BYTES", 10)
+    refused = ingest.quarantined(ingest.ingest_logs(messages(spark, ["{cut", "{cut, and oversize"])))
+    assert values_of(refused, "reason", "value") == [("not_json", "{cut"), ("too_large", "{cut, and oversize")]
+
+
 def service_of(scrape: dict) -> str | None:
     named = re.search(r"(?:^|,)exported_job=([^,]*)", scrape["labels"])
     return named and named[1]

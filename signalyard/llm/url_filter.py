@@ -93,14 +93,17 @@ def mine_rules(examples: DataFrame, mining: RuleMining = RuleMining()) -> DataFr
 
     def build() -> DataFrame:
         votes = examples.select("url", "blocked").dropna().groupBy("url")
-        urls = votes.agg((2 * F.count_if("blocked") > F.count("*")).alias("blocked"))
-        labelled = materialize(urls.withColumn("url_tokens", url_tokens(F.col("url"))))
+        labelled = materialize(votes.agg((2 * F.count_if("blocked") > F.count("*")).alias("blocked")))
         n_blocked = labelled.where("blocked").count()
         least = max(mining.min_examples, mining.min_support * n_blocked, 1)
         if n_blocked < least:
             return spark.createDataFrame([], MINED_RULES)
-        candidates = materialize(_frequent_combinations(labelled, least, mining.max_mined_tokens))
-        scored = _with_evidence(match_rules(labelled, candidates), "tokens", "key_token")
+        uses = labelled.select("*", F.lit(1).alias("examples"), F.explode(url_tokens(F.col("url"))).alias("token"))
+        frequent = materialize(_with_evidence(uses, "token").where(F.col("support") >= least))
+        reduced = materialize(_most_telling_first(uses.join(frequent, "token")))
+        baskets = reduced.where("blocked").select(F.slice("url_tokens", 1, mining.max_mined_tokens).alias("items"))
+        candidates = materialize(_frequent_combinations(baskets, frequent, least))
+        scored = _with_evidence(match_rules(_counted_once(reduced), candidates), "tokens", "key_token")
         return _most_general(materialize(scored.where(F.col("confidence") >= mining.min_confidence)))
 
     return outcome_of(spark, build)
@@ -140,18 +143,26 @@ def _url_part(url: Column, number: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _URL_PARTS, number)
 
 
-def _with_evidence(examples: DataFrame, *keys: str) -> DataFrame:
-    support = F.count_if("blocked")
-    return examples.groupBy(*keys).agg(support.alias("support"), (support / F.count("*")).alias("confidence"))
+def _with_evidence(rows: DataFrame, *keys: str) -> DataFrame:
+    """`support` and `confidence` by key, from rows that each stand for a number of `examples`."""
+    support = F.sum(F.when(F.col("blocked"), F.col("examples")).otherwise(0))
+    return rows.groupBy(*keys).agg(support.alias("support"), (support / F.sum("examples")).alias("confidence"))
 
 
-def _frequent_combinations(labelled: DataFrame, least: float, max_tokens: int) -> DataFrame:
-    """`tokens, key_token` of the combinations that at least `least` blocked examples have."""
-    uses = labelled.select("url", "blocked", F.explode("url_tokens").alias("token"))
-    frequent = materialize(_with_evidence(uses, "token").where(F.col("support") >= least))
-    telling = F.sort_array(F.collect_list(F.struct("confidence", "support", "token")), asc=False)["token"]
-    offered = uses.where("blocked").join(frequent, "token").groupBy("url")
-    baskets = materialize(offered.agg(F.slice(telling, 1, max_tokens).alias("items")).select("items"))
+def _most_telling_first(frequent_uses: DataFrame) -> DataFrame:
+    """`blocked, url_tokens` of each example, with only the frequent tokens, since no rule can have another."""
+    ordered = F.sort_array(F.collect_list(F.struct("confidence", "support", "token")), asc=False)["token"]
+    return frequent_uses.groupBy("url", "blocked").agg(ordered.alias("url_tokens")).drop("url")
+
+
+def _counted_once(reduced: DataFrame) -> DataFrame:
+    """Equal examples as one row. Each is tried against many candidates, so even few are spread over all tasks."""
+    counted = reduced.groupBy("blocked", "url_tokens").agg(F.count("*").alias("examples"))
+    return counted.repartition(int(reduced.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _frequent_combinations(baskets: DataFrame, frequent: DataFrame, least: float) -> DataFrame:
+    """`tokens, key_token` of the combinations that at least `least` baskets have."""
     # Half an example less, so that rounding the share cannot raise the count that it stands for.
     share = min((least - 0.5) / max(baskets.count(), 1), 1.0)
     found = FPGrowth(minSupport=share).fit(baskets).freqItemsets.where(F.col("freq") >= least)

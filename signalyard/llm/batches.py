@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
 from itertools import pairwise
@@ -22,7 +23,7 @@ from signalyard.sources.files import Files
 from signalyard.sources.scratch import scratch_folder
 
 # Working memory is some tens of times the text in hand, so a task takes this many bytes at a time.
-PIECE_BYTES = 4 * 2**20
+PIECE_BYTES = 3 * 2**20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -45,7 +46,12 @@ def ship_library(context: SparkContext) -> None:
 
 def map_batches(rows: DataFrame, convert: Callable[[Batches], Batches], schema: str) -> DataFrame:
     ship_library(rows.sparkSession.sparkContext)
-    return rows.mapInArrow(convert, schema)
+
+    def convert_batches(batches: Batches) -> Batches:
+        with _lean_worker():
+            yield from convert(batches)
+
+    return rows.mapInArrow(convert_batches, schema)
 
 
 def map_texts(spark: SparkSession, text: Column, convert: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
@@ -53,12 +59,29 @@ def map_texts(spark: SparkSession, text: Column, convert: Callable[[pa.Array], p
     ship_library(spark.sparkContext)
 
     def convert_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([convert(texts[piece]) for piece in pieces(texts)])
+        with _lean_worker():
+            return pa.concat_arrays([convert(texts[piece]) for piece in pieces(texts)])
 
     # The mark keeps Spark from copying the costly call into filters.
     return F.arrow_udf(convert_texts, result_type).asNondeterministic()(text)
 
 
+@contextmanager
+def _lean_worker() -> Iterator[None]:
+    """Let Arrow share NumPy's allocator, and hand freed memory back to the system afterwards.
+
+    Otherwise each allocator keeps its own peak, and an idle worker holds both through all later stages.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        for pool in (usual, shared):
+            pool.release_unused()
+
+
 def pieces(texts: pa.Array) -> list[slice]:
     """Consecutive runs of whole texts, each of `PIECE_BYTES` plus one text at most."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]

@@ -19,7 +19,7 @@ from signalyard.llm.batches import Words, as_strings, offsets_of
 _PROBE = " It's the  end of\tthe\r\nline ,\x0b12 34\x0ć ?! . \n"
 _SEPARATOR = "\n"
 _WORDS_PER_CALL = 256
-_MAX_REMEMBERED_BYTES = 48 * 2**20
+_MAX_REMEMBERED_BYTES = 20 * 2**20
 
 # The engines that this process has loaded, by version. Python workers outlive tasks, and so do these.
 _engines: dict[str, _WholeTexts | _WordByWord] = {}

@@ -7,8 +7,9 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPACE = r"[\x20\x09-\x0D]"
-WORD = r"[^\x20\x09-\x0D]+"
+# In Spark's patterns, white space is the blank and the characters 9 to 13. A class that lists them is slower.
+SPACE = r"\s"
+WORD = r"\S+"
 
 
 def whole_text(name: str = "text") -> Column:

@@ -23,7 +23,7 @@ LABELS = ("none", *KINDS)
 EDGE_PUNCTUATION = ".,;:!?\"'<>"
 
 _IS_TOKEN = r"^\PL*\p{Lu}|[0-9@]|\pL[._(\[]\pL"
-_WORD = re.compile(WORD)
+_WORD = re.compile(WORD, re.ASCII)
 _AT_SIGN = re.compile(r"@|[(\[]at[)\]]")
 _LETTER = re.compile(r"[^\W\d_]")
 _REPEATS = re.compile(r"(.)\1+")

@@ -20,13 +20,16 @@ from signalyard.llm.columns import WORD, document_key, find_all, total, whole_te
 from signalyard.llm.staging import without
 from signalyard.sources.scratch import materialize
 
-NUMBER = r"\p{N}+"
+NUMBER = r"\p{N}[\p{N}\p{Ll}]*"
 
-# Runs of lower-case letters, digits, white space, capitals, uncased letters and marks, and sentence
-# punctuation. Everything else is a last class: symbols.
+# Naming a-z first, here and below, spares most characters the look-up of their Unicode category.
+PLAIN_WORD = r"[a-z\p{L}\p{M}]+"
+
+# Runs of lower-case letters with their blanks, digits, white space, capitals, uncased letters and marks, and
+# sentence punctuation. Everything else is a last class: symbols.
 CHARACTER_CLASSES = (
-    r"\p{Ll}+",
-    NUMBER,
+    r"[a-z \p{Ll}]+",
+    r"\p{N}+",
     r"[\s\p{Z}]+",
     r"[\p{Lu}\p{Lt}]+",
     r"[\p{L}\p{M}]+",
@@ -132,7 +135,7 @@ def _language() -> Column:
 
 
 def _plain_words(text: Column) -> Column:
-    return find_all(F.lower(text), r"[\p{L}\p{M}]+")
+    return find_all(F.lower(text), PLAIN_WORD)
 
 
 def _literal(value: object, schema: str) -> Column:
@@ -212,19 +215,24 @@ def _words_in_repeats(hashes: Column) -> Column:
 def _character_measures(text: Column) -> Column:
     """Remove one class after another, the largest first, and count what each removal takes.
 
+    Blanks count as white space but leave with the lower-case letters, so that one match takes a whole phrase.
     A number counts as one character, or a single phone or card number would make a short text look like junk.
     """
 
-    def peel(rest: Column, counts: list[Column], classes: Sequence[str]) -> Column:
-        if not classes:
-            n_symbols = F.regexp_count(rest, F.lit(MARKUP_SYMBOL)).cast("bigint")
-            return F.struct(F.array(*counts, F.length(rest)).alias("class_counts"), n_symbols.alias("n_symbols"))
-
+    def peel(rest: Column, taken: list[Column], classes: Sequence[str]) -> Column:
         def go_on(less: Column) -> Column:
-            taken = F.regexp_count(rest, F.lit(classes[0])) if classes[0] == NUMBER else F.length(rest) - F.length(less)
-            return peel(less, [*counts, taken], classes[1:])
+            return peel(less, [*taken, F.length(rest) - F.length(less)], classes[1:])
+
+        def measures(blanks: Column) -> Column:
+            phrases, digits, spaces, *others = taken
+            numbers = F.when(digits > 0, F.regexp_count(text, F.lit(NUMBER))).otherwise(0)
+            counts = F.array(phrases - blanks, numbers, spaces + blanks, *others, F.length(rest))
+            n_symbols = F.regexp_count(rest, F.lit(MARKUP_SYMBOL)).cast("bigint")
+            return F.struct(counts.alias("class_counts"), n_symbols.alias("n_symbols"))
 
-        return let(F.regexp_replace(rest, classes[0], ""), go_on)
+        if classes:
+            return let(F.regexp_replace(rest, classes[0], ""), go_on)
+        return let(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))), measures)
 
     return peel(text, [], CHARACTER_CLASSES)
 

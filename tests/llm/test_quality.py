@@ -2,7 +2,9 @@
 
 import math
 import random
+import unicodedata
 from collections import Counter
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +26,20 @@ def plain_counts(doc: dict) -> dict:
     return dict(zip(COUNTS, (doc["doc_id"], *counts, len(words) < 20 or 100 * repeated > 30 * len(words)), strict=True))
 
 
+def plain_class_shares(text: str) -> list[float]:
+    categories = [("Ll",), ("N",), ("Z",), ("Lu", "Lt"), ("L", "M"), ("Pd", "Pi", "Pf"), ("",)]
+    listed = dict.fromkeys("\t\n\x0b\x0c\r", 2) | dict.fromkeys(".,;:'\"()、。，", 5)
+
+    def class_of(character: str) -> int:
+        category = unicodedata.category(character)
+        return listed.get(character, next(at for at, names in enumerate(categories) if category.startswith(names)))
+
+    classes = list(map(class_of, text))
+    counts = Counter(classes)
+    counts[1] = sum(kind == 1 for kind, _ in groupby(filter(None, classes)))
+    return [counts[kind] / counts.total() for kind in range(len(categories))]
+
+
 def test_the_job_counts_exactly_and_agrees_with_the_labels(spark, fleet_dir):
     judged = rows_of(queries.document_quality(spark, fleet_dir))
     docs = rows_of(load_table(fleet_dir, "documents"))
@@ -48,6 +64,15 @@ def test_junk_goes_and_prose_stays_although_most_rows_are_copies_of_junk(spark):
     assert values_of([row for row in judged if row["kept"]], "doc_id") == [None, None, *range(len(good))]
 
 
+def test_every_kind_of_character_is_counted_in_its_class(spark):
+    odd = ["1a2 3 4,5 6B7 ½ ٣٤ 10km", "a\u00a0b\u2028c\u0085d  e", "ǅ «so» – 森、林。 €#", *filter(None, ODD_TEXTS)]
+    texts = {f"l{at}": f"{prose(random.Random(at), 60)} {ending}" for at, ending in enumerate(odd)}
+    docs = table(spark, [{"doc_id": 1, "text": text, "lang": lang} for lang, text in texts.items()])
+    references = quality.fit_references(docs, quality.QualityRules(min_reference_documents=1))
+    expected = {lang: pytest.approx(plain_class_shares(text), abs=4e-4) for lang, text in texts.items()}
+    assert {reference.lang: reference.class_shares for reference in references} == expected
+
+
 def test_without_references_only_the_base_rules_apply(spark):
     docs = table(spark, numbered([prose(random.Random(7), 100).upper(), "short"]))
     judged = quality.judge_quality(docs, references=quality.fit_references(docs))

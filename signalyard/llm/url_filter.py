@@ -2,12 +2,14 @@
 
 FP-growth finds the combinations of URL tokens that are frequent among blocked examples. Those that also
 predict blocking with enough confidence become rules, and an inverted index matches them against all URLs.
+URLs with too many tokens to list all their combinations are searched level by level, with the same result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 from pyspark.ml.fpm import FPGrowth
@@ -42,8 +44,8 @@ class RuleMining:
     """A rule must fit `min_support` of the blocked examples, at least `min_examples`, and be right in
     `min_confidence` of all examples that it fits.
 
-    A URL with n tokens has 2 ** n combinations, so each blocked example offers FP-growth only its
-    `max_mined_tokens` most telling ones. Support, confidence and matching use all tokens.
+    A URL with n tokens has 2 ** n combinations, so FP-growth takes the blocked examples with up to
+    `max_mined_tokens` useful tokens, and longer ones are searched level by level. That changes no result.
     """
 
     min_support: float = 0.005
@@ -98,13 +100,22 @@ def mine_rules(examples: DataFrame, mining: RuleMining = RuleMining()) -> DataFr
         least = max(mining.min_examples, mining.min_support * n_blocked, 1)
         if n_blocked < least:
             return spark.createDataFrame([], MINED_RULES)
-        uses = labelled.select("*", F.lit(1).alias("examples"), F.explode(url_tokens(F.col("url"))).alias("token"))
-        frequent = materialize(_with_evidence(uses, "token").where(F.col("support") >= least))
-        reduced = materialize(_most_telling_first(uses.join(frequent, "token")))
-        baskets = reduced.where("blocked").select(F.slice("url_tokens", 1, mining.max_mined_tokens).alias("items"))
-        candidates = materialize(_frequent_combinations(baskets, frequent, least))
-        scored = _with_evidence(match_rules(_counted_once(reduced), candidates), "tokens", "key_token")
-        return _most_general(materialize(scored.where(F.col("confidence") >= mining.min_confidence)))
+        counts = F.col("blocked").cast("int").alias("support"), F.lit(1).alias("examples")
+        uses = labelled.select("url", *counts, F.explode(url_tokens(F.col("url"))).alias("token"))
+        frequent = materialize(_frequent_tokens(uses, least))
+        singles = frequent.withColumns({"tokens": F.array("token"), "key_token": F.col("token")})
+        passes = _confidence() >= mining.min_confidence
+        # A token that is a rule by itself makes every longer rule with it redundant.
+        useful = singles.where(~passes)
+        baskets = materialize(_baskets(uses.join(useful, "token", "left_semi")))
+        counted = _counted_once(baskets)
+        is_blocked, is_long = F.col("support") > 0, F.size("url_tokens") > mining.max_mined_tokens
+        candidates = materialize(_frequent_combinations(baskets.where(is_blocked & ~is_long), frequent, least))
+        scored = [singles, match_rules(counted, candidates).groupBy("tokens").agg(*_evidence())]
+        if not baskets.where(is_blocked & is_long).isEmpty():
+            scored += _search_levels(counted.withColumn("wanted", is_blocked & is_long), useful, least, passes)
+        rules = reduce(DataFrame.union, (part.where(passes).select("tokens", "support", "examples") for part in scored))
+        return _for_all_twins(_most_general(materialize(_with_key_token(rules, frequent))), frequent)
 
     return outcome_of(spark, build)
 
@@ -143,35 +154,92 @@ def _url_part(url: Column, number: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _URL_PARTS, number)
 
 
-def _with_evidence(rows: DataFrame, *keys: str) -> DataFrame:
-    """`support` and `confidence` by key, from rows that each stand for a number of `examples`."""
-    support = F.sum(F.when(F.col("blocked"), F.col("examples")).otherwise(0))
-    return rows.groupBy(*keys).agg(support.alias("support"), (support / F.sum("examples")).alias("confidence"))
+def _evidence() -> list[Column]:
+    """Sums over rows that each stand for a number of `examples`, of which `support` are blocked."""
+    return [F.sum(name).alias(name) for name in ("support", "examples")]
 
 
-def _most_telling_first(frequent_uses: DataFrame) -> DataFrame:
-    """`blocked, url_tokens` of each example, with only the frequent tokens, since no rule can have another."""
-    ordered = F.sort_array(F.collect_list(F.struct("confidence", "support", "token")), asc=False)["token"]
-    return frequent_uses.groupBy("url", "blocked").agg(ordered.alias("url_tokens")).drop("url")
+def _confidence() -> Column:
+    return F.col("support") / F.col("examples")
 
 
-def _counted_once(reduced: DataFrame) -> DataFrame:
-    """Equal examples as one row. Each is tried against many candidates, so even few are spread over all tasks."""
-    counted = reduced.groupBy("blocked", "url_tokens").agg(F.count("*").alias("examples"))
-    return counted.repartition(int(reduced.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def _frequent_tokens(uses: DataFrame, least: float) -> DataFrame:
+    """`token, twins, support, examples`. Twins occur in the very same URLs, so one of them stands for all."""
+    urls = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "url")) for half in range(2))).alias("fingerprint")
+    tokens = uses.groupBy("token").agg(*_evidence(), urls).where(F.col("support") >= least)
+    alike = tokens.groupBy("support", "examples", "fingerprint")
+    return alike.agg(F.min("token").alias("token"), F.collect_list("token").alias("twins")).drop("fingerprint")
+
+
+def _baskets(uses: DataFrame) -> DataFrame:
+    """`support, examples, url_tokens` of each example."""
+    tokens = F.sort_array(F.collect_list("token")).alias("url_tokens")
+    return uses.groupBy("url", "support", "examples").agg(tokens).drop("url")
+
+
+def _counted_once(baskets: DataFrame) -> DataFrame:
+    """Equal baskets as one row. Each is tried against many candidates, so even few are spread over all tasks."""
+    counted = baskets.groupBy("url_tokens").agg(*_evidence())
+    return counted.repartition(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _frequent_combinations(baskets: DataFrame, frequent: DataFrame, least: float) -> DataFrame:
-    """`tokens, key_token` of the combinations that at least `least` baskets have."""
+    """`tokens, key_token` of the combinations of several tokens that at least `least` baskets have."""
     # Half an example less, so that rounding the share cannot raise the count that it stands for.
     share = min((least - 0.5) / max(baskets.count(), 1), 1.0)
-    found = FPGrowth(minSupport=share).fit(baskets).freqItemsets.where(F.col("freq") >= least)
-    members = found.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token"))
-    rarest = F.min(F.struct(F.col("support") / F.col("confidence"), "token"))["token"]
-    return members.join(frequent, "token").groupBy("tokens").agg(rarest.alias("key_token"))
+    found = FPGrowth(itemsCol="url_tokens", minSupport=share).fit(baskets).freqItemsets
+    several = found.where((F.col("freq") >= least) & (F.size("items") > 1))
+    return _with_key_token(several.select(F.sort_array("items").alias("tokens")), frequent)
+
+
+def _search_levels(baskets: DataFrame, singles: DataFrame, least: float, passes: Column) -> list[DataFrame]:
+    """Counted combinations by size, among them every most general rule that fits a `wanted` basket.
+
+    A combination stops growing once it passes, or if it fits no basket that passes by itself, since a rule's
+    confidence is a mean over its baskets. It is dropped if one of its tokens keeps out no allowed example:
+    whatever it grew into would pass without that token too.
+    """
+    tokens, allowed = F.col("tokens"), F.col("examples") - F.col("support")
+    later = F.explode(F.filter("url_tokens", lambda token: token > F.element_at(tokens, -1)))
+    parents = F.explode(F.transform(tokens, lambda token: F.array_remove(tokens, token)))
+    prospects = F.bool_or("wanted").alias("wanted"), F.bool_or(passes).alias("hopeful")
+    levels, growing = [], singles
+    while not growing.isEmpty():
+        fitted = match_rules(baskets, growing.select("tokens", "key_token")).withColumn("token", later)
+        grown = fitted.groupBy(F.array_append(tokens, F.col("token")).alias("tokens")).agg(*prospects, *_evidence())
+        common = grown.where(F.col("wanted") & (F.col("support") >= least))
+        known = growing.select(tokens.alias("parent"), allowed.alias("parent_allowed"))
+        narrower = common.withColumn("parent", parents).join(known, "parent").where(allowed < F.col("parent_allowed"))
+        kept = narrower.groupBy(*common.columns).count().where(F.col("count") == F.size(tokens))
+        levels.append(materialize(_with_key_token(kept, singles)))
+        growing = levels[-1].where(F.col("hopeful") & ~passes)
+    return levels
+
+
+def _with_key_token(combinations: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The distinct rows, each with the rarest of its `tokens` as `key_token`."""
+    members = combinations.withColumn("token", F.explode("tokens"))
+    counted = members.join(frequent.select("token", F.col("examples").alias("uses")), "token")
+    return counted.groupBy(*combinations.columns).agg(F.min(F.struct("uses", "token"))["token"].alias("key_token"))
 
 
 def _most_general(rules: DataFrame) -> DataFrame:
     covered = match_rules(rules.select(F.col("tokens").alias("url_tokens")), rules)
     redundant = covered.where(F.size("tokens") < F.size("url_tokens")).select(F.col("url_tokens").alias("tokens"))
     return rules.join(redundant.distinct(), "tokens", "left_anti")
+
+
+def _for_all_twins(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each rule once for every way to choose a twin of each of its tokens."""
+
+    def extended(choices: Column, twins: Column) -> Column:
+        return F.flatten(F.transform(choices, lambda chosen: F.transform(twins, lambda t: F.array_append(chosen, t))))
+
+    members = rules.withColumn("token", F.explode("tokens")).join(frequent.select("token", "twins"), "token")
+    key_first = F.sort_array(F.collect_list(F.struct(F.col("token") != F.col("key_token"), "twins")))["twins"]
+    grouped = members.groupBy("tokens", "support", "examples").agg(key_first.alias("twins"))
+    choices = F.aggregate("twins", F.array(F.array()).cast("array<array<string>>"), extended)
+    return grouped.withColumn("chosen", F.explode(choices)).select(
+        *(F.sort_array("chosen").alias("tokens"), F.col("chosen")[0].alias("key_token")),
+        *("support", _confidence().alias("confidence")),
+    )

@@ -4,8 +4,10 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from signalyard.llm import queries
-from signalyard.llm.url_filter import judge_urls, mine_rules
+from signalyard.llm.url_filter import RuleMining, judge_urls, mine_rules
 from tests.llm.corpus import PAGES, table, write_folder
 from tests.support import rows_of, values_of
 
@@ -47,6 +49,40 @@ def test_mined_rules_equal_brute_force_and_hold_on_unseen_urls(spark):
     assert sorted(verdicts) == sorted([*unseen.items()] * 2)
 
 
+def test_two_harmless_words_become_a_rule_behind_a_long_template(spark):
+    site = "https://www.shop.example.net/en/catalog/item/{}/{}?utm_source=feed"
+    items = ["free-pills", "free-shoes", "free-pills", "red-pills"] * 25
+    urls = {site.format(item, at): item == "free-pills" for at, item in enumerate(items)}
+    urls |= {f"https://other.org/{word}/{at}": False for word in ("free", "pills") for at in range(150)}
+    examples = [{"url": url, "blocked": is_blocked} for url, is_blocked in urls.items()]
+    mined = mine_rules(table(spark, examples, "url string, blocked boolean"))
+    assert values_of(mined, "tokens", "support", "confidence") == [(["path:free", "path:pills"], 50, 1.0)]
+
+
+@pytest.mark.parametrize("mining", [RuleMining(), RuleMining(max_mined_tokens=0)])
+def test_rules_from_urls_with_many_frequent_tokens_equal_brute_force(spark, mining):
+    dice, examples, fitting, blocked = random.Random(17), [], Counter(), Counter()
+    for number in range(400):
+        words = {word for word in "abcdefghijkl" if dice.random() < (0.85 if number % 2 else 0.5)}
+        words |= ({"twin"} if "a" in words else set()) | ({"casino"} if number % 20 == 0 else set())
+        is_blocked = "casino" in words or set("abc") <= words or set("defg") <= words or dice.random() < 0.05
+        examples.append({"url": f"https://h{number}/{'/'.join(sorted(words))}", "blocked": is_blocked})
+        tokens = sorted(f"path:{word}" for word in words)
+        subsets = [subset for size in range(1, len(tokens) + 1) for subset in combinations(tokens, size)]
+        fitting.update(subsets)
+        blocked.update(subsets * is_blocked)
+    general = []
+    for rule in sorted(blocked, key=len):
+        if blocked[rule] >= 10 and blocked[rule] / fitting[rule] >= 0.9 and not any(map(set(rule).issuperset, general)):
+            general.append(rule)
+    expected = sorted((list(rule), blocked[rule], blocked[rule] / fitting[rule]) for rule in general)
+
+    mined = mine_rules(table(spark, examples, "url string, blocked boolean"), mining).collect()
+    assert sorted((rule.tokens, rule.support, rule.confidence) for rule in mined) == expected
+    assert all(fitting[(rule.key_token,)] == min(fitting[(token,)] for token in rule.tokens) for rule in mined)
+    assert all(rule.key_token in rule.tokens for rule in mined) and max(map(len, general)) >= 4
+
+
 def test_the_longest_written_rule_decides_and_mined_rules_judge_the_rest(spark, tmp_path):
     cases = {
         None: ("", "", None, "allow"),

@@ -51,8 +51,7 @@ class QualityRules:
 
     Each distance is divided by its limit, and the two are added in squares, so that two strong hints reject
     as surely as one proof. A histogram of fewer than `min_judged_characters` or `min_judged_words` is not
-    held against a document. The `max_languages` largest languages with `min_reference_documents` usable
-    documents get references.
+    held against a document. Every language with `min_reference_documents` usable documents gets a reference.
     """
 
     min_words: int = 20
@@ -63,7 +62,6 @@ class QualityRules:
     min_judged_words: int = 50
     common_words: int = 24
     min_reference_documents: int = 5
-    max_languages: int = 256
 
 
 @dataclass(frozen=True)
@@ -143,9 +141,9 @@ def _literal(value: object, schema: str) -> Column:
 
 
 def _common_words(docs: DataFrame, rules: QualityRules) -> dict[str, list[str]]:
-    """For each of the largest languages, the words that occur in most of its documents."""
+    """For each language with enough documents, the words that occur in most of them."""
     sizes = docs.groupBy(_language()).count().where(F.col("count") >= rules.min_reference_documents)
-    vocabulary = {row.lang: [] for row in sizes.orderBy(F.desc("count"), "lang").take(rules.max_languages)}
+    vocabulary = {row.lang: [] for row in sizes.collect()}
     texts = docs.select(_language(), whole_text().alias("text")).where(F.col("lang").isin(list(vocabulary)))
     uses = texts.select("lang", F.explode(F.array_distinct(_plain_words(F.col("text")))).alias("word"))
     # Spark applies the rank limit in every task before the shuffle, so no language is sorted in one place.

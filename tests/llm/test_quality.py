@@ -73,6 +73,15 @@ def test_every_kind_of_character_is_counted_in_its_class(spark):
     assert {reference.lang: reference.class_shares for reference in references} == expected
 
 
+def test_the_smallest_of_many_languages_is_judged_by_its_own_reference(spark):
+    dice, other_letters = random.Random(8), str.maketrans("etaoinshrdlu", "bcfgjkmpqvwx")
+    texts = [prose(dice, 200) for _ in range(6)]
+    rows = [{"doc_id": -1, "text": text, "lang": f"l{at}"} for at in range(256) for text in texts]
+    rows += numbered([text.translate(other_letters) for text in texts[:5]], lang="rare")
+    judged = quality.judge_quality(table(spark, rows)).where("doc_id >= 0")
+    assert values_of(judged, "reference_lang", "kept") == [("rare", True)] * 5
+
+
 def test_without_references_only_the_base_rules_apply(spark):
     docs = table(spark, numbered([prose(random.Random(7), 100).upper(), "short"]))
     judged = quality.judge_quality(docs, references=quality.fit_references(docs))

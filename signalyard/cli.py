@@ -76,7 +76,9 @@ class StreamJobs:
         Collector(self._signals(), self._options.out, dict(self._options.address), self._target()).run(self._runner)
 
     def print_spans(self) -> None:
-        self._run(watching.start_span_report, self._topic("traces"), open_output(self._options.print_to))
+        options = self._options
+        folder = None if options.console else options.print_to or f"{options.out}/printed"
+        self._run(watching.start_span_report, self._topic("traces"), open_output(folder))
 
     def deduplicate(self) -> None:
         self._run(routing.start_deduplication, self._topic("logs"), open_topic(self._options.out))
@@ -239,7 +241,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--trigger", type=float, default=Runner.trigger_seconds, metavar="SECONDS")
     stream.add_argument("--grace", type=int, default=Runner.grace_seconds, help="seconds that a window is held back")
     stream.add_argument("--state-partitions", type=int, help="fixed by a stateful job's first run")
-    stream.add_argument("--print-to", metavar="FOLDER", help="print to text files instead of the console")
+    printing = stream.add_mutually_exclusive_group()
+    printing.add_argument("--print-to", metavar="FOLDER", help="print to text files here; spans default to OUT/printed")
+    printing.add_argument("--console", action="store_true", help="print spans to standard output, through one process")
     stream.add_argument("--batch-limit", type=int, help="the most files or broker messages in a micro-batch")
     stream.add_argument("--route", type=_route, action="append", default=[], metavar="SIGNAL=DESTINATION,...")
     stream.add_argument("--address", type=_named_address, action="append", default=[], metavar="DESTINATION=TOPIC")

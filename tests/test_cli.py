@@ -54,6 +54,15 @@ def test_every_stream_job_writes_output(inputs, tmp_path, job):
     assert any((tmp_path / "out").rglob("*.parquet"))
 
 
+def test_spans_go_to_text_files_unless_the_console_is_asked_for(spark, inputs, tmp_path, capsys):
+    command = ["stream", "print_spans", "--out", str(tmp_path), *inputs, "--start", "earliest", "--mode", "drain"]
+    main([*command, "--state", str(tmp_path / "files")])
+    assert capsys.readouterr().out.count("[SPAN]") == 0
+    main([*command, "--state", str(tmp_path / "console"), "--console"])
+    written = spark.read.text(str(tmp_path / "printed"), recursiveFileLookup=True).count()
+    assert capsys.readouterr().out.count("[SPAN]") == written > 0
+
+
 def test_upkeep_expires_what_a_stream_stored(inputs, tmp_path):
     places = ["--state", str(tmp_path / "state"), "--out", str(tmp_path / "out")]
     main(["stream", "metric_dashboard", *places, *inputs, "--start", "earliest", "--mode", "catch-up"])

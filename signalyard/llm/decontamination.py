@@ -2,11 +2,12 @@
 
 A seed hashes only the words under the ones of a mask, so it still matches when a word under a zero has
 been replaced. Documents and benchmark items are joined on their seeds, and each hit is then verified by
-lining the two texts up around it.
+lining the two texts up around it. Items of only a few words are looked for as a whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,20 +21,31 @@ from signalyard.sources.scratch import materialize
 _SEED_BYTES = 48
 _WORD_BYTES = 16
 
+_LETTER = r"[\p{L}\p{M}\p{N}]"
+_WORD = f"{_LETTER}+"
+
+# In scripts without spaces, a copy can begin and end inside a run of letters, so each letter is a unit.
+_UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan")
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in _UNSPACED_SCRIPTS)
+_UNIT = f"[{_LETTER}&&[^{_UNSPACED}]]+|{_LETTER}"
+
 
 @dataclass(frozen=True)
 class SpacedSeeds:
     """A leak is `window` aligned words of which at least `min_equal` are equal.
 
     The default masks lose no such overlap: wherever four replacements fall among sixteen words, one mask
-    fits around them. A shorter item must be equal in the same share of its words, and is sure to be found
-    only when copied exactly. Items of under `min_item_words` cannot be told from chance and match nothing.
+    fits around them. A shorter item must be equal in the same share of its words, and brings the masks that
+    this takes. An item of under `min_item_words` must be copied whole. If it also has under
+    `min_item_characters` letters and digits, it cannot be told from chance and matches nothing; for that
+    floor, each letter of a script without spaces counts as a word.
     """
 
     masks: tuple[str, ...] = ("111101", "1010111", "10110011")
     window: int = 16
     min_equal: int = 12
     min_item_words: int = 8
+    min_item_characters: int = 20
 
     def __post_init__(self) -> None:
         if not self.masks or any(mask.strip("01") or "1" not in mask for mask in self.masks):
@@ -45,6 +57,27 @@ class SpacedSeeds:
     def span(self) -> int:
         return max(map(len, self.masks))
 
+    def masks_for(self, item_sizes: Iterable[int]) -> list[str]:
+        """The masks, and more until one fits around any allowed replacements in short items of these sizes."""
+        shapes = [[at for at, bit in enumerate(mask) if bit == "1"] for mask in self.masks]
+        weight = min(map(len, shapes))
+
+        def cover(equal: list[int], size: int, needed: int) -> None:
+            if any(all(start + at in equal for at in shape) for shape in shapes for start in equal):
+                return
+            if len(equal) < needed:
+                for place in range(equal[-1] + 1 if equal else 0, size - needed + len(equal) + 1):
+                    cover([*equal, place], size, needed)
+            else:
+                runs = (equal[first : first + weight] for first in range(max(needed - weight, 0) + 1))
+                tightest = min(runs, key=lambda run: run[-1] - run[0])
+                shapes.append([place - tightest[0] for place in tightest])
+
+        for size in sorted(item_sizes):
+            cover([], size, -(-size * self.min_equal // self.window))
+        added = shapes[len(self.masks) :]
+        return [*self.masks, *("".join("01"[at in shape] for at in range(shape[-1] + 1)) for shape in added)]
+
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """The verified overlaps of rows of `doc_id, text` with rows of `item_id, text`.
@@ -52,24 +85,19 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     One row of `doc_id, item_id, first_word, end_word, n_equal, item_words, key` stands for one alignment.
     Words are runs of letters and digits in any case, counted from 0, and `end_word` is exclusive. Null and
     empty texts overlap nothing. Repeated documents count once, and so do items with the same words, under
-    their smallest id. Null ids stay null.
+    their smallest id. Null ids stay null. In the place and size of an item that must be copied whole, each
+    letter of a script without spaces counts as a word.
     """
-    words = benchmark.select("item_id", _word_hashes(whole_text()).alias("item"))
-    usable = words.groupBy("item").agg(F.min("item_id").alias("item_id")).where(F.size("item") >= seeds.min_item_words)
-    items = materialize(usable.withColumn("item_key", F.xxhash64("item")))
-    n_words = items.agg(F.sum(F.size("item"))).first()[0] or 0
-    index = _seeds(items.select("item_key", F.col("item").alias("words")), seeds).withColumnRenamed("at", "item_at")
-    index = broadcast_if_within(materialize(index), n_words * len(seeds.masks) * _SEED_BYTES)
-
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
-    hashed = _word_hashes(F.col("text")).alias("words")
-    hits = _seeds(texts.select("key", hashed), seeds).join(index, "seed")
-    alignments = hits.groupBy("key", "item_key", (F.col("at") - F.col("item_at")).alias("shift"))
-    candidates = measured(alignments.agg(F.min("item_at").alias("first_hit"), F.max("item_at").alias("last_hit")))
+    is_short, size = F.size(find_all(F.upper(whole_text()), _WORD)) < seeds.min_item_words, F.size("item")
+    items = _distinct_items(benchmark.where(~is_short), _WORD)
+    masks = seeds.masks_for(items.where(size < seeds.window).agg(F.collect_set(size)).first()[0])
+    index = _seeds(items.select("item_key", F.col("item").alias("words")), masks)
+    overlaps = _aligned(texts, items, index, masks, _WORD, _verified(seeds))
 
-    suspects = texts.join(candidates.select("key"), "key", "left_semi").select("key", hashed).dropDuplicates(["key"])
-    pairs = suspects.join(candidates, "key").join(broadcast_if_within(items, n_words * _WORD_BYTES), "item_key")
-    return pairs.select("key.doc_id", "item_id", F.inline(_verified(seeds)), F.size("item").alias("item_words"), "key")
+    n_units, n_letters = (F.regexp_count(whole_text(), F.lit(pattern)) for pattern in (_UNIT, _LETTER))
+    short = benchmark.where(is_short & ((n_units >= seeds.min_item_words) | (n_letters >= seeds.min_item_characters)))
+    return overlaps if short.isEmpty() else overlaps.unionByName(_whole_copies(texts, short, seeds.min_item_words))
 
 
 def judge_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
@@ -86,22 +114,59 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     return without(docs, find_overlaps(docs, benchmark, seeds))
 
 
-def _word_hashes(text: Column) -> Column:
+def _distinct_items(benchmark: DataFrame, word: str) -> DataFrame:
+    words = benchmark.select("item_id", _word_hashes(whole_text(), word).alias("item"))
+    items = words.groupBy("item").agg(F.min("item_id").alias("item_id"))
+    return materialize(items.withColumn("item_key", F.xxhash64("item")))
+
+
+def _whole_copies(texts: DataFrame, benchmark: DataFrame, seed_units: int) -> DataFrame:
+    """Overlaps with all of an item, which is listed under one seed of up to `seed_units` from its start."""
+    items, size, shift = _distinct_items(benchmark, _UNIT), F.size("item"), F.col("shift")
+    width = F.least(size, F.lit(seed_units))
+    masks = ["1" * ones for ones in sorted(items.agg(F.collect_set(F.greatest(width, F.lit(1)))).first()[0])]
+    own = (F.when(width == len(mask), _seed(number, mask)) for number, mask in enumerate(masks))
+    starts = items.withColumn("run", F.get(_windows(F.col("item"), seed_units), 0))
+    index = starts.select("item_key", F.lit(0).alias("at"), F.coalesce(*own).alias("seed"))
+    place = F.struct(shift.alias("first_word"), (shift + size).alias("end_word"), size.alias("n_equal"))
+    is_copy = F.transform("item", lambda _, at: F.get("words", at + shift)) == F.col("item")
+    return _aligned(texts, items, index, masks, _UNIT, F.when(is_copy, F.array(place)))
+
+
+def _aligned(
+    texts: DataFrame, items: DataFrame, index: DataFrame, masks: Sequence[str], word: str, verified: Column
+) -> DataFrame:
+    """Line texts up with items wherever they have a seed of the `index`, and keep the `verified` overlaps."""
+    n_words = items.agg(F.sum(F.size("item"))).first()[0] or 0
+    index = materialize(index.withColumnRenamed("at", "item_at"))
+    index = broadcast_if_within(index, n_words * len(masks) * _SEED_BYTES)
+
+    hashed = _word_hashes(F.col("text"), word).alias("words")
+    hits = _seeds(texts.select("key", hashed), masks).join(index, "seed")
+    alignments = hits.groupBy("key", "item_key", (F.col("at") - F.col("item_at")).alias("shift"))
+    candidates = measured(alignments.agg(F.min("item_at").alias("first_hit"), F.max("item_at").alias("last_hit")))
+
+    suspects = texts.join(candidates.select("key"), "key", "left_semi").select("key", hashed).dropDuplicates(["key"])
+    pairs = suspects.join(candidates, "key").join(broadcast_if_within(items, n_words * _WORD_BYTES), "item_key")
+    return pairs.select("key.doc_id", "item_id", F.inline(verified), F.size("item").alias("item_words"), "key")
+
+
+def _word_hashes(text: Column, word: str) -> Column:
     # Upper case, unlike lower case, also makes "ß" equal to the "SS" of a text that was capitalized.
-    return F.transform(find_all(F.upper(text), r"[\p{L}\p{M}\p{N}]+"), lambda word: F.xxhash64(word))
+    return F.transform(find_all(F.upper(text), word), lambda found: F.xxhash64(found))
 
 
-def _seeds(rows: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _seeds(rows: DataFrame, masks: Sequence[str]) -> DataFrame:
     """The first column, with `at, seed` for each mask at each place of the `words`."""
     owner = rows.columns[0]
-    placed = rows.select(owner, F.posexplode(_windows(F.col("words"), seeds.span)).alias("at", "run"))
+    placed = rows.select(owner, F.posexplode(_windows(F.col("words"), max(map(len, masks)))).alias("at", "run"))
+    hashes = F.array(*(_seed(number, mask) for number, mask in enumerate(masks)))
+    return placed.select(owner, "at", F.explode(hashes).alias("seed")).where(F.col("seed").isNotNull())
 
-    def seed(number: int, mask: str) -> Column:
-        chosen = [F.col("run")[str(at)] for at, bit in enumerate(mask) if bit == "1"]
-        return F.when(chosen[-1].isNotNull(), F.xxhash64(F.lit(number), *chosen))
 
-    hashes = F.array(*(seed(number, mask) for number, mask in enumerate(seeds.masks)))
-    return placed.select(owner, "at", F.explode(hashes).alias("seed")).where(F.col("seed").isNotNull())
+def _seed(number: int, mask: str) -> Column:
+    chosen = [F.col("run")[str(at)] for at, bit in enumerate(mask) if bit == "1"]
+    return F.when(chosen[-1].isNotNull(), F.xxhash64(F.lit(number), *chosen))
 
 
 def _windows(items: Column, width: int) -> Column:

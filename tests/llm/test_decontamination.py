@@ -56,6 +56,27 @@ def test_overlaps_equal_brute_force(spark, configure, broadcast_limit):
     assert 20 < len(expected) < 70 and set(values_of(found, "doc_id", "item_id")) == expected
 
 
+def test_items_shorter_than_the_window_are_found_with_any_allowed_replacements(spark):
+    items = {size: [f"w{size}x{at}" for at in range(size)] for size in range(8, 16)}
+    copies = [
+        (size, " ".join("other" if at in replaced else word for at, word in enumerate(words)))
+        for size, words in items.items()
+        for replaced in combinations(range(size), size // 4)
+    ]
+    benchmark = table(spark, [{"item_id": size, "text": " ".join(words)} for size, words in items.items()], BENCHMARK)
+    found = find_overlaps(table(spark, numbered(text for _, text in copies)), benchmark)
+    assert values_of(found, "doc_id", "item_id") == [(at, size) for at, (size, _) in enumerate(copies)]
+
+
+def test_items_of_few_words_are_found_when_copied_whole(spark):
+    # The questions are made up for this test.
+    items = ["Which river crosses Quillfeather?", "哪一条河流穿过这座古老的城市", "yes or no"]
+    texts = ["So: WHICH river, crosses quillfeather", f"请问{items[1]}呢", "which river crosses it", items[1][:-1]]
+    benchmark = table(spark, [{"item_id": at, "text": text} for at, text in enumerate(items)], BENCHMARK)
+    found = find_overlaps(table(spark, numbered([*texts, "yes or no", *ODD_TEXTS])), benchmark)
+    assert values_of(found, "doc_id", "item_id", "first_word", "end_word") == [(0, 0, 1, 5), (1, 1, 2, 16)]
+
+
 def test_a_leak_is_located_in_every_repeated_and_unnamed_row(spark):
     item = "Which große city lies on both banks of the river?"
     leaky = f"One, two: {item.upper().replace(' ', ' | ')} three"

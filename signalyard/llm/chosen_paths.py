@@ -28,7 +28,7 @@ from signalyard.sources.scratch import materialize
 # Large nodes descend up to this many levels before their descendants are counted again.
 _LEVELS_PER_STEP = 4
 
-# Recall is planned for pairs that must stay together this far below the root. Most are compared at once.
+# The first trees suffice for pairs that must stay together this far below the root. Deeper descents get more.
 _PLANNED_LEVELS = 8
 
 _SCORES = "path bigint, node bigint, sketch binary, pivot bigint, below array<bigint>, agreement bigint"
@@ -53,8 +53,13 @@ class ChosenPaths:
 
     @property
     def n_trees(self) -> int:
+        """The trees that a search starts with."""
+        return self.trees_for(_PLANNED_LEVELS)
+
+    def trees_for(self, levels: int) -> int:
+        """The trees that give `recall` to a pair that must stay together for this many levels."""
         survival = 1.0
-        for _ in range(_PLANNED_LEVELS):
+        for _ in range(levels):
             lost = 1 - self.threshold * survival
             survival = 1 - lost * (1 - self.second_branch + self.second_branch * lost)
         missed = 1 - self.threshold * survival
@@ -69,10 +74,11 @@ class ChosenPaths:
         )
         return next(equal for equal, at_most in enumerate(accumulate(chances)) if at_most > (1 - self.recall) / 100)
 
-    def candidate_links(self, sets: DataFrame) -> DataFrame:
+    def candidate_links(self, sets: DataFrame) -> tuple[DataFrame, int]:
         """Links `a, b` among the `first_level` rows of `node, sketch, paths` that connect every candidate pair.
 
-        A tree node gives at most one link for each of its members, never all of its pairs.
+        A tree node gives at most one link for each of its members, never all of its pairs. With the links
+        comes the number of levels that a set may have descended.
         """
         members = sets.select(F.explode("paths").alias("path"), "node", "sketch")
         leaves, links = [], []
@@ -89,7 +95,7 @@ class ChosenPaths:
             members = materialize(going_on.select(F.explode("below").alias("path"), "node", "sketch"))
         in_leaves = reduce(DataFrame.unionByName, leaves, members).repartition("path").sortWithinPartitions("path")
         compared = map_batches(in_leaves, partial(_compare_leaves, least_agreement=self.least_agreement), LINKS)
-        return reduce(DataFrame.unionByName, links, compared)
+        return reduce(DataFrame.unionByName, links, compared), len(links) * _LEVELS_PER_STEP
 
     def _crowded_nodes(self, members: DataFrame) -> DataFrame:
         """The nodes that are too large to be leaves, each with a pseudorandom member as its pivot."""
@@ -122,12 +128,13 @@ class ChosenPaths:
         return frontier["path"]
 
 
-def first_level(sets: DataFrame) -> DataFrame:
+def first_level(sets: DataFrame, first_tree: int = 0) -> DataFrame:
     """Those rows of `node, tokens` and more that meet another set just below some root, with these `paths`.
 
     Most sets are alone in every tree and go no further. `company` adds up the sizes of a set's nodes.
+    Trees before `first_tree` are left out.
     """
-    tokens = sets.select("node", F.posexplode("tokens").alias("tree", "token"))
+    tokens = sets.select("node", F.posexplode("tokens").alias("tree", "token")).where(F.col("tree") >= first_tree)
     paths = tokens.select(F.xxhash64("tree", "token").alias("path"), "node")
     shared = join_on(paths, paths.groupBy("path").count().where(F.col("count") > 1), ["path"], "inner")
     met = shared.groupBy("node").agg(F.collect_list("path").alias("paths"), F.sum("count").alias("company"))

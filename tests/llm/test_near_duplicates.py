@@ -74,6 +74,25 @@ def test_crowded_nodes_blocks_and_odd_rows_lose_no_link(spark, configure):
     assert sorted(found, key=str) == sorted(brute_force(docs) + extra, key=str)
 
 
+def test_a_descent_deeper_than_planned_gets_more_trees(spark, monkeypatch):
+    # A plan for no depth at all stands in for a corpus whose crowded nodes go on for many levels.
+    monkeypatch.setattr("signalyard.llm.chosen_paths._PLANNED_LEVELS", 0)
+    search, walked = ChosenPaths.candidate_links, defaultdict(set)
+
+    def watched(self, sets):
+        for node, paths in sets.select("node", "paths").collect():
+            walked[node].update(paths)
+        return search(self, sets)
+
+    monkeypatch.setattr(ChosenPaths, "candidate_links", watched)
+    dice, trees = random.Random(6), ChosenPaths(0.85, leaf_size=24)
+    passage = prose(dice, 80)
+    texts = [f"{passage} {prose(dice, 25)}" for _ in range(25)]
+    docs = numbered([*texts, *(f"{text} {prose(dice, 17)}" for text in texts)])
+    assert values_of(near_duplicate_groups(table(spark, docs), trees), *COLUMNS) == brute_force(docs)
+    assert max(map(len, walked.values())) > trees.n_trees
+
+
 def test_components_by_contraction_equal_those_of_one_task(spark, configure):
     dice = random.Random(5)
     links = [(node, node + 1) for node in range(150)] + [(1000, node) for node in range(1001, 1100)]

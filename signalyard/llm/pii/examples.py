@@ -65,8 +65,9 @@ def _word(dice: random.Random) -> str:
 def _name(dice: random.Random) -> _Person:
     first, last = _word(dice).title(), _word(dice).title()
     if dice.random() < 0.5:
-        return _Person("name", dice.choice(NAME_CUES), last, [last])
-    return _Person("name", dice.choice(NAME_CUES), f"{first} {last}", [first, last, last, f"{first} {last}"])
+        return _Person("name", dice.choice(NAME_CUES), last, [last, last, last.lower()])
+    full = f"{first} {last}"
+    return _Person("name", dice.choice(NAME_CUES), full, [first, last, last, full, last.lower(), full.lower()])
 
 
 def _phone(dice: random.Random) -> _Person:
@@ -92,6 +93,7 @@ def _address(dice: random.Random) -> _Person:
 
 
 def _email(dice: random.Random) -> _Person:
-    handle = _word(dice) + dice.choice([f".{_word(dice)}", f"_{_word(dice)}", _digits(dice, 2), f".{_digits(dice, 2)}"])
+    endings = ["", f".{_word(dice)}", f"_{_word(dice)}", _digits(dice, 2), f".{_digits(dice, 2)}"]
+    handle = _word(dice) + dice.choice(endings)
     domain = dice.choice(["example.org", "mail.example.com"])
     return _Person("email", "", handle + dice.choice(["@", "@", "[at]", "(at)"]) + domain, [handle, f"@{handle}"])

@@ -1,14 +1,15 @@
 """Turning texts into the tokens, features and edges of the random field.
 
-A token is a word with a digit, an `@`, a leading capital, or a dot or bracket inside. All other words are
-fixed as not personal, and count only as their neighbours' context.
+A token is a word with a digit, an `@`, a leading capital, or a dot or bracket inside. So is any word that
+is similar to a pattern match or to a name after a title in the same text. All other words are fixed as not
+personal, and count only as their neighbours' context.
 """
 
 from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,15 @@ import pyarrow.compute as pc
 
 from signalyard.llm.batches import Words, as_strings, hash_strings, scramble
 from signalyard.llm.columns import WORD
+from signalyard.llm.pii.examples import NAME_CUES
 from signalyard.llm.pii.patterns import PATTERN_KINDS, Span, digits_of, pattern_spans
 
 KINDS = (*PATTERN_KINDS, "name")
 LABELS = ("none", *KINDS)
 EDGE_PUNCTUATION = ".,;:!?\"'<>"
 
-_IS_TOKEN = r"^\PL*\p{Lu}|[0-9@]|\pL[._(\[]\pL"
+_IS_CAPITALIZED = r"^\PL*\p{Lu}"
+_IS_TOKEN = rf"{_IS_CAPITALIZED}|[0-9@]|\pL[._(\[]\pL"
 _WORD = re.compile(WORD, re.ASCII)
 _AT_SIGN = re.compile(r"@|[(\[]at[)\]]")
 _LETTER = re.compile(r"[^\W\d_]")
@@ -38,14 +41,17 @@ class Tokens:
     def __init__(self, texts: pa.Array) -> None:
         self.texts = as_strings(texts)
         self._words = Words.of(texts)
-        self._is_token = _matches(self._words.distinct, _IS_TOKEN)
-        self.places = np.flatnonzero(self._is_token[self._words.codes])
-        self.text_numbers = np.searchsorted(self._words.offsets, self.places, side="right") - 1
+        distinct, codes = self._words.distinct, self._words.codes
         hopeful = _matches(texts, "[0-9@]")
         self.patterns = [pattern_spans(text) if hope else [] for text, hope in zip(self.texts, hopeful, strict=True)]
-        self.pattern_labels = self.labels(self.patterns)
-        self._cores = as_strings(pc.ascii_trim(self._words.distinct.filter(self._is_token), EDGE_PUNCTUATION))
-        self._core_numbers = (np.cumsum(self._is_token) - 1)[self._words.codes[self.places]]
+        cores, matched = pc.ascii_trim(distinct, EDGE_PUNCTUATION), self._word_labels(self.patterns)
+        is_token = _matches(distinct, _IS_TOKEN)[codes]
+        is_token[self._echoes(cores, np.concatenate([np.flatnonzero(matched), *self._cued_names()]))] = True
+        self.places = np.flatnonzero(is_token)
+        self.text_numbers = self._text_numbers(self.places)
+        self.pattern_labels = matched[self.places]
+        used, self._core_numbers = np.unique(codes[self.places], return_inverse=True)
+        self._cores = as_strings(cores.take(used))
 
     def features(self) -> np.ndarray:
         """Hashes of each token's shape, the pattern that covers it, the two words before it and the one after."""
@@ -74,6 +80,13 @@ class Tokens:
 
     def labels(self, spans: Sequence[Iterable[Span]]) -> np.ndarray:
         """Each token's number in `LABELS`, by the first span of its text that touches it."""
+        return self._word_labels(spans)[self.places]
+
+    def bounds(self, number: int, tokens: np.ndarray) -> np.ndarray:
+        """The start and end in text `number` of some of its tokens."""
+        return self._word_bounds(number)[self.places[tokens] - self._words.offsets[number]]
+
+    def _word_labels(self, spans: Sequence[Iterable[Span]]) -> np.ndarray:
         labels = np.zeros(len(self._words.codes), np.int64)
         for number, found in enumerate(spans):
             if found := list(found):
@@ -82,11 +95,31 @@ class Tokens:
                 for span in reversed(found):
                     touched = slice(np.searchsorted(ends, span.start, side="right"), np.searchsorted(starts, span.end))
                     own[touched] = LABELS.index(span.kind)
-        return labels[self.places]
-
-    def bounds(self, number: int, tokens: np.ndarray) -> np.ndarray:
-        """The start and end in text `number` of some of its tokens."""
-        return self._word_bounds(number)[self.places[tokens] - self._words.offsets[number]]
+        return labels
+
+    def _text_numbers(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._words.offsets, places, side="right") - 1
+
+    def _cued_names(self) -> Iterator[np.ndarray]:
+        """The places of the capitalized words that follow a title within its clause: first words, second words..."""
+        distinct, codes = self._words.distinct, self._words.codes
+        is_cue = _matches(distinct, rf"(?i)^\PL*({'|'.join(map(re.escape, NAME_CUES))})$")
+        places = np.flatnonzero(is_cue[codes])
+        while len(places := np.setdiff1d(places + 1, self._words.offsets)):
+            places = places[_matches(distinct.take(codes[places]), _IS_CAPITALIZED)]
+            yield places
+            places = places[~_matches(distinct.take(codes[places]), r"[,;:!?]$|..\.$")]
+
+    def _echoes(self, cores: pa.Array, mentions: np.ndarray) -> np.ndarray:
+        """The places of the words that spell the similarity key of one of the `mentions` in their own text."""
+        codes = self._words.codes
+        keys = [_similarity_key(core) for core in as_strings(cores.take(codes[mentions]))]
+        known = pa.array(sorted(set(keys) - {""}), pa.string())
+        wanted = pc.index_in(pa.array(keys, pa.string()), known).fill_null(len(known)).to_numpy()
+        spelled = pc.index_in(pc.utf8_lower(cores), known).fill_null(-1).to_numpy()
+        places, stride = np.flatnonzero((spelled >= 0)[codes]), len(known) + 1
+        found = self._text_numbers(places) * stride + spelled[codes[places]]
+        return places[np.isin(found, self._text_numbers(mentions) * stride + wanted)]
 
     def _word_bounds(self, number: int) -> np.ndarray:
         return np.array([word.span() for word in _WORD.finditer(self.texts[number])]).reshape(-1, 2)
@@ -108,7 +141,7 @@ def _matches(strings: pa.Array, pattern: str) -> np.ndarray:
 def _shape(core: str) -> str:
     """`Aa` for a capitalized word, `9-9` for two numbers with a dash, and so on."""
     if core.isalpha():
-        return "Aa" if core.istitle() else "A" if core.isupper() else "aA"
+        return "Aa" if core.istitle() else "A" if core.isupper() else "a" if core.islower() else "aA"
     plain = _OTHER_LETTER.sub(lambda letter: "A" if letter[0].isupper() else "a", _AT_SIGN.sub("@", core))
     return _REPEATS.sub(r"\1", plain.translate(_ASCII_SHAPES))
 

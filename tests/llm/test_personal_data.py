@@ -95,6 +95,18 @@ def test_a_distant_echo_is_personal_only_through_its_skip_edge(field, mention, e
     assert len(added(chain_only, text)) == len(added(field, text)) - 1
 
 
+@pytest.mark.parametrize(
+    ("mention", "kind"),
+    [("Dr. Quillfeather", "name"), ("Mrs. Orla Quillfeather", "name"), ("quillfeather@example.org", "email")],
+)
+def test_a_lower_case_echo_is_personal_only_in_the_text_of_its_mention(field, mention, kind):
+    far = " and so on" * 300
+    texts = [f"we asked {mention} about it{far} until quillfeather, too, left", "until quillfeather left"]
+    with_mention, without = field.spans(pa.array(texts)).to_pylist()
+    echo = with_mention[-1]
+    assert (echo["kind"], texts[0][echo["start"] : echo["end"]]) == (kind, "quillfeather") and without == []
+
+
 def test_odd_rows_pass_through_and_spans_are_masked(spark, field):
     texts = [*ODD_TEXTS, "1" * 100_000 + "@", "😀 to a@example.org, or +1 192.0.2.100 now"]
     rows = numbered(texts) + [{"doc_id": None, "text": texts[-1]}] * 2

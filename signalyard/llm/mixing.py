@@ -50,19 +50,27 @@ class Mix:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """`doc_id, size, source_size, target, taken, source` per document; `taken` counts repeats."""
-        taken = self.pieces.groupBy("key").agg(F.sum("n_tokens").alias("taken"))
+        """`doc_id, size, source_size, target, taken, source` per document.
+
+        `taken` counts the document's tokens in the filled blocks, repeats included.
+        """
+        parts = self._filled_blocks().select(F.inline("parts"))
+        taken = parts.groupBy("key").agg(F.sum(F.size("part")).alias("taken"))
         counted = join_on(self.sizes.join(taken, "key", "left").fillna(0, ["taken"]), self.sources, ["source"])
         return counted.select("key.doc_id", "size", "source_size", "target", "taken", "source")
 
     def blocks(self) -> DataFrame:
         """`shard, slot, source, tokens` for every block of the mix."""
+        return self._filled_blocks().select("shard", "slot", "source", F.flatten("parts.part").alias("tokens"))
+
+    def _filled_blocks(self) -> DataFrame:
+        """`shard, slot, source, parts`: in the block's order, each document's `key` and its `part` of the tokens."""
         wanted = self.pieces.groupBy("key").agg(F.collect_list(F.struct("*").dropFields("key")).alias("pieces"))
         found = self.rows.select("key", "tokens").dropDuplicates(["key"]).join(wanted, "key")
         filled = F.transform("pieces", lambda piece: piece.withField("part", _cut(F.col("tokens"), piece)))
-        parts = found.select(F.inline(filled))
-        in_order = F.sort_array(F.collect_list(F.struct("offset", "part")))["part"]
-        return parts.groupBy("shard", "slot", "source").agg(F.flatten(in_order).alias("tokens"))
+        parts = found.select("key", F.inline(filled))
+        in_order = F.sort_array(F.collect_list(F.struct("offset", "key", "part")))
+        return parts.groupBy("shard", "slot", "source").agg(in_order.alias("parts"))
 
     def documents(self) -> DataFrame:
         """A mix of words as input rows: a document once for every epoch that takes any of it.

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +78,12 @@ def test_blocks_and_documents_hold_exactly_the_words_counted(mix, docs):
     assert len(set(full_shards)) > 3 and all(abs(count - 32 * share) < 12 for count in full_shards)
 
 
+def test_usage_counts_only_tokens_that_reach_a_block(mix):
+    lacking = replace(mix, rows=mix.rows.where(~F.col("key.source").eqNullSafe("é")))
+    in_blocks = sum(map(len, values_of(lacking.blocks(), "tokens")))
+    assert sum(values_of(lacking.usage(), "taken")) == in_blocks < sum(values_of(mix.pieces, "n_tokens"))
+
+
 def test_another_order_and_partitioning_give_the_same_mix(spark, mix, docs):
     given = table(spark, docs[::-1]).repartition(5)
     assert mix_sources(given, queries.cyclic_weights(given), SMALL).pieces.exceptAll(mix.pieces).isEmpty()

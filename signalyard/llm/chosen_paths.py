@@ -4,13 +4,15 @@ Every set walks down several independent trees. A tree node picks some minwise t
 the children named by its own values of them, so two sets take a branch together with a probability equal
 to their Jaccard similarity. Small nodes compare all their sketches. A large node branches again, unless
 its members are so alike that branching would not separate them; then they are all candidates.
+
+Joins split a node only until it fits a task, which then walks the rest of the way without another shuffle.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -18,14 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.llm.batches import Batches, map_batches
-from signalyard.llm.components import LINKS, spanning_links
+from signalyard.llm.batches import Batches, map_batches, scramble
+from signalyard.llm.components import LINKS, smallest_connected
 from signalyard.llm.shingles import SKETCH_SIZE, sketch_matrix
 from signalyard.llm.staging import measured
 from signalyard.operators.skew import join_on
 from signalyard.sources.scratch import materialize
 
-# Large nodes descend up to this many levels before their descendants are counted again.
+# Nodes too large for a task descend up to this many levels before their descendants are counted again.
 _LEVELS_PER_STEP = 4
 
 # The first trees suffice for pairs that must stay together this far below the root. Deeper descents get more.
@@ -36,11 +38,15 @@ _SCORES = "path bigint, node bigint, sketch binary, pivot bigint, below array<bi
 
 @dataclass(frozen=True)
 class ChosenPaths:
-    """Trees that bring a pair of similarity `threshold` together with probability `recall`."""
+    """Trees that bring a pair of similarity `threshold` together with probability `recall`.
+
+    A node of up to `task_size` sets is searched, with all that lies below it, by one task.
+    """
 
     threshold: float = 0.8
     recall: float = 0.9999
     leaf_size: int = 128
+    task_size: int = 16_384
 
     def __post_init__(self) -> None:
         if not (0.5 <= self.threshold <= 1 and 0 < self.recall < 1 and self.leaf_size > 0):
@@ -68,12 +74,26 @@ class ChosenPaths:
     @property
     def least_agreement(self) -> int:
         """Equal sketch bytes that make a candidate. Asking for them loses a hundredth of what `recall` allows."""
+        return self._least_equal(SKETCH_SIZE)
+
+    def _least_equal(self, n_tokens: int) -> int:
+        """Of so many tokens, the equal ones that a similar pair has in all but a hundredth of the allowed misses."""
         chances = (
-            math.comb(SKETCH_SIZE, equal) * self.threshold**equal * (1 - self.threshold) ** (SKETCH_SIZE - equal)
-            for equal in range(SKETCH_SIZE + 1)
+            math.comb(n_tokens, equal) * self.threshold**equal * (1 - self.threshold) ** (n_tokens - equal)
+            for equal in range(n_tokens + 1)
         )
         return next(equal for equal, at_most in enumerate(accumulate(chances)) if at_most > (1 - self.recall) / 100)
 
+    def in_further_trees(self, sets: DataFrame, trees: range) -> DataFrame:
+        """Those `first_level` rows that a deep descent may have parted from a similar set, with `paths` in `trees`.
+
+        A set that was only ever in leaves has been compared with all that it met, and one that was alone in most
+        of the first trees resembles no other. The new roots branch on the sketch, so no text is read again.
+        """
+        at_risk = (F.col("crowd") > self.leaf_size) & (F.size("paths") >= self._least_equal(self.n_trees))
+        paths = F.array(*(F.xxhash64(F.lit(tree), F.substring("sketch", tree + 1, 1)) for tree in trees))
+        return sets.where(at_risk).withColumn("paths", paths)
+
     def candidate_links(self, sets: DataFrame) -> tuple[DataFrame, int]:
         """Links `a, b` among the `first_level` rows of `node, sketch, paths` that connect every candidate pair.
 
@@ -81,9 +101,10 @@ class ChosenPaths:
         comes the number of levels that a set may have descended.
         """
         members = sets.select(F.explode("paths").alias("path"), "node", "sketch")
-        leaves, links = [], []
-        while not (crowded := self._crowded_nodes(members)).isEmpty():
-            leaves.append(members.join(crowded, "path", "left_anti"))
+        fitting, links = [], []
+        while not self._too_large(members).isEmpty():
+            crowded = self._crowded_nodes(members)
+            fitting.append(members.join(crowded, "path", "left_anti"))
             crowd = members.join(crowded, "path").withColumn("below", self._descendants())
             scores = materialize(map_batches(crowd, _pivot_agreement, _SCORES))
             is_candidate = F.col("agreement") >= self.least_agreement
@@ -93,16 +114,21 @@ class ChosenPaths:
             links.append(near_pivot.select("node", "pivot").toDF("a", "b"))
             going_on = scores.join(nodes.where("NOT dense"), "path", "left_semi")
             members = materialize(going_on.select(F.explode("below").alias("path"), "node", "sketch"))
-        in_leaves = reduce(DataFrame.unionByName, leaves, members).repartition("path").sortWithinPartitions("path")
-        compared = map_batches(in_leaves, partial(_compare_leaves, least_agreement=self.least_agreement), LINKS)
-        return reduce(DataFrame.unionByName, links, compared), len(links) * _LEVELS_PER_STEP
+        in_tasks = reduce(DataFrame.unionByName, fitting, members).repartition("path").sortWithinPartitions("path")
+        walked = materialize(map_batches(in_tasks, self._walk_down, f"{LINKS}, levels bigint"))
+        levels = len(links) * _LEVELS_PER_STEP + (walked.select(F.max("levels")).first()[0] or 0)
+        # In whole steps, so that trees are not added one at a time.
+        return reduce(DataFrame.unionByName, links, walked.drop("levels")), levels + -levels % _LEVELS_PER_STEP
+
+    def _too_large(self, members: DataFrame, *aggregates: Column) -> DataFrame:
+        nodes = members.groupBy("path").agg(F.count("*").alias("size"), *aggregates)
+        return nodes.where(F.col("size") > max(self.task_size, self.leaf_size))
 
     def _crowded_nodes(self, members: DataFrame) -> DataFrame:
-        """The nodes that are too large to be leaves, each with a pseudorandom member as its pivot."""
+        """The nodes that are too large for a task, each with a pseudorandom member as its pivot."""
         drawn = F.min(F.struct(F.xxhash64("path", "sketch"), "sketch", "node"))
-        nodes = members.groupBy("path").agg(F.count("*").alias("size"), drawn.alias("drawn"))
         pivot = F.col("drawn.node").alias("pivot"), F.col("drawn.sketch").alias("pivot_sketch")
-        return measured(nodes.where(F.col("size") > self.leaf_size).select("path", *pivot), SKETCH_SIZE + 64)
+        return measured(self._too_large(members, drawn.alias("drawn")).select("path", *pivot), SKETCH_SIZE + 64)
 
     def _descendants(self) -> Column:
         """The nodes that a member of a large node reaches next.
@@ -127,46 +153,87 @@ class ChosenPaths:
             frontier = F.flatten(F.transform(frontier, children))
         return frontier["path"]
 
+    def _walk_down(self, batches: Batches) -> Batches:
+        """Take whole nodes down to their leaves, a level at a time, and link each member to one that it is tied to."""
+        for batch in filter(len, _whole_nodes(batches)):
+            nodes, first, rows = np.unique(batch["node"].to_numpy(), return_index=True, return_inverse=True)
+            paths, sketches = batch["path"].to_numpy().view(np.uint64), sketch_matrix(batch["sketch"])[first]
+            draws, roots, levels = scramble(sketches.view(np.uint64)).sum(axis=1), np.arange(len(nodes)), -1
+            while len(rows):
+                order = np.lexsort([scramble(paths + draws[rows]), paths])
+                paths, rows, levels = paths[order], rows[order], levels + 1
+                _, starts, places, sizes = np.unique_all(paths)
+                crowded, pivots = sizes[places] > self.leaf_size, rows[starts[places]]
+                agreement = _agreement(sketches[rows], sketches[pivots])
+                dense = (np.bincount(places, agreement) >= self.least_agreement * sizes)[places]
+                near_pivot = crowded & (dense | (agreement >= self.least_agreement))
+                roots = _united(roots, rows[near_pivot], pivots[near_pivot])
+                roots = self._compare_leaves(paths[~crowded], rows[~crowded], sketches, roots)
+                paths, rows = self._children(paths[crowded & ~dense], rows[crowded & ~dense], sketches)
+            # The first set stays even without a link, to carry the depth.
+            linked = np.union1d(np.flatnonzero(nodes != nodes[roots]), [0])
+            depth = np.full(len(linked), levels)
+            yield pa.record_batch({"a": nodes[linked], "b": nodes[roots[linked]], "levels": depth})
+
+    def _compare_leaves(
+        self, paths: np.ndarray, rows: np.ndarray, sketches: np.ndarray, roots: np.ndarray
+    ) -> np.ndarray:
+        """Compare each row with the next of its leaf, then with the one after that, unless they have one root."""
+        following = np.searchsorted(paths, paths, side="right") - np.arange(len(paths)) - 1
+        for gap in range(1, following.max(initial=0) + 1):
+            pairs = rows[np.flatnonzero(following >= gap) + [[0], [gap]]]
+            a, b = pairs[:, roots[pairs[0]] != roots[pairs[1]]]
+            alike = _agreement(sketches[a], sketches[b]) >= self.least_agreement
+            roots = _united(roots, a[alike], b[alike])
+        return roots
+
+    def _children(self, paths: np.ndarray, rows: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        forks = paths % 2**20 < self.second_branch * 2**20
+        choices, rows = scramble(np.concatenate([paths, ~paths[forks]])), np.concatenate([rows, rows[forks]])
+        return scramble(choices + sketches[rows, choices % SKETCH_SIZE]), rows
+
 
-def first_level(sets: DataFrame, first_tree: int = 0) -> DataFrame:
+def first_level(sets: DataFrame) -> DataFrame:
     """Those rows of `node, tokens` and more that meet another set just below some root, with these `paths`.
 
-    Most sets are alone in every tree and go no further. `company` adds up the sizes of a set's nodes.
-    Trees before `first_tree` are left out.
+    Most sets are alone in every tree and go no further. `company` adds up the sizes of a set's nodes, and
+    `crowd` is the largest of them.
     """
-    tokens = sets.select("node", F.posexplode("tokens").alias("tree", "token")).where(F.col("tree") >= first_tree)
+    tokens = sets.select("node", F.posexplode("tokens").alias("tree", "token"))
     paths = tokens.select(F.xxhash64("tree", "token").alias("path"), "node")
     shared = join_on(paths, paths.groupBy("path").count().where(F.col("count") > 1), ["path"], "inner")
-    met = shared.groupBy("node").agg(F.collect_list("path").alias("paths"), F.sum("count").alias("company"))
+    sizes = F.sum("count").alias("company"), F.max("count").alias("crowd")
+    met = shared.groupBy("node").agg(F.collect_list("path").alias("paths"), *sizes)
     return materialize(sets.drop("tokens").join(met, "node"))
 
 
+def _agreement(sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return (sketches == others).sum(axis=1)
+
+
 def _pivot_agreement(batches: Batches) -> Batches:
     for batch in batches:
-        agreement = (sketch_matrix(batch["sketch"]) == sketch_matrix(batch["pivot_sketch"])).sum(axis=1)
+        agreement = _agreement(sketch_matrix(batch["sketch"]), sketch_matrix(batch["pivot_sketch"]))
         yield batch.select(["path", "node", "sketch", "pivot", "below"]).append_column("agreement", agreement)
 
 
-def _compare_leaves(batches: Batches, least_agreement: int) -> Batches:
-    """Compare each row with the next of its leaf, then with the one after that, for all leaves at once."""
-    for batch in _whole_leaves(batches):
-        paths, nodes, sketches = batch["path"].to_numpy(), batch["node"].to_numpy(), sketch_matrix(batch["sketch"])
-        following = np.searchsorted(paths, paths, side="right") - np.arange(len(paths)) - 1
-        found = [np.empty((2, 0), np.int64)]
-        for gap in range(1, following.max(initial=0) + 1):
-            rows = np.flatnonzero(following >= gap)
-            rows = rows[(sketches[rows] == sketches[rows + gap]).sum(axis=1) >= least_agreement]
-            found.append(np.stack([nodes[rows], nodes[rows + gap]]))
-        yield spanning_links(*np.concatenate(found, axis=1))
+def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest row that each row is connected to, once rows `a` are linked with rows `b` as well."""
+    if not len(a):
+        return roots
+    renamed = np.arange(len(roots))
+    old, new = smallest_connected(roots[a], roots[b])
+    renamed[old] = new
+    return renamed[roots]
 
 
-def _whole_leaves(batches: Batches) -> Batches:
-    """Cut batches that are sorted by `path` anew, so that no leaf is split between two."""
+def _whole_nodes(batches: Batches) -> Batches:
+    """Cut batches that are sorted by `path` anew, so that no tree node is split between two."""
     unfinished: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         rows = pa.concat_batches([*unfinished, batch])
         paths = rows["path"].to_numpy()
-        last_leaf = int(np.searchsorted(paths, paths[-1]))
-        yield rows[:last_leaf]
-        unfinished = [rows[last_leaf:]]
+        last_node = int(np.searchsorted(paths, paths[-1]))
+        yield rows[:last_node]
+        unfinished = [rows[last_node:]]
     yield from unfinished

@@ -45,7 +45,7 @@ def near_duplicate_groups(
         rows = _sign(texts, shingle_words, trees.n_trees)
         copies = _exact_copies(rows)
         distinct = rows.where(F.col("n_shingles") > 0).join(copies, "node", "left_anti")
-        neighbours = _neighbourhoods(*_search(distinct, texts, trees, shingle_words))
+        neighbours = _neighbourhoods(*_search(distinct, trees))
         threshold = Fraction(trees.threshold).limit_denominator(10**6)
         confirmed = _confirm(_with_shingles(neighbours, texts, shingle_words), threshold, block_size)
         return _name_groups(rows, connected_components(confirmed.union(copies)))
@@ -74,16 +74,12 @@ def _exact_copies(rows: DataFrame) -> DataFrame:
     return measured(repeated.where(F.col("node") != F.col("original")).select("node", "original"))
 
 
-def _search(rows: DataFrame, texts: DataFrame, trees: ChosenPaths, width: int) -> tuple[DataFrame, DataFrame]:
+def _search(rows: DataFrame, trees: ChosenPaths) -> tuple[DataFrame, DataFrame]:
     """The sets that met another, and their candidate links. Trees are added until they suffice for their depth."""
     sets, n_trees = first_level(rows), trees.n_trees
     links, levels = trees.candidate_links(sets)
     while (needed := trees.trees_for(levels)) > n_trees:
-        tokens = _sign(texts, width, needed).select("key", "tokens").dropDuplicates(["key"])
-        more_sets = first_level(rows.drop("tokens").join(tokens, "key"), n_trees)
-        more_links, levels = trees.candidate_links(more_sets)
-        both = sets.select("node", "key", "company").union(more_sets.select("node", "key", "company"))
-        sets = both.groupBy("node", "key").agg(F.sum("company").alias("company"))
+        more_links, levels = trees.candidate_links(trees.in_further_trees(sets, range(n_trees, needed)))
         links, n_trees = links.unionByName(more_links), needed
     return sets, links
 

@@ -4,10 +4,11 @@ import random
 import string
 from collections import defaultdict
 from itertools import combinations
+from unittest.mock import Mock
 
 import pytest
 
-from signalyard.llm import queries
+from signalyard.llm import near_duplicates, queries
 from signalyard.llm.chosen_paths import ChosenPaths
 from signalyard.llm.components import LINK_LIMIT_SETTING, LINKS, connected_components
 from signalyard.llm.near_duplicates import near_duplicate_groups
@@ -93,6 +94,25 @@ def test_a_descent_deeper_than_planned_gets_more_trees(spark, monkeypatch):
     assert max(map(len, walked.values())) > trees.n_trees
 
 
+@pytest.mark.parametrize("task_size", [30, 1000])
+def test_further_trees_take_only_crowded_sets_and_sign_no_text_again(spark, monkeypatch, task_size):
+    monkeypatch.setattr("signalyard.llm.chosen_paths._PLANNED_LEVELS", 0)
+    search, searched, sign = ChosenPaths.candidate_links, [], Mock(wraps=near_duplicates._sign)
+
+    def watched(self, sets):
+        searched.append(sets.count())
+        return search(self, sets)
+
+    monkeypatch.setattr(ChosenPaths, "candidate_links", watched)
+    monkeypatch.setattr(near_duplicates, "_sign", sign)
+    dice, trees = random.Random(7), ChosenPaths(0.85, leaf_size=24, task_size=task_size)
+    passage = prose(dice, 80)
+    texts = [*(f"{passage} {prose(dice, 25)}" for _ in range(25)), *(prose(dice, 105) for _ in range(25))]
+    docs = numbered([*texts, *(f"{text} {prose(dice, 17)}" for text in texts)])
+    assert values_of(near_duplicate_groups(table(spark, docs), trees), *COLUMNS) == brute_force(docs)
+    assert sign.call_count == 1 and searched[0] == 100 and 0 < max(searched[1:]) <= 50
+
+
 def test_components_by_contraction_equal_those_of_one_task(spark, configure):
     dice = random.Random(5)
     links = [(node, node + 1) for node in range(150)] + [(1000, node) for node in range(1001, 1100)]

@@ -41,13 +41,14 @@ class Mix:
 
     `sources` has `source, source_size, target`, and `sizes` has each document's `key, source, size`.
     `pieces` says that `n_tokens` of document `key` from `first_token` on lie at `offset` of the block in
-    `slot` of `shard`, in pass `epoch` over their source.
+    `slot` of `shard`, in pass `epoch` over their source. `of_words` says that the tokens are the text's words.
     """
 
     rows: DataFrame
     sources: DataFrame
     sizes: DataFrame
     pieces: DataFrame
+    of_words: bool = False
 
     def usage(self) -> DataFrame:
         """`doc_id, size, source_size, target, taken, source` per document.
@@ -64,12 +65,25 @@ class Mix:
         return self._filled_blocks().select("shard", "slot", "source", F.flatten("parts.part").alias("tokens"))
 
     def _filled_blocks(self) -> DataFrame:
-        """`shard, slot, source, parts`: in the block's order, each document's `key` and its `part` of the tokens."""
+        """`shard, slot, source, parts`: in the block's order, each document's `key` and its `part` of the tokens.
+
+        An array of words is several times the size of their text, so words cross both shuffles as text.
+        """
         wanted = self.pieces.groupBy("key").agg(F.collect_list(F.struct("*").dropFields("key")).alias("pieces"))
-        found = self.rows.select("key", "tokens").dropDuplicates(["key"]).join(wanted, "key")
-        filled = F.transform("pieces", lambda piece: piece.withField("part", _cut(F.col("tokens"), piece)))
-        parts = found.select("key", F.inline(filled))
+        found = self.rows.select("key", "row.text" if self.of_words else "tokens").dropDuplicates(["key"])
+
+        def filled(tokens: Column) -> Column:
+            def with_part(piece: Column) -> Column:
+                part = _cut(tokens, piece)
+                return piece.withField("part", F.array_join(part, " ") if self.of_words else part)
+
+            return F.transform("pieces", with_part)
+
+        cut_up = let(find_all(whole_text(), WORD), filled) if self.of_words else filled(F.col("tokens"))
+        parts = found.join(wanted, "key").select("key", F.inline(cut_up))
         in_order = F.sort_array(F.collect_list(F.struct("offset", "key", "part")))
+        if self.of_words:
+            in_order = F.transform(in_order, lambda placed: placed.withField("part", F.split(placed["part"], " ")))
         return parts.groupBy("shard", "slot", "source").agg(in_order.alias("parts"))
 
     def documents(self) -> DataFrame:
@@ -106,7 +120,8 @@ def mix_sources(
     source is a source like any other, and one without a positive weight gives nothing. Null and empty texts
     have size 0. Rows equal in id, text and source are one document. Partitioning does not affect the result.
     """
-    tokens = find_all(whole_text(), WORD) if tokens is None else tokens
+    of_words = tokens is None
+    tokens = find_all(whole_text(), WORD) if of_words else tokens
     key = document_key().withField("source", F.col("source")).alias("key")
     rows = docs.select(key, tokens.alias("tokens"), F.struct("*").alias("row"))
     size = F.coalesce(F.array_size("tokens"), F.lit(0)).cast("bigint").alias("size")
@@ -122,7 +137,7 @@ def mix_sources(
         *((begin - F.col("start")).cast("int").alias("first_token"), (end - begin).cast("int").alias("n_tokens")),
     )
     targets = sources.select("source", "source_size", "target")
-    return Mix(rows, targets, sizes, materialize(pieces.where(F.col("n_tokens") > 0)))
+    return Mix(rows, targets, sizes, materialize(pieces.where(F.col("n_tokens") > 0)), of_words)
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from signalyard.llm import queries
 from signalyard.llm.mixing import MixSettings, mix_sources, permuted
-from tests.llm.corpus import table, words_of
-from tests.support import frame, load_table, rows_of, values_of
+from tests.llm.corpus import numbered, prose, table, words_of
+from tests.support import frame, load_table, rows_of, shuffled_bytes, values_of
 
 SMALL = MixSettings(block_length=8, shard_blocks=32)
 
@@ -84,6 +84,15 @@ def test_usage_counts_only_tokens_that_reach_a_block(mix):
     assert sum(values_of(lacking.usage(), "taken")) == in_blocks < sum(values_of(mix.pieces, "n_tokens"))
 
 
+def test_filling_blocks_shuffles_little_more_than_the_text_twice(spark):
+    dice = random.Random(3)
+    texts = [prose(dice, 2000) for _ in range(20)]
+    given = table(spark, numbered(texts, source="web"))
+    usage = mix_sources(given, queries.cyclic_weights(given)).usage()
+    assert sum(map(len, texts)) < shuffled_bytes(usage) < 2.5 * sum(map(len, texts))
+    assert values_of(usage, "taken") == [2000] * 20
+
+
 def test_another_order_and_partitioning_give_the_same_mix(spark, mix, docs):
     given = table(spark, docs[::-1]).repartition(5)
     assert mix_sources(given, queries.cyclic_weights(given), SMALL).pieces.exceptAll(mix.pieces).isEmpty()

@@ -106,6 +106,19 @@ def assert_same_rows(actual, expected) -> None:
         assert all(map(_agree, got, wanted)), f"{got!r:.600} != {wanted!r:.600}"
 
 
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Compute the rows, and add up what all their shuffles carried before compression."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def _order(row: tuple) -> tuple:
     exact = [(value is not None, value) for value in row if not isinstance(value, float) and value is not None]
     floats = [(math.isnan(value), float(f"{value:.7g}")) for value in row if isinstance(value, float)]

@@ -17,6 +17,7 @@ from signalyard.functions.lines import line_template, without_trace_prefix
 from signalyard.functions.severity import is_error
 from signalyard.operators.logs import spike_minutes
 from signalyard.operators.skew import join_on
+from signalyard.session import tasks_for
 from signalyard.sources.scratch import materialize
 
 WILDCARD = "#"
@@ -45,8 +46,9 @@ def learn_patterns(records: DataFrame, min_variants: int = 4) -> DataFrame:
 
 def _mask_variables(learned: DataFrame, min_variants: int) -> DataFrame:
     identified = learned.withColumn("pattern_id", _text_id("pattern"))
-    words = _words_in_context(identified.select("pattern_id", "pattern").distinct())
-    varied = words.groupBy("context").count().where(F.col("count") >= min_variants)
+    tasks = _word_tasks(learned)
+    words = _words_in_context(identified.select("pattern_id", "pattern").repartition(tasks, "pattern_id").distinct())
+    varied = words.repartition(tasks, "context").groupBy("context").count().where(F.col("count") >= min_variants)
     variables = (
         join_on(words, varied, ["context"], "left_semi")
         .groupBy("pattern_id")
@@ -61,6 +63,16 @@ def _mask_variables(learned: DataFrame, min_variants: int) -> DataFrame:
     return rewritten.select(F.coalesce(masked, "pattern").alias("pattern"), "template_id")
 
 
+def _word_tasks(patterns: DataFrame) -> int:
+    """Enough tasks for a row per word, of which there is at most one in every two characters.
+
+    Spark would go by the compressed size of the patterns, and give millions of words of long lines to one task.
+    """
+    spark = patterns.sparkSession
+    characters = patterns.select(F.sum(F.length("pattern") + 1)).first()[0] or 0
+    return max(tasks_for(spark, characters // 2), spark.sparkContext.defaultParallelism)
+
+
 def _words_in_context(patterns: DataFrame) -> DataFrame:
     """The `place` of each fixed word of a pattern, and its `context`: a hash of all the other tokens."""
 

@@ -20,6 +20,10 @@ DEFAULTS = {
 # A task writes to few partitions, so it keeps a file open for each instead of sorting all its rows.
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
+# About the most rows that a task holds in steps where their compressed size says little about their memory.
+TASK_ROWS_SETTING = "spark.signalyard.rowsPerTask"
+DEFAULT_TASK_ROWS = 500_000
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session on `local_cores` of this machine, or wherever spark-submit puts it."""
@@ -29,6 +33,11 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """The number of tasks that hold so many rows within `TASK_ROWS_SETTING`."""
+    return max(1, -(-n_rows // int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))))
+
+
 @contextmanager
 def overriding_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """For a moment, apply the settings whatever the session says."""

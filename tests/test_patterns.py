@@ -5,9 +5,11 @@ import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from signalyard.operators import patterns
 from signalyard.plans.logs.queries import incident_log_patterns, log_pattern_mining
+from signalyard.session import TASK_ROWS_SETTING
 from signalyard.sources.schemas import LOG_RECORDS
 from tests.support import at, frame, load_table, rows_of, values_of
 
@@ -46,6 +48,24 @@ def test_held_out_lines_get_the_pattern_that_made_them(spark):
     assert len(assigned) == 500 and right >= 0.97 * 500
 
 
+def test_the_words_of_long_lines_are_spread_over_tasks(spark, configure, monkeypatch):
+    configure({TASK_ROWS_SETTING: "2000"})
+    split, loads = patterns._words_in_context, []
+
+    def watched(distinct):
+        words = split(distinct)
+        loads.extend(values_of(words.groupBy(F.spark_partition_id()).count(), "count"))
+        return words
+
+    monkeypatch.setattr(patterns, "_words_in_context", watched)
+    draw = random.Random(3)
+    dumps = [" ".join(draw.choices(WORDS, k=100)) for _ in range(100)]
+    bodies = [*dumps[1:], *(f"{dumps[0]} {word}" for word in WORDS)]
+    learned = patterns.learn_patterns(frame(spark, LOG_RECORDS, [{"body": body} for body in bodies]))
+    assert set(values_of(learned, "pattern")) == {*dumps[1:], f"{dumps[0]} #"}
+    assert max(loads) <= 2000
+
+
 def test_only_a_debut_during_a_spike_is_new(spark):
     written = [(0, 9, "all is well"), (60, 9, "a quiet debut"), (120, 9, f"trace_id={'1f' * 16} all is well")]
     written += [(125, 17, "disk is full")] * 3

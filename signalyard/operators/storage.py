@@ -114,7 +114,8 @@ def apply_retention(store: SignalStore, now: datetime, days: int = RETENTION_DAY
     cutoff = now - timedelta(days=days)
     expiring = [name for name in store.partitions() if store.periods.start_of(name) < cutoff]
     straddling = store.read([name for name in expiring if cutoff < store.periods.end_of(name)])
-    store.write(straddling.where(~store.signal.is_before(cutoff)), replacing=expiring)
+    kept = straddling.where(~store.signal.is_before(cutoff))
+    store.write(store.balanced(kept) if store.spread_by else kept, replacing=expiring)
     store.free_space()
 
 

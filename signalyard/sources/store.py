@@ -15,11 +15,11 @@ from itertools import count
 from threading import RLock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from signalyard.session import UNSORTED_WRITES, default_settings
+from signalyard.session import UNSORTED_WRITES, default_settings, tasks_for
 from signalyard.sources.files import Files
 from signalyard.sources.loads import Load
 
@@ -54,6 +54,10 @@ class Store:
 
     With `combine`, each write is a partial result with one row per key, and `combine` unites the rows
     of several. It is applied on reading to the partitions that compaction has not yet united.
+
+    Spark sizes tasks by compressed bytes, which overfills them with very repetitive rows. With `spread_by`,
+    tasks that combine or sort are sized by their number of rows instead. Rows of a partition that are equal
+    in those columns stay together; they must be few, and with `combine` the columns are part of the key.
     """
 
     def __init__(
@@ -65,12 +69,14 @@ class Store:
         sort_by: Sequence[str] = (),
         write_options: Mapping[str, str] | None = None,
         combine: Callable[[DataFrame], DataFrame] | None = None,
+        spread_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
+        self.spread_by = list(spread_by)
         self.write_options = dict(write_options or {})
         self._combine = combine
         self._files = Files(spark, path)
@@ -110,7 +116,7 @@ class Store:
         chosen = self._writes(partitions)
         divided = {name: writes for name, writes in chosen.items() if self._combine and len(writes) > 1}
         whole = self._read({name: writes for name, writes in chosen.items() if name not in divided})
-        return whole.unionByName(self._combine(self._read(divided))) if divided else whole
+        return whole.unionByName(self._combined(self._read(divided))) if divided else whole
 
     def write(
         self,
@@ -160,9 +166,22 @@ class Store:
             chosen = self._writes(partitions).items()
             self._rewrite({name: writes for name, writes in chosen if len(writes) > 1 or not _level(writes[0])})
 
-    def balanced(self, rows: DataFrame) -> DataFrame:
-        """The rows arranged to give few files of even size; a large partition is split over tasks."""
-        return rows.hint("rebalance", *self.partition_by)
+    def balanced(self, rows: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+        """The rows arranged to give few files of even size; a large partition is split over tasks.
+
+        With `spread_by` the rows are counted, or in their place `counted`, which has no fewer in any partition.
+        """
+        counted = rows if counted is None else counted
+        total = counted.count() if self.spread_by else 0
+        if (tasks := tasks_for(self.spark, total)) == 1:
+            return rows.hint("rebalance", *self.partition_by)
+        # The partitions are laid end to end, and each task takes an equal stretch.
+        partition = F.struct(*self.partition_by).alias("_partition")
+        sizes = counted.groupBy(partition).agg(F.count("*").alias("_rows"))
+        ends = sizes.withColumn("_end", F.sum("_rows").over(Window.orderBy("_partition")))
+        place = F.col("_end") - 1 - F.pmod(F.xxhash64(*self.spread_by), "_rows")
+        placed = rows.select("*", partition).join(F.broadcast(ends), "_partition")
+        return placed.repartitionById(tasks, (place * tasks / total).cast("int")).select(*rows.columns)
 
     def free_space(self, grace_commits: int = 0) -> None:
         """Delete replaced folders that this process wrote. Those of earlier runs are never deleted."""
@@ -187,12 +206,19 @@ class Store:
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
         return reader.parquet(*self._folders(chosen)).select(*self.schema.names)
 
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        if self.spread_by and (tasks := tasks_for(self.spark, rows.count())) > 1:
+            tasks = max(tasks, self.spark.sparkContext.defaultParallelism)
+            rows = rows.repartition(tasks, *self.partition_by, *self.spread_by)
+        return self._combine(rows)
+
     def _rewrite(self, chosen: Writes) -> bool:
         """Replace the chosen folders of each partition by one. False if there were none."""
         if chosen:
-            rows = self._combine(self._read(chosen)) if self._combine else self._read(chosen)
+            stored = self._read(chosen)
+            rows = self._combined(stored) if self._combine else stored
             level = 1 + max(_level(write) for writes in chosen.values() for write in writes)
-            self._commit(self._write_files(self.balanced(rows), level), chosen)
+            self._commit(self._write_files(self.balanced(rows, stored), level), chosen)
         return bool(chosen)
 
     def _write_files(self, rows: DataFrame, level: int = 0) -> Writes:

@@ -17,6 +17,7 @@ from signalyard.operators.points import metrics_to_samples, name_series, scrape_
 from signalyard.operators.storage import Signal, SignalStore, scan_signal
 from signalyard.sources.loads import Load
 from signalyard.sources.periods import Periods
+from signalyard.sources.scratch import materialize
 from signalyard.sources.store import Store
 from signalyard.sources.topics import Feed
 from signalyard.streaming.quarantine import quarantining
@@ -36,8 +37,10 @@ SCRAPES = """
 
 def scrape_store(spark: SparkSession, path: str) -> SignalStore:
     """One row per series and scrape: of the readings that different loads give for it, the newest."""
-    signal = Signal(SCRAPES, "ts")
-    return SignalStore(spark, path, signal, SCRAPE_PERIODS, sort_by=["metric"], combine=_newest_readings)
+    signal, series = Signal(SCRAPES, "ts"), ["metric", "le", "labels"]
+    return SignalStore(
+        spark, path, signal, SCRAPE_PERIODS, sort_by=["metric"], combine=_newest_readings, spread_by=series
+    )
 
 
 def start_metric_store(
@@ -53,7 +56,7 @@ def export_writer(store: SignalStore, quarantine: Store, target: Mapping[str, st
 
     def scrape(points: DataFrame, load: Load) -> None:
         scrapes = scrape_arrivals(metrics_to_samples(points.where(F.col("ts_ns").isNotNull())))
-        store.append(store.balanced(store.dated(scrapes)), load)
+        store.append(store.balanced(materialize(store.dated(scrapes))), load)
 
     def write(messages: DataFrame, load: Load) -> None:
         named = name_series(ingest_metrics(messages), target)

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from signalyard.functions.clock import DAY
 from signalyard.operators import storage
 from signalyard.plans.catalog import reports
+from signalyard.session import TASK_ROWS_SETTING
 from signalyard.sources import schemas
 from signalyard.sources.loads import Load
 from signalyard.sources.scratch import materialize, shared_folder
 from signalyard.sources.store import Store
 from signalyard.sources.tables import read_table
+from signalyard.streaming.metric_store import scrape_store
 from tests.support import assert_same_rows, at, frame, nanos, rows_of, values_of
 
 
@@ -170,3 +172,26 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_busy_hour_of_scrapes_is_combined_and_sorted_in_bounded_tasks(spark, tmp_path, configure):
+    configure({TASK_ROWS_SETTING: "500"})
+    store = scrape_store(spark, str(tmp_path))
+
+    def scrapes(version: int, seconds=(*range(0, 300, 15), 3600)):
+        reading = {"ts_ns": version, "message_id": version, "position": 0, "value": float(version)}
+        series = [{"metric": "up", "labels": f'{{"n":"{n}"}}' if n else None, "reading": reading} for n in range(300)]
+        rows = [one | {"ts": at(second)} for one in series for second in seconds]
+        return store.dated(frame(spark, store.signal.schema, rows))
+
+    def largest_file() -> int:
+        return max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+
+    for version in (1, 2):
+        store.append(store.balanced(scrapes(version)), Load("exports", version))
+    assert largest_file() < 1000
+    assert max(values_of(store.read().groupBy(F.spark_partition_id()).count(), "count")) < 1000
+    storage.upkeep(store, at(DAY + 30), days=1)
+    assert largest_file() < 1000
+    expected = scrapes(2, (*range(30, 300, 15), 3600))
+    assert sorted(map(str, rows_of(store.read()))) == sorted(map(str, rows_of(expected)))

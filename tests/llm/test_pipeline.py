@@ -2,14 +2,15 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
 import corpus_pipeline
-from signalyard.llm import queries
+from signalyard.llm import chosen_paths, near_duplicates, queries
 from signalyard.llm.__main__ import JOBS, main
 from signalyard.sources.scratch import materialize
-from tests.llm.corpus import ODD_TEXTS, numbered, prose, words_of, write_folder
+from tests.llm.corpus import ODD_TEXTS, numbered, prose, table, words_of, write_folder
 from tests.support import rows_of, values_of
 
 
@@ -46,6 +47,18 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert values_of(results["token_files"], "doc_id") == values_of(results["mixing"], "doc_id")
 
 
+def test_a_common_passage_takes_one_signing_and_no_descent_by_joins(spark, monkeypatch):
+    sign, counted_nodes = Mock(wraps=near_duplicates._sign), Mock(wraps=chosen_paths.measured)
+    monkeypatch.setattr(near_duplicates, "_sign", sign)
+    monkeypatch.setattr(chosen_paths, "measured", counted_nodes)
+    dice = random.Random(18)
+    passage = prose(dice, 80)
+    texts = [f"{passage} {prose(dice, 25)}" for _ in range(200)]
+    docs = table(spark, numbered([*texts, *(f"{text} {prose(dice, 24)}" for text in texts)]))
+    assert values_of(corpus_pipeline.deduplicate(spark, docs, ""), "doc_id") == list(range(200))
+    assert sign.call_count == 1 and not counted_nodes.called
+
+
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path)).collect() == []
 
